@@ -1,0 +1,122 @@
+"""Building blocks for expressions that are generated from a table's schema.
+
+Such expressions are assembled as Spark SQL text and handed to Spark once. Every call of the
+Column API is a trip to the JVM, which adds up to seconds for each wide table of a database.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+
+from tablerecon.errors import SchemaMismatch
+
+
+class Value(NamedTuple):
+    """A column of a table: its name, the Spark SQL that reads it, and its type."""
+
+    name: str
+    sql: str
+    type: T.DataType
+
+
+def quoted(*path: str) -> str:
+    """Spark SQL for a column or nested field, whatever characters its name holds."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in path)
+
+
+def quoted_all(names: Iterable[str]) -> list[str]:
+    """Spark SQL for each of several top-level columns."""
+    return [quoted(name) for name in names]
+
+
+def string(text: str) -> str:
+    """A Spark SQL string constant. ``$`` is encoded so that no variable is substituted."""
+    characters = (
+        char if char.isprintable() and char not in "\\'$" else f"\\U{ord(char):08X}"
+        for char in text
+    )
+    return "'" + "".join(characters) + "'"
+
+
+def long_array(numbers: Iterable[int]) -> str:
+    """A Spark SQL constant of type ``array<bigint>``."""
+    return f"CAST(array({', '.join(f'{number}L' for number in numbers)}) AS ARRAY<BIGINT>)"
+
+
+def string_array(texts: Iterable[str]) -> str:
+    """A Spark SQL constant of type ``array<string>``."""
+    return f"CAST(array({', '.join(map(string, texts))}) AS ARRAY<STRING>)"
+
+
+def struct_of(values: Iterable[Value]) -> str:
+    """Spark SQL that packs values into a struct under their names."""
+    return f"named_struct({', '.join(f'{string(v.name)}, {v.sql}' for v in values)})"
+
+
+def named(values: Iterable[Value], prefix: str = "") -> list[str]:
+    """Select-list items that give each value its name."""
+    return [f"{value.sql} AS {quoted(prefix + value.name)}" for value in values]
+
+
+def type_sql(data_type: T.DataType) -> str:
+    """A type as Spark SQL spells it, with the field names of structs quoted."""
+    match data_type:
+        case T.StructType():
+            fields = (f"{quoted(field.name)}: {type_sql(field.dataType)}" for field in data_type)
+            return f"struct<{', '.join(fields)}>"
+        case T.ArrayType():
+            return f"array<{type_sql(data_type.elementType)}>"
+        case T.MapType():
+            return f"map<{type_sql(data_type.keyType)}, {type_sql(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def holds_type(data_type: T.DataType, wanted: Callable[[T.DataType], bool]) -> bool:
+    """Whether a type, or one nested in it at any depth, is a wanted one."""
+    match data_type:
+        case T.StructType():
+            inner = [field.dataType for field in data_type]
+        case T.ArrayType():
+            inner = [data_type.elementType]
+        case T.MapType():
+            inner = [data_type.keyType, data_type.valueType]
+        case _:
+            inner = []
+    return wanted(data_type) or any(holds_type(item, wanted) for item in inner)
+
+
+def find_field(schema: T.StructType, name: str) -> T.StructField | None:
+    """The field of that name; as in SQL, case does not count."""
+    return next((field for field in schema if field.name.lower() == name.lower()), None)
+
+
+def values_of(
+    rows: DataFrame, columns: Sequence[str] | None = None, within: str | None = None
+) -> list[Value]:
+    """The given columns of a frame, or fields of its struct column ``within``; all by default."""
+    schema = rows.schema[within].dataType if within else rows.schema
+    parent = (within,) if within else ()
+    if columns is None:
+        fields = schema.fields
+    else:
+        fields = [find_field(schema, name) for name in columns]
+        if missing := [name for name, field in zip(columns, fields) if field is None]:
+            raise SchemaMismatch(f"no such column: {', '.join(missing)}")
+    return [Value(field.name, quoted(*parent, field.name), field.dataType) for field in fields]
+
+
+def values_except(
+    rows: DataFrame, columns: Iterable[str], within: str | None = None
+) -> list[Value]:
+    """Like :func:`values_of`, for all columns but the given ones, in table order."""
+    skipped = {name.lower() for name in columns}
+    return [value for value in values_of(rows, None, within) if value.name.lower() not in skipped]
+
+
+def any_null(values: Iterable[Value]) -> str:
+    """Spark SQL that is true where at least one of the values is null."""
+    return "(" + " OR ".join(f"{value.sql} IS NULL" for value in values) + ")"
