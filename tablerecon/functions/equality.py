@@ -45,7 +45,7 @@ def equal_after(normalise: Callable[[Column], Column]) -> Rule:
 
 def within(limit: int | float | Decimal | timedelta) -> Rule:
     """Forgive an absolute difference of numbers, dates or timestamps up to ``limit``."""
-    return lambda new, old: F.abs(F.try_subtract(new, old)) <= F.lit(limit)
+    return lambda new, old: F.try_subtract(new, old).between(F.lit(-limit), F.lit(limit))
 
 
 def instants_within(limit: timedelta) -> Rule:

@@ -18,6 +18,8 @@ from tablerecon.functions.times import wall_clock
 ROW_NULL_MARKER = "#~NULL~#"
 CHECKSUM_NULL_MARKER = "#NULL#"
 
+_DATE_PATTERN = r"[+-]?\d{4,}-\d\d-\d\d"
+_TIMESTAMP_PATTERN = _DATE_PATTERN + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
 _JSON_OPTIONS = """map(
     'ignoreNullFields', 'false',
     'mode', 'FAILFAST',
@@ -58,8 +60,12 @@ def from_canonical(text: str, data_type: T.DataType) -> str:
     match data_type:
         case T.BinaryType():
             return f"try_to_binary({text}, 'hex')"
+        case T.DateType():
+            text = _only_if_shaped(text, _DATE_PATTERN)
+        case T.TimestampNTZType():
+            text = _only_if_shaped(text, _TIMESTAMP_PATTERN)
         case T.TimestampType():
-            return f"TRY_CAST(concat({text}, 'Z') AS TIMESTAMP)"
+            text = f"concat({_only_if_shaped(text, _TIMESTAMP_PATTERN)}, 'Z')"
         case T.VariantType():
             return f"try_parse_json({text})"
         case T.ArrayType() | T.StructType() | T.MapType():
@@ -105,6 +111,12 @@ def _joined(separator: str, texts: Sequence[str]) -> str:
     return f"concat_ws({', '.join([string(separator), *texts])})"
 
 
+def _only_if_shaped(text: str, pattern: str) -> str:
+    """A cast alone would overlook whatever follows a date or time."""
+    whole = string(rf"\A{pattern}\z")
+    return f"regexp_extract({text}, {whole}, 0)"
+
+
 def _with_six_decimals(text: str) -> str:
     return f"concat(substring_index({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 6, '0'))"
 

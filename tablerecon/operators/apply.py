@@ -12,6 +12,7 @@ from tablerecon.functions.expressions import (
     named,
     quoted,
     quoted_all,
+    struct_of,
     type_sql,
     values_of,
 )
@@ -31,33 +32,31 @@ def apply_changes(target: DataFrame, changes: DataFrame, op_column: str | None =
     size, and a target need not be shuffled if their keys are few enough to broadcast.
     """
     keys = key_names(changes)
-    upserts = changes.where("op IN ('insert', 'update')")
-    # Under folded matching a row's old key can be spelled differently from its new one.
-    touched = upserts.selectExpr(*named(values_of(changes, keys, within="new"))).union(
-        changes.where("op IN ('update', 'delete')").selectExpr(
-            *named(values_of(changes, keys, within="old"))
-        )
+    changes = changes.where("op != 'identical'")
+    # Under folded matching a row's old key can be spelled differently from its new one, and
+    # the row stands under either, depending on whether the change was applied before.
+    new_key, old_key = (values_of(changes, keys, within=side) for side in ("new", "old"))
+    respelled = f"op = 'update' AND {struct_of(new_key)} != {struct_of(old_key)}"
+    upserts = changes.where("op != 'delete'")
+    touched = upserts.selectExpr(*named(new_key), "key AS __key").union(
+        changes.where(f"op = 'delete' OR {respelled}").selectExpr(*named(old_key), "key")
     )
     untouched = rows_to_insert(target, touched, keys)
 
     supplied = changes.schema["new"].dataType
-    own = [name for name in target.columns if not find_field(supplied, name)]
-    upserts = upserts.alias("change")
+    own = [value for value in values_of(target) if not find_field(supplied, value.name)]
     if own:
-        kept = rows_in_both(target.selectExpr(*quoted_all([*keys, *own])), touched, keys)
-        same_row = " AND ".join(
-            f"kept.{key} = coalesce(change.old.{key}, change.new.{key})" for key in quoted_all(keys)
-        )
-        upserts = upserts.join(kept.alias("kept"), F.expr(same_row), "left")
+        kept = target.selectExpr(*quoted_all(keys), f"{struct_of(own)} AS __own").join(touched, keys)
+        upserts = upserts.join(kept.selectExpr("__key AS key", "__own"), "key", "left")
     columns = [
-        quoted("kept", field.name)
-        if field.name in own
-        else f"CAST({quoted('change', 'new', field.name)} AS {type_sql(field.dataType)})"
+        f"CAST({quoted('new', field.name)} AS {type_sql(field.dataType)})"
+        if find_field(supplied, field.name)
+        else quoted("__own", field.name)
         for field in target.schema
     ]
     if op_column:
         untouched = untouched.selectExpr("*", f"'none' AS {quoted(op_column)}")
-        columns.append("change.op")
+        columns.append("op")
     return untouched.union(upserts.selectExpr(*columns))
 
 

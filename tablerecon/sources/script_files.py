@@ -67,7 +67,7 @@ def write_script(
 def script_path(spark: SparkSession, location: str) -> str:
     """The script that a location stands for: the latest published there, or else itself."""
     versions = VersionedFolder(spark, location)
-    return versions.path_of(versions.latest["script"]) if versions.latest else location
+    return versions.current("script").path if versions.in_use else location
 
 
 def read_statements(spark: SparkSession, location: str) -> DataFrame:

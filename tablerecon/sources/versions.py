@@ -24,7 +24,8 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.root = Location(spark, path)
         self._notes = self.root / "_versions"
-        names = self._notes.names() if self._notes.exists() else []
+        self.in_use = self._notes.exists()
+        names = self._notes.names() if self.in_use else []
         self.version = int(names[-1].removesuffix(".json")) if names else 0
         self.latest: dict[str, Any] | None = (
             json.loads((self._notes / names[-1]).read_text()) if names else None
@@ -36,6 +37,12 @@ class VersionedFolder:
             raise LocationError(f"nothing has been published at {self.root.path}")
         return self.latest
 
+    def current(self, part: str) -> Location:
+        """The subfolder that the latest note names as ``part``."""
+        if part not in self.require_latest():
+            raise LocationError(f"what was published at {self.root.path} has no {part}")
+        return self.root / self.latest[part]
+
     def require_writable(self) -> None:
         """Fail now, rather than after hours of work, if the folder cannot be written."""
         self._notes.make_folder()
