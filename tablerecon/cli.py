@@ -28,7 +28,7 @@ from tablerecon.plans.apply import sync_database
 from tablerecon.plans.replay import replay_script
 from tablerecon.plans.resume import store_change_sets
 from tablerecon.plans.script import WrittenScript, full_load_script, rollback_script, sync_script
-from tablerecon.session import build_session, side_by_side
+from tablerecon.session import build_session, concurrent_map
 from tablerecon.sources.databases import scan_database
 
 FAILED = 1
@@ -94,7 +94,7 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 def _checksum(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print each table's row count and signature."""
     tables, checksum = _open(spark, args, "source").tables, _CHECKSUMS[args.kind]
-    figures = side_by_side(spark, lambda table: checksum(table.rows).first(), tables.values())
+    figures = concurrent_map(spark, lambda table: checksum(table.rows).first(), tables.values())
     for name, (*_, count, signature) in zip(tables, figures, strict=True):
         print(f"{name}\t{count}\t{signature}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value, holds_type
+from tablerecon.functions.columns import TypedColumn, holds_type
 from tablerecon.functions.text import canonical
 
 Rule = Callable[[Column, Column], Column]
@@ -21,16 +21,16 @@ only has to describe the differences that it forgives.
 """
 
 
-def comparable(value: Value) -> Value:
-    """A stand-in that Spark can compare, join and group exactly; usually the value itself."""
-    if holds_type(value.type, _lacks_exact_equality):
-        return Value(value.name, canonical(value), T.StringType())
-    return value
+def comparable(column: TypedColumn) -> TypedColumn:
+    """A stand-in that Spark can compare, join and group exactly; usually the column itself."""
+    if holds_type(column.type, _lacks_exact_equality):
+        return TypedColumn(column.name, canonical(column), T.StringType())
+    return column
 
 
-def same(left: Value, right: Value) -> str:
-    """Spark SQL for exact equality: null equals only null, NaN equals NaN, -0.0 equals 0.0."""
-    return f"({comparable(left).sql} <=> {comparable(right).sql})"
+def exactly_equal(left: TypedColumn, right: TypedColumn) -> Column:
+    """Equality at every depth: null equals only null, NaN equals NaN, -0.0 equals 0.0."""
+    return F.equal_null(comparable(left).value, comparable(right).value)
 
 
 def fold_case(text: Column) -> Column:

@@ -3,62 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value
+from tablerecon.functions.columns import TypedColumn
 from tablerecon.functions.text import canonical, plain
 
-_DIGESTS = {"md5": "md5({})", "sha1": "sha1({})", "sha256": "sha2({}, 256)"}
+_DIGESTS = {"md5": F.md5, "sha1": F.sha1, "sha256": partial(F.sha2, numBits=256)}
 _HASHED_AS_THEY_ARE = (T.BinaryType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def digest(text: str, algorithm: str) -> str:
-    """Spark SQL for the lower-case hex digest of a text: ``md5``, ``sha1`` or ``sha256``."""
+def digest(text: Column, algorithm: str) -> Column:
+    """The lower-case hex digest of a text: ``md5``, ``sha1`` or ``sha256``."""
     if algorithm not in _DIGESTS:
         raise ValueError(f"unknown hash {algorithm!r}; choose from {', '.join(_DIGESTS)}")
-    return _DIGESTS[algorithm].format(text)
+    return _DIGESTS[algorithm](text)
 
 
-def key_text(keys: Sequence[Value]) -> str:
-    """Spark SQL for the key values joined by ``-``; for showing and ordering, never matching."""
+def key_text(keys: Sequence[TypedColumn]) -> Column:
+    """The key values joined by ``-``; for showing and ordering rows, never for matching them."""
     return plain("-")(keys)
 
 
-def key_digest(keys: Sequence[Value], algorithm: str = "md5") -> str:
-    """Spark SQL for the hash that gives rows an order independent of how they are stored."""
+def key_digest(keys: Sequence[TypedColumn], algorithm: str = "md5") -> Column:
+    """The hash that gives rows an order independent of how they are stored."""
     return digest(key_text(keys), algorithm)
 
 
-def digest_halves(hex_digest: str) -> list[str]:
-    """Spark SQL for the first 128 bits of a digest, as two signed 64-bit numbers."""
-    return [
-        f"CAST(conv(substring({hex_digest}, {start}, 16), 16, -10) AS BIGINT)" for start in (1, 17)
-    ]
+def digest_halves(hex_digest: Column) -> list[Column]:
+    """The first 128 bits of a digest, as two signed 64-bit numbers."""
+    return [F.conv(F.substring(hex_digest, start, 16), 16, -10).cast("long") for start in (1, 17)]
 
 
-def digest_rank(hex_digest: str) -> str:
-    """Spark SQL for a 48-bit number that never decreases as the digest ascends."""
-    return f"CAST(conv(substring({hex_digest}, 1, 12), 16, 10) AS BIGINT)"
+def digest_rank(hex_digest: Column) -> Column:
+    """A 32-bit number that never decreases as the digest ascends."""
+    return F.conv(F.substring(hex_digest, 1, 8), 16, 10).cast("long")
 
 
-def digest_fraction(hex_digest: str) -> str:
-    """Spark SQL for :func:`digest_rank` scaled to the interval from 0 to 1."""
-    return f"({digest_rank(hex_digest)} / {2**48}D)"
+def digest_fraction(hex_digest: Column) -> Column:
+    """:func:`digest_rank` scaled to the interval from 0 to 1."""
+    return digest_rank(hex_digest) / float(2**32)
 
 
-def fingerprint_halves(values: Sequence[Value]) -> list[str]:
-    """Spark SQL for a fast 128-bit fingerprint of typed values, as two 64-bit numbers.
+def fingerprint(columns: Sequence[TypedColumn]) -> Column:
+    """A fast 64-bit hash of typed values; the first of :func:`fingerprint_halves`."""
+    return F.xxhash64(F.lit(1), *_hash_inputs(columns))
+
+
+def fingerprint_halves(columns: Sequence[TypedColumn]) -> list[Column]:
+    """A fast 128-bit fingerprint of typed values, as two 64-bit numbers.
 
     Values are hashed one by one, each with its null flag, so neither separators nor the place
     of a null can make different rows look alike. Integers of any width hash by value. This
     guards against chance; against rows crafted to collide, use :func:`digest`.
     """
-    inputs = [part for value in values for part in (f"{value.sql} IS NULL", _hash_input(value))]
-    return [f"xxhash64({', '.join([seed, *inputs])})" for seed in ("1", "2")]
-
-
-def _hash_input(value: Value) -> str:
-    if isinstance(value.type, T.IntegralType):
-        return f"CAST({value.sql} AS BIGINT)"
-    return value.sql if isinstance(value.type, _HASHED_AS_THEY_ARE) else canonical(value)
+    inputs = _hash_inputs(columns)
+    return [F.xxhash64(F.lit(seed), *inputs) for seed in (1, 2)]
+
+
+def _hash_inputs(columns: Sequence[TypedColumn]) -> list[Column]:
+    inputs = []
+    for column in columns:
+        if isinstance(column.type, T.IntegralType):
+            value = column.value.cast("long")
+        elif isinstance(column.type, _HASHED_AS_THEY_ARE):
+            value = column.value
+        else:
+            value = canonical(column)
+        inputs += [F.isnull(column.value), value]
+    return inputs

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value, quoted, string
+from tablerecon.functions.columns import TypedColumn, quoted
 from tablerecon.functions.text import canonical, from_canonical
 
 # The characters that a MySQL string literal escapes, each with its escape sequence.
@@ -26,7 +29,8 @@ ESCAPED_TEXT_PATTERN = r"""(?:[^'\\]++|\\[\\'"0nrZ])*+"""
 LITERAL_PATTERN = rf"(?:NULL|X'[0-9A-F]*+'|'{ESCAPED_TEXT_PATTERN}'|-?[0-9][0-9.E-]*+)"
 NAME_PATTERN = r"(?:`(?:[^`]++|``)++`|\w++)"
 
-_NEVER_ESCAPED = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_BARE_TYPES = (T.NumericType, T.BooleanType)
+_NEVER_ESCAPED = (*_BARE_TYPES, T.BinaryType, T.DateType, T.TimestampType, T.TimestampNTZType)
 _PARKED_BACKSLASH = "\\/"
 
 
@@ -37,62 +41,71 @@ def identifier(name: str, always_quote: bool = True) -> str:
     return quoted(name)
 
 
-def escaped(text: str) -> str:
-    """Spark SQL that escapes a text, leaving it free of quotes that end it and of line breaks."""
-    return _replace_in_turn(text, list(ESCAPES.items()))
+def identifier_text(token: Column) -> Column:
+    """The name inside what :func:`identifier` wrote."""
+    inside = _replace_in_turn(_strip_quotes(token), [("``", "`")])
+    return F.when(token.startswith("`"), inside).otherwise(token)
 
 
-def unescaped(text: str) -> str:
-    """Spark SQL that undoes :func:`escaped`."""
+def escaped(text: Column) -> Column:
+    """A text with backslash escapes, free of line breaks and of quotes that would end it."""
+    return _replace_in_turn(text, ESCAPES.items())
+
+
+def unescaped(text: Column) -> Column:
+    """Undo :func:`escaped`."""
     # An escaped backslash is set aside first, or its second half could begin another sequence.
     others = [(sequence, char) for char, sequence in ESCAPES.items() if char != "\\"]
     steps = [(ESCAPES["\\"], _PARKED_BACKSLASH), *others, (_PARKED_BACKSLASH, "\\")]
-    backslash = string("\\")
-    return f"IF(contains({text}, {backslash}), {_replace_in_turn(text, steps)}, {text})"
+    return F.when(text.contains("\\"), _replace_in_turn(text, steps)).otherwise(text)
 
 
-def escaped_text(value: Value) -> str:
-    """Spark SQL for the escaped canonical text of a value; null stays null."""
-    text = canonical(value)
-    return text if isinstance(value.type, (*_NEVER_ESCAPED, T.BinaryType)) else escaped(text)
+def escaped_text(column: TypedColumn) -> Column:
+    """The escaped canonical text of a value; null stays null."""
+    text = canonical(column)
+    return text if isinstance(column.type, _NEVER_ESCAPED) else escaped(text)
 
 
-def literal(value: Value, quote_all: bool = False) -> str:
-    """Spark SQL for a value's literal: ``NULL``, a bare number, ``X'..'`` or quoted text.
+def literal(column: TypedColumn, quote_all: bool = False) -> Column:
+    """A value's SQL literal: ``NULL``, a bare number, ``X'..'`` or quoted text.
 
     ``quote_all`` quotes numbers and booleans too. NaN and infinity have no literal and fail
     the job, since any other value in their place would corrupt the target.
     """
-    text, quote = escaped_text(value), string("'")
-    if isinstance(value.type, (T.FloatType, T.DoubleType)):
-        problem = string(f"column {value.name} holds NaN or infinity, which SQL cannot write")
-        text = f"IF(abs({value.sql}) >= double('inf'), raise_error({problem}), {text})"
-    if isinstance(value.type, T.BinaryType):
-        text = f"concat('X', {quote}, {text}, {quote})"
-    elif quote_all or not isinstance(value.type, (T.NumericType, T.BooleanType)):
-        text = f"concat({quote}, {text}, {quote})"
-    return f"coalesce({text}, 'NULL')"
-
-
-def literal_text(token: str) -> str:
-    """Spark SQL for the canonical text inside a literal, and null for ``NULL``."""
-    quote = string("'")
-    return f"""CASE
-        WHEN startswith({token}, {quote})
-            THEN {unescaped(f"substring({token}, 2, length({token}) - 2)")}
-        WHEN startswith({token}, 'X') THEN substring({token}, 3, length({token}) - 3)
-        WHEN {token} != 'NULL' THEN {token}
-    END"""
-
-
-def checked_value(text: str, field: T.StructField) -> str:
-    """Spark SQL that types canonical text for a column, failing the job if it does not fit."""
-    problem = string(f"unreadable {field.dataType.simpleString()} in column {field.name}: ")
-    failure = f"IF({text} IS NULL, NULL, raise_error(concat({problem}, {text})))"
-    return f"coalesce({from_canonical(text, field.dataType)}, {failure})"
-
-
-def _replace_in_turn(text: str, steps: list[tuple[str, str]]) -> str:
+    text, quote = escaped_text(column), F.lit("'")
+    if isinstance(column.type, (T.FloatType, T.DoubleType)):
+        problem = f"column {column.name} holds NaN or infinity, which SQL cannot write"
+        text = F.when(F.abs(column.value) >= float("inf"), F.raise_error(problem)).otherwise(text)
+    if isinstance(column.type, T.BinaryType):
+        text = F.concat(F.lit("X'"), text, quote)
+    elif quote_all or not isinstance(column.type, _BARE_TYPES):
+        text = F.concat(quote, text, quote)
+    return F.ifnull(text, F.lit("NULL"))
+
+
+def literal_text(token: Column) -> Column:
+    """The canonical text inside a literal, and null for ``NULL``."""
+    return (
+        F.when(token.startswith("'"), unescaped(_strip_quotes(token)))
+        .when(token.startswith("X"), F.btrim(token, F.lit("X'")))
+        .when(token != "NULL", token)
+    )
+
+
+def checked_value(text: Column, field: T.StructField) -> Column:
+    """Canonical text as a value of a column's type; text that does not fit fails the job."""
+    value = from_canonical(text, field.dataType)
+    if isinstance(field.dataType, T.StringType):
+        return value
+    problem = F.lit(f"unreadable {field.dataType.simpleString()} in column {field.name}: ")
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(F.concat(problem, text))))
+
+
+def _strip_quotes(token: Column) -> Column:
+    return F.substring(token, 2, F.length(token) - 2)
+
+
+def _replace_in_turn(text: Column, steps: Iterable[tuple[str, str]]) -> Column:
     for old, new in steps:
-        text = f"replace({text}, {string(old)}, {string(new)})"
+        text = F.replace(text, F.lit(old), F.lit(new))
     return text

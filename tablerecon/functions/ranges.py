@@ -1,23 +1,28 @@
-"""Labels for ranges of an integer key."""
+"""Exact integer division, and labels for ranges of an integer key."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import quoted
+from tablerecon.functions.columns import column_at
 
 
-def floor_div(dividend: str, divisor: str) -> str:
-    """Spark SQL that divides towards minus infinity; exact for every 64-bit number."""
-    return f"({dividend} DIV {divisor} - IF({dividend} % {divisor} < 0, 1, 0))"
+def whole_div(dividend: Column, divisor: Column | int) -> Column:
+    """SQL's ``DIV``. The ``/`` operator goes through doubles, which lose the digits of large ids."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
+def floor_div(dividend: Column, divisor: Column | int) -> Column:
+    """Divide by a positive number, towards minus infinity; exact for every 64-bit number."""
+    return whole_div(dividend, divisor) - (dividend % divisor < 0).cast("long")
 
 
 def key_range(key: str, width: int) -> Column:
     """The number of the range of ``width`` keys that holds a key; -1 lies in range -1."""
     if width < 1:
         raise ValueError("a key range must be at least 1 wide")
-    return F.expr(floor_div(quoted(key), f"{width}L"))
+    return floor_div(column_at(key), width)
 
 
 def key_bucket(key: str, digits: int = 9, kept: int = 3) -> Column:
@@ -25,7 +30,8 @@ def key_bucket(key: str, digits: int = 9, kept: int = 3) -> Column:
 
     By default a label covers a million keys: 999999 is ``+000``, 1000000 ``+001``, -1 ``-000``.
     """
+    value = column_at(key)
+    sign = F.when(value < 0, "-").otherwise("+")
     # Dropping the sign from the text also works for the smallest bigint, whose abs overflows.
-    magnitude = f"replace(CAST({quoted(key)} AS STRING), '-', '')"
-    sign = f"IF({quoted(key)} < 0, '-', '+')"
-    return F.expr(f"concat({sign}, left(lpad({magnitude}, {digits}, '0'), {kept}))")
+    magnitude = F.replace(value.cast("string"), F.lit("-"))
+    return F.concat(sign, F.substring(F.lpad(magnitude, digits, "0"), 1, kept))

@@ -9,135 +9,148 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value, holds_type, quoted, string, type_sql
+from tablerecon.functions.columns import TypedColumn, holds_type
 from tablerecon.functions.times import wall_clock
 
 # Markers that stand for a null in row fingerprints and in table signatures.
 ROW_NULL_MARKER = "#~NULL~#"
 CHECKSUM_NULL_MARKER = "#NULL#"
 
+_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _DATE_PATTERN = r"[+-]?\d{4,}-\d\d-\d\d"
 _TIMESTAMP_PATTERN = _DATE_PATTERN + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_JSON_OPTIONS = """map(
-    'ignoreNullFields', 'false',
-    'mode', 'FAILFAST',
-    'timeZone', 'UTC',
-    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
-    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
+_JSON_OPTIONS = {
+    "ignoreNullFields": "false",
+    "mode": "FAILFAST",
+    "timeZone": "UTC",
+    "timestampFormat": _TIMESTAMP_FORMAT,
+    "timestampNTZFormat": _TIMESTAMP_FORMAT,
+}
 
-RowEncoding = Callable[[Sequence[Value]], str]
-"""Turns the values of a row into Spark SQL for one text."""
+RowEncoding = Callable[[Sequence[TypedColumn]], Column]
+"""Turns the values of a row into one text."""
 
 
-def canonical(value: Value) -> str:
-    """Spark SQL for the text of a value; null stays null.
+def canonical(column: TypedColumn) -> Column:
+    """The text of a value; null stays null.
 
     Booleans are 1 or 0, binary is upper-case hex, timestamps have six decimals, instants are
     in UTC, -0.0 is written like 0.0, and lists, structs and maps are JSON.
     """
-    sql = value.sql
-    match value.type:
+    value = column.value
+    match column.type:
         case T.StringType():
-            return sql if value.type.isUTF8BinaryCollation() else f"collate({sql}, 'UTF8_BINARY')"
+            return value if column.type.isUTF8BinaryCollation() else F.collate(value, "UTF8_BINARY")
         case T.BooleanType():
-            return f"CAST(CAST({sql} AS INT) AS STRING)"
+            return value.cast("int").cast("string")
         case T.BinaryType():
-            return f"hex({sql})"
+            return F.hex(value)
         case T.DecimalType():
             # Outside ANSI mode a plain cast writes small decimals with an exponent.
-            return f"TRY_CAST({sql} AS STRING)"
+            return value.try_cast("string")
         case T.TimestampNTZType() | T.TimestampType():
-            return _with_six_decimals(f"CAST({wall_clock(value)} AS STRING)")
+            return _timestamp_text(wall_clock(column))
         case T.ArrayType() | T.StructType() | T.MapType() | T.VariantType():
-            return f"to_json({_normalised(sql, value.type)}, {_JSON_OPTIONS})"
-    return f"CAST({_normalised(sql, value.type)} AS STRING)"
+            return F.to_json(_normalised(value, column.type), _JSON_OPTIONS)
+    return _normalised(value, column.type).cast("string")
 
 
-def from_canonical(text: str, data_type: T.DataType) -> str:
-    """Spark SQL that reads canonical text back; a scalar that cannot be read becomes null."""
+def from_canonical(text: Column, data_type: T.DataType) -> Column:
+    """Read canonical text back; a scalar that cannot be read becomes null."""
     match data_type:
         case T.BinaryType():
-            return f"try_to_binary({text}, 'hex')"
+            return F.try_to_binary(text, F.lit("hex"))
         case T.DateType():
             text = _only_if_shaped(text, _DATE_PATTERN)
         case T.TimestampNTZType():
             text = _only_if_shaped(text, _TIMESTAMP_PATTERN)
         case T.TimestampType():
-            text = f"concat({_only_if_shaped(text, _TIMESTAMP_PATTERN)}, 'Z')"
+            text = F.concat(_only_if_shaped(text, _TIMESTAMP_PATTERN), F.lit("Z"))
         case T.VariantType():
-            return f"try_parse_json({text})"
+            return F.try_parse_json(text)
         case T.ArrayType() | T.StructType() | T.MapType():
-            return f"from_json({text}, {string(type_sql(data_type))}, {_JSON_OPTIONS})"
-    return f"TRY_CAST({text} AS {type_sql(data_type)})"
+            return F.from_json(text, data_type, _JSON_OPTIONS)
+    return text.try_cast(data_type)
 
 
 def plain(separator: str = "-") -> RowEncoding:
     """Join the non-null values. Ambiguous: ``('a', NULL)`` reads like ``(NULL, 'a')``."""
-    return lambda values: _joined(separator, [canonical(value) for value in values])
+    return lambda columns: F.concat_ws(separator, *map(canonical, columns))
 
 
 def null_marked(separator: str = "-", marker: str = ROW_NULL_MARKER) -> RowEncoding:
     """Join all values, with a marker for each null. The marker itself reads like a null."""
-    return lambda values: _joined(
-        separator, [f"coalesce({canonical(value)}, {string(marker)})" for value in values]
-    )
+
+    def encode(columns: Sequence[TypedColumn]) -> Column:
+        fields = [F.ifnull(canonical(column), F.lit(marker)) for column in columns]
+        return F.concat_ws(separator, *fields)
+
+    return encode
 
 
 def null_mapped(separator: str = "#", required: Collection[str] = ()) -> RowEncoding:
     """Join the non-null values, then one digit per column not ``required``: 1 for a null."""
     never_null = {name.lower() for name in required}
 
-    def encode(values: Sequence[Value]) -> str:
-        fields = [canonical(value) for value in values]
-        optional = [value for value in values if value.name.lower() not in never_null]
-        if optional:
-            fields.append(_joined("", [f"IF({value.sql} IS NULL, '1', '0')" for value in optional]))
-        return _joined(separator, fields)
+    def encode(columns: Sequence[TypedColumn]) -> Column:
+        fields = [canonical(column) for column in columns]
+        digits = [
+            F.when(column.value.isNull(), "1").otherwise("0")
+            for column in columns
+            if column.name.lower() not in never_null
+        ]
+        if digits:
+            fields.append(F.concat(*digits))
+        return F.concat_ws(separator, *fields)
 
     return encode
 
 
-def unambiguous(values: Sequence[Value]) -> str:
+def unambiguous(columns: Sequence[TypedColumn]) -> Column:
     """``N`` for a null, else ``<bytes>:<text>``; different rows never read alike."""
-    texts = [canonical(value) for value in values]
-    return _joined(
-        "", [f"coalesce(concat(CAST(octet_length({t}) AS STRING), ':', {t}), 'N')" for t in texts]
-    )
+    fields = [
+        F.ifnull(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("N"))
+        for text in map(canonical, columns)
+    ]
+    return F.concat_ws("", *fields)
 
 
-def _joined(separator: str, texts: Sequence[str]) -> str:
-    return f"concat_ws({', '.join([string(separator), *texts])})"
+def _timestamp_text(clock: Column) -> Column:
+    # date_format would shift a time that the session's zone skips. A cast does not, but drops
+    # trailing zeros, so its text is laid over a template that has them.
+    padded = F.overlay(F.lit("0000-00-00 00:00:00.000000"), clock.cast("string"), 1)
+    fits_template = F.year(clock).between(0, 9999)
+    return F.when(fits_template, padded).otherwise(F.date_format(clock, _TIMESTAMP_FORMAT))
 
 
-def _only_if_shaped(text: str, pattern: str) -> str:
+def _only_if_shaped(text: Column, pattern: str) -> Column:
     """A cast alone would overlook whatever follows a date or time."""
-    whole = string(rf"\A{pattern}\z")
-    return f"regexp_extract({text}, {whole}, 0)"
-
+    return F.regexp_extract(text, rf"\A{pattern}\z", 0)
 
-def _with_six_decimals(text: str) -> str:
-    return f"concat(substring_index({text}, '.', 1), '.', rpad(split_part({text}, '.', 2), 6, '0'))"
 
-
-def _normalised(sql: str, data_type: T.DataType, depth: int = 0) -> str:
+def _normalised(value: Column, data_type: T.DataType) -> Column:
     """Give equal values one spelling: no negative zero, and map entries in key order."""
-    if not holds_type(data_type, lambda t: isinstance(t, (T.FloatType, T.DoubleType, T.MapType))):
-        return sql
-    item = f"__item{depth}"
+    if not holds_type(data_type, _has_two_spellings):
+        return value
     match data_type:
         case T.ArrayType():
-            element = _normalised(item, data_type.elementType, depth + 1)
-            return f"transform({sql}, {item} -> {element})"
+            return F.transform(value, lambda item: _normalised(item, data_type.elementType))
         case T.MapType():
-            keys = f"sort_array(map_keys({sql}))"
-            entry = _normalised(f"element_at({sql}, {item})", data_type.valueType, depth + 1)
-            return f"map_from_arrays({keys}, transform({keys}, {item} -> {entry}))"
+            keys = F.sort_array(F.map_keys(value))
+            entries = F.transform(keys, lambda key: _normalised(value[key], data_type.valueType))
+            return F.map_from_arrays(keys, entries)
         case T.StructType():
-            fields = (
-                f"{string(f.name)}, {_normalised(f'{sql}.{quoted(f.name)}', f.dataType, depth)}"
-                for f in data_type
-            )
-            return f"IF({sql} IS NULL, NULL, named_struct({', '.join(fields)}))"
-    return f"({sql} + CAST(0 AS {type_sql(data_type)}))"
+            fields = [
+                _normalised(value[field.name], field.dataType).alias(field.name)
+                for field in data_type
+            ]
+            return F.when(value.isNotNull(), F.struct(*fields))
+    return value + F.lit(0).cast(data_type)
+
+
+def _has_two_spellings(data_type: T.DataType) -> bool:
+    return isinstance(data_type, (T.FloatType, T.DoubleType, T.MapType))

@@ -1,38 +1,47 @@
 """Arithmetic on timestamps that does not depend on the session's time zone.
 
-``date_format``, ``date_trunc`` and ``timestampdiff`` read a wall-clock time in the session's
-zone, and so are an hour off around the days on which that zone changes its clocks.
+``date_format``, ``date_trunc`` and ``timestamp_diff`` read a wall-clock time in the session's
+zone, and so are an hour off on the days on which that zone changes its clocks.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value
+from tablerecon.functions.columns import TypedColumn
+from tablerecon.functions.ranges import whole_div
+
+_EPOCH = datetime(1970, 1, 1)
+
 
-_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def timestamp_constant(moment: datetime, data_type: T.DataType = T.TimestampNTZType()) -> Column:
+    """A constant of either timestamp type. ``F.lit`` would read it in this machine's zone."""
+    return F.lit(moment.isoformat()).cast(data_type)
 
 
-def wall_clock(moment: Value) -> str:
-    """Spark SQL for a timestamp without a zone; an instant is shown in UTC."""
+def wall_clock(moment: TypedColumn) -> Column:
+    """A timestamp without a zone; an instant is shown in UTC."""
     if isinstance(moment.type, T.TimestampType):
-        return f"timestampadd(MICROSECOND, unix_micros({moment.sql}), {_EPOCH})"
-    return moment.sql
+        micros = F.unix_micros(moment.value)
+        return F.timestamp_add("MICROSECOND", micros, timestamp_constant(_EPOCH))
+    return moment.value
 
 
-def epoch_micros(moment: Value) -> str:
-    """Spark SQL for the microseconds from the start of 1970 to a timestamp of either kind."""
+def epoch_micros(moment: TypedColumn) -> Column:
+    """The microseconds from the start of 1970 to a timestamp of either type."""
     if isinstance(moment.type, T.TimestampType):
-        return f"unix_micros({moment.sql})"
-    return f"(({moment.sql} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND)"
+        return F.unix_micros(moment.value)
+    return whole_div(moment.value - timestamp_constant(_EPOCH), F.lit(timedelta(microseconds=1)))
 
 
-def hour_start(moment: Value) -> str:
-    """Spark SQL for the start of the hour that :func:`wall_clock` shows."""
+def hour_start(moment: TypedColumn) -> Column:
+    """The start of the hour that :func:`wall_clock` shows."""
     clock = wall_clock(moment)
-    return f"timestampadd(HOUR, hour({clock}), CAST(CAST({clock} AS DATE) AS TIMESTAMP_NTZ))"
+    return F.timestamp_add("HOUR", F.hour(clock), clock.cast("date").cast("timestamp_ntz"))
 
 
 def day_label(moment: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.listings.tables import SCHEDULE_LOG, output_location, read_table, read_tables
 from tablerecon.operators import changelog
-from tablerecon.operators.diff import CHANGED_COLUMNS
+from tablerecon.operators.diff import changed_columns
 from tablerecon.sources.scratch import store
 
 
@@ -16,7 +16,7 @@ def log_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold the log into at most one change per slot."""
     changes = changelog.net_changes(read_table(spark, data_dir, "schedule_log"), SCHEDULE_LOG)
     after = (f"new.{column}" for column in SCHEDULE_LOG.values)
-    return changes.selectExpr("key.*", "op", *after, CHANGED_COLUMNS, "n_entries")
+    return changes.select("key.*", "op", *after, changed_columns(), "n_entries")
 
 
 def log_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +37,6 @@ def diff_as_of_time(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2024, 6, 17)
 ) -> DataFrame:
     """The target's differences from the schedule at a moment, and which of them are new."""
-    source, target, log = read_tables(spark, data_dir, "src_schedule", "tgt_schedule", "schedule_log")
+    names = ["src_schedule", "tgt_schedule", "schedule_log"]
+    source, target, log = read_tables(spark, data_dir, *names)
     return changelog.diff_as_of(source, target, log, SCHEDULE_LOG, moment)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tablerecon.frames import labelled, union_all
 from tablerecon.functions import ranges
 from tablerecon.listings.tables import (
     CREDIT,
@@ -13,14 +15,12 @@ from tablerecon.listings.tables import (
     SLOTS_PER_RANGE,
     SPECS,
     for_each_table,
-    labelled,
     read_pair,
     read_pairs,
     read_table,
 )
 from tablerecon.operators import checksums, pruning
 from tablerecon.operators.diff import list_changes
-from tablerecon.operators.schema import union_all
 
 log = logging.getLogger(__name__)
 
@@ -73,11 +73,11 @@ def checksum_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
         return checksums.checksum_buckets(rows, "nid", ID_AND_NAME)
 
     # A sign and three digits allow at most 2,000 buckets in a window, whatever the table's size.
-    numbering = "row_number() OVER (PARTITION BY table_name ORDER BY sig, bucket) AS seq_no"
+    by_signature = Window.partitionBy("table_name").orderBy("sig", "bucket")
     return (
         for_each_table(spark, data_dir, ["src_person", "tgt_person"], buckets)
         .withColumnRenamed("min_key", "min_nid")
-        .selectExpr("*", numbering)
+        .withColumn("seq_no", F.row_number().over(by_signature))
     )
 
 
@@ -116,10 +116,10 @@ def compare_range_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_checksums(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each table is in sync, from one checksum per side; no row is shuffled."""
     verdicts = union_all(
-        labelled(pruning.compare_checksums(pair.source, pair.target), pair.name)
+        labelled(pruning.compare_checksums(pair.source, pair.target), table_name=pair.name)
         for pair in read_pairs(spark, data_dir, *SPECS)
     )
-    return verdicts.selectExpr("table_name", "source_cnt", "target_cnt", "in_sync")
+    return verdicts.select("table_name", "source_cnt", "target_cnt", "in_sync")
 
 
 def diff_changed_ranges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,7 @@ def diff_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that differ in each channel that both sides hold, and how many they are."""
     changes = diff.diff_pair(read_pair(spark, data_dir, CHANNEL), shared_only=True)
-    return diff.list_changes(changes, "size(changed) AS n_changed").drop("op")
+    return diff.list_changes(changes, F.size("changed").alias("n_changed")).drop("op")
 
 
 def align_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,18 +98,19 @@ def rows_to_update(spark: SparkSession, data_dir: str) -> DataFrame:
 def rows_in_both(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source's people whose id the target has too, with the SHA-1 of that id."""
     people = read_pair(spark, data_dir, PERSON)
-    return key_hash(rowsets.rows_in_both(people.source, people.target, people.keys), ["nid"], "sha1")
+    shared = rowsets.rows_in_both(people.source, people.target, people.keys)
+    return key_hash(shared, people.keys, "sha1")
 
 
 def rows_identical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who are the same on both sides, with the SHA-1 of their id and name."""
     people = read_pair(spark, data_dir, PERSON)
-    unchanged = rowsets.rows_identical(people.source, people.target)
+    unchanged = rowsets.rows_identical(people.source, people.target, may_repeat=False)
     return key_hash(unchanged, ["nid", "strname"], "sha1")
 
 
 def rows_new_or_changed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people that an upsert must send, with the SHA-1 of their id and name."""
     people = read_pair(spark, data_dir, PERSON)
-    to_send = rowsets.rows_new_or_changed(people.source, people.target)
+    to_send = rowsets.rows_new_or_changed(people.source, people.target, may_repeat=False)
     return key_hash(to_send, ["nid", "strname"], "sha1")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import values_of
+from tablerecon.frames import labelled, union_all
+from tablerecon.functions.columns import columns_of
 from tablerecon.functions.hashing import digest_fraction, key_digest
 from tablerecon.listings.tables import (
     CREDIT,
@@ -14,7 +15,6 @@ from tablerecon.listings.tables import (
     SCHEDULE_LOG,
     SOURCE,
     SPECS,
-    labelled,
     output_location,
     read_database,
     read_pair,
@@ -24,10 +24,10 @@ from tablerecon.model import TablePair
 from tablerecon.operators import matching, profiles
 from tablerecon.operators.drift_risk import DriftRiskModel, label_stale
 from tablerecon.operators.ordering import split_points
-from tablerecon.operators.schema import align_columns, union_all
+from tablerecon.operators.schema import align_columns
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
 from tablerecon.operators.summary import sampled_summary
-from tablerecon.session import side_by_side
+from tablerecon.session import concurrent_map
 from tablerecon.sources.scratch import materialize
 
 HELD_OUT_SHARE = 0.25
@@ -43,9 +43,10 @@ def approx_diff_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def estimate(pair: TablePair) -> DataFrame:
         sides = align_columns(pair.source, pair.target)
-        return labelled(estimate_changes(*(diff_sketch(rows, pair.keys) for rows in sides)), pair.name)
+        source, target = (diff_sketch(rows, pair.keys) for rows in sides)
+        return labelled(estimate_changes(source, target), table_name=pair.name)
 
-    return union_all(side_by_side(spark, estimate, read_pairs(spark, data_dir, *SPECS)))
+    return union_all(concurrent_map(spark, estimate, read_pairs(spark, data_dir, *SPECS)))
 
 
 def approx_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def approx_split_points(spark: SparkSession, data_dir: str, chunks: int = 16) ->
     """Boundaries of the first key column that cut each source table into nearly equal chunks."""
     source = read_database(spark, data_dir, SOURCE, *SPECS)
     return union_all(
-        labelled(split_points(table.rows, table.spec.keys[0], chunks), name)
+        labelled(split_points(table.rows, table.spec.keys[0], chunks), table_name=name)
         for name, table in source.tables.items()
     )
 
@@ -76,28 +77,31 @@ def learned_drift_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     slots = read_pair(spark, data_dir, SCHEDULE)
     rows = materialize(label_stale(slots.source, slots.target, slots.keys), "stale-slots")
     held_out = _is_held_out(rows, "nscheduleid")
-    model = DriftRiskModel.learn(rows.where(f"NOT {held_out}"), SCHEDULE_LOG.values, "dtstart")
+    model = DriftRiskModel.learn(rows.where(~held_out), SCHEDULE_LOG.values, "dtstart")
     return model.score(rows.where(held_out)).select("nscheduleid", "is_stale", "risk")
 
 
 def learned_row_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from three quarters of the target's people how rows change; match the rest by content.
+    """Learn from three quarters of the target's people how rows change, and match the rest.
 
-    ``is_changed`` says whether the source holds the person's id with other values.
+    The match goes by content alone. ``is_changed`` says whether the source holds the person's
+    id with other values.
     """
     people = read_pair(spark, data_dir, PERSON)
-    aspects = person_aspects()
-    source, target = side_by_side(
-        spark, lambda rows: matching.row_traits(rows, "nid", aspects), (people.source, people.target)
+    aspects, sides = person_aspects(), (people.source, people.target)
+    source, target = concurrent_map(
+        spark, lambda rows: matching.row_traits(rows, "nid", aspects), sides
     )
     held_out = _is_held_out(target, "id")
-    model = matching.ChangeModel.learn(source, target.where(f"NOT {held_out}"), aspects)
+    model = matching.ChangeModel.learn(source, target.where(~held_out), aspects)
     probes = target.where(held_out)
-    truth = probes.alias("t").join(source.alias("s"), "id", "left")
+    truth = source.select("id", F.col("content").alias("true_content"))
+    is_changed = (F.col("content") != F.col("true_content")).eqNullSafe(True)
     return (
-        truth.selectExpr("id", "(s.high != t.high OR s.low != t.low) IS TRUE AS is_changed")
+        probes.join(truth, "id", "left")
         .join(model.match(source, probes), "id")
-        .selectExpr("id AS nid", "is_changed", "match_id AS match_nid", "score")
+        .select("id", is_changed.alias("is_changed"), "match_id", "score")
+        .withColumnsRenamed({"id": "nid", "match_id": "match_nid"})
     )
 
 
@@ -114,5 +118,5 @@ def person_aspects() -> list[matching.Aspect]:
     ]
 
 
-def _is_held_out(rows: DataFrame, key: str) -> str:
-    return f"({digest_fraction(key_digest(values_of(rows, [key])))} < {HELD_OUT_SHARE})"
+def _is_held_out(rows: DataFrame, key: str) -> Column:
+    return digest_fraction(key_digest(columns_of(rows, [key]))) < HELD_OUT_SHARE

@@ -10,12 +10,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import columns_of
 from tablerecon.functions.equality import Rule, fold_case, instants_within, within, within_share
-from tablerecon.functions.expressions import values_of
 from tablerecon.listings.tables import PROGRAMME_DUMP, output_location, read_table
 from tablerecon.operators import copies, fingerprints, keys, rowsets
 from tablerecon.operators.causes import judge_differences
-from tablerecon.operators.diff import list_changes
+from tablerecon.operators.diff import list_changes, only_changes
 from tablerecon.operators.statements import value_list
 from tablerecon.plans.quarantine import sync_export
 from tablerecon.sources.scratch import materialize
@@ -54,41 +54,46 @@ def key_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def canonical_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of every line in the text form that is hashed and scripted."""
     lines = _lines(spark, data_dir)
-    columns = [value.name for value in PROGRAMME_DUMP.values(lines)]
-    return fingerprints.canonical_text(lines.selectExpr("nlineid", *columns), columns)
+    columns = [column.name for column in PROGRAMME_DUMP.values(lines)]
+    return fingerprints.canonical_text(lines.select("nlineid", *columns), columns)
 
 
 def sql_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line as a SQL value list, once quoted by type and once with everything quoted."""
     lines = _lines(spark, data_dir)
-    values = values_of(lines, _SCRIPTED)
-    return lines.selectExpr(
+    columns = columns_of(lines, _SCRIPTED)
+    return lines.select(
         "nlineid",
-        f"{value_list(values)} AS typed_values",
-        f"{value_list(values, quote_all=True)} AS quoted_values",
+        value_list(columns).alias("typed_values"),
+        value_list(columns, quote_all=True).alias("quoted_values"),
     )
 
 
 def diff_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The programmes that differ between source and target, in columns of any type."""
     changes = copies.diff_origins(_lines(spark, data_dir), PROGRAMME_DUMP, "source", "target")
-    return list_changes(changes.where("op != 'identical'"))
+    return list_changes(only_changes(changes))
 
 
 def diff_caseless_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify programmes as a case-insensitive server would: a respelled key is an update."""
-    folded = {"provider_key": fold_case(F.col("strprovider")), "code_key": fold_case(F.col("strcode"))}
+    folded = {
+        "provider_key": fold_case(F.col("strprovider")),
+        "code_key": fold_case(F.col("strcode")),
+    }
     lines = _lines(spark, data_dir).withColumns(folded)
     layout = replace(PROGRAMME_DUMP, keys=tuple(folded))
     changes = copies.diff_origins(lines, layout, "source", "target")
-    return list_changes(changes, "new_line AS source_lineid", "old_line AS target_lineid")
+    return list_changes(
+        changes, F.col("new_line").alias("source_lineid"), F.col("old_line").alias("target_lineid")
+    )
 
 
 def diff_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Without trusting any key: how many copies of each line the target must gain or lose."""
     lines = _lines(spark, data_dir)
     source, target = (
-        lines.where(f"strorigin = '{origin}'").drop("strorigin") for origin in ("source", "target")
+        lines.where(F.col("strorigin") == side).drop("strorigin") for side in ("source", "target")
     )
     surplus = rowsets.diff_keyless(source, target, line="nlineid")
     return surplus.withColumnRenamed("first_line", "first_lineid")
@@ -98,7 +103,7 @@ def numeric_differences(
     spark: SparkSession, data_dir: str, tolerances: Mapping[str, Rule] = TOLERANCES
 ) -> DataFrame:
     """The differing fees, ratings and release times, and whether lost precision explains them."""
-    lines = _lines(spark, data_dir).select("nlineid", "strorigin", *PROGRAMME_DUMP.keys, *tolerances)
+    lines = _lines(spark, data_dir).select(*PROGRAMME_DUMP.labels, *tolerances)
     changes = copies.diff_origins(lines, PROGRAMME_DUMP, "source", "target")
     return judge_differences(changes, tolerances)
 
@@ -117,17 +122,18 @@ def three_way_merge(spark: SparkSession, data_dir: str, output: str | None = Non
     lines = _lines(spark, data_dir)
     merge = copies.three_way_merge(lines, PROGRAMME_DUMP, "backup", "source", "target")
     merge = materialize(merge, "merge")
-    merged = merge.where("merged IS NOT NULL").select("key.*", "merged.*")
-    merged.write.parquet(f"{location}/merged")
-    conflicts = merge.where("outcome = 'conflict'").select("key.*", "conflict_columns", "versions.*")
-    conflicts.write.parquet(f"{location}/conflicts")
-    return merge.selectExpr(
+    merged = merge.where(F.isnotnull("merged"))
+    merged.select("key.*", "merged.*").write.parquet(f"{location}/merged")
+    conflicts = merge.where(F.col("outcome") == "conflict")
+    versions = conflicts.select("key.*", "conflict_columns", "versions.*")
+    versions.write.parquet(f"{location}/conflicts")
+    return merge.select(
         "key.*",
         "outcome",
-        "merged IS NOT NULL AS is_present",
+        F.isnotnull("merged").alias("is_present"),
         "merged.strtitle",
         "merged.decfee",
-        "array_join(conflict_columns, ',') AS conflict_columns",
+        F.array_join("conflict_columns", ",").alias("conflict_columns"),
     )
 
 

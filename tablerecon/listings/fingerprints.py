@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablerecon.frames import labelled, union_all
 from tablerecon.functions.text import null_mapped, null_marked, plain
 from tablerecon.listings.tables import (
     CHANNEL,
@@ -11,7 +13,6 @@ from tablerecon.listings.tables import (
     KEYWORD,
     PERSON,
     SCHEDULE,
-    labelled,
     output_location,
     read_pair,
     read_pairs,
@@ -19,7 +20,6 @@ from tablerecon.listings.tables import (
 )
 from tablerecon.operators import fingerprints, ordering
 from tablerecon.operators.diff import diff_pair
-from tablerecon.operators.schema import union_all
 from tablerecon.sources.scratch import store
 
 
@@ -34,7 +34,7 @@ def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     hashed = fingerprints.key_hash(people, PERSON.keys)
     for name, (encoding, algorithm) in kinds.items():
         hashed = fingerprints.row_hash(hashed, people.columns, encoding, algorithm, name)
-    return hashed.selectExpr("nid", "key_hash", *kinds)
+    return hashed.select("nid", "key_hash", *kinds)
 
 
 def key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,21 +45,21 @@ def key_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 def row_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SHA-1 of each channel's non-null values, as a server's CONCAT_WS would give it."""
     channels = read_table(spark, data_dir, "src_channel")
-    return fingerprints.row_hash(channels).selectExpr(*CHANNEL.keys, "row_hash")
+    return fingerprints.row_hash(channels).select(*CHANNEL.keys, "row_hash")
 
 
 def row_hash_sentinel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SHA-1 of each slot with a marker for every null."""
     slots = read_table(spark, data_dir, "src_schedule")
     hashed = fingerprints.row_hash(slots, encoding=null_marked())
-    return hashed.selectExpr(*SCHEDULE.keys, "row_hash")
+    return hashed.select(*SCHEDULE.keys, "row_hash")
 
 
 def row_hash_nullmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MD5 of each credit followed by a map of its nulls."""
     credits = read_table(spark, data_dir, "src_credit")
     hashed = fingerprints.row_hash(credits, None, null_mapped(required=CREDIT.keys), "md5")
-    return hashed.selectExpr(*CREDIT.keys, "row_hash")
+    return hashed.select(*CREDIT.keys, "row_hash")
 
 
 def hash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,10 @@ def inspect_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both versions of the people whose date of death differs, beside the texts to be hashed."""
     changes = diff_pair(read_pair(spark, data_dir, PERSON), shared_only=True)
     versions = (
-        changes.where("array_contains(changed, 'dtdeath')")
-        .selectExpr("stack(2, 'source', new, 'target', old) AS (side, version)")
-        .selectExpr("side", "version.*")
+        changes.where(F.array_contains("changed", "dtdeath"))
+        .select(F.col("new").alias("source"), F.col("old").alias("target"))
+        .unpivot([], ["source", "target"], "side", "version")
+        .select("side", "version.*")
     )
     texts = {
         "marked_text": (["nid", "dtdeath"], null_marked()),
@@ -86,9 +87,11 @@ def inspect_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def fingerprint_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changed rows that a comparison of plain or null-marked hashes would miss."""
     encodings = {"plain": plain(), "marked": null_marked()}
+    pairs = read_pairs(spark, data_dir, CHANNEL, CREDIT, PERSON, SCHEDULE)
+    updates = {pair.name: diff_pair(pair, shared_only=True) for pair in pairs}
     return union_all(
-        labelled(fingerprints.blind_spots(diff_pair(pair, shared_only=True), encodings), pair.name)
-        for pair in read_pairs(spark, data_dir, CHANNEL, CREDIT, PERSON, SCHEDULE)
+        labelled(fingerprints.blind_spots(changes, encodings), table_name=name)
+        for name, changes in updates.items()
     )
 
 

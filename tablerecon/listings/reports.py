@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablerecon.frames import labelled, union_all
 from tablerecon.functions.times import month_label
 from tablerecon.listings.tables import (
     CHANNEL,
@@ -14,7 +15,6 @@ from tablerecon.listings.tables import (
     SCHEDULE,
     SPECS,
     discover_databases,
-    labelled,
     read_pair,
     read_pairs,
     read_table,
@@ -100,8 +100,8 @@ def orphans_after_sync(spark: SparkSession, data_dir: str) -> DataFrame:
         "credit_schedule": (credits, "nscheduleid", slots),
         "credit_person": (credits, "npersonid", people),
     }
-    return schema.union_all(
-        labelled(relations.orphans_after_sync(*link), name, "link_name")
+    return union_all(
+        labelled(relations.orphans_after_sync(*link), link_name=name)
         for name, link in links.items()
     )
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tablerecon.frames import labelled, union_all
 from tablerecon.listings.tables import (
     CHANNEL,
     CREDIT,
@@ -16,7 +18,6 @@ from tablerecon.listings.tables import (
     STYLE,
     TARGET,
     discover_databases,
-    labelled,
     output_location,
     read_database,
     read_pair,
@@ -25,20 +26,21 @@ from tablerecon.listings.tables import (
 from tablerecon.operators import batching, fingerprints, statements, unique
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.rowsets import rows_to_insert
-from tablerecon.operators.schema import union_all
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.plans import script
 from tablerecon.plans.replay import replay_script
-from tablerecon.session import side_by_side
+from tablerecon.session import concurrent_map
 from tablerecon.sources.script_files import read_outline
 
 MAX_PACKET_BYTES = 32_768
 
 
-def sync_script_database(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def sync_script_database(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the script that makes the whole target equal the source, and list its statements."""
     found = _sync_statements(spark, data_dir, output, STYLE)
-    return found.selectExpr("seq_no", "table_name", "op", "n_rows", "statement")
+    return found.select("seq_no", "table_name", "op", "n_rows", "statement")
 
 
 def sync_script_all_quoted(
@@ -47,7 +49,7 @@ def sync_script_all_quoted(
     """The cautious script for a distant server: all values quoted, and deletes guarded too."""
     style = replace(STYLE, quote_all=True, guard_deletes=True)
     found = _sync_statements(spark, data_dir, output, style)
-    return found.selectExpr("seq_no", "table_name", "op", "statement")
+    return found.select("seq_no", "table_name", "op", "statement")
 
 
 def sync_script_single_inserts(
@@ -55,7 +57,7 @@ def sync_script_single_inserts(
 ) -> DataFrame:
     """The script with one statement per changed row, to be checked or replayed row by row."""
     found = _sync_statements(spark, data_dir, output, replace(STYLE, bulk=False))
-    return found.selectExpr("table_name", "key_text", "op", "statement", "seq_no")
+    return found.select("table_name", "key_text", "op", "statement", "seq_no")
 
 
 def sync_script_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -69,13 +71,13 @@ def sync_script_files(spark: SparkSession, data_dir: str, output: str | None = N
 
     def outline(name: str) -> DataFrame:
         script.sync_script(source, targets[name], f"{location}/{name}", STYLE)
-        return labelled(read_outline(spark, f"{location}/{name}"), name, "script")
+        return labelled(read_outline(spark, f"{location}/{name}"), script=name)
 
-    return union_all(side_by_side(spark, outline, targets))
+    return union_all(concurrent_map(spark, outline, targets))
 
 
 def sync_script_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Prove the channels' script by running its text on the target; ``last_op`` says what it did."""
+    """Prove the channels' script by running its text on the target; ``last_op`` tells how."""
     location = output_location(spark, output, "replay")
     source, target = (read_database(spark, data_dir, side, CHANNEL) for side in (SOURCE, TARGET))
     script.sync_script(source, target, f"{location}/script", STYLE)
@@ -88,7 +90,7 @@ def rollback_script(spark: SparkSession, data_dir: str, output: str | None = Non
     style = replace(STYLE, bulk=False, guard_updates=False)
     location = output_location(spark, output, "rollback")
     undo = script.rollback_script(source, target, location, style).script.statements()
-    return undo.selectExpr("CAST(key_text AS BIGINT) AS nid", "op", "statement", "seq_no")
+    return undo.select(F.col("key_text").cast("long").alias("nid"), "op", "statement", "seq_no")
 
 
 def full_load_script(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,7 +98,8 @@ def full_load_script(spark: SparkSession, data_dir: str, output: str | None = No
     source = read_database(spark, data_dir, SOURCE, KEYWORD, SCHEDULE)
     location = output_location(spark, output, "full-load")
     inserts = script.full_load_script(source, TARGET, location, STYLE).script.statements()
-    return inserts.selectExpr("table_name", "no_in_section AS batch_id", "n_rows", "statement")
+    batch_id = F.col("no_in_section").alias("batch_id")
+    return inserts.select("table_name", batch_id, "n_rows", "statement")
 
 
 def size_limited_insert_batches(
@@ -106,29 +109,31 @@ def size_limited_insert_batches(
     people = read_table(spark, data_dir, "src_person")
     batched = batching.size_limited_batches(people, PERSON.keys, max_bytes, STYLE)
     header = statements.insert_header(PERSON.name, people.columns, STYLE)
-    inserts = batching.batch_statements(batched, header, order="key")
+    inserts = batching.size_limited_statements(batched, header)
     inserts.select("statement").write.text(output_location(spark, output, "person-inserts"))
-    return batched.selectExpr("key.*", "n_bytes", "oversized", "batch_id")
+    return batched.select("key.*", "n_bytes", "oversized", "batch_id")
 
 
 def range_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One range delete for each unbroken run of slots that the source no longer has."""
-    slots = read_pair(spark, data_dir, SCHEDULE)
-    return statements.range_deletes(slots.source, slots.target, SCHEDULE, STYLE)
+    return statements.range_deletes(read_pair(spark, data_dir, SCHEDULE), STYLE)
 
 
 def unique_value_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The renames of a script that would fail because another channel still has the short name."""
     conflicts = unique.unique_conflicts(read_pair(spark, data_dir, CHANNEL), "strshortname")
-    return conflicts.selectExpr(
-        "key.nid", "wanted AS wanted_name", "n_holders", "holder.nid AS holder_nid"
+    return conflicts.select(
+        "key.nid",
+        F.col("wanted").alias("wanted_name"),
+        "n_holders",
+        F.col("holder.nid").alias("holder_nid"),
     )
 
 
 def unique_update_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waves in which the channels can change their short names without ever clashing."""
     waves = unique.update_waves(read_pair(spark, data_dir, CHANNEL), "strshortname")
-    return waves.selectExpr("key.nid", "wave", "blocked")
+    return waves.select("key.nid", "wave", "blocked")
 
 
 def escape_strings(spark: SparkSession, data_dir: str) -> DataFrame:

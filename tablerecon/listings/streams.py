@@ -7,6 +7,7 @@ keep it running afterwards, create the job on the same ``output`` and give it th
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablerecon.functions.ranges import key_range
 from tablerecon.listings.checksums import SLOT_LISTING
@@ -26,9 +27,6 @@ from tablerecon.streaming.changelog import ChangeMonitor, Replica, RunningChecks
 from tablerecon.streaming.compare import ArrivingDiff, TwoSidedMatch
 from tablerecon.streaming.job import StreamJob, backfill
 
-# The log is delivered in the order in which it was received, so late entries do come late.
-_ARRIVAL = "unix_timestamp(coalesce(dtreceived, dtcommit))"
-
 
 def stream_apply_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A copy of the schedule, kept current by its log; ``last_logid`` is a row's deciding entry."""
@@ -37,7 +35,9 @@ def stream_apply_log(spark: SparkSession, data_dir: str, output: str | None = No
     return _follow_log(replica, data_dir).withColumnRenamed("last_position", "last_logid")
 
 
-def stream_log_to_script(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_log_to_script(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """One SQL statement for the target per log entry that changes something."""
     location = output_location(spark, output, "statement-feed")
     feed = StatementFeed(spark, location, SCHEDULE_LOG, SCHEDULE.name, STYLE)
@@ -55,7 +55,9 @@ def stream_running_checksums(
     return _follow_log(checksums, data_dir)
 
 
-def stream_change_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_change_counts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The log's entries per hour and action, and how late they arrived."""
     monitor = ChangeMonitor(spark, output_location(spark, output, "change-counts"), SCHEDULE_LOG)
     return _follow_log(monitor, data_dir).withColumnRenamed("n_keys", "n_slots")
@@ -68,7 +70,7 @@ def stream_diff_against_target(
     credits = read_pair(spark, data_dir, CREDIT)
     location = output_location(spark, output, "arriving-diff")
     comparison = ArrivingDiff(spark, location, credits.target, credits.keys)
-    backfill(comparison, credits.source, order="nscheduleid")
+    backfill(comparison, credits.source, order=F.col("nscheduleid"))
     comparison.finish()
     return list_changes(comparison.result())
 
@@ -79,12 +81,14 @@ def stream_match_both_sides(
     """A verdict per programme, revised as the export lines of source and target arrive."""
     location = output_location(spark, output, "two-sided-match")
     match = TwoSidedMatch(spark, location, PROGRAMME_DUMP, "source", "target")
-    backfill(match, read_table(spark, data_dir, "programme_dump"), order="nlineid")
+    backfill(match, read_table(spark, data_dir, "programme_dump"), order=F.col("nlineid"))
     return match.result().withColumnsRenamed(
         {"source_line": "source_lineid", "target_line": "target_lineid"}
     )
 
 
 def _follow_log(job: StreamJob, data_dir: str) -> DataFrame:
-    backfill(job, read_table(job.spark, data_dir, "schedule_log"), order=_ARRIVAL)
+    """Deliver the log in the order in which it was received, so that late entries come late."""
+    arrival = F.unix_timestamp(F.coalesce("dtreceived", "dtcommit"))
+    backfill(job, read_table(job.spark, data_dir, "schedule_log"), order=arrival)
     return job.result()

@@ -11,13 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablerecon.functions.expressions import string
+from tablerecon.frames import labelled, union_all
 from tablerecon.model import Database, Table, TablePair, TableSpec
 from tablerecon.operators.changelog import LogLayout
 from tablerecon.operators.copies import ExportLayout
-from tablerecon.operators.schema import union_all
 from tablerecon.operators.statements import ScriptStyle
-from tablerecon.session import side_by_side
+from tablerecon.session import concurrent_map
 from tablerecon.sources.databases import scan_database
 from tablerecon.sources.scratch import fresh_path
 
@@ -49,20 +48,24 @@ SLOTS_PER_RANGE = 1000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table by its full name, such as ``src_person``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return list(side_by_side(spark, lambda name: read_table(spark, data_dir, name), names))
+    """Several tables, whose files are listed at the same time."""
+    return list(concurrent_map(spark, lambda name: read_table(spark, data_dir, name), names))
 
 
 def read_pairs(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[TablePair]:
+    """Both copies of each of the given tables."""
     names = [f"{side}_{spec.name}" for spec in specs for side in (SOURCE, TARGET)]
     frames = read_tables(spark, data_dir, *names)
     return [TablePair(*parts) for parts in zip(specs, frames[::2], frames[1::2])]
 
 
 def read_pair(spark: SparkSession, data_dir: str, spec: TableSpec) -> TablePair:
+    """Both copies of one table."""
     return read_pairs(spark, data_dir, spec)[0]
 
 
@@ -78,7 +81,7 @@ def discover_databases(spark: SparkSession, data_dir: str) -> list[Database]:
     def scan(side: str) -> Database:
         return scan_database(spark, f"{data_dir}/{side}_{{table}}.parquet", SPECS)
 
-    return list(side_by_side(spark, scan, (SOURCE, TARGET)))
+    return list(concurrent_map(spark, scan, (SOURCE, TARGET)))
 
 
 def for_each_table(
@@ -86,13 +89,9 @@ def for_each_table(
 ) -> DataFrame:
     """Stack a report on each of several tables, each under its ``table_name``."""
     frames = read_tables(spark, data_dir, *names)
-    return union_all(labelled(report(rows), name) for name, rows in zip(names, frames))
-
-
-def labelled(rows: DataFrame, label: str, column: str = "table_name") -> DataFrame:
-    """Put a constant text column in front."""
-    return rows.selectExpr(f"{string(label)} AS {column}", "*")
+    return union_all(labelled(report(rows), table_name=name) for name, rows in zip(names, frames))
 
 
 def output_location(spark: SparkSession, output: str | None, job: str) -> str:
+    """The location that the caller chose, or else a new one in the shared folder."""
     return output or fresh_path(spark, job)

@@ -13,10 +13,10 @@ The nesting keeps a table's own column names from clashing with these five.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 IDENTICAL = "identical"
 UPDATE = "update"
@@ -57,6 +57,12 @@ class Database:
     name: str
     tables: Mapping[str, Table]
 
+    @property
+    def spark(self) -> SparkSession:
+        if not self.tables:
+            raise ValueError(f"database {self.name} has no tables")
+        return next(iter(self.tables.values())).rows.sparkSession
+
 
 @dataclass(frozen=True)
 class TablePair:
@@ -74,6 +80,10 @@ class TablePair:
     def keys(self) -> tuple[str, ...]:
         return self.spec.keys
 
+    def map(self, transform: Callable[[DataFrame], DataFrame]) -> TablePair:
+        """The pair with the same transformation applied to both sides."""
+        return TablePair(self.spec, transform(self.source), transform(self.target))
+
 
 @dataclass(frozen=True)
 class ChangeCounts:

@@ -7,15 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import (
+from tablerecon.functions.columns import (
+    aliased,
+    column_at,
+    columns_of,
     find_field,
-    named,
-    quoted,
+    nullable,
     quoted_all,
     struct_of,
-    type_sql,
-    values_of,
 )
+from tablerecon.model import DELETE, INSERT, UPDATE
 from tablerecon.operators.diff import diff_table, key_names
 from tablerecon.operators.rowsets import rows_in_both, rows_to_insert
 from tablerecon.operators.schema import align_columns
@@ -32,32 +33,24 @@ def apply_changes(target: DataFrame, changes: DataFrame, op_column: str | None =
     size, and a target need not be shuffled if their keys are few enough to broadcast.
     """
     keys = key_names(changes)
-    changes = changes.where("op != 'identical'")
-    # Under folded matching a row's old key can be spelled differently from its new one, and
-    # the row stands under either, depending on whether the change was applied before.
-    new_key, old_key = (values_of(changes, keys, within=side) for side in ("new", "old"))
-    respelled = f"op = 'update' AND {struct_of(new_key)} != {struct_of(old_key)}"
-    upserts = changes.where("op != 'delete'")
-    touched = upserts.selectExpr(*named(new_key), "key AS __key").union(
-        changes.where(f"op = 'delete' OR {respelled}").selectExpr(*named(old_key), "key")
-    )
+    supplied = changes.schema["new"].dataType
+    touched = _touched_keys(changes)
     untouched = rows_to_insert(target, touched, keys)
 
-    supplied = changes.schema["new"].dataType
-    own = [value for value in values_of(target) if not find_field(supplied, value.name)]
-    if own:
-        kept = target.selectExpr(*quoted_all(keys), f"{struct_of(own)} AS __own").join(touched, keys)
-        upserts = upserts.join(kept.selectExpr("__key AS key", "__own"), "key", "left")
+    upserts = changes.where(F.col("op").isin(INSERT, UPDATE))
+    if own := columns_of(target, without=supplied.names):
+        kept = target.select(*quoted_all(keys), struct_of(own).alias("__own")).join(touched, keys)
+        upserts = upserts.join(kept.select(F.col("__key").alias("key"), "__own"), "key", "left")
     columns = [
-        f"CAST({quoted('new', field.name)} AS {type_sql(field.dataType)})"
+        column_at("new", field.name).cast(nullable(field.dataType))
         if find_field(supplied, field.name)
-        else quoted("__own", field.name)
+        else column_at("__own", field.name)
         for field in target.schema
     ]
     if op_column:
-        untouched = untouched.selectExpr("*", f"'none' AS {quoted(op_column)}")
-        columns.append("op")
-    return untouched.union(upserts.selectExpr(*columns))
+        untouched = untouched.withColumn(op_column, F.lit("none"))
+        columns.append(F.col("op"))
+    return untouched.union(upserts.select(*columns))
 
 
 def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -67,17 +60,20 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFra
     the source has dropped.
     """
     changes = diff_table(source, target, keys, keep_identical=True, keep_target_layout=True)
-    columns = [
-        f"IF(op = 'delete', {old.sql}, {quoted('new', old.name)}) AS {quoted(old.name)}"
+    op = F.col("op")
+    merged = [
+        old.with_value(F.when(op == DELETE, old.value).otherwise(column_at("new", old.name)))
         if find_field(source.schema, old.name)
-        else old.sql
-        for old in values_of(changes, within="old")
+        else old
+        for old in columns_of(changes, within="old")
     ]
-    outcome = """CASE op
-        WHEN 'insert' THEN 'inserted' WHEN 'update' THEN 'updated'
-        WHEN 'delete' THEN 'retired' ELSE 'unchanged'
-    END AS outcome"""
-    return changes.selectExpr(*columns, outcome)
+    outcome = (
+        F.when(op == INSERT, "inserted")
+        .when(op == UPDATE, "updated")
+        .when(op == DELETE, "retired")
+        .otherwise("unchanged")
+    )
+    return changes.select(*aliased(merged), outcome.alias("outcome"))
 
 
 def diff_in_scope(
@@ -95,15 +91,29 @@ def diff_in_scope(
     """
     source, target = align_columns(source, target)
     source_keys, target_keys = (
-        rows.where(in_scope(F.expr(quoted(column)))).selectExpr(*quoted_all(keys))
+        rows.where(in_scope(column_at(column))).select(*quoted_all(keys))
         for rows in (source, target)
     )
     chosen = materialize(source_keys.union(target_keys), "keys-in-scope")
-    changes = diff_table(*(rows_in_both(rows, chosen, keys) for rows in (source, target)), keys)
-    return changes.withColumns(
-        {
-            f"{side}_in_scope": in_scope(F.expr(quoted(row, column))).eqNullSafe(True)
-            & F.isnotnull(row)
-            for side, row in (("source", "new"), ("target", "old"))
-        }
+    source, target = (rows_in_both(rows, chosen, keys) for rows in (source, target))
+
+    def is_in_scope(version: str) -> Column:
+        return F.isnotnull(version) & in_scope(column_at(version, column)).eqNullSafe(True)
+
+    return diff_table(source, target, keys).withColumns(
+        {"source_in_scope": is_in_scope("new"), "target_in_scope": is_in_scope("old")}
     )
+
+
+def _touched_keys(changes: DataFrame) -> DataFrame:
+    """Each key under which a changed row may stand in the target, with the change's ``__key``.
+
+    Under folded matching a row's old key can be spelled differently from its new one, and the
+    row stands under either, depending on whether the change was applied before.
+    """
+    op, matched_by = F.col("op"), F.col("key").alias("__key")
+    new, old = (columns_of(changes, key_names(changes), within=side) for side in ("new", "old"))
+    respelled = (op == UPDATE) & (struct_of(new) != struct_of(old))
+    arriving = changes.where(op.isin(INSERT, UPDATE)).select(*aliased(new), matched_by)
+    leaving = changes.where((op == DELETE) | respelled).select(*aliased(old), matched_by)
+    return arriving.union(leaving)

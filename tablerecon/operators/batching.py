@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import quoted_all, string, struct_of, values_of
-from tablerecon.functions.hashing import digest_fraction, digest_rank, key_digest
+from tablerecon.functions.columns import columns_of, quoted_all, struct_of
+from tablerecon.functions.hashing import digest_fraction, fingerprint, key_digest
+from tablerecon.functions.ranges import whole_div
 from tablerecon.model import TableSpec
-from tablerecon.operators.ordering import number_rows
-from tablerecon.operators.skew import OrderedGroups, Running
+from tablerecon.operators.ordering import number_rows, slice_count
 from tablerecon.operators.statements import (
     DEFAULT_BATCH_SIZE,
     ScriptStyle,
@@ -29,14 +29,13 @@ def insert_batches(
     Every batch but the last is full, and none is empty. The rows, usually the result of a
     join, are stored first, because counting and sorting both read them.
     """
-    rows = materialize(rows, "rows-to-batch")
-    key_hash = key_digest(values_of(rows, keys))
-    order = [key_hash, *quoted_all(keys)]
-    numbered = number_rows(rows, "__row", digest_fraction(key_hash), order, rows.count())
-    return numbered.selectExpr(
+    hashed = materialize(rows.withColumn("__hash", key_digest(columns_of(rows, keys))), "new-rows")
+    spread, order = digest_fraction(F.col("__hash")), ["__hash", *quoted_all(keys)]
+    place = F.col("__row_no") - 1
+    return number_rows(hashed, "__row_no", spread, order, hashed.count()).select(
         *quoted_all(rows.columns),
-        f"(__row - 1) DIV {batch_size} AS batch_id",
-        f"CAST((__row - 1) % {batch_size} AS INT) AS batch_pos",
+        whole_div(place, batch_size).alias("batch_id"),
+        (place % batch_size).cast("int").alias("batch_pos"),
     )
 
 
@@ -44,10 +43,14 @@ def bulk_insert_statements(
     rows: DataFrame, spec: TableSpec, style: ScriptStyle = ScriptStyle()
 ) -> DataFrame:
     """``batch_id``, ``n_rows`` and ``statement`` for full batches of the given rows."""
-    batched = insert_batches(rows, spec.keys, style.batch_size).selectExpr(
-        "batch_id", "batch_pos", f"{value_list(values_of(rows), style.quote_all)} AS text"
+    header = F.lit(insert_header(spec.name, rows.columns, style))
+    text = value_list(columns_of(rows), style.quote_all).alias("text")
+    return (
+        insert_batches(rows, spec.keys, style.batch_size)
+        .select("batch_id", "batch_pos", text)
+        .groupBy("batch_id")
+        .agg(*bulk_statement(header, order="batch_pos"))
     )
-    return batch_statements(batched, insert_header(spec.name, rows.columns, style), "batch_pos")
 
 
 def size_limited_batches(
@@ -55,50 +58,53 @@ def size_limited_batches(
 ) -> DataFrame:
     """Assign rows to batches whose value lists stay within ``max_bytes`` and the row limit.
 
-    Filling one batch after another is sequential. Instead, the rows are laid end to end and
-    the line is cut into equal slots: a row joins the batch of the slot in which it begins.
-    A slot is shorter than the limit by the length of the longest such row, so no batch can
-    overflow, and rows above a third of the limit get a batch each and are never cut. That
-    takes at most three times the batches of a perfect packing, and hardly more if rows are short.
+    Filling one batch after another is sequential. Instead, the rows are dealt out to slices by
+    key hash. Those of a slice are laid end to end, the line is cut into slots of two thirds of
+    the limit, and a row joins the batch of the slot in which it begins. Rows above a third of
+    the limit get a batch each, so no batch overflows and no row is cut. That takes at most
+    three times the batches of a perfect packing.
 
-    Returns ``key``, ``text``, ``n_bytes``, ``oversized`` and ``batch_id``.
+    Returns ``key``, ``text``, ``n_bytes``, ``oversized``, ``slice`` and a unique ``batch_id``.
     """
-    key = values_of(rows, keys)
-    sized = rows.selectExpr(
-        f"{struct_of(key)} AS key",
-        f"{digest_rank(key_digest(key))} AS rank",
-        f"{value_list(values_of(rows), style.quote_all)} AS text",
-    ).selectExpr("*", "CAST(octet_length(text) AS BIGINT) AS n_bytes")
-    is_alone = f"3 * n_bytes > {max_bytes}"
-    n_alone, longest = sized.selectExpr(
-        f"count_if({is_alone})", f"coalesce(max(IF({is_alone}, 0, n_bytes)), 0)"
-    ).first()
-
-    # Lengths are scaled by the row limit, and a short row counts as its share of a slot.
-    slot, limit = max_bytes - longest, style.batch_size
-    placed = OrderedGroups.of(sized, [], ["rank", "key"]).annotate(
-        sized,
-        alone_before=Running("sum", f"IF({is_alone}, 1L, 0L)"),
-        start=Running("sum", f"IF({is_alone}, 0L, greatest(n_bytes * {limit}, {slot}))"),
-    )
-    return placed.selectExpr(
+    n_rows, row_limit = rows.count(), style.batch_size
+    slices = min(slice_count(rows.sparkSession, n_rows), 1 + n_rows // row_limit)
+    key = columns_of(rows, keys)
+    sized = rows.select(
+        struct_of(key).alias("key"),
+        F.pmod(fingerprint(key), F.lit(slices)).cast("int").alias("slice"),
+        value_list(columns_of(rows), style.quote_all).alias("text"),
+    ).withColumn("n_bytes", F.octet_length("text").cast("long"))
+
+    # Lengths are scaled by the row limit, so that a short row counts as its share of a slot.
+    n_bytes, slot = F.col("n_bytes"), max_bytes - max_bytes // 3
+    is_alone = n_bytes > max_bytes // 3
+    length = F.when(~is_alone, F.greatest(n_bytes * row_limit, F.lit(slot)))
+    so_far = Window.partitionBy("slice").orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
+    shared_no = whole_div(F.sum(length).over(so_far) - length, slot * row_limit)
+    alone_no = F.count_if(is_alone).over(so_far)
+    batch_in_slice = F.when(is_alone, 2 * alone_no - 1).otherwise(2 * shared_no)
+    return sized.repartitionById(slices, "slice").select(
         "key",
         "text",
         "n_bytes",
-        f"n_bytes > {max_bytes} AS oversized",
-        f"IF({is_alone}, alone_before, {n_alone} + start DIV {slot * limit}) AS batch_id",
+        (n_bytes > max_bytes).alias("oversized"),
+        "slice",
+        (batch_in_slice * slices + F.col("slice")).alias("batch_id"),
     )
 
 
-def batch_statements(batched: DataFrame, header: str, order: str) -> DataFrame:
-    """Join the ``text`` of each ``batch_id`` into one statement."""
-    return batched.groupBy("batch_id").agg(
-        F.expr("CAST(count(*) AS INT) AS n_rows"),
-        F.expr(f"concat({string(header)}, {joined_value_lists(order)}) AS statement"),
-    )
+def size_limited_statements(batched: DataFrame, header: str) -> DataFrame:
+    """``batch_id``, ``n_rows`` and ``statement`` for the result of :func:`size_limited_batches`."""
+    # Grouping by the slice too keeps the rows where they are.
+    batches = batched.groupBy("slice", "batch_id")
+    return batches.agg(*bulk_statement(F.lit(header), order="key")).drop("slice")
 
 
-def joined_value_lists(order: str) -> str:
-    """The aggregate that ends a bulk insert; its group is one batch and so bounded in size."""
-    ordered = f"sort_array(collect_list(struct({order} AS place, text))).text"
-    return f"concat(array_join({ordered}, ',\\n'), ';')"
+def bulk_statement(header: Column, order: str) -> list[Column]:
+    """The aggregates ``n_rows`` and ``statement`` over the ``text`` of one batch's few rows."""
+    entries = F.collect_list(F.struct(F.col(order).alias("place"), "text"))
+    value_lists = F.array_join(F.sort_array(entries)["text"], ",\n")
+    return [
+        F.count("*").cast("int").alias("n_rows"),
+        F.concat(header, value_lists, F.lit(";")).alias("statement"),
+    ]

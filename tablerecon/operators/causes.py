@@ -7,8 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import columns_of
 from tablerecon.functions.equality import Rule
-from tablerecon.functions.expressions import quoted, values_of
 from tablerecon.functions.text import CHECKSUM_NULL_MARKER, ROW_NULL_MARKER
 
 NULL_LOOKALIKES = ("", "NULL", CHECKSUM_NULL_MARKER, ROW_NULL_MARKER)
@@ -37,17 +37,17 @@ def text_difference_causes(cells: DataFrame) -> DataFrame:
 
 
 def judge_differences(changes: DataFrame, tolerances: Mapping[str, Rule]) -> DataFrame:
-    """The key, ``column_name`` and ``within_tolerance`` for each differing cell with a tolerance."""
-    names = [value.name for value in values_of(changes, list(tolerances), within="new")]
-    column = F.col("column_name")
+    """The key, ``column_name`` and ``within_tolerance`` of each differing cell that has one."""
+    new, old = (columns_of(changes, tolerances, within=side) for side in ("new", "old"))
+    name = F.col("column_name")
     verdicts = (
-        F.when(column == name, rule(F.col(quoted("new", name)), F.col(quoted("old", name))))
-        for name, rule in zip(names, tolerances.values())
+        F.when(name == ours.name, rule(ours.value, theirs.value))
+        for ours, theirs, rule in zip(new, old, tolerances.values())
     )
     return (
         changes.withColumn("column_name", F.explode("changed"))
-        .where(column.isin(names))
-        .select("key.*", column, F.coalesce(*verdicts, F.lit(False)).alias("within_tolerance"))
+        .where(name.isin([column.name for column in new]))
+        .select("key.*", name, F.coalesce(*verdicts, F.lit(False)).alias("within_tolerance"))
     )
 
 
@@ -57,4 +57,5 @@ def _without_white_space(text: Column) -> Column:
 
 def _composed(text: Column) -> Column:
     """Normal form NFC, from the ICU library that Spark ships for its collations."""
-    return F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
+    normaliser = F.lit("com.ibm.icu.text.Normalizer")
+    return F.java_method(normaliser, F.lit("compose"), text, F.lit(False))

@@ -8,23 +8,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.equality import same
-from tablerecon.functions.expressions import (
-    Value,
+from tablerecon.functions.columns import (
+    any_null,
+    column_at,
+    column_of,
+    columns_of,
     quoted,
     quoted_all,
-    string,
     struct_of,
-    type_sql,
-    values_of,
 )
-from tablerecon.operators.diff import classify, diff_table
+from tablerecon.functions.equality import exactly_equal
+from tablerecon.functions.times import timestamp_constant
+from tablerecon.model import DELETE, INSERT, UPDATE
+from tablerecon.operators.diff import classify, diff_table, only_changes
 from tablerecon.operators.keys import latest_rows
 from tablerecon.operators.rowsets import rows_in_both, rows_to_insert
-from tablerecon.operators.skew import OrderedGroups, Running
+from tablerecon.operators.skew import Neighbour, RunningSum, SplitWindow
 
 
 @dataclass(frozen=True)
@@ -45,28 +47,31 @@ class LogLayout:
     old_prefix: str = "old_"
 
     @property
-    def is_valid(self) -> str:
-        """Spark SQL, never null, for whether an entry has a whole key and a known action."""
-        tests = [f"{quoted(self.action)} IN ('insert', 'update', 'delete')"]
-        tests += [f"{key} IS NOT NULL" for key in quoted_all(self.keys)]
-        return f"coalesce({' AND '.join(tests)}, false)"
-
-    def row(self, table: DataFrame) -> str:
-        """Spark SQL for a row of the logged table as a struct."""
-        return struct_of(values_of(table, self.keys + self.values))
-
-    def new_image(self, log: DataFrame) -> str:
-        """Spark SQL for the row after an entry, null for a delete."""
-        return f"IF({quoted(self.action)} = 'delete', NULL, {self.row(log)})"
-
-    def old_image(self, log: DataFrame) -> str:
-        """Spark SQL for the row before an entry, null for an insert."""
+    def is_valid(self) -> Column:
+        """Whether an entry has a whole key and a known action; never null."""
+        is_known = column_at(self.action).isin(INSERT, UPDATE, DELETE)
+        return ~any_null([*self.keys, self.action]) & is_known
+
+    def key(self, rows: DataFrame) -> Column:
+        """The key of an entry, or of a row of the logged table, as a struct."""
+        return struct_of(columns_of(rows, self.keys))
+
+    def row(self, table: DataFrame) -> Column:
+        """A row of the logged table as a struct."""
+        return struct_of(columns_of(table, self.keys + self.values))
+
+    def new_image(self, log: DataFrame) -> Column:
+        """The row after an entry, null for a delete."""
+        return F.when(column_at(self.action) != DELETE, self.row(log))
+
+    def old_image(self, log: DataFrame) -> Column:
+        """The row before an entry, null for an insert."""
         before = [
-            value._replace(sql=quoted(self.old_prefix + value.name))
-            for value in values_of(log, self.values)
+            column.with_value(column_at(self.old_prefix + column.name))
+            for column in columns_of(log, self.values)
         ]
-        row = struct_of(values_of(log, self.keys) + before)
-        return f"IF({quoted(self.action)} = 'insert', NULL, {row})"
+        row = struct_of(columns_of(log, self.keys) + before)
+        return F.when(column_at(self.action) != INSERT, row)
 
 
 def valid_entries(log: DataFrame, layout: LogLayout) -> DataFrame:
@@ -76,34 +81,30 @@ def valid_entries(log: DataFrame, layout: LogLayout) -> DataFrame:
 
 def log_changes(entries: DataFrame, layout: LogLayout) -> DataFrame:
     """Valid entries as a change set with their ``position``; an idle update is ``identical``."""
-    images = entries.selectExpr(
-        f"{quoted(layout.position)} AS position",
-        f"{struct_of(values_of(entries, layout.keys))} AS key",
-        f"{layout.new_image(entries)} AS new",
-        f"{layout.old_image(entries)} AS old",
+    images = entries.select(
+        column_at(layout.position).alias("position"),
+        layout.key(entries).alias("key"),
+        layout.new_image(entries).alias("new"),
+        layout.old_image(entries).alias("old"),
     )
     return classify(images, ignore=layout.keys)
 
 
 def net_changes(log: DataFrame, layout: LogLayout) -> DataFrame:
     """The smallest change set with the log's effect, and each key's ``n_entries``."""
-    position = quoted(layout.position)
+    position = column_at(layout.position)
     ends = (
         valid_entries(log, layout)
         .groupBy(*quoted_all(layout.keys))
         .agg(
-            F.expr(f"max_by({layout.new_image(log)}, {position}) AS __new"),
-            F.expr(f"min_by({layout.old_image(log)}, {position}) AS __old"),
-            F.expr("count(*) AS __entries"),
-        )
-        .selectExpr(
-            f"{struct_of(values_of(log, layout.keys))} AS key",
-            "__new AS new",
-            "__old AS old",
-            "__entries AS n_entries",
+            F.max_by(layout.new_image(log), position).alias("__new"),
+            F.min_by(layout.old_image(log), position).alias("__old"),
+            F.count("*").alias("__entries"),
         )
+        .select(layout.key(log), "__new", "__old", "__entries")
+        .toDF("key", "new", "old", "n_entries")
     )
-    return classify(ends, ignore=layout.keys).where("op != 'identical'")
+    return only_changes(classify(ends, ignore=layout.keys))
 
 
 def chain_breaks(table: DataFrame, log: DataFrame, layout: LogLayout) -> DataFrame:
@@ -112,24 +113,19 @@ def chain_breaks(table: DataFrame, log: DataFrame, layout: LogLayout) -> DataFra
     Returns the position, the key, ``previous_position`` and the ``problem``: ``row_exists``
     for an insert, ``row_missing`` or ``stale_image`` for an update or delete.
     """
-    timeline, groups = _timeline(table, log, layout)
-    chained = groups.annotate(timeline, before=Running("nearest", "struct(position, new)"))
-    (old,), (expected,) = values_of(chained, ["old"]), values_of(chained, ["new"], within="before")
-    problem = f"""CASE
-        WHEN {same(old, expected)} THEN NULL
-        WHEN old IS NULL THEN 'row_exists'
-        WHEN before.new IS NULL THEN 'row_missing'
-        ELSE 'stale_image'
-    END"""
-    return (
-        chained.where("position IS NOT NULL")
-        .selectExpr(
-            f"position AS {quoted(layout.position)}",
-            *(f"{column} AS {quoted(key)}" for column, key in zip(groups.by, layout.keys)),
-            f"{problem} AS problem",
-            "before.position AS previous_position",
-        )
-        .where("problem IS NOT NULL")
+    timeline, per_key = _timeline(table, log, layout)
+    chained = per_key.annotate(timeline, before=Neighbour(F.struct("position", "new")))
+    claimed, expected = column_of(chained, "old"), column_of(chained, "new", within="before")
+    problem = (
+        F.when(claimed.value.isNull(), "row_exists")
+        .when(expected.value.isNull(), "row_missing")
+        .otherwise("stale_image")
+    )
+    return chained.where(F.isnotnull("position") & ~exactly_equal(claimed, expected)).select(
+        F.col("position").alias(layout.position),
+        *(F.col(column).alias(key) for column, key in zip(per_key.by, layout.keys)),
+        problem.alias("problem"),
+        F.col("before.position").alias("previous_position"),
     )
 
 
@@ -139,25 +135,25 @@ def row_history(table: DataFrame, log: DataFrame, layout: LogLayout) -> DataFram
     The table's own rows have no ``valid_from`` and current rows no ``valid_to``. Entries that
     change nothing start no version. Rows that the log never mentions bypass the windows.
     """
-    timeline, groups = _timeline(table, log, layout)
-    followed = groups.annotate(timeline.drop("old"), before=Running("nearest", "new"))
-    turns = followed.where(f"NOT {same(*values_of(followed, ['new', 'before']))}").drop("before")
-    spans = groups.annotate(
-        turns,
-        earlier=Running("sum", "IF(new IS NULL, 0, 1)"),
-        valid_to=Running("nearest", "committed", after=True),
+    timeline, per_key = _timeline(table, log, layout)
+    followed = per_key.annotate(timeline.drop("old"), before=Neighbour(F.col("new")))
+    turns = followed.where(~exactly_equal(*columns_of(followed, ["new", "before"])))
+    spans = per_key.annotate(
+        turns.drop("before"),
+        earlier_versions=RunningSum(F.isnotnull("new").cast("int")),
+        valid_to=Neighbour(F.col("committed"), after=True),
     )
-    versions = spans.where("new IS NOT NULL").selectExpr(
+    versions = spans.where(F.isnotnull("new")).select(
         *(quoted("new", key) for key in layout.keys),
-        "CAST(earlier + 1 AS INT) AS version_no",
+        (F.col("earlier_versions") + 1).cast("int").alias("version_no"),
         *(quoted("new", value) for value in layout.values),
-        "committed AS valid_from",
+        F.col("committed").alias("valid_from"),
         "valid_to",
     )
-    quiet = rows_to_insert(table, _logged_keys(log, layout), layout.keys)
-    return versions.union(
-        quiet.selectExpr(*quoted_all(layout.keys), "1", *quoted_all(layout.values), "NULL", "NULL")
+    never_logged = rows_to_insert(table, _logged_keys(log, layout), layout.keys).select(
+        *quoted_all(layout.keys + layout.values), F.lit(1).alias("version_no")
     )
+    return versions.unionByName(never_logged, allowMissingColumns=True)
 
 
 def diff_as_of(
@@ -169,55 +165,45 @@ def diff_as_of(
     was copied from drift that was there already. The rolled-forward source is never built:
     the keys that the log touches are judged apart and override the plain comparison.
     """
-    (committed,) = values_of(log, [layout.committed])
-    limit = f"CAST({string(moment.isoformat())} AS {type_sql(committed.type)})"
-    log = log.where(f"{committed.sql} < {limit}")
+    committed = column_of(log, layout.committed)
+    log = log.where(committed.value < timestamp_constant(moment, committed.type))
     keys, key_columns = list(layout.keys), quoted_all(layout.keys)
 
-    rolled = latest_rows(log.where(layout.is_valid), keys, layout.position)
-    stale = rows_in_both(target, _logged_keys(log, layout), keys)
-    touched = classify(
-        rolled.selectExpr(*key_columns, f"{layout.new_image(log)} AS new").join(
-            stale.selectExpr(*key_columns, f"{layout.row(target)} AS old"), keys, "left"
-        )
-    ).selectExpr(*key_columns, "op AS __now")
-    drift = diff_table(source, target, keys).selectExpr("key.*", "op AS __before")
-    return (
-        drift.join(touched, keys, "full_outer")
-        .selectExpr(
-            *key_columns, "coalesce(__now, __before) AS op", "__before IS NULL AS was_in_sync"
-        )
-        .where("op != 'identical'")
+    deciding = latest_rows(log.where(layout.is_valid), keys, layout.position)
+    rolled = deciding.select(*key_columns, layout.new_image(log).alias("new"))
+    stale = rows_in_both(target, _logged_keys(log, layout), keys).select(
+        *key_columns, layout.row(target).alias("old")
+    )
+    logged = classify(rolled.join(stale, keys, "left"))
+    now = logged.select(*key_columns, F.col("op").alias("__now"))
+    before = diff_table(source, target, keys).select("key.*", F.col("op").alias("__before"))
+    verdicts = before.join(now, keys, "full_outer").select(
+        *key_columns,
+        F.coalesce("__now", "__before").alias("op"),
+        F.isnull("__before").alias("was_in_sync"),
     )
+    return only_changes(verdicts)
 
 
 def _logged_keys(log: DataFrame, layout: LogLayout) -> DataFrame:
-    return log.where(layout.is_valid).selectExpr(*quoted_all(layout.keys)).distinct()
+    return log.where(layout.is_valid).select(*quoted_all(layout.keys)).distinct()
 
 
-def _timeline(
-    table: DataFrame, log: DataFrame, layout: LogLayout
-) -> tuple[DataFrame, OrderedGroups]:
+def _timeline(table: DataFrame, log: DataFrame, layout: LogLayout) -> tuple[DataFrame, SplitWindow]:
     """The valid entries, preceded by their keys' rows in the table, which have no position."""
-
-    def numbered(keys: list[Value]) -> list[str]:
-        return [f"CAST({key.sql} AS {type_sql(key.type)}) AS key{n}" for n, key in enumerate(keys)]
-
-    keys = numbered(values_of(log, layout.keys))
-    position = f"{quoted(layout.position)} AS position"
-    entries = valid_entries(log, layout).selectExpr(
+    key_names = [f"key{number}" for number in range(len(layout.keys))]
+    keys = [column_at(key).alias(name) for key, name in zip(layout.keys, key_names)]
+    position = column_at(layout.position).alias("position")
+    entries = valid_entries(log, layout).select(
         *keys,
         position,
-        f"{quoted(layout.committed)} AS committed",
-        f"{layout.new_image(log)} AS new",
-        f"{layout.old_image(log)} AS old",
-    )
-    starts = rows_in_both(table, _logged_keys(log, layout), layout.keys).selectExpr(
-        *keys, f"{layout.row(table)} AS new"
+        column_at(layout.committed).alias("committed"),
+        layout.new_image(log).alias("new"),
+        layout.old_image(log).alias("old"),
     )
-    groups = OrderedGroups.of(
-        log.where(layout.is_valid).selectExpr(*keys, position),
-        [f"key{number}" for number in range(len(keys))],
-        ["position"],
+    starts = rows_in_both(table, _logged_keys(log, layout), layout.keys).select(
+        *keys, layout.row(table).alias("new")
     )
-    return entries.unionByName(starts, allowMissingColumns=True), groups
+    places = log.where(layout.is_valid).select(*keys, position)
+    per_key = SplitWindow.of(places, key_names, ["position"])
+    return entries.unionByName(starts, allowMissingColumns=True), per_key

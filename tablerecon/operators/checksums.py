@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import Value, quoted, values_of
+from tablerecon.functions.columns import columns_of, quoted
 from tablerecon.functions.hashing import digest, digest_halves
 from tablerecon.functions.ranges import key_bucket
 from tablerecon.functions.text import (
@@ -28,7 +28,8 @@ NULL_MARKED_SUM_TEXT = null_marked("/##/", CHECKSUM_NULL_MARKER)
 BUCKET_TEXT = plain(",")
 XOR_SEPARATOR = "#"
 
-_HALVES = ("__high", "__low")
+# The columns that hold a row's 128-bit hash as two 64-bit numbers.
+HALVES = ("__high", "__low")
 
 
 def checksum_sum(
@@ -38,8 +39,8 @@ def checksum_sum(
     algorithm: str = "sha1",
 ) -> DataFrame:
     """``cnt`` and ``sig``: the exact sums of the first four 32-bit words of the row digests."""
-    hashed = with_digest_halves(rows, values_of(rows, columns), encoding, algorithm)
-    return hashed.selectExpr("count(*) AS cnt", f"{_sum_signature()} AS sig")
+    hashed = with_digest_halves(rows, columns, encoding, algorithm)
+    return hashed.agg(F.count("*").alias("cnt"), F.concat(*word_sums()).alias("sig"))
 
 
 def checksum_sum_nullsafe(rows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -57,11 +58,14 @@ def checksum_buckets(
 ) -> DataFrame:
     """``bucket``, ``sig``, ``cnt`` and ``min_key`` per range; by default of a million keys."""
     bucket = key_bucket(key) if bucket is None else bucket
-    figures = [f"{_sum_signature()} AS sig", "count(*) AS cnt", f"min({quoted(key)}) AS min_key"]
     return (
-        with_digest_halves(rows, values_of(rows, columns), encoding, algorithm)
+        with_digest_halves(rows, columns, encoding, algorithm)
         .groupBy(bucket.alias("bucket"))
-        .agg(*map(F.expr, figures))
+        .agg(
+            F.concat(*word_sums()).alias("sig"),
+            F.count("*").alias("cnt"),
+            F.min(quoted(key)).alias("min_key"),
+        )
     )
 
 
@@ -76,46 +80,44 @@ def checksum_xor(
     The hashed text ends in a map of the nulls among the columns that are not ``required``.
     Without ``chunk`` the table is chunk 0. A row that occurs twice cancels itself out.
     """
-    encoding = null_mapped(XOR_SEPARATOR, required)
-    hashed = with_digest_halves(rows, values_of(rows, columns), encoding, "md5")
-    halves = (f"lpad(hex(coalesce(bit_xor({half}), 0L)), 16, '0')" for half in _HALVES)
-    crc = f"translate(concat({', '.join(halves)}), 'ABCDEF', 'abcdef')"
-    figures = ["count(*) AS cnt", f"{crc} AS crc"]
+    hashed = with_digest_halves(rows, columns, null_mapped(XOR_SEPARATOR, required), "md5")
+    halves = (F.lpad(F.hex(F.zeroifnull(F.bit_xor(half))), 16, "0") for half in HALVES)
+    figures = [F.count("*").alias("cnt"), F.lower(F.concat(*halves)).alias("crc")]
     if chunk is None:
-        return hashed.selectExpr("0 AS chunk_num", *figures)
-    return hashed.groupBy(chunk.alias("chunk_num")).agg(*map(F.expr, figures))
+        return hashed.agg(F.lit(0).alias("chunk_num"), *figures)
+    return hashed.groupBy(chunk.alias("chunk_num")).agg(*figures)
 
 
 def with_digest_halves(
-    rows: DataFrame, values: Sequence[Value], encoding: RowEncoding, algorithm: str
+    rows: DataFrame, columns: Sequence[str] | None, encoding: RowEncoding, algorithm: str
 ) -> DataFrame:
-    """Hash each row once and add the digest as two numbers, for :func:`digest_words`."""
-    halves = (f"{sql} AS {half}" for sql, half in zip(digest_halves("__digest"), _HALVES))
-    hashed = rows.selectExpr("*", f"{digest(encoding(values), algorithm)} AS __digest")
-    return hashed.selectExpr("*", *halves)
+    """Hash each row once and add the digest as the columns ``HALVES``."""
+    hashed = rows.withColumn("__digest", digest(encoding(columns_of(rows, columns)), algorithm))
+    return hashed.withColumns(dict(zip(HALVES, digest_halves(F.col("__digest")))))
 
 
-def digest_words(halves: Sequence[str] = _HALVES) -> list[str]:
-    """Spark SQL for the four unsigned 32-bit words of two 64-bit numbers."""
+def digest_words() -> list[Column]:
+    """The four unsigned 32-bit words of the columns ``HALVES``."""
     return [
         word
-        for half in halves
-        for word in (f"shiftrightunsigned({half}, 32)", f"({half} & {2**32 - 1}L)")
+        for half in HALVES
+        for word in (F.shiftrightunsigned(half, 32), F.col(half).bitwiseAND(2**32 - 1))
     ]
 
 
-def exact_sum(word: str) -> str:
-    """Spark SQL for the sum of a 32-bit word as decimal text, 0 over no rows.
+def word_sums() -> list[Column]:
+    """The :func:`exact_sum` of each of the :func:`digest_words`."""
+    return [exact_sum(word) for word in digest_words()]
+
+
+def exact_sum(word: Column) -> Column:
+    """The sum of a 32-bit word as decimal text, 0 over no rows.
 
     A bigint sum would overflow after two billion rows and a decimal one is slow, so the two
     16-bit halves are summed apart, which lasts for 10^14 rows.
     """
     upper, lower = (
-        f"CAST(coalesce(sum({part}), 0) AS DECIMAL(20, 0))"
-        for part in (f"shiftright({word}, 16)", f"{word} & 65535")
+        F.zeroifnull(F.sum(part)).cast("decimal(20, 0)")
+        for part in (F.shiftright(word, 16), word.bitwiseAND(2**16 - 1))
     )
-    return f"CAST({upper} * 65536 + {lower} AS STRING)"
-
-
-def _sum_signature() -> str:
-    return f"concat({', '.join(exact_sum(word) for word in digest_words())})"
+    return (upper * 2**16 + lower).cast("string")

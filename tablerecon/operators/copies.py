@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.equality import comparable, same
-from tablerecon.functions.expressions import (
-    Value,
-    quoted,
+from tablerecon.functions.columns import (
+    TypedColumn,
+    all_of,
+    column_at,
+    columns_of,
+    constant_array,
+    names_failing,
     quoted_all,
-    string,
-    string_array,
     struct_of,
-    values_except,
-    values_of,
 )
+from tablerecon.functions.equality import exactly_equal
 from tablerecon.functions.hashing import fingerprint_halves
+from tablerecon.model import DELETE, INSERT, UPDATE
 from tablerecon.operators.diff import classify
 from tablerecon.operators.keys import latest_rows, with_whole_key
 
@@ -38,14 +38,17 @@ class ExportLayout:
     origin: str
     line: str
 
-    def values(self, lines: DataFrame) -> list[Value]:
-        return values_except(lines, [*self.keys, self.origin, self.line])
+    @property
+    def labels(self) -> list[str]:
+        return [*self.keys, self.origin, self.line]
+
+    def values(self, lines: DataFrame) -> list[TypedColumn]:
+        return columns_of(lines, without=self.labels)
 
     def fingerprinted(self, lines: DataFrame) -> DataFrame:
-        """The lines with a 128-bit fingerprint in place of their values, however wide those are."""
+        """The lines with a 128-bit fingerprint in place of their values, however wide."""
         high, low = fingerprint_halves(self.values(lines))
-        labels = quoted_all([*self.keys, self.origin, self.line])
-        return lines.selectExpr(*labels, f"{high} AS __high", f"{low} AS __low")
+        return lines.select(*quoted_all(self.labels), high.alias("__high"), low.alias("__low"))
 
 
 def latest_states(lines: DataFrame, layout: ExportLayout, **origins: str) -> DataFrame:
@@ -54,22 +57,18 @@ def latest_states(lines: DataFrame, layout: ExportLayout, **origins: str) -> Dat
     Both are null where the origin lacks the key. This is a single aggregation, so repeated
     lines collapse before the shuffle, and it works on a stream as well.
     """
-    state, origin = struct_of(layout.values(lines)), quoted(layout.origin)
-    columns = {}
+    state, origin = struct_of(layout.values(lines)), column_at(layout.origin)
+    figures = []
     for name, wanted in origins.items():
-        ours = f"{origin} = {string(wanted)}"
-        line = f"IF({ours}, {quoted(layout.line)}, NULL)"
-        columns[name] = f"max_by(IF({ours}, {state}, NULL), {line})"
-        columns[f"{name}_line"] = f"max({line})"
+        line = F.when(origin == wanted, column_at(layout.line))
+        figures.append(F.max_by(F.when(origin == wanted, state), line).alias(name))
+        figures.append(F.max(line).alias(f"{name}_line"))
     return (
         with_whole_key(lines, layout.keys)
-        .where(f"{origin} IN ({', '.join(map(string, origins.values()))})")
+        .where(origin.isin(*origins.values()))
         .groupBy(*quoted_all(layout.keys))
-        .agg(*(F.expr(f"{sql} AS __{name}") for name, sql in columns.items()))
-        .selectExpr(
-            f"{struct_of(values_of(lines, layout.keys))} AS key",
-            *(f"__{name} AS {name}" for name in columns),
-        )
+        .agg(F.struct(*figures).alias("__states"))
+        .select(struct_of(columns_of(lines, layout.keys)).alias("key"), "__states.*")
     )
 
 
@@ -79,12 +78,11 @@ def diff_origins(lines: DataFrame, layout: ExportLayout, source: str, target: st
     ``new_line`` and ``old_line`` name the lines that were compared.
     """
     states = latest_states(lines, layout, new=source, old=target)
-    key = values_of(states, within="key")
     whole_rows = (
-        f"IF({side} IS NULL, NULL, {struct_of(key + values_of(states, within=side))}) AS {side}"
+        F.when(F.isnotnull(side), F.struct("key.*", f"{side}.*")).alias(side)
         for side in ("new", "old")
     )
-    return classify(states).selectExpr("op", "key", *whole_rows, "changed", "new_line", "old_line")
+    return classify(states).select("op", "key", *whole_rows, "changed", "new_line", "old_line")
 
 
 def compare_copies(lines: DataFrame, layout: ExportLayout, source: str) -> DataFrame:
@@ -93,33 +91,30 @@ def compare_copies(lines: DataFrame, layout: ExportLayout, source: str) -> DataF
     Returns the origin, the key and ``op`` wherever a copy deviates. ``n_agreeing`` counts the
     copies, that one included, that deviate in the same way.
     """
-    keys = [f"key{number}" for number in range(len(layout.keys))]
-    states = latest_rows(lines, [*layout.keys, layout.origin], layout.line).selectExpr(
-        *(f"{quoted(name)} AS {key}" for name, key in zip(layout.keys, keys)),
-        f"{quoted(layout.origin)} AS origin",
-        f"{struct_of(map(comparable, layout.values(lines)))} AS state",
-        f"{quoted(layout.origin)} = {string(source)} AS is_source",
-    )
-    # By now a key has at most one row per copy, however many lines it had.
-    per_key = f"PARTITION BY {', '.join(keys)}"
-    compared = states.selectExpr(
-        "*",
-        f"first(IF(is_source, state, NULL), true) OVER ({per_key}) AS truth",
-        f"collect_list(origin) OVER ({per_key}) AS holders",
-        f"count(*) OVER ({per_key}, state) AS n_alike",
+    keys = quoted_all(layout.keys)
+    states = latest_rows(layout.fingerprinted(lines), [*layout.keys, layout.origin], layout.line)
+    # By now a key has at most one row per origin, however many lines it had, and the number of
+    # origins is checked. A camp lists the origins that hold the same state.
+    per_key = (
+        states.repartition(*keys)
+        .groupBy(*keys, "__high", "__low")
+        .agg(F.collect_list(column_at(layout.origin)).alias("__camp"))
+        .groupBy(*keys)
+        .agg(F.collect_list("__camp").alias("__camps"))
     )
-    origins = string_array(_origins(lines, layout))
-    deviations = compared.where("is_source OR NOT (state <=> truth)").selectExpr(
+    holders, camp = F.flatten("__camps"), F.col("__camp")
+    lacking = F.array_except(constant_array(_origins(lines, layout), "string"), holders)
+    camps = per_key.select(
         *keys,
-        f"IF(is_source, array_except({origins}, holders), array(origin)) AS origins",
-        "CASE WHEN is_source THEN 'insert' WHEN truth IS NULL THEN 'delete' ELSE 'update' END AS op",
-        "n_alike",
+        F.array_contains(holders, source).alias("__in_source"),
+        F.posexplode(F.concat(F.array(lacking), "__camps")).alias("__place", "__camp"),
     )
-    return deviations.selectExpr(
-        f"explode(origins) AS {quoted(layout.origin)}",
-        *(f"{key} AS {quoted(name)}" for name, key in zip(layout.keys, keys)),
-        "op",
-        "IF(op = 'insert', size(origins), n_alike) AS n_agreeing",
+    op = F.when(F.col("__place") == 0, INSERT).when(F.col("__in_source"), UPDATE).otherwise(DELETE)
+    return camps.where(~F.array_contains(camp, source)).select(
+        F.explode(camp).alias(layout.origin),
+        *keys,
+        op.alias("op"),
+        F.size(camp).cast("long").alias("n_agreeing"),
     )
 
 
@@ -139,40 +134,37 @@ def three_way_merge(
     """
     states = latest_states(lines, layout, base=base, source=source, target=target)
     sides = ["base", "source", "target"]
-    was, theirs, ours = values_of(states, sides)
-    clashes, combined = [], []
-    for before, new, old in zip(*(values_of(states, within=side) for side in sides)):
-        agree = f"{same(before, new)} OR {same(before, old)} OR {same(new, old)}"
-        clashes.append(f"IF({agree}, '', {string(new.name)})")
-        combined.append(new._replace(sql=f"IF({same(before, new)}, {old.sql}, {new.sql})"))
-    all_present = " AND ".join(f"{side} IS NOT NULL" for side in sides)
-    clashing = f"IF({all_present}, array_remove(array({', '.join(clashes)}), ''), array())"
-    outcome = f"""CASE
-        WHEN {same(theirs, ours)} THEN 'same'
-        WHEN {same(ours, was)} THEN 'take_source'
-        WHEN {same(theirs, was)} THEN 'keep_target'
-        WHEN {all_present} AND size(conflict_columns) = 0 THEN 'merged'
-        ELSE 'conflict'
-    END"""
-    merged = f"""CASE outcome
-        WHEN 'take_source' THEN source WHEN 'merged' THEN {struct_of(combined)} ELSE target
-    END"""
-    return (
-        states.selectExpr("key", *sides, f"{clashing} AS conflict_columns")
-        .selectExpr("*", f"{outcome} AS outcome")
-        .selectExpr(
-            "key",
-            "outcome",
-            f"{merged} AS merged",
-            "conflict_columns",
-            "IF(outcome = 'conflict', struct(base, source, target), NULL) AS versions",
-        )
+    two_agree, combined = {}, []
+    for before, new, old in zip(*(columns_of(states, within=side) for side in sides)):
+        untouched = exactly_equal(before, new)
+        two_agree[new.name] = untouched | exactly_equal(before, old) | exactly_equal(new, old)
+        combined.append(new.with_value(F.when(untouched, old.value).otherwise(new.value)))
+
+    all_present = all_of(F.isnotnull(side) for side in sides)
+    conflict_columns = F.when(all_present, names_failing(two_agree)).otherwise(F.array())
+    before, new, old = columns_of(states, sides)
+    outcome = (
+        F.when(exactly_equal(new, old), "same")
+        .when(exactly_equal(old, before), "take_source")
+        .when(exactly_equal(new, before), "keep_target")
+        .when(all_present & (F.size("conflict_columns") == 0), "merged")
+        .otherwise("conflict")
+    )
+    judged = states.withColumn("conflict_columns", conflict_columns).withColumn("outcome", outcome)
+    merged = (
+        F.when(F.col("outcome") == "take_source", new.value)
+        .when(F.col("outcome") == "merged", struct_of(combined))
+        .otherwise(old.value)
+    )
+    versions = F.when(F.col("outcome") == "conflict", F.struct(*sides))
+    return judged.select(
+        "key", "outcome", merged.alias("merged"), "conflict_columns", versions.alias("versions")
     )
 
 
 def _origins(lines: DataFrame, layout: ExportLayout) -> list[str]:
     """The names of the copies of the database that an export was taken from."""
-    named = lines.selectExpr(f"{quoted(layout.origin)} AS origin").where("origin IS NOT NULL")
+    named = lines.select(column_at(layout.origin).alias("origin")).dropna()
     found = named.distinct().orderBy("origin").limit(MAX_ORIGINS + 1).collect()
     if len(found) > MAX_ORIGINS:
         raise ValueError(f"{layout.origin} has over {MAX_ORIGINS} values and cannot name copies")

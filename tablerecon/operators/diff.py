@@ -11,24 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.errors import InvalidKey
-from tablerecon.functions.equality import Rule, comparable, same
-from tablerecon.functions.expressions import (
-    Value,
-    named,
-    quoted,
-    string,
-    string_array,
+from tablerecon.functions.columns import (
+    TypedColumn,
+    aliased,
+    all_of,
+    columns_of,
+    names_failing,
+    require_fields,
     struct_of,
-    type_sql,
-    values_except,
-    values_of,
 )
+from tablerecon.functions.equality import Rule, comparable, exactly_equal
 from tablerecon.functions.text import canonical
-from tablerecon.model import TablePair
+from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, TablePair
 from tablerecon.operators.schema import align_columns
 
-CHANGED_COLUMNS = "array_join(changed, ',') AS changed_columns"
-
 
 def diff_table(
     source: DataFrame,
@@ -58,39 +54,41 @@ def diff_table(
     if not keys:
         raise InvalidKey("rows cannot be matched without a key; see diff_keyless")
     source, target = align_columns(source, target, keep_target_layout)
-    keys = [key.name for key in values_of(source, keys)]
-    skipped = [value.name for value in values_of(source, list(ignore))] + ([] if fold_key else keys)
-    new, old = _qualified(source, "new"), _qualified(target, "old")
-
-    source_side, join_columns = _join_side(source, keys, fold_key)
-    target_side, _ = _join_side(target, keys, fold_key)
-    condition = " AND ".join(f"new.{column} = old.{column}" for column in join_columns)
-    matched = source_side.alias("new").join(
-        target_side.alias("old"), F.expr(condition), "inner" if shared_only else "full_outer"
+    new = {column.name: column for column in columns_of(source, alias="new")}
+    old = {column.name: column for column in columns_of(target, alias="old")}
+
+    def spelled(names: Collection[str]) -> list[str]:
+        return [field.name for field in require_fields(source.schema, names)]
+
+    def as_matched(key: TypedColumn) -> Column:
+        exact = comparable(key).value
+        return fold_key(exact) if fold_key else exact
+
+    key_pairs = {key: (as_matched(new[key]), as_matched(old[key])) for key in spelled(keys)}
+    matched = _marked(source, "new").join(
+        _marked(target, "old"),
+        all_of(ours == theirs for ours, theirs in key_pairs.values()),
+        "inner" if shared_only else "full_outer",
     )
 
-    equal = {v.name: same(new[v.name], old[v.name]) for v in values_except(source, skipped)}
-    for number, (column, rule) in enumerate((rules or {}).items()):
-        name = values_of(source, [column])[0].name
+    skipped = spelled(ignore) + ([] if fold_key else spelled(keys))
+    equal = {name: exactly_equal(new[name], old[name]) for name in new if name not in skipped}
+    rules = rules or {}
+    for name, rule in zip(spelled(rules), rules.values()):
         if name not in equal:
             raise ValueError(f"column {name} has a rule but is not compared")
-        forgiven = f"__forgiven{number}"
-        matched = matched.withColumn(forgiven, rule(F.expr(new[name].sql), F.expr(old[name].sql)))
-        equal[name] = f"({equal[name]} OR {forgiven} IS TRUE)"
-
-    key_fields = (
-        f"{string(key)}, coalesce(new.{column}, old.{column})"
-        for key, column in zip(keys, join_columns)
+        equal[name] |= rule(new[name].value, old[name].value)
+
+    key = F.struct(*(F.ifnull(*sides).alias(name) for name, sides in key_pairs.items()))
+    has_new, has_old = F.isnotnull("new.__present"), F.isnotnull("old.__present")
+    changes = matched.select(
+        _op(equal, has_new, has_old).alias("op"),
+        key.alias("key"),
+        F.when(has_new, struct_of(new.values())).alias("new"),
+        F.when(has_old, struct_of(old.values())).alias("old"),
+        _changed(equal, has_new, has_old).alias("changed"),
     )
-    has_new, has_old = "new.__present IS NOT NULL", "old.__present IS NOT NULL"
-    changes = matched.selectExpr(
-        f"{_op(equal, has_new, has_old)} AS op",
-        f"named_struct({', '.join(key_fields)}) AS key",
-        f"IF({has_new}, {struct_of(new.values())}, NULL) AS new",
-        f"IF({has_old}, {struct_of(old.values())}, NULL) AS old",
-        f"{_changed(equal, has_new, has_old)} AS changed",
-    )
-    return changes if keep_identical else changes.where("op != 'identical'")
+    return changes if keep_identical else only_changes(changes)
 
 
 def diff_pair(pair: TablePair, **options) -> DataFrame:
@@ -100,44 +98,47 @@ def diff_pair(pair: TablePair, **options) -> DataFrame:
 
 def classify(versions: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
     """Add ``op`` and ``changed`` to rows that already hold their ``new`` and ``old`` structs."""
-    new = values_except(versions, ignore, within="new")
-    old = values_of(versions, [value.name for value in new], within="old")
-    equal = {ours.name: same(ours, theirs) for ours, theirs in zip(new, old)}
-    has_new, has_old = "new IS NOT NULL", "old IS NOT NULL"
-    return versions.selectExpr(
-        "*",
-        f"{_op(equal, has_new, has_old)} AS op",
-        f"{_changed(equal, has_new, has_old)} AS changed",
+    new = columns_of(versions, without=ignore, within="new")
+    old = columns_of(versions, [column.name for column in new], within="old")
+    equal = {ours.name: exactly_equal(ours, theirs) for ours, theirs in zip(new, old)}
+    has_new, has_old = F.isnotnull("new"), F.isnotnull("old")
+    return versions.withColumns(
+        {"op": _op(equal, has_new, has_old), "changed": _changed(equal, has_new, has_old)}
     )
 
 
+def only_changes(changes: DataFrame) -> DataFrame:
+    """A change set without its identical keys."""
+    return changes.where(F.col("op") != IDENTICAL)
+
+
 def as_inserts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The change set that adds all rows to an empty table; it needs no join."""
-    return rows.selectExpr(
-        "'insert' AS op",
-        f"{struct_of(values_of(rows, keys))} AS key",
-        f"{struct_of(values_of(rows))} AS new",
-        f"CAST(NULL AS {type_sql(rows.schema)}) AS old",
-        f"{string_array([])} AS changed",
+    return rows.select(
+        F.lit(INSERT).alias("op"),
+        struct_of(columns_of(rows, keys)).alias("key"),
+        F.struct("*").alias("new"),
+        F.lit(None).cast(rows.schema).alias("old"),
+        F.array().cast("array<string>").alias("changed"),
     )
 
 
 def invert_changes(changes: DataFrame) -> DataFrame:
     """The change set that undoes ``changes``."""
-    return changes.selectExpr(
-        "CASE op WHEN 'insert' THEN 'delete' WHEN 'delete' THEN 'insert' ELSE op END AS op",
+    op = F.col("op")
+    return changes.select(
+        F.when(op == INSERT, DELETE).when(op == DELETE, INSERT).otherwise(op).alias("op"),
         "key",
-        "old AS new",
-        "new AS old",
+        F.col("old").alias("new"),
+        F.col("new").alias("old"),
         "changed",
     )
 
 
 def without_equal_rows(changes: DataFrame) -> DataFrame:
     """Keep only the keys of identical rows, usually the vast majority, to store them cheaply."""
-    return changes.withColumns(
-        {side: F.expr(f"IF(op = 'identical', NULL, {side})") for side in ("new", "old")}
-    )
+    differs = F.col("op") != IDENTICAL
+    return changes.withColumns({side: F.when(differs, F.col(side)) for side in ("new", "old")})
 
 
 def key_names(changes: DataFrame) -> list[str]:
@@ -145,72 +146,54 @@ def key_names(changes: DataFrame) -> list[str]:
     return changes.schema["key"].dataType.names
 
 
-def list_changes(changes: DataFrame, *extra: str) -> DataFrame:
-    """A flat view: the key columns, ``op``, ``changed_columns`` and any ``extra`` expressions."""
-    return changes.selectExpr("key.*", "op", CHANGED_COLUMNS, *extra)
+def changed_columns() -> Column:
+    """A change set's ``changed`` as one text, with commas between the names."""
+    return F.array_join("changed", ",").alias("changed_columns")
+
+
+def list_changes(changes: DataFrame, *extra: Column | str) -> DataFrame:
+    """A flat view: the key columns, ``op``, ``changed_columns`` and any ``extra`` columns."""
+    return changes.select("key.*", "op", changed_columns(), *extra)
 
 
 def list_versions(changes: DataFrame) -> DataFrame:
     """A flat view with both versions of every non-key column, as ``new_<c>`` and ``old_<c>``."""
     keys = key_names(changes)
-    return changes.selectExpr(
+    return changes.select(
         "key.*",
         "op",
-        *named(values_except(changes, keys, within="new"), "new_"),
-        *named(values_except(changes, keys, within="old"), "old_"),
-        CHANGED_COLUMNS,
+        *aliased(columns_of(changes, without=keys, within="new"), "new_"),
+        *aliased(columns_of(changes, without=keys, within="old"), "old_"),
+        changed_columns(),
     )
 
 
 def diff_cells(changes: DataFrame) -> DataFrame:
     """One row per differing cell: the key, ``column_name``, and both values as text."""
+    name = F.col("column_name")
 
-    def text_of(side: str) -> str:
-        cases = (
-            f"WHEN {string(value.name)} THEN {canonical(value)}"
-            for value in values_of(changes, within=side)
-        )
-        return f"CASE column_name {' '.join(cases)} END"
+    def text_in(side: str) -> Column:
+        columns = columns_of(changes, within=side)
+        return F.coalesce(*(F.when(name == column.name, canonical(column)) for column in columns))
 
-    return changes.selectExpr("*", "explode(changed) AS column_name").selectExpr(
-        "key.*",
-        "column_name",
-        f"{text_of('new')} AS source_value",
-        f"{text_of('old')} AS target_value",
+    return changes.withColumn("column_name", F.explode("changed")).select(
+        "key.*", name, text_in("new").alias("source_value"), text_in("old").alias("target_value")
+    )
+
+
+def _marked(rows: DataFrame, alias: str) -> DataFrame:
+    """One side of the join, with a column that is null only where the side has no row."""
+    return rows.withColumn("__present", F.lit(True)).alias(alias)
+
+
+def _op(equal: Mapping[str, Column], has_new: Column, has_old: Column) -> Column:
+    return (
+        F.when(has_new & has_old, F.when(all_of(equal.values()), IDENTICAL).otherwise(UPDATE))
+        .when(has_new, INSERT)
+        .when(has_old, DELETE)
+        .otherwise(IDENTICAL)
     )
 
 
-def _qualified(rows: DataFrame, side: str) -> dict[str, Value]:
-    return {v.name: v._replace(sql=quoted(side, v.name)) for v in values_of(rows)}
-
-
-def _join_side(
-    rows: DataFrame, keys: Sequence[str], fold_key: Callable[[Column], Column] | None
-) -> tuple[DataFrame, list[str]]:
-    """Mark the rows as present and name the columns to join on, adding any that are derived."""
-    join_columns = []
-    for number, key in enumerate(values_of(rows, keys)):
-        exact = comparable(key)
-        if fold_key or exact != key:
-            derived = F.expr(exact.sql)
-            rows = rows.withColumn(f"__key{number}", fold_key(derived) if fold_key else derived)
-            join_columns.append(f"__key{number}")
-        else:
-            join_columns.append(key.sql)
-    return rows.selectExpr("*", "true AS __present"), join_columns
-
-
-def _op(equal: Mapping[str, str], has_new: str, has_old: str) -> str:
-    return f"""CASE
-        WHEN {has_new} AND {has_old}
-            THEN IF({" AND ".join(equal.values()) or "true"}, 'identical', 'update')
-        WHEN {has_new} THEN 'insert'
-        WHEN {has_old} THEN 'delete'
-        ELSE 'identical'
-    END"""
-
-
-def _changed(equal: Mapping[str, str], has_new: str, has_old: str) -> str:
-    # Unlike array_compact, array_remove keeps the projection inside generated code.
-    names = ", ".join(f"IF({test}, '', {string(name)})" for name, test in equal.items()) or "''"
-    return f"IF({has_new} AND {has_old}, array_remove(array({names}), ''), array())"
+def _changed(equal: Mapping[str, Column], has_new: Column, has_old: Column) -> Column:
+    return F.when(has_new & has_old, names_failing(equal)).otherwise(F.array())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value, quoted, quoted_all, values_of
+from tablerecon.frames import small_frame
+from tablerecon.functions.columns import TypedColumn, column_at, columns_of, quoted_all
+from tablerecon.model import IDENTICAL, INSERT
 from tablerecon.operators.diff import diff_table
 from tablerecon.sources.scratch import materialize
 
@@ -21,11 +23,15 @@ _FEATURE_SLOTS = 2**14
 # The inverse variance of the prior on every effect; it shrinks rare signals towards no effect.
 _PRIOR_PRECISION = 2.0
 
+# Half an imagined row of either label keeps the fit defined when one label is missing.
+_IMAGINED_ROWS = [(True, 0.5), (False, 0.5)]
+
 
 def label_stale(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's rows with ``is_stale``: true unless the source has exactly that row."""
+    op = F.col("op")
     changes = diff_table(source, target, keys, keep_identical=True)
-    return changes.where("op != 'insert'").selectExpr("old.*", "op != 'identical' AS is_stale")
+    return changes.where(op != INSERT).select("old.*", (op != IDENTICAL).alias("is_stale"))
 
 
 @dataclass(frozen=True)
@@ -46,49 +52,53 @@ class DriftRiskModel:
 
         Rows with equal signals are counted first, so the solver's passes read only the counts.
         """
-        day = F.col(quoted(time)).cast("date")
+        day = column_at(time).cast("date")
         periods = [F.trunc(day, "month"), F.trunc(day, "week"), day]
-        shapes = [F.expr(_shape(value)) for value in values_of(labelled, columns)]
+        shapes = [_shape(column) for column in columns_of(labelled, columns)]
         signals = {
             f"__signal{number}": F.coalesce(signal.cast("string"), F.lit("null"))
             for number, signal in enumerate(periods + shapes)
         }
         counted = labelled.withColumns(signals).groupBy(*signals, "is_stale").count()
-        # Half an imagined row of either label keeps the fit defined when one label is missing.
-        imagined = labelled.sparkSession.range(0, 2, 1, 1).selectExpr("id = 1 AS is_stale", "0.5D AS count")
+        imagined = small_frame(
+            labelled.sparkSession, _IMAGINED_ROWS, "is_stale boolean, count double"
+        )
         cells = materialize(counted.unionByName(imagined, allowMissingColumns=True), "drift-cells")
+        (n_rows,) = cells.agg(F.sum("count")).first()
         regression = LogisticRegression(
             featuresCol="__features",
             weightCol="count",
             predictionCol="",
             rawPredictionCol="",
             probabilityCol="__chances",
-            regParam=_PRIOR_PRECISION / cells.selectExpr("sum(count)").first()[0],
+            regParam=_PRIOR_PRECISION / n_rows,
             standardization=False,
             maxIter=40,
             tol=1e-4,
         )
-        examples = _hashed(cells.selectExpr("*", "CAST(is_stale AS DOUBLE) AS label"), signals)
-        return cls(signals, regression.fit(examples))
+        examples = cells.withColumn("label", F.col("is_stale").cast("double"))
+        return cls(signals, regression.fit(_with_features(examples, signals)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, the chance that a row is stale."""
-        scored = self.regression.transform(_hashed(rows.withColumns(self.signals), self.signals))
-        return scored.select(*quoted_all(rows.columns), vector_to_array("__chances")[1].alias("risk"))
+        examples = _with_features(rows.withColumns(self.signals), self.signals)
+        risk = vector_to_array(F.col("__chances"))[1].alias("risk")
+        return self.regression.transform(examples).select(*quoted_all(rows.columns), risk)
 
 
-def _hashed(rows: DataFrame, signals: dict[str, Column]) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(signals), outputCol="__features", numFeatures=_FEATURE_SLOTS)
-    return hasher.transform(rows)
+def _with_features(rows: DataFrame, signals: Collection[str]) -> DataFrame:
+    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, outputCol="__features")
+    return hasher.setInputCols(list(signals)).transform(rows)
 
 
-def _shape(value: Value) -> str:
-    """Spark SQL for a coarse class of a value, null for a null."""
-    match value.type:
+def _shape(column: TypedColumn) -> Column:
+    """A coarse class of a value, null for a null."""
+    value = column.value
+    match column.type:
         case T.StringType():
-            starts_upper = rf"regexp_like({value.sql}, '^\\p{{Lu}}')"
-            ends_sentence = rf"regexp_like(right({value.sql}, 1), '\\p{{P}}')"
-            return f"2 * CAST({starts_upper} AS INT) + CAST({ends_sentence} AS INT)"
+            starts_upper = value.rlike(r"^\p{Lu}").cast("int")
+            ends_sentence = F.substring(value, -1, 1).rlike(r"\p{P}").cast("int")
+            return 2 * starts_upper + ends_sentence
         case T.TimestampType() | T.TimestampNTZType():
-            return f"extract(SECOND FROM {value.sql}) = 0"
-    return f"IF({value.sql} IS NULL, NULL, true)"
+            return F.extract(F.lit("SECOND"), value) == 0
+    return F.when(value.isNotNull(), True)

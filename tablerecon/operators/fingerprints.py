@@ -7,18 +7,13 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import (
-    Value,
-    any_null,
-    quoted,
-    quoted_all,
-    values_except,
-    values_of,
-)
+from tablerecon.functions.columns import TypedColumn, any_of, column_at, columns_of, quoted_all
 from tablerecon.functions.hashing import digest, key_digest, key_text
 from tablerecon.functions.literals import escaped_text, literal
 from tablerecon.functions.text import RowEncoding, canonical, plain, unambiguous
+from tablerecon.model import UPDATE
 from tablerecon.operators.diff import diff_table
+from tablerecon.operators.keys import with_whole_key
 from tablerecon.operators.schema import align_columns
 
 
@@ -36,12 +31,12 @@ def sql_literals(
     rows: DataFrame, columns: Sequence[str] | None = None, quote_all: bool = False
 ) -> DataFrame:
     """Replace columns by their SQL literals."""
-    return _rewrite(rows, columns, lambda value: literal(value, quote_all))
+    return _rewrite(rows, columns, lambda column: literal(column, quote_all))
 
 
 def key_hash(rows: DataFrame, keys: Sequence[str], algorithm: str = "md5") -> DataFrame:
     """Add ``key_hash``, the digest of the key values joined by ``-``."""
-    return rows.selectExpr("*", f"{key_digest(values_of(rows, keys), algorithm)} AS key_hash")
+    return rows.withColumn("key_hash", key_digest(columns_of(rows, keys), algorithm))
 
 
 def row_hash(
@@ -52,8 +47,7 @@ def row_hash(
     name: str = "row_hash",
 ) -> DataFrame:
     """Add the digest of a row's text; see :mod:`tablerecon.functions.text` for the encodings."""
-    hashed = digest(encoding(values_of(rows, columns)), algorithm)
-    return rows.selectExpr("*", f"{hashed} AS {quoted(name)}")
+    return rows.withColumn(name, digest(encoding(columns_of(rows, columns)), algorithm))
 
 
 def inspect_rows(
@@ -62,11 +56,9 @@ def inspect_rows(
     where: Column | str = "true",
 ) -> DataFrame:
     """Show rows beside the texts that would be hashed, each given by columns and an encoding."""
-    added = (
-        f"{encoding(values_of(rows, columns))} AS {quoted(name)}"
-        for name, (columns, encoding) in texts.items()
+    return rows.where(where).withColumns(
+        {name: encoding(columns_of(rows, columns)) for name, (columns, encoding) in texts.items()}
     )
-    return rows.where(where).selectExpr("*", *added)
 
 
 def hash_pairs(
@@ -81,10 +73,11 @@ def hash_pairs(
     Each side hashes its own rows, so only keys and hashes are shuffled.
     """
     ours, theirs = (
-        row_hash(rows, None, encoding, algorithm, name).selectExpr(*quoted_all(keys), name)
+        row_hash(rows, None, encoding, algorithm, name).select(*quoted_all(keys), name)
         for rows, name in zip(align_columns(source, target), ("source_hash", "target_hash"))
     )
-    return ours.join(theirs, list(keys)).selectExpr("*", "source_hash = target_hash AS same_hash")
+    same_hash = F.col("source_hash") == F.col("target_hash")
+    return ours.join(theirs, list(keys)).withColumn("same_hash", same_hash)
 
 
 def blind_spots(changes: DataFrame, encodings: Mapping[str, RowEncoding]) -> DataFrame:
@@ -92,16 +85,14 @@ def blind_spots(changes: DataFrame, encodings: Mapping[str, RowEncoding]) -> Dat
 
     Returns ``key_text`` and a flag ``<name>_blind`` for each encoding.
     """
-    new = values_of(changes, within="new")
-    old = values_of(changes, [value.name for value in new], within="old")
-    flags = {quoted(f"{name}_blind"): encode for name, encode in encodings.items()}
+    new = columns_of(changes, within="new")
+    old = columns_of(changes, [column.name for column in new], within="old")
+    flags = {f"{name}_blind": encode(new) == encode(old) for name, encode in encodings.items()}
     return (
-        changes.where("op = 'update'")
-        .selectExpr(
-            f"{key_text(values_of(changes, within='key'))} AS key_text",
-            *(f"{encode(new)} = {encode(old)} AS {flag}" for flag, encode in flags.items()),
-        )
-        .where(" OR ".join(flags))
+        changes.where(F.col("op") == UPDATE)
+        .withColumns({"key_text": key_text(columns_of(changes, within="key")), **flags})
+        .where(any_of(map(column_at, flags)))
+        .select("key_text", *quoted_all(flags))
     )
 
 
@@ -112,15 +103,15 @@ def key_hash_collisions(
 
     Returns the ``within`` columns, ``key_text``, ``key_hash``, ``n_keys`` and ``n_lines``.
     """
-    key, scope = values_of(rows, keys), quoted_all(within)
+    scope = quoted_all(within)
     return (
-        rows.where(f"NOT {any_null(key)}")
+        with_whole_key(rows, keys)
         .groupBy(*scope, *quoted_all(keys))
-        .agg(F.expr("count(*) AS __lines"))
-        .groupBy(*scope, F.expr(f"{key_text(key)} AS key_text"))
-        .agg(F.expr("count(*) AS n_keys"), F.expr("sum(__lines) AS n_lines"))
-        .where("n_keys > 1")
-        .selectExpr(*scope, "key_text", "md5(key_text) AS key_hash", "n_keys", "n_lines")
+        .agg(F.count("*").alias("__lines"))
+        .groupBy(*scope, key_text(columns_of(rows, keys)).alias("key_text"))
+        .agg(F.count("*").alias("n_keys"), F.sum("__lines").alias("n_lines"))
+        .where(F.col("n_keys") > 1)
+        .select(*scope, "key_text", F.md5("key_text").alias("key_hash"), "n_keys", "n_lines")
     )
 
 
@@ -129,22 +120,22 @@ def manifest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Columns are taken in name order, so copies with different layouts give the same manifest.
     """
-    values = sorted(values_except(rows, keys), key=lambda value: value.name.lower())
+    values = sorted(columns_of(rows, without=keys), key=lambda column: column.name.lower())
     fingerprint = digest(unambiguous(values), "sha256")
-    return rows.selectExpr(*quoted_all(keys), f"{fingerprint} AS fingerprint")
+    return rows.select(*quoted_all(keys), fingerprint.alias("fingerprint"))
 
 
 def diff_manifests(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The changed keys with ``op``, ``old_fingerprint`` and ``new_fingerprint``."""
-    return diff_table(source, target, keys).selectExpr(
-        "key.*", "op", "old.fingerprint AS old_fingerprint", "new.fingerprint AS new_fingerprint"
+    return diff_table(source, target, keys).select(
+        "key.*",
+        "op",
+        F.col("old.fingerprint").alias("old_fingerprint"),
+        F.col("new.fingerprint").alias("new_fingerprint"),
     )
 
 
 def _rewrite(
-    rows: DataFrame, columns: Sequence[str] | None, form: Callable[[Value], str]
+    rows: DataFrame, columns: Sequence[str] | None, form: Callable[[TypedColumn], Column]
 ) -> DataFrame:
-    chosen = {value.name for value in values_of(rows, columns)}
-    return rows.selectExpr(
-        *(f"{form(v)} AS {v.sql}" if v.name in chosen else v.sql for v in values_of(rows))
-    )
+    return rows.withColumns({column.name: form(column) for column in columns_of(rows, columns)})

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.frames import small_frame, union_all
+from tablerecon.functions.columns import columns_of, require_fields
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.expressions import values_of
 from tablerecon.operators.rowsets import rows_identical
-from tablerecon.operators.schema import union_all
-from tablerecon.session import small_frame
+from tablerecon.operators.skew import is_hot_size
 from tablerecon.sources.scratch import materialize
 
 ColumnSet = tuple[str, ...]
@@ -22,7 +22,9 @@ ColumnSet = tuple[str, ...]
 # A set narrows the search for its supersets if at most this share of the rows repeat in it.
 _NEARLY_UNIQUE = 0.25
 
-_RESULT = "key_columns string, n_rows bigint, n_distinct bigint, is_unique boolean, has_null boolean"
+_REPORT_LAYOUT = (
+    "key_columns string, n_rows bigint, n_distinct bigint, is_unique boolean, has_null boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -32,6 +34,7 @@ class _Repeats:
     values: DataFrame
     n_values: int = 0
     n_rows: int = 0
+    most_rows: int = 0
 
 
 def discover_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
@@ -43,11 +46,11 @@ def discover_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
     Sets are tried by size. A row that is unique in a set is unique in all its supersets, so
     once a set is nearly unique, its supersets are counted on its few repeated rows alone.
     """
-    cells = {value.name: f"cell{number}" for number, value in enumerate(values_of(rows))}
-    names = {cells[value.name]: value.name for value in values_of(rows, candidates)}
-    exact = (f"{comparable(value).sql} AS {cells[value.name]}" for value in values_of(rows))
-    table = materialize(rows.selectExpr(*exact).distinct().select(*names), "distinct-rows")
-    n_rows, *filled = table.selectExpr("count(*)", *(f"count({cell})" for cell in names)).first()
+    cells = {name: f"cell{number}" for number, name in enumerate(rows.columns)}
+    names = {cells[field.name]: field.name for field in require_fields(rows.schema, candidates)}
+    exact = (comparable(column).value.alias(cells[column.name]) for column in columns_of(rows))
+    table = materialize(rows.select(*exact).distinct().select(*names), "distinct-rows")
+    n_rows, *filled = table.agg(F.count("*"), *map(F.count, names)).first()
     nullable = {cell for cell, n_filled in zip(names, filled) if n_filled < n_rows}
 
     known: dict[ColumnSet, _Repeats] = {}
@@ -70,7 +73,7 @@ def discover_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
         )
         for columns, repeats in known.items()
     ]
-    return small_frame(rows.sparkSession, report, _RESULT)
+    return small_frame(rows.sparkSession, report, _REPORT_LAYOUT)
 
 
 def _subsets(columns: ColumnSet) -> list[ColumnSet]:
@@ -84,25 +87,29 @@ def _find_repeats(
     """The repeats of all sets of one size, from one job."""
     by_subset: dict[ColumnSet | None, list[ColumnSet]] = defaultdict(list)
     for columns in level:
-        narrow = [s for s in _subsets(columns) if known[s].n_rows <= _NEARLY_UNIQUE * n_rows]
-        by_subset[min(narrow, key=lambda s: known[s].n_rows, default=None)].append(columns)
-
-    def combination(columns: ColumnSet) -> str:
-        cells = (f"'{c}', {c if c in columns else f'IF(false, {c}, NULL)'}" for c in table.columns)
-        return f"named_struct('set_no', {level.index(columns)}, {', '.join(cells)})"
+        sizes = {subset: known[subset].n_rows for subset in _subsets(columns)}
+        narrow = [subset for subset, size in sizes.items() if size <= _NEARLY_UNIQUE * n_rows]
+        by_subset[min(narrow, key=sizes.get, default=None)].append(columns)
 
     def suspects(subset: ColumnSet | None) -> DataFrame:
-        return rows_identical(table, known[subset].values, subset) if subset else table
+        if subset is None:
+            return table
+        is_skewed = is_hot_size(known[subset].most_rows)
+        return rows_identical(table, known[subset].values, subset, may_repeat=is_skewed)
+
+    def combination(columns: ColumnSet) -> Column:
+        cells = (F.when(F.lit(cell in columns), F.col(cell)).alias(cell) for cell in table.columns)
+        return F.struct(F.lit(level.index(columns)).alias("set_no"), *cells)
 
     spread_out = union_all(
-        suspects(subset).selectExpr(f"inline(array({', '.join(map(combination, sets))}))")
+        suspects(subset).select(F.inline(F.array(*map(combination, sets))))
         for subset, sets in by_subset.items()
     )
-    counted = spread_out.groupBy(*spread_out.columns).agg(F.expr("count(*) AS n_rows"))
-    repeats = materialize(counted.where("n_rows > 1"), "repeats", partition_by=["set_no"])
-    totals = repeats.groupBy("set_no").agg(F.expr("count(*)"), F.expr("sum(n_rows)")).collect()
-    sizes = {set_no: figures for set_no, *figures in totals}
+    repeated = spread_out.groupBy(*spread_out.columns).count().where(F.col("count") > 1)
+    repeats = materialize(repeated, "repeats", partition_by=["set_no"])
+    totals = repeats.groupBy("set_no").agg(F.count("*"), F.sum("count"), F.max("count"))
+    figures = {set_no: rest for set_no, *rest in totals.collect()}
     return {
-        columns: _Repeats(repeats.where(f"set_no = {number}"), *sizes.get(number, ()))
+        columns: _Repeats(repeats.where(F.col("set_no") == number), *figures.get(number, ()))
         for number, columns in enumerate(level)
     }

@@ -7,15 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import aliased, any_null, columns_of, quoted, quoted_all
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.expressions import (
-    any_null,
-    quoted,
-    quoted_all,
-    struct_of,
-    values_except,
-    values_of,
-)
 
 
 def audit_keys(rows: DataFrame, keys: Sequence[str], line: str | None = None) -> DataFrame:
@@ -25,46 +18,44 @@ def audit_keys(rows: DataFrame, keys: Sequence[str], line: str | None = None) ->
     ``line`` names a column that labels rows rather than holding a value; the highest label of
     each key is returned as ``last_line``.
     """
-    key = quoted_all(keys)
-    content = values_except(rows, [*keys, line] if line else keys)
-    per_version = ["count(*) AS n_rows"]
-    per_key = [
-        "sum(n_rows) AS n_rows",
-        "count(*) AS n_versions",
-        f"""CASE
-            WHEN {any_null(values_of(rows, keys))} THEN 'null_key'
-            WHEN count(*) > 1 THEN 'conflict'
-            WHEN sum(n_rows) > 1 THEN 'repeat'
-        END AS problem""",
-    ]
+    content = columns_of(rows, without=[*keys, line] if line else keys)
+    n_rows, n_versions = F.sum("__copies"), F.count("*")
+    problem = (
+        F.when(any_null(keys), "null_key")
+        .when(n_versions > 1, "conflict")
+        .when(n_rows > 1, "repeat")
+    )
+    per_version = [F.count("*").alias("__copies")]
+    per_key = [n_rows.alias("n_rows"), n_versions.alias("n_versions"), problem.alias("problem")]
     if line:
-        per_version.append(f"max({quoted(line)}) AS last_line")
-        per_key.append("max(last_line) AS last_line")
-    cells = (F.expr(f"{comparable(v).sql} AS __cell{n}") for n, v in enumerate(content))
+        per_version.append(F.max(quoted(line)).alias("__line"))
+        per_key.append(F.max("__line").alias("last_line"))
     return (
-        rows.groupBy(*key, *cells)
-        .agg(*map(F.expr, per_version))
-        .groupBy(*key)
-        .agg(*map(F.expr, per_key))
-        .where("problem IS NOT NULL")
+        rows.groupBy(*quoted_all(keys), *aliased(map(comparable, content)))
+        .agg(*per_version)
+        .groupBy(*quoted_all(keys))
+        .agg(*per_key)
+        .where(F.col("problem").isNotNull())
     )
 
 
 def with_whole_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows in which no key column is null."""
-    return rows.where(f"NOT {any_null(values_of(rows, keys))}")
+    return rows.where(~any_null(keys))
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """For each whole key, the row that is highest in the unique column ``order``.
+    """For each whole key, the row that is highest in ``order``. Rows that tie must be equal.
 
     Every task keeps only its own latest row of a key, so a hot key never meets in one place.
     """
-    latest = f"max_by({struct_of(values_except(rows, keys))}, {quoted(order)}) AS __latest"
+    latest = [
+        F.max_by(column.value, quoted(order)).alias(column.name)
+        for column in columns_of(rows, without=keys)
+    ]
     return (
         with_whole_key(rows, keys)
         .groupBy(*quoted_all(keys))
-        .agg(F.expr(latest))
-        .selectExpr(*quoted_all(keys), "__latest.*")
-        .selectExpr(*quoted_all(rows.columns))
+        .agg(*latest)
+        .select(*quoted_all(rows.columns))
     )

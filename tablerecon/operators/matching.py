@@ -9,19 +9,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import any_of, column_at, columns_of, struct_of, total_of
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.expressions import quoted, struct_of, values_except
 from tablerecon.functions.hashing import fingerprint_halves
 from tablerecon.operators.rowsets import rows_to_insert
 from tablerecon.operators.schema import align_columns
-from tablerecon.operators.skew import OrderedGroups, Running, look_up
+from tablerecon.operators.skew import Neighbour, RunningSum, SplitWindow, salted_left_join
 from tablerecon.sources.scratch import materialize
 
 Aspect = Sequence[Column]
 """Several views, or *traits*, of one fact about a row: a name as written, its last word, ..."""
 
-_REPRESENTATIVE = ("min(id) AS match_id", "count(*) AS n_tied")
-
 
 def rekeyed_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     """Pair deletes with inserts of exactly the same content, in the order of an integer key.
@@ -30,23 +28,24 @@ def rekeyed_rows(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     or insert. Rows are paired by rank, so equal rows are never compared with each other.
     """
     source, target = align_columns(source, target)
-    content = struct_of(map(comparable, values_except(source, [key])))
-    columns = [f"{quoted(key)} AS id", f"{content} AS content"]
-    inserts = rows_to_insert(source, target, [key]).selectExpr(*columns, "true AS is_new")
-    deletes = rows_to_insert(target, source, [key]).selectExpr(*columns, "false AS is_new")
-    strays = materialize(inserts.union(deletes), "unmatched-rows")
-    ranked = OrderedGroups.of(strays, ["content", "is_new"], ["id"]).annotate(
-        strays, rank=Running("sum", "1"), next_id=Running("nearest", "id", after=True)
+    content = struct_of(map(comparable, columns_of(source, without=[key])))
+    inserts = rows_to_insert(source, target, [key]).select(column_at(key), content, F.lit(True))
+    deletes = rows_to_insert(target, source, [key]).select(column_at(key), content, F.lit(False))
+    strays = materialize(inserts.union(deletes).toDF("id", "content", "is_new"), "unmatched-rows")
+
+    row_id, is_new = F.col("id"), F.col("is_new")
+    ranked = SplitWindow.of(strays, ["content", "is_new"], ["id"]).annotate(
+        strays, rank=RunningSum(F.lit(1)), next_id=Neighbour(row_id, after=True)
     )
     return (
         ranked.groupBy("content", "rank")
         .agg(
-            F.expr("max(IF(is_new, NULL, id)) AS old_key"),
-            F.expr("max(IF(is_new, id, NULL)) AS new_key"),
-            F.expr("bool_or(rank > 0 OR next_id IS NOT NULL) AS ambiguous"),
+            F.max(F.when(~is_new, row_id)).alias("old_key"),
+            F.max(F.when(is_new, row_id)).alias("new_key"),
+            F.bool_or((F.col("rank") > 0) | F.isnotnull("next_id")).alias("ambiguous"),
         )
-        .where("old_key IS NOT NULL AND new_key IS NOT NULL")
         .select("old_key", "new_key", "ambiguous")
+        .dropna()
     )
 
 
@@ -66,15 +65,18 @@ def word(text: Column, place: int) -> Column:
 
 
 def row_traits(rows: DataFrame, key: str, aspects: Sequence[Aspect]) -> DataFrame:
-    """Store all that matching needs of a table: ``id``, a content fingerprint and trait hashes."""
-    high, low = fingerprint_halves(values_except(rows, [key]))
+    """Store all that matching needs of a table: ``id``, a ``content`` fingerprint, trait hashes.
+
+    The aspects must not depend on the key.
+    """
+    high, low = fingerprint_halves(columns_of(rows, without=[key]))
+    content = F.struct(high.alias("high"), low.alias("low")).alias("content")
     traits = (
-        F.xxhash64(F.lit(_trait(a, t)), trait.isNull(), trait).alias(_trait(a, t))
-        for a, aspect in enumerate(aspects)
-        for t, trait in enumerate(aspect)
+        F.xxhash64(F.lit(name), trait.isNull(), trait).alias(name)
+        for number, aspect in enumerate(aspects)
+        for name, trait in zip(_trait_names(number, len(aspect)), aspect)
     )
-    named = map(F.expr, [f"{quoted(key)} AS id", f"{high} AS high", f"{low} AS low"])
-    return materialize(rows.select(*named, *traits), "traits")
+    return materialize(rows.select(column_at(key).alias("id"), content, *traits), "traits")
 
 
 @dataclass(frozen=True)
@@ -93,21 +95,25 @@ class ChangeModel:
     @classmethod
     def learn(cls, source: DataFrame, target: DataFrame, aspects: Sequence[Aspect]) -> ChangeModel:
         """Count, over the :func:`row_traits` of rows matched by key, what changed rows keep."""
-        changed = "(s.high != t.high OR s.low != t.low)"
-        agree = [
-            [f"s.{_trait(a, t)} = t.{_trait(a, t)}" for t in range(len(aspect))]
-            for a, aspect in enumerate(aspects)
-        ]
 
-        def shares(tests: Sequence[str]) -> str:
-            hits = (f"(count_if({changed} AND {test}) + 1) / (count_if({changed}) + 2)" for test in tests)
-            return f"array({', '.join(hits)})"
+        def agrees(name: str) -> Column:
+            return F.col(f"new.{name}") == F.col(f"old.{name}")
+
+        is_changed = ~agrees("content")
+        n_changed = F.count_if(is_changed)
 
-        pairs = target.alias("t").join(source.alias("s"), F.expr("s.id = t.id"), "left")
-        survival, total_loss, odds = pairs.selectExpr(
-            f"array({', '.join(map(shares, agree))})",
-            shares([f"NOT ({' OR '.join(tests)})" for tests in agree]),
-            f"(count_if({changed}) + 1) / (count_if(s.id IS NULL) + 1)",
+        def smoothed_share(test: Column) -> Column:
+            return (F.count_if(is_changed & test) + 1) / (n_changed + 2)
+
+        kept = [
+            [agrees(name) for name in _trait_names(number, len(aspect))]
+            for number, aspect in enumerate(aspects)
+        ]
+        pairs = target.alias("old").join(source.alias("new"), agrees("id"), "left")
+        survival, total_loss, odds = pairs.agg(
+            F.array(*(F.array(*map(smoothed_share, tests)) for tests in kept)),
+            F.array(*(smoothed_share(~any_of(tests)) for tests in kept)),
+            (n_changed + 1) / (F.count_if(F.isnull("new.id")) + 1),
         ).first()
         return cls(tuple(map(tuple, survival)), tuple(total_loss), odds)
 
@@ -115,79 +121,109 @@ class ChangeModel:
         """The likeliest source row for each probe: ``id``, ``match_id`` and ``score`` from 0 to 1.
 
         Both frames are :func:`row_traits`. A row of equal content always wins, ties go to the
-        smaller id and share the score, and below ``min_odds`` there is no match.
-
-        No pairs of rows are formed. Every row lists each combination of its traits that would
-        be enough for a match, and the source keeps one row per combination. All rows that
-        share a probe's best combination are tied, so the best of all source rows is found.
+        smaller id and share the score, and below ``min_odds`` there is no match. Rows of equal
+        content are searched for, and offered, only once.
         """
-        twins = source.groupBy("high", "low").agg(*map(F.expr, _REPRESENTATIVE))
-        probes = materialize(look_up(probes, twins, ["high", "low"], salt_by="id"), "probes")
-        changed = probes.where("match_id IS NULL")
+        is_probe = F.col("is_probe")
+        both = source.withColumn("is_probe", F.lit(False)).union(
+            probes.withColumn("is_probe", F.lit(True))
+        )
+        contents = both.groupBy(*source.drop("id").columns).agg(
+            F.min(F.when(~is_probe, F.col("id"))).alias("match_id"),
+            F.count_if(~is_probe).alias("n_rows"),
+            F.bool_or(is_probe).alias("is_sought"),
+        )
+        contents = materialize(contents, "contents")
+        equal = contents.where(F.col("is_sought") & (F.col("n_rows") > 0)).select(
+            "content", "match_id", (1 / F.col("n_rows")).alias("score")
+        )
+        matches = equal.union(self._most_similar(contents, max(source.count(), 1), min_odds))
+        matched = salted_left_join(probes.select("id", "content"), matches, ["content"], "id")
+        return matched.select("id", "match_id", "score")
+
+    def _most_similar(self, contents: DataFrame, n_source: int, min_odds: float) -> DataFrame:
+        """The best match of each content that no source row has.
 
-        n_source = max(source.count(), 1)
+        No pairs of rows are formed. Every content lists each combination of its traits that
+        would be enough for a match, and the source keeps one row per combination. All rows
+        that share a probe's best combination are tied, so the best of all is found.
+        """
         prior = math.log(self.odds_of_counterpart / n_source)
-        both = changed.select(*source.columns).selectExpr("*", "true AS is_probe")
-        both = both.union(source.selectExpr("*", "false AS is_probe"))
-        combinations = self._combinations(self._evidence(both, n_source), math.log(min_odds) - prior)
-        offered = combinations.where("NOT is_probe").groupBy("combination")
-        best = (
-            combinations.where("is_probe")
-            .join(offered.agg(*map(F.expr, _REPRESENTATIVE)), "combination")
-            .groupBy("id")
-            .agg(F.expr("min(struct(-weight AS cost, match_id, n_tied)) AS best"))
-            .selectExpr("id", "best.match_id", f"1 / (best.n_tied + exp(best.cost - {prior}D)) AS score")
+        evidence = materialize(self._evidence(contents, n_source), "evidence")
+        combinations = self._combinations(evidence, min_weight=math.log(min_odds) - prior)
+        offered = (
+            combinations.where(F.col("n_rows") > 0)
+            .groupBy("combination")
+            .agg(F.min("match_id").alias("match_id"), F.sum("n_rows").alias("n_tied"))
         )
-        exact = probes.where("match_id IS NOT NULL").selectExpr("id", "match_id", "1 / n_tied")
-        return changed.select("id").join(best, "id", "left").union(exact)
-
-    def _evidence(self, rows: DataFrame, n_source: int) -> DataFrame:
-        """For each row and aspect, the traits that occur on both sides, with their log weights."""
-        entries = (
-            f"struct({a} AS aspect, {chance}D AS survival, {_trait(a, t)} AS trait)"
-            for a, chances in enumerate(self.survival)
-            for t, chance in enumerate(chances)
+        candidate = F.struct((-F.col("weight")).alias("cost"), "match_id", "n_tied")
+        score = 1 / (F.col("best.n_tied") + F.exp(F.col("best.cost") - prior))
+        return (
+            combinations.where(F.col("n_rows") == 0)
+            .select("content", "combination", "weight")
+            .join(offered, "combination")
+            .groupBy("content")
+            .agg(F.min(candidate).alias("best"))
+            .select("content", "best.match_id", score.alias("score"))
         )
-        traits = rows.selectExpr("is_probe", "id", f"inline(array({', '.join(entries)}))")
+
+    def _evidence(self, contents: DataFrame, n_source: int) -> DataFrame:
+        """For each content and aspect, the traits that occur on both sides, with log weights."""
+        entries = [
+            F.struct(
+                F.col(name).alias("trait"),
+                F.lit(number).alias("aspect"),
+                F.lit(chance).alias("survival"),
+            )
+            for number, chances in enumerate(self.survival)
+            for name, chance in zip(_trait_names(number, len(chances)), chances)
+        ]
+        traits = contents.select("content", "match_id", "n_rows", F.inline(F.array(*entries)))
+        weight = F.log(F.col("survival") * n_source / F.col("n_holders")).alias("weight")
         weights = (
             traits.groupBy("trait", "aspect", "survival")
-            .agg(F.expr("count_if(NOT is_probe) AS n_holders"), F.expr("bool_or(is_probe) AS sought"))
-            .where("sought AND n_holders > 0")
-            .selectExpr("trait", "aspect", f"ln(survival * {n_source} / n_holders) AS weight")
+            .agg(F.sum("n_rows").alias("n_holders"), F.min("n_rows").alias("fewest"))
+            .where((F.col("n_holders") > 0) & (F.col("fewest") == 0))
+            .select("trait", weight)
         )
+        # A content has as many rows here as there are traits.
+        option = F.struct("trait", "weight")
         options = (
-            F.expr(f"collect_list(IF(aspect = {a}, struct(trait, weight), NULL)) AS options{a}")
-            for a in range(len(self.survival))
+            F.collect_list(F.when(F.col("aspect") == number, option)).alias(f"options{number}")
+            for number in range(len(self.survival))
         )
-        held = traits.select("is_probe", "id", "trait")
         return (
-            look_up(held, materialize(weights, "trait-weights"), ["trait"], salt_by="id")
-            .where("weight IS NOT NULL")
-            .groupBy("id", "is_probe")
+            salted_left_join(traits, materialize(weights, "trait-weights"), ["trait"], "content")
+            .where(F.isnotnull("weight"))
+            .groupBy("content", "match_id", "n_rows")
             .agg(*options)
         )
 
     def _combinations(self, evidence: DataFrame, min_weight: float) -> DataFrame:
         """Every choice of one trait, or none, per aspect whose weights add up to enough."""
-        aspects = range(len(self.total_loss))
-        choices = (
-            f"array_append(options{a}, struct(0L AS trait, {math.log(loss)}D AS weight)) AS options{a}"
-            for a, loss in zip(aspects, self.total_loss)
-        )
-        rows = evidence.selectExpr("is_probe", "id", *choices)
-        rows = rows.selectExpr("*", *(f"array_max(options{a}.weight) AS most{a}" for a in aspects))
-        for chosen in aspects:
-            reachable = (f"pick{a}.weight" if a <= chosen else f"most{a}" for a in aspects)
-            rows = rows.selectExpr("*", f"explode(options{chosen}) AS pick{chosen}").where(
-                f"{' + '.join(reachable)} >= {min_weight}D"
+        options = [f"options{number}" for number in range(len(self.total_loss))]
+        picks = [f"pick{number}" for number in range(len(self.total_loss))]
+        rows = evidence
+        for name, loss in zip(options, self.total_loss):
+            no_trait = F.struct(
+                F.lit(0).cast("long").alias("trait"), F.lit(math.log(loss)).alias("weight")
             )
-        return rows.selectExpr(
-            "is_probe",
-            "id",
-            f"xxhash64({', '.join(f'pick{a}.trait' for a in aspects)}) AS combination",
-            f"{' + '.join(f'pick{a}.weight' for a in aspects)} AS weight",
+            rows = rows.withColumn(name, F.array_append(name, no_trait))
+            rows = rows.withColumn(f"best_of_{name}", F.array_max(f"{name}.weight"))
+
+        # A choice is dropped as soon as even the best of the remaining aspects cannot save it.
+        weights = [F.col(f"best_of_{name}") for name in options]
+        for number, (name, pick) in enumerate(zip(options, picks)):
+            weights[number] = F.col(f"{pick}.weight")
+            rows = rows.withColumn(pick, F.explode(name)).where(total_of(weights) >= min_weight)
+        return rows.select(
+            "content",
+            "match_id",
+            "n_rows",
+            F.xxhash64(*(f"{pick}.trait" for pick in picks)).alias("combination"),
+            total_of(weights).alias("weight"),
         )
 
 
-def _trait(aspect: int, number: int) -> str:
-    return f"trait{aspect}_{number}"
+def _trait_names(aspect: int, n_traits: int) -> list[str]:
+    return [f"trait{aspect}_{number}" for number in range(n_traits)]

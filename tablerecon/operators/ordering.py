@@ -6,14 +6,14 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import long_array, quoted, quoted_all, values_of
+from tablerecon.functions.columns import columns_of, constant_array, quoted, quoted_all
 from tablerecon.functions.hashing import digest_fraction, key_digest
 from tablerecon.session import parallelism
 
-MIN_SLICE_ROWS = 5_000
+MIN_SLICE_ROWS = 1_000
 MAX_SLICE_ROWS = 2_000_000
 
 # Bounds the list of slice sizes, and keeps part numbers at five digits so that files sort.
@@ -23,7 +23,7 @@ MAX_SLICES = 65_536
 _QUANTILE_SKETCH_SIZE = 8_192
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1}L)"
+_ROW_IN_PARTITION_BITS = 2**33 - 1
 
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
@@ -32,41 +32,40 @@ def slice_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(wanted, math.ceil(n_rows / MIN_SLICE_ROWS), MAX_SLICES))
 
 
-def slice_of(spread: str, slices: int) -> str:
-    """Spark SQL for the slice that holds a row, from its place in the interval from 0 to 1."""
-    return f"least(CAST(({spread}) * {slices} AS INT), {slices - 1})"
+def slice_of(spread: Column, slices: int) -> Column:
+    """The slice that holds a row, from its place in the interval from 0 to 1."""
+    return F.least((spread * slices).cast("int"), F.lit(slices - 1))
 
 
 def number_rows(
-    rows: DataFrame, name: str, spread: str, order: Sequence[str], n_rows: int
+    rows: DataFrame, name: str, spread: Column, order: Sequence[Column | str], n_rows: int
 ) -> DataFrame:
     """Number rows from 1 by ``order``. Partitions, and so written files, follow the numbers.
 
-    ``spread`` is Spark SQL for a number from 0 to 1 that is spread evenly and never decreases
-    along the order; ``order`` must leave no ties. The spread assigns each row to a slice, a
-    narrow first pass counts the slices, and one shuffle sorts them. No sampling is involved,
-    so a task that is run again holds the same rows and gives them the same numbers.
+    ``spread`` is a number from 0 to 1 that is spread evenly and never decreases along the
+    order; ``order`` must leave no ties. The spread assigns each row to a slice, a narrow first
+    pass counts the slices, and one shuffle sorts them. No sampling is involved, so a task that
+    is run again holds the same rows and gives them the same numbers.
     """
     slices = slice_count(rows.sparkSession, n_rows)
-    placed = rows.selectExpr("*", f"{spread} AS __spread")
-    in_slice = slice_of("__spread", slices)
-    sizes = dict(placed.groupBy(F.expr(in_slice)).count().collect()) if slices > 1 else {}
-    firsts = long_array(accumulate((sizes.get(n, 0) for n in range(slices - 1)), initial=1))
+    placed = rows.withColumn("__spread", spread)
+    in_slice = slice_of(F.col("__spread"), slices)
+    sizes = dict(placed.groupBy(in_slice).count().collect()) if slices > 1 else {}
+    firsts = accumulate((sizes.get(number, 0) for number in range(slices - 1)), initial=1)
+    first_in_slice = constant_array(firsts, "bigint")[in_slice]
+    place_in_slice = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_BITS)
     return (
-        placed.repartitionById(slices, F.expr(in_slice))
-        .sortWithinPartitions(*map(F.expr, ["__spread", *order]))
-        .selectExpr(
-            *quoted_all(rows.columns),
-            f"{firsts}[{in_slice}] + {_ROW_IN_PARTITION} AS {quoted(name)}",
-        )
+        placed.repartitionById(slices, in_slice)
+        .sortWithinPartitions("__spread", *order)
+        .select(*quoted_all(rows.columns), (first_in_slice + place_in_slice).alias(name))
     )
 
 
 def order_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``key_hash`` and ``seq_no``: an order that does not depend on how rows are stored."""
-    hashed = rows.selectExpr("*", f"{key_digest(values_of(rows, keys))} AS key_hash")
-    order = ["key_hash", *quoted_all(keys)]
-    return number_rows(hashed, "seq_no", digest_fraction("key_hash"), order, rows.count())
+    hashed = rows.withColumn("key_hash", key_digest(columns_of(rows, keys)))
+    spread = digest_fraction(F.col("key_hash"))
+    return number_rows(hashed, "seq_no", spread, ["key_hash", *quoted_all(keys)], rows.count())
 
 
 def split_points(rows: DataFrame, column: str, chunks: int) -> DataFrame:
@@ -75,22 +74,21 @@ def split_points(rows: DataFrame, column: str, chunks: int) -> DataFrame:
     Returns ``split_no``, ``n_rows`` and ``boundary``, and no rows for an empty table. Unlike
     ``percentile_approx``, the sketch keeps 64-bit keys exact.
     """
-    shares = ", ".join(f"{number / chunks}D" for number in range(1, chunks))
-    size = _QUANTILE_SKETCH_SIZE
-    sketch = f"kll_sketch_agg_bigint({quoted(column)}, {size}) AS sketch"
+    shares = constant_array((number / chunks for number in range(1, chunks)), "double")
+    partial = F.kll_sketch_agg_bigint(quoted(column), _QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
+    boundaries = F.posexplode(F.kll_sketch_get_quantile_bigint("sketch", shares))
     return (
-        partial_sketches(rows, sketch)
-        .selectExpr(f"kll_merge_agg_bigint(sketch, {size}) AS sketch")
-        .where("kll_sketch_get_n_bigint(sketch) > 0")
-        .selectExpr(
-            "kll_sketch_get_n_bigint(sketch) AS n_rows",
-            f"posexplode(kll_sketch_get_quantile_bigint(sketch, array({shares})))",
-        )
-        .selectExpr("pos + 1 AS split_no", "n_rows", "col AS boundary")
+        partial_sketches(rows, partial.alias("sketch"))
+        .agg(merged.alias("sketch"))
+        .withColumn("n_rows", F.kll_sketch_get_n_bigint("sketch"))
+        .where(F.col("n_rows") > 0)
+        .select("n_rows", boundaries.alias("place", "boundary"))
+        .select((F.col("place") + 1).alias("split_no"), "n_rows", "boundary")
     )
 
 
-def partial_sketches(rows: DataFrame, *aggregates: str, mergers: int = 256) -> DataFrame:
+def partial_sketches(rows: DataFrame, *aggregates: Column, mergers: int = 256) -> DataFrame:
     """Aggregate into a few rows, so that no one task has to merge the sketches of all tasks."""
-    merger = F.expr(f"spark_partition_id() % {mergers}")
-    return rows.withColumn("__merger", merger).groupBy("__merger").agg(*map(F.expr, aggregates))
+    merger = F.spark_partition_id() % mergers
+    return rows.withColumn("__merger", merger).groupBy("__merger").agg(*aggregates)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablerecon.frames import aggregate_to_rows, labelled, union_all
+from tablerecon.functions.columns import TypedColumn, columns_of
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.expressions import quoted, string, values_except, values_of
-from tablerecon.functions.hashing import fingerprint_halves
+from tablerecon.functions.hashing import fingerprint
+from tablerecon.functions.ranges import whole_div
 from tablerecon.functions.text import canonical
 from tablerecon.model import TablePair
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.ordering import partial_sketches
-from tablerecon.operators.schema import align_columns, union_all
+from tablerecon.operators.schema import SIDES, align_columns
 
 # 2^14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -29,24 +31,25 @@ def column_change_profile(pairs: Sequence[TablePair]) -> DataFrame:
     ``n_alone`` the rows in which no other column differs.
     """
 
+    def figures(new: TypedColumn, old: TypedColumn) -> Column:
+        differs = F.array_contains("changed", new.name)
+        return F.struct(
+            F.lit(new.name).alias("column_name"),
+            F.count("*").alias("n_shared"),
+            F.count_if(differs).alias("n_changed"),
+            F.count_if(differs & new.value.isNull()).alias("n_to_null"),
+            F.count_if(differs & old.value.isNull()).alias("n_from_null"),
+            F.count_if(differs & (F.size("changed") == 1)).alias("n_alone"),
+        )
+
     def profile(pair: TablePair) -> DataFrame:
-        entries = []
-        for value in values_except(pair.source, pair.keys):
-            differs = f"array_contains(changed, {string(value.name)})"
-            entries.append(f"""named_struct(
-                'column_name', {string(value.name)},
-                'n_shared', count(*),
-                'n_changed', count_if({differs}),
-                'n_to_null', count_if({differs} AND {quoted("new", value.name)} IS NULL),
-                'n_from_null', count_if({differs} AND {quoted("old", value.name)} IS NULL),
-                'n_alone', count_if({differs} AND size(changed) = 1))""")
         shared = diff_pair(pair, keep_identical=True, shared_only=True)
-        return _one_row_per_entry(shared, entries, table_name=pair.name)
+        new, old = (columns_of(shared, without=pair.keys, within=side) for side in ("new", "old"))
+        return labelled(aggregate_to_rows(shared, map(figures, new, old)), table_name=pair.name)
 
     with_values = (pair for pair in pairs if len(pair.source.columns) > len(pair.keys))
-    return union_all(map(profile, with_values)).selectExpr(
-        "*", "try_divide(n_changed, n_shared) AS changed_share"
-    )
+    changed_share = F.try_divide("n_changed", "n_shared")
+    return union_all(map(profile, with_values)).withColumn("changed_share", changed_share)
 
 
 def compare_column_profiles(pairs: Sequence[TablePair]) -> DataFrame:
@@ -56,74 +59,74 @@ def compare_column_profiles(pairs: Sequence[TablePair]) -> DataFrame:
     ``side``, and ``same_profile`` if all five agree. One scan counts the values of all
     columns; only the distinct ones are then turned into text.
     """
-
-    def profile(rows: DataFrame, **labels: str) -> DataFrame:
-        values = [comparable(value) for value in values_of(rows)]
-        cells = [value._replace(sql=f"cell{number}") for number, value in enumerate(values)]
-        counted = (
-            rows.selectExpr(*(f"{value.sql} AS {cell.sql}" for value, cell in zip(values, cells)))
-            .groupingSets([[cell.sql] for cell in cells], *(cell.sql for cell in cells))
-            .agg(F.expr("count(*) AS n"))
-        )
-        # A cell is null in the groups of all other columns, and every row counts once per column.
-        entries = [
-            f"""named_struct(
-                'column_name', {string(cell.name)},
-                'n_null', coalesce(sum(n) DIV {len(cells)} - sum(IF({cell.sql} IS NULL, 0, n)), 0),
-                'n_distinct', count({cell.sql}),
-                'min_text', {canonical(cell._replace(sql=f"min({cell.sql})"))},
-                'max_text', {canonical(cell._replace(sql=f"max({cell.sql})"))},
-                'total_bytes', coalesce(sum(n * octet_length({canonical(cell)})), 0))"""
-            for cell in cells
-        ]
-        return _one_row_per_entry(counted, entries, **labels)
-
-    figures = f"struct({', '.join(_PROFILE)})"
-    both_sides = "OVER (PARTITION BY table_name, column_name)"
-    return _per_side(pairs, profile).selectExpr(
-        "table_name",
-        "column_name",
-        "side",
-        *_PROFILE,
-        f"min({figures}) {both_sides} = max({figures}) {both_sides} AS same_profile",
+    figures, both_sides = F.struct(*_PROFILE), Window.partitionBy("table_name", "column_name")
+    same_profile = F.min(figures).over(both_sides) == F.max(figures).over(both_sides)
+    return _per_side(pairs, _exact_profile).select(
+        "table_name", "column_name", "side", *_PROFILE, same_profile.alias("same_profile")
     )
 
 
 def approx_distinct_values(pairs: Sequence[TablePair]) -> DataFrame:
-    """Each column's exact number of values and estimated number of distinct ones, on both sides."""
-
-    def profile(rows: DataFrame, **labels: str) -> DataFrame:
-        partials, entries = [], []
-        for number, value in enumerate(values_of(rows)):
-            # The sketch skips empty strings and takes few types, so it is fed hashes.
-            hashed = f"IF({value.sql} IS NULL, NULL, {fingerprint_halves([value])[0]})"
-            partials.append(f"count({value.sql}) AS filled{number}")
-            partials.append(f"hll_sketch_agg({hashed}, {_DISTINCT_SKETCH_BITS}) AS sketch{number}")
-            filled = f"coalesce(sum(filled{number}), 0)"
-            entries.append(f"""named_struct(
-                'column_name', {string(value.name)},
-                'filled', {filled},
-                'distinct', least({filled}, hll_sketch_estimate(hll_union_agg(sketch{number}))))""")
-        return _one_row_per_entry(partial_sketches(rows, *partials), entries, **labels)
-
+    """Each column's exact number of values and estimated number of distinct ones, per side."""
     figures = (
-        F.expr(f"max(IF(side = '{side}', `{figure}`, NULL)) AS {side}_{figure}")
+        F.max(F.when(F.col("side") == side, F.col(figure))).alias(f"{side}_{figure}")
         for figure in ("filled", "distinct")
-        for side in ("source", "target")
+        for side in SIDES
     )
-    return _per_side(pairs, profile).groupBy("table_name", "column_name").agg(*figures)
+    return _per_side(pairs, _sketched_profile).groupBy("table_name", "column_name").agg(*figures)
 
 
-def _per_side(pairs: Sequence[TablePair], profile: Callable[..., DataFrame]) -> DataFrame:
-    return union_all(
-        profile(rows, table_name=pair.name, side=side)
-        for pair in pairs
-        for rows, side in zip(align_columns(pair.source, pair.target), ("source", "target"))
+def _exact_profile(rows: DataFrame) -> DataFrame:
+    exact = {f"cell{number}": comparable(column) for number, column in enumerate(columns_of(rows))}
+    counted = (
+        rows.select(*(column.value.alias(cell) for cell, column in exact.items()))
+        .groupingSets([[cell] for cell in exact], *exact)
+        .agg(F.count("*").alias("n"))
     )
+    # A cell is null in the groups of all other columns, and every row counts once per column.
+    n_holders = F.col("n")
+    n_rows = whole_div(F.zeroifnull(F.sum(n_holders)), len(exact))
+
+    def figures(cell: str, column: TypedColumn) -> Column:
+        def text_of(value: Column) -> Column:
+            return canonical(column.with_value(value))
+
+        n_filled = F.zeroifnull(F.sum(F.when(F.isnotnull(cell), n_holders)))
+        n_bytes = F.sum(n_holders * F.octet_length(text_of(F.col(cell))))
+        return F.struct(
+            F.lit(column.name).alias("column_name"),
+            (n_rows - n_filled).alias("n_null"),
+            F.count(cell).alias("n_distinct"),
+            text_of(F.min(cell)).alias("min_text"),
+            text_of(F.max(cell)).alias("max_text"),
+            F.zeroifnull(n_bytes).alias("total_bytes"),
+        )
+
+    return aggregate_to_rows(counted, map(figures, exact, exact.values()))
+
+
+def _sketched_profile(rows: DataFrame) -> DataFrame:
+    partials, entries = [], []
+    for number, column in enumerate(columns_of(rows)):
+        # The sketch skips empty strings and takes few types, so it is fed hashes.
+        hashed = F.when(column.value.isNotNull(), fingerprint([column]))
+        partials.append(F.count(column.value).alias(f"filled{number}"))
+        partials.append(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias(f"sketch{number}"))
+        filled = F.zeroifnull(F.sum(f"filled{number}"))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"sketch{number}"))
+        entries.append(
+            F.struct(
+                F.lit(column.name).alias("column_name"),
+                filled.alias("filled"),
+                F.least(filled, estimate).alias("distinct"),
+            )
+        )
+    return aggregate_to_rows(partial_sketches(rows, *partials), entries)
 
 
-def _one_row_per_entry(rows: DataFrame, entries: Sequence[str], **labels: str) -> DataFrame:
-    """Aggregate all rows into one struct per entry, and lay the structs out as rows."""
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr(
-        *(f"{string(text)} AS {label}" for label, text in labels.items()), "inline(entries)"
+def _per_side(pairs: Sequence[TablePair], profile: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return union_all(
+        labelled(profile(rows), table_name=pair.name, side=side)
+        for pair in pairs
+        for rows, side in zip(align_columns(pair.source, pair.target), SIDES)
     )

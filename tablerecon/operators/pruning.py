@@ -9,18 +9,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import long_array, quoted, values_of
+from tablerecon.frames import sums
+from tablerecon.functions.columns import column_at, columns_of, constant_array
 from tablerecon.functions.hashing import fingerprint_halves
-from tablerecon.functions.ranges import floor_div, key_range
-from tablerecon.operators.checksums import digest_words, exact_sum
+from tablerecon.functions.ranges import floor_div, key_range, whole_div
+from tablerecon.operators.checksums import HALVES, word_sums
 from tablerecon.operators.diff import diff_table
-from tablerecon.operators.schema import align_columns
+from tablerecon.operators.schema import SIDES, align_columns
 from tablerecon.sources.scratch import materialize
 
-_DIFFERS = "(source_cnt != target_cnt OR high != 0 OR low != 0)"
+_COUNTS = ("source_cnt", "target_cnt")
 
 
 @dataclass(frozen=True)
@@ -38,13 +39,12 @@ def range_checksums(rows: DataFrame, range_id: Column | None = None) -> DataFram
     Unlike the signatures of :mod:`tablerecon.operators.checksums`, this one is not fooled by
     separators, markers or the place of a null.
     """
-    high, low = fingerprint_halves(values_of(rows))
-    sums = ", ".join(exact_sum(word) for word in digest_words(["__high", "__low"]))
-    figures = ["count(*) AS cnt", f"concat_ws(':', CAST(count(*) AS STRING), {sums}) AS sig"]
-    hashed = rows.selectExpr("*", f"{high} AS __high", f"{low} AS __low")
+    hashed = rows.withColumns(dict(zip(HALVES, fingerprint_halves(columns_of(rows)))))
+    signature = F.concat_ws(":", F.count("*").cast("string"), *word_sums())
+    figures = [F.count("*").alias("cnt"), signature.alias("sig")]
     if range_id is None:
-        return hashed.selectExpr("0L AS range_id", *figures)
-    return hashed.groupBy(range_id.alias("range_id")).agg(*map(F.expr, figures))
+        return hashed.agg(F.lit(0).cast("long").alias("range_id"), *figures)
+    return hashed.groupBy(range_id.alias("range_id")).agg(*figures)
 
 
 def compare_checksums(
@@ -56,17 +56,18 @@ def compare_checksums(
     """
     ours, theirs = (
         range_checksums(rows, range_id).toDF("range_id", f"{side}_cnt", f"{side}_sig")
-        for rows, side in zip(align_columns(source, target), ("source", "target"))
+        for rows, side in zip(align_columns(source, target), SIDES)
     )
-    figures = (F.expr(f"max({name}) AS {name}") for name in ours.columns[1:] + theirs.columns[1:])
-    both = ours.unionByName(theirs, allowMissingColumns=True).groupBy("range_id").agg(*figures)
-    return both.selectExpr(
-        "range_id",
-        "coalesce(source_cnt, 0) AS source_cnt",
-        "coalesce(target_cnt, 0) AS target_cnt",
-        "source_sig <=> target_sig AS in_sync",
-        "source_sig",
-        "target_sig",
+    source_sig, target_sig = F.max("source_sig"), F.max("target_sig")
+    return (
+        ours.unionByName(theirs, allowMissingColumns=True)
+        .groupBy("range_id")
+        .agg(
+            *(F.zeroifnull(F.max(count)).alias(count) for count in _COUNTS),
+            source_sig.eqNullSafe(target_sig).alias("in_sync"),
+            source_sig.alias("source_sig"),
+            target_sig.alias("target_sig"),
+        )
     )
 
 
@@ -82,7 +83,7 @@ def diff_table_pruned(
     verdicts = compare_checksums(source, target, range_id).select("range_id", "in_sync")
     verdicts = materialize(verdicts, "range-verdicts", partition_by=["in_sync"])
     counts = dict(verdicts.groupBy("in_sync").count().collect())
-    differing = verdicts.where("NOT in_sync").selectExpr("range_id AS __range")
+    differing = verdicts.where(~F.col("in_sync")).select(F.col("range_id").alias("__range"))
     source, target = (
         rows.join(differing, range_id == F.col("__range"), "left_semi") for rows in (source, target)
     )
@@ -103,42 +104,45 @@ def checksum_drilldown(
     ``range_width``, ``range_id``, ``source_cnt``, ``target_cnt`` and ``is_leaf`` for every
     differing range on the way; the narrowest ranges, ``fan_out`` wide, are always leaves.
 
-    Two scans serve any number of levels. The first compares the widest ranges. The second
-    sums the narrowest ranges inside those that differ, and since checksums add up, the
-    levels in between follow from these sums.
+    Two scans serve any number of levels. The first finds the widest ranges that differ. The
+    second sums the narrowest ranges inside those, and since checksums add up, the levels in
+    between follow from these sums. A range is on the way exactly if it differs and the range
+    around it has too many rows, for then the same holds for all the wider ones.
     """
-    widths = [fan_out**level for level in range(1, levels + 1)]
-    both = _both_sides(source, target, key)
-    n_rows = "greatest(source_cnt, target_cnt)"
-
-    widest = _add_up(both, key_range("id", widths[-1]).alias("range_id")).where(_DIFFERS)
-    widest = materialize(widest.select("range_id", "source_cnt", "target_cnt"), "widest-ranges")
-    found = widest.selectExpr(f"{widths[-1]}L AS range_width", "*")
-    if levels > 1:
-        to_split = widest.where(f"{n_rows} > {leaf_rows}").selectExpr("range_id AS widest_id")
-        inside = both.join(to_split, key_range("id", widths[-1]) == F.col("widest_id"), "semi")
-        narrowest = _add_up(inside, key_range("id", fan_out).alias("narrow_id"))
-        at_each_level = narrowest.selectExpr("*", f"explode({long_array(widths[:-1])}) AS range_width")
-        range_id = floor_div("narrow_id", f"(range_width DIV {fan_out})")
-        ranges = _add_up(at_each_level, "range_width", F.expr(f"{range_id} AS range_id"))
-        siblings = f"OVER (PARTITION BY range_width, {floor_div('range_id', str(fan_out))})"
-        in_parent = f"greatest(sum(source_cnt) {siblings}, sum(target_cnt) {siblings})"
-        examined = ranges.selectExpr("*", f"{in_parent} > {leaf_rows} AS examined")
-        found = found.union(examined.where(f"examined AND {_DIFFERS}").select(*found.columns))
-    return found.selectExpr("*", f"{n_rows} <= {leaf_rows} OR range_width = {fan_out} AS is_leaf")
+    both, widest = _both_sides(source, target, key), key_range("id", fan_out**levels)
+    differs = (
+        (F.col("source_cnt") != F.col("target_cnt")) | (F.col("high") != 0) | (F.col("low") != 0)
+    )
+    differing = _add_up(both, widest.alias("widest")).where(differs).select("widest")
+    inside = both.join(materialize(differing, "widest-ranges"), widest == F.col("widest"), "semi")
+
+    widths = constant_array((fan_out**level for level in range(1, levels + 1)), "bigint")
+    width = F.col("range_width")
+    narrowest = _add_up(inside, key_range("id", fan_out).alias("id"))
+    ranges = _add_up(
+        narrowest.withColumn("range_width", F.explode(widths)),
+        width,
+        floor_div(F.col("id"), whole_div(width, fan_out)).alias("range_id"),
+    )
+    siblings = Window.partitionBy(width, key_range("range_id", fan_out))
+    rows_around = F.greatest(*(F.sum(count).over(siblings) for count in _COUNTS))
+    is_leaf = (F.greatest(*_COUNTS) <= leaf_rows) | (width == fan_out)
+    return (
+        ranges.withColumn("is_examined", (width == fan_out**levels) | (rows_around > leaf_rows))
+        .where(F.col("is_examined") & differs)
+        .select(width, "range_id", *_COUNTS, is_leaf.alias("is_leaf"))
+    )
 
 
 def _both_sides(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     source, target = align_columns(source, target)
-    high, low = fingerprint_halves(values_of(source))
-    columns = [f"{quoted(key)} AS id", f"{high} AS high", f"{low} AS low"]
-    return source.selectExpr(*columns, "1L AS source_cnt", "0L AS target_cnt").union(
-        target.selectExpr(*columns, "0L AS source_cnt", "1L AS target_cnt")
-    )
+    hashed = [column_at(key), *fingerprint_halves(columns_of(source))]
+    one, none = F.lit(1), F.lit(0)
+    both = source.select(*hashed, one, none).union(target.select(*hashed, none, one))
+    return both.toDF("id", "high", "low", *_COUNTS)
 
 
-def _add_up(parts: DataFrame, *by: Column | str) -> DataFrame:
+def _add_up(parts: DataFrame, *by: Column) -> DataFrame:
     """Combine both sides' rows; keys are unique, so exactly the equal rows cancel out."""
-    counts = [f"sum({count}) AS {count}" for count in ("source_cnt", "target_cnt")]
-    halves = [f"bit_xor({half}) AS {half}" for half in ("high", "low")]
-    return parts.groupBy(*by).agg(*map(F.expr, counts + halves))
+    halves = (F.bit_xor(half).alias(half) for half in ("high", "low"))
+    return parts.groupBy(*by).agg(*sums(*_COUNTS), *halves)

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import named, quoted, quoted_all, values_of
-from tablerecon.model import TablePair
+from tablerecon.errors import InvalidKey
+from tablerecon.functions.columns import column_at, quoted_all
+from tablerecon.model import IDENTICAL, TablePair
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.rowsets import rows_in_both
-from tablerecon.operators.summary import COUNT_COLUMNS, op_counts
+from tablerecon.operators.summary import COUNT_COLUMNS, n_changes, op_counts
 from tablerecon.sources.scratch import materialize
 
 
@@ -26,35 +27,31 @@ def orphans_after_sync(children: DataFrame, link: str, parent: TablePair) -> Dat
     ``parent_id``, ``n_children``, and ``deleted_by_sync`` if the target has that parent now.
     """
     if len(parent.keys) != 1:
-        raise ValueError(f"table {parent.name} needs a key of one column to be linked to")
-    parent_id = f"{quoted(parent.keys[0])} AS parent_id"
+        raise InvalidKey(f"table {parent.name} needs a key of one column to be linked to")
+    ids = parent.map(lambda rows: rows.select(column_at(parent.keys[0]).alias("parent_id")))
     return (
-        children.selectExpr(f"{quoted(link)} AS parent_id")
-        .where("parent_id IS NOT NULL")
+        children.select(column_at(link).alias("parent_id"))
+        .where(F.isnotnull("parent_id"))
         .groupBy("parent_id")
-        .agg(F.expr("count(*) AS n_children"))
-        .join(parent.source.selectExpr(parent_id), "parent_id", "left_anti")
-        .join(parent.target.selectExpr(parent_id, "true AS in_target"), "parent_id", "left")
-        .selectExpr("parent_id", "n_children", "in_target IS NOT NULL AS deleted_by_sync")
+        .agg(F.count("*").alias("n_children"))
+        .join(ids.source, "parent_id", "left_anti")
+        .join(ids.target.withColumn("in_target", F.lit(True)), "parent_id", "left")
+        .select("parent_id", "n_children", F.isnotnull("in_target").alias("deleted_by_sync"))
     )
 
 
 def diff_with_children(parent: TablePair, child: TablePair, link: Sequence[str]) -> DataFrame:
-    """The parents that changed themselves or in any child row, with their children's four counts.
+    """The parents that changed themselves or in any child row, with their children's counts.
 
     ``link`` names the child's columns that hold the parent's key. ``parent_op`` is ``absent``
     where children point at a parent that neither side has.
     """
-    parents = diff_pair(parent, keep_identical=True).selectExpr("key.*", "op AS parent_op")
+    parents = diff_pair(parent, keep_identical=True).select("key.*", F.col("op").alias("parent_op"))
     children = _counts_by_parent(diff_pair(child, keep_identical=True), link, parent.keys)
     return (
         parents.join(children, list(parent.keys), "full_outer")
-        .where("parent_op != 'identical' OR n_update + n_insert + n_delete > 0")
-        .selectExpr(
-            *quoted_all(parent.keys),
-            "coalesce(parent_op, 'absent') AS parent_op",
-            *(f"coalesce({count}, 0) AS {count}" for count in COUNT_COLUMNS),
-        )
+        .where((F.col("parent_op") != IDENTICAL) | (n_changes() > 0))
+        .fillna({"parent_op": "absent", **dict.fromkeys(COUNT_COLUMNS, 0)})
     )
 
 
@@ -66,27 +63,30 @@ def most_changed_parents(
     ``seq_no`` is the place. The ``label`` column comes from the source, else from the target.
     """
     key = quoted_all(parent.keys)
-    counted = _counts_by_parent(diff_pair(child), link, parent.keys).selectExpr(
-        *key, "n_insert", "n_update", "n_delete", "n_insert + n_update + n_delete AS n_changes"
+    ranking = [F.desc("n_changes"), *key]
+    # The limit comes first, so the unpartitioned window sees only the leaders.
+    leaders = (
+        _counts_by_parent(diff_pair(child), link, parent.keys)
+        .withColumn("n_changes", n_changes())
+        .orderBy(*ranking)
+        .limit(top)
+        .withColumn("seq_no", F.row_number().over(Window.orderBy(*ranking)))
     )
-    ranking = f"row_number() OVER (ORDER BY n_changes DESC, {', '.join(key)}) AS seq_no"
-    leaders = counted.orderBy(F.desc("n_changes"), *key).limit(top).selectExpr("*", ranking)
     leaders = materialize(leaders, "most-changed")
 
-    labelled = leaders
-    for rows, side in ((parent.source, "__source_"), (parent.target, "__target_")):
-        labels = rows.selectExpr(*key, *named(values_of(rows, [label]), side))
-        labelled = labelled.join(rows_in_both(labels, leaders, parent.keys), list(parent.keys), "left")
-    either = f"coalesce({quoted('__source_' + label)}, {quoted('__target_' + label)})"
-    return labelled.selectExpr(
-        *key, "seq_no", f"{either} AS {quoted(label)}", *counted.columns[len(key) :]
+    def labels_in(rows: DataFrame, name: str) -> DataFrame:
+        return rows_in_both(rows.select(*key, column_at(label).alias(name)), leaders, parent.keys)
+
+    return (
+        leaders.join(labels_in(parent.source, "__new"), list(parent.keys), "left")
+        .join(labels_in(parent.target, "__old"), list(parent.keys), "left")
+        .withColumn(label, F.coalesce("__new", "__old"))
+        .select(*key, "seq_no", column_at(label), "n_insert", "n_update", "n_delete", "n_changes")
     )
 
 
 def _counts_by_parent(changes: DataFrame, link: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """A child counts for the parent of its source row, or of its target row if it has none."""
-    parent_key = (
-        F.expr(f"IF(op = 'delete', old.{column}, new.{column}) AS {key}")
-        for column, key in zip(quoted_all(link), quoted_all(keys), strict=True)
-    )
+    row = F.coalesce("new", "old")
+    parent_key = (row[column].alias(key) for column, key in zip(link, keys, strict=True))
     return changes.groupBy(*parent_key).agg(*op_counts())

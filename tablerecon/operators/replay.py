@@ -5,32 +5,35 @@ Only the four statement forms that this package writes are understood, each by o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.equality import same
-from tablerecon.functions.expressions import (
-    Value,
-    quoted,
-    string,
-    string_array,
+from tablerecon.functions.columns import (
+    TypedColumn,
+    all_of,
+    any_of,
+    column_at,
+    columns_of,
+    constant_array,
+    names_failing,
     struct_of,
-    values_of,
 )
+from tablerecon.functions.equality import exactly_equal
 from tablerecon.functions.literals import (
     LITERAL_PATTERN,
     NAME_PATTERN,
     checked_value,
+    identifier_text,
     literal_text,
 )
-from tablerecon.model import Table
-from tablerecon.operators.diff import classify
+from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, Table
 
 
 def _list_of(item: str, separator: str) -> str:
     return f"{item}(?:{separator}{item})*+"
 
 
+_NAMES = _list_of(NAME_PATTERN, ",")
 _ASSIGNMENTS = _list_of(f"{NAME_PATTERN}={LITERAL_PATTERN}", ",")
 _CONDITIONS = _list_of(f"{NAME_PATTERN}(?: IS NULL|=(?!NULL){LITERAL_PATTERN})", " AND ")
 _VALUE_LISTS = _list_of(rf"\({_list_of(LITERAL_PATTERN, ',')}\)", ",\n")
@@ -39,124 +42,131 @@ _NAME_AND_LITERAL = f"({NAME_PATTERN})(?:=| IS )({LITERAL_PATTERN})"
 _DELETE = rf"\ADELETE FROM {NAME_PATTERN} WHERE ({_CONDITIONS})\z"
 _UPDATE = rf"\AUPDATE {NAME_PATTERN} SET ({_ASSIGNMENTS}) WHERE ({_CONDITIONS})\z"
 _INSERT = rf"\AINSERT INTO {NAME_PATTERN} SET ({_ASSIGNMENTS})\z"
-_BULK = rf"\AINSERT INTO {NAME_PATTERN}\(({_list_of(NAME_PATTERN, ',')})\) VALUES \n({_VALUE_LISTS})\z"
+_BULK_INSERT = rf"\AINSERT INTO {NAME_PATTERN}\(({_NAMES})\) VALUES \n({_VALUE_LISTS})\z"
 _TABLE = rf"\A(?:DELETE FROM|UPDATE|INSERT INTO) ({NAME_PATTERN})"
 
 
 def read_steps(statements: DataFrame) -> DataFrame:
     """One row per row that a ``statement`` touches.
 
-    Returns ``table_name``, ``op``, and the literals of the SET and WHERE clauses as the maps
-    ``assigned`` and ``required`` from lower-case column names. ``is_first`` marks one row of
-    each statement. Where a statement cannot be read, its text is in ``unreadable``.
+    Returns ``table_name``, ``op``, and the values of the SET and WHERE clauses as the maps
+    ``assigned`` and ``required`` from lower-case column names to canonical text. Where a
+    statement cannot be read, its text is in ``unreadable``.
     """
-
-    def group(pattern: str, number: int) -> str:
-        return f"regexp_extract(statement, {string(pattern)}, {number})"
-
-    def items(text: str, pattern: str, number: int = 0) -> str:
-        return f"regexp_extract_all({text}, {string(pattern)}, {number})"
-
-    def names(tokens: str) -> str:
-        return f"transform({tokens}, token -> lower({_bare_name('token')}))"
-
-    clauses = statements.selectExpr(
-        "statement",
-        f"{_bare_name(group(_TABLE, 1))} AS table_name",
-        f"concat({group(_UPDATE, 1)}, {group(_INSERT, 1)}) AS assignments",
-        f"concat({group(_UPDATE, 2)}, {group(_DELETE, 1)}) AS conditions",
-        f"{names(items(group(_BULK, 1), NAME_PATTERN))} AS bulk_names",
-        f"split({group(_BULK, 2)}, '\\n') AS value_lists",
-    ).selectExpr(
-        "table_name",
-        "assignments",
-        "conditions",
-        "bulk_names",
-        "IF(size(bulk_names) = 0, statement, NULL) AS single",
-        "posexplode(value_lists) AS (row_no, value_list)",
+    tokens = _tokens(_clauses(statements))
+    n_set, n_where = F.size("set_names"), F.size("where_names")
+    is_readable = (
+        (n_set + n_where > 0)
+        & (n_set == F.size("set_values"))
+        & (n_set == F.size(F.array_distinct("set_names")))
+        & (n_where == F.size(F.array_distinct("where_names")))
     )
-    tokens = clauses.selectExpr(
+    return tokens.select(
         "table_name",
-        "row_no = 0 AS is_first",
-        "coalesce(single, value_list) AS text",
-        f"concat(bulk_names, {names(items('assignments', _NAME_AND_LITERAL, 1))}) AS set_names",
-        f"""concat({items("value_list", LITERAL_PATTERN)},
-                   {items("assignments", _NAME_AND_LITERAL, 2)}) AS set_literals""",
-        f"{names(items('conditions', _NAME_AND_LITERAL, 1))} AS where_names",
-        f"{items('conditions', _NAME_AND_LITERAL, 2)} AS where_literals",
-    )
-    readable = """size(set_names) + size(where_names) > 0
-        AND size(set_names) = size(set_literals)
-        AND size(array_distinct(set_names)) = size(set_names)
-        AND size(array_distinct(where_names)) = size(where_names)"""
-    return tokens.selectExpr("*", f"{readable} AS readable").selectExpr(
-        "table_name",
-        """CASE
-            WHEN size(where_names) = 0 THEN 'insert' WHEN size(set_names) = 0 THEN 'delete'
-            ELSE 'update'
-        END AS op""",
-        "IF(readable, map_from_arrays(set_names, set_literals), NULL) AS assigned",
-        "IF(readable, map_from_arrays(where_names, where_literals), NULL) AS required",
-        "is_first",
-        "IF(readable, NULL, text) AS unreadable",
+        F.when(n_where == 0, INSERT).when(n_set == 0, DELETE).otherwise(UPDATE).alias("op"),
+        F.when(is_readable, F.map_from_arrays("set_names", "set_values")).alias("assigned"),
+        F.when(is_readable, F.map_from_arrays("where_names", "where_values")).alias("required"),
+        F.when(~is_readable, F.col("text")).alias("unreadable"),
     )
 
 
 def steps_as_changes(steps: DataFrame, table: Table) -> DataFrame:
-    """What one table's steps do to it: a change set with a ``problem`` that is null if all is well.
+    """What one table's steps do to it: a change set with a ``problem``, null if all is well.
 
     As on a server, a step whose WHERE clause matches no row does nothing, and an insert of an
     existing key is a problem.
     """
-    schema = table.rows.schema
-
-    def typed(literals: str, value: Value) -> Value:
-        text = literal_text(f"try_element_at({literals}, {string(value.name.lower())})")
-        return value._replace(sql=checked_value(text, schema[value.name]))
-
-    keys = values_of(table.rows, table.spec.keys)
-    stated_key = [typed("IF(op = 'insert', assigned, required)", key) for key in keys]
-    rows = table.rows.selectExpr(f"{struct_of(values_of(table.rows))} AS found")
-    same_key = " AND ".join(f"key.{key.sql} = found.{key.sql}" for key in keys)
-    located = steps.selectExpr("op", "assigned", "required", f"{struct_of(stated_key)} AS key").join(
-        rows, F.expr(same_key), "left"
+    op, assigned, required = F.col("op"), F.col("assigned"), F.col("required")
+
+    def is_named(clause: Column, column: TypedColumn) -> Column:
+        return F.map_contains_key(clause, column.name.lower())
+
+    def stated(clause: Column, column: TypedColumn) -> TypedColumn:
+        text = F.try_element_at(clause, F.lit(column.name.lower()))
+        return column.with_value(checked_value(text, table.rows.schema[column.name]))
+
+    keys = columns_of(table.rows, table.spec.keys)
+    key_clause = F.when(op == INSERT, assigned).otherwise(required)
+    located = steps.withColumn("key", struct_of(stated(key_clause, key) for key in keys)).join(
+        table.rows.select(F.struct("*").alias("found")),
+        all_of(column_at("key", key.name) == column_at("found", key.name) for key in keys),
+        "left",
     )
 
-    found = values_of(located, within="found")
-    satisfied = " AND ".join(
-        f"(NOT {_mentions('required', value)} OR {same(typed('required', value), value)})"
-        for value in found
+    found, is_found = columns_of(located, within="found"), F.isnotnull("found")
+    is_match = all_of(
+        ~is_named(required, column) | exactly_equal(stated(required, column), column)
+        for column in found
     )
     after = struct_of(
-        value._replace(
-            sql=f"IF({_mentions('assigned', value)}, {typed('assigned', value).sql}, {value.sql})"
+        column.with_value(
+            F.when(is_named(assigned, column), stated(assigned, column).value).otherwise(
+                column.value
+            )
         )
-        for value in found
+        for column in found
     )
-    known = string_array(value.name.lower() for value in found)
-    problem = f"""CASE
-        WHEN size(array_except(concat(map_keys(assigned), map_keys(required)), {known})) > 0
-            THEN 'names a column that the table lacks'
-        WHEN {" OR ".join(f"{quoted('key', key.name)} IS NULL" for key in keys)}
-            THEN 'does not give a whole key'
-        WHEN op = 'insert' AND found IS NOT NULL THEN 'inserts a key that exists'
-        WHEN op = 'update' AND ({" OR ".join(_mentions("assigned", key) for key in keys)})
-            THEN 'changes a key'
-    END"""
-    hit = f"op = 'insert' OR (found IS NOT NULL AND {satisfied}) AS hit"
-    versions = located.selectExpr("*", hit).selectExpr(
+    known_names = constant_array((column.name.lower() for column in found), "string")
+    used_names = F.concat(F.map_keys(assigned), F.map_keys(required))
+    problems = {
+        "names a column that the table lacks": F.size(F.array_except(used_names, known_names)) > 0,
+        "does not give a whole key": any_of(column_at("key", key.name).isNull() for key in keys),
+        "inserts a key that exists": (op == INSERT) & is_found,
+        "changes a key": (op == UPDATE) & any_of(is_named(assigned, key) for key in keys),
+    }
+    is_kept = {column.name: (op != UPDATE) | ~is_named(assigned, column) for column in found}
+    return located.select(
+        F.when((op == INSERT) | (is_found & is_match), op).otherwise(IDENTICAL).alias("op"),
         "key",
-        f"IF(hit AND op != 'delete', {after}, NULL) AS new",
-        "IF(hit, found, NULL) AS old",
-        f"{problem} AS problem",
+        F.when(op != DELETE, after).alias("new"),
+        F.col("found").alias("old"),
+        names_failing(is_kept).alias("changed"),
+        F.coalesce(*(F.when(test, text) for text, test in problems.items())).alias("problem"),
     )
-    return classify(versions)
 
 
-def _mentions(literals: str, value: Value) -> str:
-    return f"map_contains_key({literals}, {string(value.name.lower())})"
+def _clauses(statements: DataFrame) -> DataFrame:
+    """The text of each clause, empty where it is lacking, with one row per bulk ``value_list``."""
 
+    def part(pattern: str, number: int) -> Column:
+        return F.regexp_extract("statement", pattern, number)
 
-def _bare_name(token: str) -> str:
-    inside = f"replace(substring({token}, 2, length({token}) - 2), '``', '`')"
-    return f"IF(startswith({token}, '`'), {inside}, {token})"
+    parts = statements.select(
+        "statement",
+        identifier_text(part(_TABLE, 1)).alias("table_name"),
+        F.concat(part(_UPDATE, 1), part(_INSERT, 1)).alias("assignments"),
+        F.concat(part(_UPDATE, 2), part(_DELETE, 1)).alias("conditions"),
+        part(_BULK_INSERT, 1).alias("column_list"),
+        F.split(part(_BULK_INSERT, 2), "\n").alias("value_lists"),
+    )
+    # A bulk statement is dropped before its rows are laid out, or each would carry all of it.
+    single_statement = F.when(F.col("column_list") == "", F.col("statement"))
+    return (
+        parts.withColumn("statement", single_statement)
+        .withColumn("value_list", F.explode("value_lists"))
+        .drop("value_lists")
+    )
+
+
+def _tokens(clauses: DataFrame) -> DataFrame:
+    """The names and values of the clauses as arrays."""
+
+    def find_all(clause: str, pattern: str, number: int = 0) -> Column:
+        return F.regexp_extract_all(clause, F.lit(pattern), number)
+
+    def names(*found: Column) -> Column:
+        return F.transform(F.concat(*found), lambda token: F.lower(identifier_text(token)))
+
+    def values(*found: Column) -> Column:
+        return F.transform(F.concat(*found), literal_text)
+
+    listed_names = find_all("column_list", NAME_PATTERN)
+    listed_values = find_all("value_list", LITERAL_PATTERN)
+    return clauses.select(
+        "table_name",
+        F.coalesce("statement", "value_list").alias("text"),
+        names(listed_names, find_all("assignments", _NAME_AND_LITERAL, 1)).alias("set_names"),
+        values(listed_values, find_all("assignments", _NAME_AND_LITERAL, 2)).alias("set_values"),
+        names(find_all("conditions", _NAME_AND_LITERAL, 1)).alias("where_names"),
+        values(find_all("conditions", _NAME_AND_LITERAL, 2)).alias("where_values"),
+    )

@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import aliased, all_of, columns_of, quoted, quoted_all
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.expressions import quoted, quoted_all, values_except, values_of
+from tablerecon.model import DELETE, INSERT
 from tablerecon.operators.diff import diff_table, list_versions
 from tablerecon.operators.schema import align_columns
+from tablerecon.operators.skew import SALT, find_hot_groups
 
 
 def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target lacks. Only the target's keys are read."""
-    return _matching(source, target, keys, "=", "left_anti")
+    return _matching(source, target, keys, operator.eq, "left_anti")
 
 
 def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The target's keys that the source lacks. Only keys are read on either side."""
-    return _matching(target.selectExpr(*quoted_all(keys)), source, keys, "=", "left_anti")
+    return _matching(target.select(*quoted_all(keys)), source, keys, operator.eq, "left_anti")
 
 
 def rows_in_both(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows whose key the target has too, whatever its other columns hold."""
-    return _matching(source, target, keys, "=", "left_semi")
+    return _matching(source, target, keys, operator.eq, "left_semi")
 
 
 def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,17 +38,29 @@ def rows_to_update(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 
 def rows_identical(
-    source: DataFrame, target: DataFrame, columns: Sequence[str] | None = None
+    source: DataFrame,
+    target: DataFrame,
+    columns: Sequence[str] | None = None,
+    *,
+    may_repeat: bool = True,
 ) -> DataFrame:
-    """The source rows that also occur in the target. Needs no key and keeps repeats."""
-    return _matching(source, target, columns or source.columns, "<=>", "left_semi")
+    """The source rows that also occur in the target. Needs no key and keeps repeats.
+
+    Turn ``may_repeat`` off if the columns include a key; that saves the search for rows with
+    so many copies that they must be spread over several tasks.
+    """
+    return _by_content(source, target, columns or source.columns, may_repeat, "left_semi")
 
 
 def rows_new_or_changed(
-    source: DataFrame, target: DataFrame, columns: Sequence[str] | None = None
+    source: DataFrame,
+    target: DataFrame,
+    columns: Sequence[str] | None = None,
+    *,
+    may_repeat: bool = True,
 ) -> DataFrame:
-    """The source rows that occur nowhere in the target. Needs no key and keeps repeats."""
-    return _matching(source, target, columns or source.columns, "<=>", "left_anti")
+    """The source rows that occur nowhere in the target; the rest of :func:`rows_identical`."""
+    return _by_content(source, target, columns or source.columns, may_repeat, "left_anti")
 
 
 def diff_keyless(source: DataFrame, target: DataFrame, line: str) -> DataFrame:
@@ -55,35 +70,54 @@ def diff_keyless(source: DataFrame, target: DataFrame, line: str) -> DataFrame:
     the result is the smallest label of a content. Copies are counted before the shuffle.
     """
     source, target = align_columns(source, target)
-    content = [comparable(value).sql for value in values_except(source, [line])]
-    cells = [f"cell{number}" for number in range(len(content))]
-    columns = [f"{sql} AS {cell}" for sql, cell in zip(content, cells)]
-    both = source.selectExpr(*columns, f"{quoted(line)} AS line", "true AS in_source").union(
-        target.selectExpr(*columns, f"{quoted(line)} AS line", "false AS in_source")
+    both = source.withColumn("__in_source", F.lit(True)).union(
+        target.withColumn("__in_source", F.lit(False))
     )
-    counted = both.groupBy(*cells).agg(
-        F.expr("min(line) AS first_line"),
-        F.expr("count_if(in_source) AS n_source"),
-        F.expr("count_if(NOT in_source) AS n_target"),
+    content = map(comparable, columns_of(source, without=[line]))
+    counted = both.groupBy(*aliased(content, prefix="__content_")).agg(
+        F.min(quoted(line)).alias("first_line"),
+        F.count_if("__in_source").alias("n_source"),
+        F.count_if(~F.col("__in_source")).alias("n_target"),
     )
-    return counted.where("n_source != n_target").selectExpr(
+    surplus = F.col("n_source") - F.col("n_target")
+    return counted.where(surplus != 0).select(
         "first_line",
         "n_source",
         "n_target",
-        "IF(n_source > n_target, 'insert', 'delete') AS op",
-        "abs(n_source - n_target) AS n_rows",
+        F.when(surplus > 0, INSERT).otherwise(DELETE).alias("op"),
+        F.abs(surplus).alias("n_rows"),
     )
 
 
+def _by_content(
+    rows: DataFrame, others: DataFrame, columns: Sequence[str], may_repeat: bool, how: str
+) -> DataFrame:
+    ours, theirs = align_columns(rows.select(*quoted_all(columns)), others)
+    hot = find_hot_groups(ours.union(theirs), columns) if may_repeat else None
+    if hot is None:
+        return _matching(rows, theirs, columns, F.equal_null, how)
+    one_copy_each = (
+        theirs.where(hot.is_hot)
+        .groupBy(*(comparable(column).value for column in columns_of(theirs)))
+        .agg(F.first(F.struct("*")).alias("__row"))
+        .select("__row.*")
+    )
+    partners = hot.replicate(theirs.where(~hot.is_hot).union(one_copy_each))
+    # Copies differ only in where they lie, and a task that is run again reads the same ones.
+    salted = hot.salt(rows, F.spark_partition_id())
+    return _matching(salted, partners, [*columns, SALT], F.equal_null, how).drop(SALT)
+
+
 def _matching(
-    rows: DataFrame, others: DataFrame, columns: Sequence[str], equals: str, how: str
+    rows: DataFrame,
+    others: DataFrame,
+    columns: Sequence[str],
+    equals: Callable[[Column, Column], Column],
+    how: str,
 ) -> DataFrame:
-    _, others = align_columns(rows.selectExpr(*quoted_all(columns)), others)
-    tests = [
-        f" {equals} ".join(
-            comparable(value._replace(sql=quoted(side, value.name))).sql
-            for side in ("ours", "theirs")
-        )
-        for value in values_of(others)
-    ]
-    return rows.alias("ours").join(others.alias("theirs"), F.expr(" AND ".join(tests)), how)
+    _, others = align_columns(rows.select(*quoted_all(columns)), others)
+    ours, theirs = (columns_of(others, alias=side) for side in ("ours", "theirs"))
+    condition = all_of(
+        equals(comparable(left).value, comparable(right).value) for left, right in zip(ours, theirs)
+    )
+    return rows.alias("ours").join(others.alias("theirs"), condition, how)

@@ -6,18 +6,20 @@ only the target has is left alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.errors import InvalidKey, SchemaMismatch
-from tablerecon.functions.expressions import find_field, quoted, string, type_sql
+from tablerecon.frames import labelled, union_all
+from tablerecon.functions.columns import column_at, constant_array, find_field, nullable, quoted
 from tablerecon.model import Database, TablePair, TableSpec
 
+SIDES = ("source", "target")
+
 _INTEGER_DIGITS = {T.ByteType(): 3, T.ShortType(): 5, T.IntegerType(): 10, T.LongType(): 19}
 _EXACT_FLOAT_DIGITS = {T.FloatType(): 7, T.DoubleType(): 15}
 
@@ -69,17 +71,19 @@ def align_columns(
     """
     if problems := _column_problems(source.schema, target.schema):
         raise SchemaMismatch("; ".join(problems))
-    source_columns, target_columns = [], {}
+    source_layout, target_layout = {}, {}
+    if keep_target_layout:
+        target_layout = {field.name: field for field in target.schema}
     for field in source.schema:
         partner = find_field(target.schema, field.name)
-        common = wider_type(field.dataType, partner.dataType)
-        source_columns.append(_converted(field, common, field.name))
-        target_columns[partner.name] = _converted(partner, common, field.name)
-    layout = target.columns if keep_target_layout else list(target_columns)
-    return (
-        _select(source, source_columns),
-        _select(target, [target_columns.get(name, quoted(name)) for name in layout]),
-    )
+        common = T.StructField(field.name, wider_type(field.dataType, partner.dataType))
+        source_layout[field.name] = target_layout[partner.name] = common
+    return _converted(source, source_layout), _converted(target, target_layout)
+
+
+def align_pair(pair: TablePair) -> TablePair:
+    """:func:`align_columns` for a pair of tables."""
+    return TablePair(pair.spec, *align_columns(pair.source, pair.target))
 
 
 def pair_tables(source: Database, target: Database, check: bool = True) -> list[TablePair]:
@@ -114,41 +118,44 @@ def pair_tables(source: Database, target: Database, check: bool = True) -> list[
 
 def compare_schemas(pairs: Sequence[TablePair]) -> DataFrame:
     """One row per table and column: position, type and null count on each side, and status."""
-    sides = [_describe_side(pair, side) for pair in pairs for side in ("source", "target")]
+    sides = [_describe_side(pair, side) for pair in pairs for side in SIDES]
     facts = [
-        F.expr(f"max(IF(side = '{side}', {fact}, NULL)) AS {side}_{fact}")
+        F.max(F.when(F.col("side") == side, F.col(fact))).alias(f"{side}_{fact}")
         for fact in ("position", "type", "nulls")
-        for side in ("source", "target")
+        for side in SIDES
     ]
     return (
         union_all(sides)
         .groupBy("table_name", "column_name")
-        .agg(*facts, F.expr("max(is_key) AS is_key"), F.expr("max(status) AS status"))
+        .agg(*facts, F.max("is_key").alias("is_key"), F.max("status").alias("status"))
     )
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames that have the same columns."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
-
-
 def _describe_side(pair: TablePair, side: str) -> DataFrame:
     rows = getattr(pair, side)
     keys = {key.lower() for key in pair.keys}
-    entries = [
-        f"""named_struct(
-            'column_name', {string(match.name.lower())},
-            'position', {rows.columns.index(field.name) + 1},
-            'type', {string(field.dataType.simpleString())},
-            'nulls', count_if({quoted(field.name)} IS NULL),
-            'is_key', {match.name.lower() in keys},
-            'status', {string(match.status)})"""
-        for match in match_columns(pair.source.schema, pair.target.schema)
-        if (field := getattr(match, side))
-    ]
-    return rows.selectExpr(f"array({', '.join(entries)}) AS entries").selectExpr(
-        f"{string(pair.name)} AS table_name", f"'{side}' AS side", "inline(entries)"
+    matches = match_columns(pair.source.schema, pair.target.schema)
+    statuses = {match.name.lower(): match.status for match in matches}
+    declared = constant_array(
+        (
+            {
+                "column_name": field.name.lower(),
+                "position": position,
+                "type": field.dataType.simpleString(),
+                "is_key": field.name.lower() in keys,
+                "status": statuses[field.name.lower()],
+            }
+            for position, field in enumerate(rows.schema, start=1)
+        ),
+        "struct<column_name: string, position: int, type: string, is_key: boolean, status: string>",
+    )
+    nulls = F.array(*(F.count_if(F.isnull(quoted(name))) for name in rows.columns))
+    described = (
+        rows.agg(declared.alias("declared"), nulls.alias("nulls"))
+        .select(F.inline(F.arrays_zip("declared", "nulls")))
+        .select("declared.*", "nulls")
     )
+    return labelled(described, table_name=pair.name, side=side)
 
 
 def _column_problems(source: T.StructType, target: T.StructType) -> list[str]:
@@ -169,15 +176,19 @@ def _in_table_order(schema: T.StructType, columns: Sequence[str]) -> tuple[str,
     return tuple(field.name for field in schema if field.name.lower() in wanted)
 
 
-def _converted(field: T.StructField, data_type: T.DataType, name: str) -> str:
-    if field.dataType.simpleString() != data_type.simpleString():
-        return f"CAST({quoted(field.name)} AS {type_sql(data_type)}) AS {quoted(name)}"
-    return quoted(name) if field.name == name else f"{quoted(field.name)} AS {quoted(name)}"
-
-
-def _select(rows: DataFrame, columns: list[str]) -> DataFrame:
-    unchanged = columns == [quoted(name) for name in rows.columns]
-    return rows if unchanged else rows.selectExpr(*columns)
+def _converted(rows: DataFrame, layout: dict[str, T.StructField]) -> DataFrame:
+    """Select the columns named in ``layout``, with the names and types that it gives them."""
+    wanted = [(field.name, field.dataType.simpleString()) for field in layout.values()]
+    if wanted == rows.dtypes:
+        return rows
+    present = dict(rows.dtypes)
+    columns = []
+    for name, field in layout.items():
+        column = column_at(name)
+        if present[name] != field.dataType.simpleString():
+            column = column.cast(nullable(field.dataType))
+        columns.append(column.alias(field.name))
+    return rows.select(*columns)
 
 
 def _holds(wide: T.DataType, narrow: T.DataType) -> bool:

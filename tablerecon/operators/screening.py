@@ -1,0 +1,110 @@
+"""A narrow first pass over two copies: it checks their keys and finds the ones that differ.
+
+Only keys and 128-bit row fingerprints are shuffled. Most tables of a database have few changes
+or none, and for those the rows that stayed the same never leave the task that reads them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tablerecon.errors import InvalidKey
+from tablerecon.functions.columns import aliased, any_null, any_of, columns_of, quoted_all
+from tablerecon.functions.equality import comparable
+from tablerecon.functions.hashing import fingerprint, fingerprint_halves
+from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, ChangeCounts, TablePair
+from tablerecon.operators.diff import only_changes
+from tablerecon.operators.schema import align_columns, align_pair
+from tablerecon.session import concurrent_map
+from tablerecon.sources.scratch import materialize
+
+KEY_PROBLEMS = (
+    "null keys in the source",
+    "null keys in the target",
+    "repeated keys in the source",
+    "repeated keys in the target",
+)
+
+# At eight bytes each, this many key hashes stay below Spark's default limit for a broadcast.
+MAX_KEYS_TO_PICK = 1_000_000
+
+
+@dataclass(frozen=True)
+class ScreenedPair:
+    """A table's four counts, and ``suspects``: a part of the pair that holds all its changes."""
+
+    counts: ChangeCounts
+    suspects: TablePair
+
+
+def key_verdicts(pair: TablePair) -> DataFrame:
+    """One row per key: a 64-bit ``key_hash``, and as ``op`` its class or one of ``KEY_PROBLEMS``.
+
+    Both sides meet in an aggregation rather than a join, so a key that a broken table repeats
+    a billion times is counted where it is read, and is reported like any other.
+    """
+    pair = align_pair(pair)
+    values = columns_of(pair.source, without=pair.keys)
+    halves = dict(zip(("__high", "__low"), fingerprint_halves(values))) if values else {}
+    narrow = aliased(map(comparable, columns_of(pair.source, pair.keys)))
+    narrow += [half.alias(name) for name, half in halves.items()]
+    both = pair.source.select(*narrow, F.lit(True).alias("__is_source")).union(
+        pair.target.select(*narrow, F.lit(False))
+    )
+
+    in_source, in_target = F.count_if("__is_source"), F.count_if(~F.col("__is_source"))
+    is_null = any_null(pair.keys)
+    flaws = [is_null & (in_source > 0), is_null, in_source > 1, in_target > 1]
+    # Two equal fingerprints cancel out.
+    differs = any_of(F.bit_xor(half) != 0 for half in halves)
+    verdicts = [
+        *zip(flaws, KEY_PROBLEMS, strict=True),
+        (in_target == 0, INSERT),
+        (in_source == 0, DELETE),
+        (differs, UPDATE),
+    ]
+    op = F.coalesce(*(F.when(test, verdict) for test, verdict in verdicts), F.lit(IDENTICAL))
+    return (
+        both.groupBy(*quoted_all(pair.keys))
+        .agg(op.alias("__op"))
+        .select(fingerprint(columns_of(both, pair.keys)), "__op")
+        .toDF("key_hash", "op")
+    )
+
+
+def screen_pairs(pairs: Sequence[TablePair]) -> dict[str, ScreenedPair]:
+    """Screen every pair; one :class:`InvalidKey` names all tables with null or repeated keys.
+
+    This runs before any join on the keys, which repeated keys would multiply.
+    """
+
+    def screen(pair: TablePair) -> ScreenedPair | InvalidKey:
+        differing = materialize(only_changes(key_verdicts(pair)), "differing-keys")
+        found = dict(differing.groupBy("op").count().collect())
+        if problems := [problem for problem in KEY_PROBLEMS if problem in found]:
+            return InvalidKey(f"table {pair.name} has {' and '.join(problems)}")
+        n_identical = pair.source.count() - found.get(UPDATE, 0) - found.get(INSERT, 0)
+        counts = ChangeCounts(n_identical, **found)
+        return ScreenedPair(counts, _suspects(pair, differing, counts.changes))
+
+    outcomes = list(concurrent_map(pairs[0].source.sparkSession, screen, pairs))
+    if refusals := [str(outcome) for outcome in outcomes if isinstance(outcome, InvalidKey)]:
+        raise InvalidKey("; ".join(refusals))
+    return {pair.name: outcome for pair, outcome in zip(pairs, outcomes)}
+
+
+def _suspects(pair: TablePair, differing: DataFrame, n_differing: int) -> TablePair:
+    """The rows under the differing keys if those are few, and otherwise the whole pair."""
+    if n_differing == 0:
+        return pair.map(lambda rows: rows.where(F.lit(False)))
+    if n_differing > MAX_KEYS_TO_PICK:
+        return pair
+    pair = TablePair(pair.spec, *align_columns(pair.source, pair.target, keep_target_layout=True))
+    # An equal row whose key shares a hash is picked on both sides, and found equal again.
+    hashes = differing.select(F.col("key_hash").alias("__key_hash"))
+    is_differing = fingerprint(columns_of(pair.source, pair.keys)) == F.col("__key_hash")
+    return pair.map(lambda rows: rows.join(hashes, is_differing, "left_semi"))

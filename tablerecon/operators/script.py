@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import long_array, string_array, values_of
+from tablerecon.frames import union_all
+from tablerecon.functions.columns import constant_array
 from tablerecon.functions.hashing import digest_fraction
+from tablerecon.functions.ranges import whole_div
 from tablerecon.model import DELETE, INSERT, SCRIPT_ORDER, UPDATE, ChangeCounts, TableSpec
-from tablerecon.operators.batching import joined_value_lists
+from tablerecon.operators.batching import bulk_statement
 from tablerecon.operators.ordering import number_rows, slice_count, slice_of
-from tablerecon.operators.schema import union_all
 from tablerecon.operators.statements import ScriptStyle, insert_header, render_changes
 from tablerecon.sources.scratch import materialize
 
@@ -39,7 +40,7 @@ class Section:
 
     @property
     def n_statements(self) -> int:
-        return -(-self.n_rows // self.batch_size)
+        return (self.n_rows + self.batch_size - 1) // self.batch_size
 
     @property
     def banner(self) -> str:
@@ -48,15 +49,18 @@ class Section:
 
 @dataclass(frozen=True)
 class RenderedTable:
-    """A table's changes as text, in no order yet: ``op``, ``key_text``, ``spread``, ``text``."""
+    """A table's changes as text, in no order yet.
 
-    sections: Mapping[str, Section]
+    ``rows`` has ``phase``, an index into ``sections``, and ``key_text``, ``spread`` and ``text``.
+    """
+
+    sections: Sequence[Section]
     rows: DataFrame
     has_instants: bool
 
     @property
     def counts(self) -> ChangeCounts:
-        return ChangeCounts(**{op: section.n_rows for op, section in self.sections.items()})
+        return ChangeCounts(**{section.op: section.n_rows for section in self.sections})
 
 
 @dataclass(frozen=True)
@@ -67,37 +71,35 @@ class Script:
     rows: DataFrame
     has_instants: bool
 
+    @property
+    def n_statements(self) -> int:
+        return sum(section.n_statements for section in self.sections)
+
     def statements(self) -> DataFrame:
         """One row per ``statement``, with its ``table_name``, ``op`` and ``n_rows``.
 
         ``seq_no`` counts through the script from 1 and ``no_in_section`` through a section
         from 0. ``key_text`` is null for a bulk insert.
         """
-        header = self._per_section(section.header for section in self.sections)
-        labels = [
+        place = ["seq_no", "no_in_section", "section"]
+        header = _per_section((section.header for section in self.sections), "string")
+        kinds = []
+        if self._has_batches:
+            batches = self.rows.where(header != "").groupBy(*place)
+            no_key = F.lit(None).cast("string").alias("key_text")
+            kinds.append(batches.agg(no_key, *bulk_statement(header, order="row_no")))
+        if not kinds or any(section.n_rows and not section.header for section in self.sections):
+            single = [F.lit(1).alias("n_rows"), F.col("text").alias("statement")]
+            kinds.append(self.rows.where(header == "").select(*place, "key_text", *single))
+        return union_all(kinds).select(
             "seq_no",
             "no_in_section",
-            f"{self._per_section(section.table for section in self.sections)} AS table_name",
-            f"{self._per_section(section.op for section in self.sections)} AS op",
-        ]
-        whole = self.rows.where(f"{header} = ''").selectExpr(
-            *labels, "1 AS n_rows", "key_text", "text AS statement"
-        )
-        if not self._has_batches:
-            return whole
-        batches = (
-            self.rows.where(f"{header} != ''")
-            .groupBy("seq_no", "no_in_section", "section")
-            .agg(F.expr("count(*) AS n_rows"), F.expr(f"{joined_value_lists('row_no')} AS lists"))
-            .selectExpr(
-                *labels,
-                "CAST(n_rows AS INT) AS n_rows",
-                "CAST(NULL AS STRING) AS key_text",
-                f"concat({header}, lists) AS statement",
-            )
+            _per_section((section.table for section in self.sections), "string").alias("table_name"),
+            _per_section((section.op for section in self.sections), "string").alias("op"),
+            "n_rows",
+            "key_text",
+            "statement",
         )
-        only_batches = all(section.header for section in self.sections if section.n_rows)
-        return batches if only_batches else whole.union(batches)
 
     def lines(self) -> DataFrame:
         """The text with its banners, sorted across partitions that hold whole statements."""
@@ -105,24 +107,24 @@ class Script:
         if self._has_batches:
             n_rows = sum(section.n_rows for section in self.sections)
             parts = slice_count(rows.sparkSession, n_rows)
-            part = slice_of(f"(row_no - place_in_batch - 1) / {n_rows}D", parts)
-            rows = rows.repartitionById(parts, F.expr(part)).sortWithinPartitions("row_no")
-        banner = self._per_section(section.banner for section in self.sections)
-        header = self._per_section(section.header for section in self.sections)
-        return rows.selectExpr(f"""concat(
-            IF(place = 0, {banner}, ''),
-            IF(place_in_batch = 0, {header}, ''),
-            text,
-            CASE WHEN {header} = '' THEN '' WHEN ends_batch THEN ';' ELSE ',' END) AS line""")
+            rows_before_batch = F.col("row_no") - 1 - F.col("place_in_batch")
+            part = slice_of(rows_before_batch / n_rows, parts)
+            rows = rows.repartitionById(parts, part).sortWithinPartitions("row_no")
+        banner = _per_section((section.banner for section in self.sections), "string")
+        header = _per_section((section.header for section in self.sections), "string")
+        line = F.concat_ws(
+            "",
+            F.when(F.col("place") == 0, banner),
+            F.when(F.col("place_in_batch") == 0, header),
+            "text",
+            F.when(header != "", F.when(F.col("ends_batch"), ";").otherwise(",")),
+        )
+        return rows.select(line.alias("line"))
 
     @property
     def _has_batches(self) -> bool:
         return any(section.header and section.n_rows for section in self.sections)
 
-    @staticmethod
-    def _per_section(texts: Iterable[str]) -> str:
-        return f"{string_array(texts)}[section]"
-
 
 def render_table(
     changes: DataFrame, spec: TableSpec, style: ScriptStyle = ScriptStyle(), store: bool = True
@@ -132,18 +134,26 @@ def render_table(
     Ordering reads the text more than once, so it is stored and the comparison runs only once.
     Turn ``store`` off where the changes are a plain scan, which is cheaper to repeat.
     """
-    rows = render_changes(changes, spec, style).selectExpr(
-        "op", "key_text", f"{digest_fraction('md5(key_text)')} AS spread", "text"
+    phase = F.array_position(constant_array(SCRIPT_ORDER, "string"), F.col("op")) - 1
+    rows = render_changes(changes, spec, style).select(
+        phase.cast("int").alias("phase"),
+        "key_text",
+        digest_fraction(F.md5("key_text")).alias("spread"),
+        "text",
     )
     if store:
         rows = materialize(rows, "statements")
-    sizes = dict(rows.groupBy("op").count().collect())
-    sections = {op: Section(spec.name, op, sizes.get(op, 0)) for op in SCRIPT_ORDER}
-    columns = values_of(changes, within="new")
-    if style.bulk:
-        header = insert_header(spec.name, [column.name for column in columns], style)
-        sections[INSERT] = Section(spec.name, INSERT, sizes.get(INSERT, 0), style.batch_size, header)
-    has_instants = any(isinstance(column.type, T.TimestampType) for column in columns)
+    sizes = dict(rows.groupBy("phase").count().collect())
+
+    layout = changes.schema["new"].dataType
+    in_batches = (style.batch_size, insert_header(spec.name, layout.names, style))
+    sections = [
+        Section(spec.name, op, sizes.get(phase, 0), *in_batches)
+        if op == INSERT and style.bulk
+        else Section(spec.name, op, sizes.get(phase, 0))
+        for phase, op in enumerate(SCRIPT_ORDER)
+    ]
+    has_instants = any(isinstance(field.dataType, T.TimestampType) for field in layout)
     return RenderedTable(sections, rows, has_instants)
 
 
@@ -153,39 +163,39 @@ def order_statements(tables: Sequence[RenderedTable]) -> Script:
     Hashes are uniform, so a row's hash and the section sizes predict its place closely, and
     every task sorts the same number of rows however unequal the tables are.
     """
-    sections = [table.sections[op] for table in tables for op in SCRIPT_ORDER]
-    phase = f"CAST(array_position({string_array(SCRIPT_ORDER)}, op) AS INT) - 1"
+    sections = [section for table in tables for section in table.sections]
     rows = union_all(
-        table.rows.selectExpr(
-            f"{number * len(SCRIPT_ORDER)} + {phase} AS section", "key_text", "spread", "text"
-        )
+        table.rows.withColumn("section", F.col("phase") + number * len(SCRIPT_ORDER))
         for number, table in enumerate(tables)
     )
-
-    def per_section(numbers: Iterable[int]) -> str:
-        return f"{long_array(numbers)}[section]"
-
-    n_rows = sum(section.n_rows for section in sections)
-    size = per_section(section.n_rows for section in sections)
-    batch_size = per_section(section.batch_size for section in sections)
-    rows_before = per_section(accumulate((section.n_rows for section in sections), initial=0))
-    first_seq_no = per_section(accumulate((section.n_statements for section in sections), initial=1))
-
-    spread = f"({rows_before} + spread * {size}) / {max(n_rows, 1)}D"
-    numbered = (
-        number_rows(rows, "row_no", spread, ["section", "md5(key_text)", "text"], n_rows)
-        .selectExpr("section", "key_text", "text", "row_no", f"row_no - 1 - {rows_before} AS place")
-        .selectExpr(
-            "*",
-            f"{first_seq_no} + place DIV {batch_size} AS seq_no",
-            f"place DIV {batch_size} AS no_in_section",
-            f"place % {batch_size} AS place_in_batch",
-            f"(place + 1) % {batch_size} = 0 OR place + 1 = {size} AS ends_batch",
-        )
+    row_counts = [section.n_rows for section in sections]
+    statement_counts = [section.n_statements for section in sections]
+    size = _per_section(row_counts)
+    batch_size = _per_section(section.batch_size for section in sections)
+    rows_before = _per_section(accumulate(row_counts, initial=0))
+    first_seq_no = _per_section(accumulate(statement_counts, initial=1))
+
+    n_rows = sum(row_counts)
+    spread = (rows_before + F.col("spread") * size) / max(n_rows, 1)
+    numbered = number_rows(rows, "row_no", spread, ["section", F.md5("key_text"), "text"], n_rows)
+    place = F.col("row_no") - 1 - rows_before
+    placed = numbered.withColumns(
+        {
+            "place": place,
+            "no_in_section": whole_div(place, batch_size),
+            "seq_no": first_seq_no + whole_div(place, batch_size),
+            "place_in_batch": place % batch_size,
+            "ends_batch": ((place + 1) % batch_size == 0) | (place + 1 == size),
+        }
     )
-    return Script(sections, numbered, any(table.has_instants for table in tables))
+    return Script(sections, placed, any(table.has_instants for table in tables))
 
 
 def comment_text(text: str) -> str:
     """Text for a one-line comment, without anything that could end the comment or a statement."""
     return "".join(char if char.isprintable() and char != ";" else "?" for char in text)
+
+
+def _per_section(values: Iterable, value_type: str = "bigint") -> Column:
+    """Look a value up by a row's ``section``."""
+    return constant_array(values, value_type)[F.col("section")]

@@ -6,11 +6,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import quoted_all, values_of
-from tablerecon.functions.hashing import fingerprint_halves
+from tablerecon.functions.columns import all_of, columns_of, quoted_all
+from tablerecon.functions.hashing import fingerprint, fingerprint_halves
 from tablerecon.sources.versions import VersionedFolder
 
 # At 16 bytes each these come to 1.6 MB. The number kept varies by a few hundred, and a count
@@ -20,7 +20,8 @@ SKETCH_ENTRIES = 100_000
 # Sixteen keys share a block of four 64-bit words and set two bits in each word. With the
 # block's number that is 2.5 bytes per key, and about one absent key in 700 passes as present.
 _KEYS_PER_BLOCK = 16
-_WORDS = ("word0", "word1", "word2", "word3")
+_BLOCK = "filter_block"
+_WORDS = ("filter_word0", "filter_word1", "filter_word2", "filter_word3")
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,10 @@ def diff_sketch(rows: DataFrame, keys: Sequence[str], size: int = SKETCH_ENTRIES
     """Summarise a table in about ``size`` entries, by a filter that needs no shuffle."""
     n_rows = rows.count()
     share = min(1.0, size / max(n_rows, 1))
-    values = sorted(values_of(rows), key=lambda value: value.name.lower())
-    entries = rows.selectExpr(
-        f"{fingerprint_halves(values_of(rows, keys))[0]} AS key_hash",
-        f"{fingerprint_halves(values)[1]} AS row_hash",
+    in_name_order = sorted(columns_of(rows), key=lambda column: column.name.lower())
+    entries = rows.select(
+        fingerprint(columns_of(rows, keys)).alias("key_hash"),
+        fingerprint(in_name_order).alias("row_hash"),
     )
     return DiffSketch(n_rows, share, _lowest(entries, share))
 
@@ -51,21 +52,20 @@ def estimate_changes(source: DiffSketch, target: DiffSketch) -> DataFrame:
     there and the counts scaled up. Tables that fit their sketches get exact counts.
     """
     share = min(source.share, target.share)
-    matched = (
-        _lowest(source.entries, share)
-        .toDF("key_hash", "new")
-        .join(_lowest(target.entries, share).toDF("key_hash", "old"), "key_hash", "full_outer")
-    )
-
-    def estimate(test: str, at_most: int) -> str:
-        return f"least(CAST(count_if({test}) / {share!r}D + 0.5 AS BIGINT), {at_most}L)"
-
-    return matched.selectExpr(
-        f"{source.n_rows}L AS n_source",
-        f"{target.n_rows}L AS n_target",
-        f"{estimate('old IS NULL', source.n_rows)} AS est_insert",
-        f"{estimate('new != old', min(source.n_rows, target.n_rows))} AS est_update",
-        f"{estimate('new IS NULL', target.n_rows)} AS est_delete",
+    ours = _lowest(source.entries, share).toDF("key_hash", "new")
+    theirs = _lowest(target.entries, share).toDF("key_hash", "old")
+    new, old = F.col("new"), F.col("old")
+    n_source, n_target = (F.lit(sketch.n_rows).cast("long") for sketch in (source, target))
+
+    def estimate(test: Column, *at_most: Column) -> Column:
+        return F.least(F.round(F.count_if(test) / share).cast("long"), *at_most)
+
+    return ours.join(theirs, "key_hash", "full_outer").agg(
+        n_source.alias("n_source"),
+        n_target.alias("n_target"),
+        estimate(old.isNull(), n_source).alias("est_insert"),
+        estimate(new != old, n_source, n_target).alias("est_update"),
+        estimate(new.isNull(), n_target).alias("est_delete"),
     )
 
 
@@ -82,49 +82,57 @@ class KeyFilter:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> KeyFilter:
+        """The filter of a table's keys."""
         n_blocks = max(1, math.ceil(rows.count() / _KEYS_PER_BLOCK))
         # A task hardly ever sees a block twice, so the short hashes are shuffled, not the words.
-        hashed = rows.selectExpr(*_filter_hashes(rows, keys, n_blocks)).repartition("__block")
-        words = (F.expr(f"bit_or({_bits_in(n)}) AS {word}") for n, word in enumerate(_WORDS))
-        return cls(n_blocks, hashed.groupBy("__block").agg(*words).toDF("block", *_WORDS))
+        hashed = rows.select(*_filter_hashes(rows, keys, n_blocks)).repartition(_BLOCK)
+        words = (F.bit_or(_bits_in(number)).alias(word) for number, word in enumerate(_WORDS))
+        return cls(n_blocks, hashed.groupBy(_BLOCK).agg(*words))
 
     @classmethod
     def read(cls, spark: SparkSession, location: str) -> KeyFilter:
+        """The filter that was last written to a location."""
         folder = VersionedFolder(spark, location)
-        note = folder.require_latest()
-        layout = ", ".join(f"{column} bigint" for column in ("block", *_WORDS))
-        return cls(note["n_blocks"], spark.read.schema(layout).parquet(folder.path_of(note["blocks"])))
+        layout = ", ".join(f"{column} bigint" for column in (_BLOCK, *_WORDS))
+        blocks = spark.read.schema(layout).parquet(folder.current("blocks").path)
+        return cls(folder.require_latest()["n_blocks"], blocks)
 
     def write(self, location: str) -> None:
+        """Publish the filter, in place of any earlier one."""
         folder = VersionedFolder(self.blocks.sparkSession, location)
         subfolder = folder.new_subfolder()
-        self.blocks.write.option("parquet.enable.dictionary", False).parquet(folder.path_of(subfolder))
+        writer = self.blocks.write.option("parquet.enable.dictionary", False)
+        writer.parquet(folder.path_of(subfolder))
         folder.publish({"n_blocks": self.n_blocks, "blocks": subfolder})
 
     def certainly_absent(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose key is not in the filtered table. A few such rows are overlooked."""
-        words = (f"{word} AS __{word}" for word in _WORDS)
-        all_set = " AND ".join(
-            f"(__{word} & {_bits_in(n)}) <=> {_bits_in(n)}" for n, word in enumerate(_WORDS)
+        wanted = {word: _bits_in(number) for number, word in enumerate(_WORDS)}
+        may_be_present = all_of(
+            F.col(word).bitwiseAND(bits).eqNullSafe(bits) for word, bits in wanted.items()
         )
         return (
-            rows.selectExpr("*", *_filter_hashes(rows, keys, self.n_blocks))
-            .join(self.blocks.selectExpr("block AS __block", *words), "__block", "left")
-            .where(f"NOT ({all_set})")
-            .selectExpr(*quoted_all(rows.columns))
+            rows.select("*", *_filter_hashes(rows, keys, self.n_blocks))
+            .join(self.blocks, _BLOCK, "left")
+            .where(~may_be_present)
+            .select(*quoted_all(rows.columns))
         )
 
 
 def _lowest(entries: DataFrame, share: float) -> DataFrame:
-    return entries if share >= 1 else entries.where(f"key_hash < {int(share * 2**64) - 2**63}L")
+    return entries if share >= 1 else entries.where(F.col("key_hash") < int(share * 2**64) - 2**63)
 
 
-def _filter_hashes(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> list[str]:
-    first, second = fingerprint_halves(values_of(rows, keys))
-    return [f"pmod({first}, {n_blocks}L) AS __block", f"{second} AS __bits"]
+def _filter_hashes(rows: DataFrame, keys: Sequence[str], n_blocks: int) -> list[Column]:
+    first, second = fingerprint_halves(columns_of(rows, keys))
+    return [F.pmod(first, F.lit(n_blocks)).alias(_BLOCK), second.alias("__bits")]
 
 
-def _bits_in(word: int) -> str:
+def _bits_in(word: int) -> Column:
     """The two bits that a key sets in a word, each chosen by six bits of its hash."""
-    places = (f"CAST(shiftright(__bits, {12 * word + offset}) & 63 AS INT)" for offset in (0, 6))
-    return "(" + " | ".join(f"shiftleft(1L, {place})" for place in places) + ")"
+
+    def bit(offset: int) -> Column:
+        place = F.shiftright("__bits", offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    return bit(12 * word).bitwiseOR(bit(12 * word + 6))

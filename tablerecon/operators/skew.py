@@ -1,4 +1,4 @@
-"""Windows and lookups over groups of which one may hold a large share of all rows.
+"""Windows and joins over groups of which one may hold a large share of all rows.
 
 A plain window or join sends a whole group to one task. The helpers here first count the
 groups, which is cheap because counts combine before the shuffle, and spread the large ones
@@ -7,160 +7,232 @@ over many tasks. The results are exactly those of the plain window or join.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import long_array, quoted, quoted_all
+from tablerecon.functions.columns import column_at, columns_of, constant_array, quoted_all
+from tablerecon.functions.hashing import fingerprint
 from tablerecon.operators.ordering import slice_count, split_points
 
 HOT_GROUP_ROWS = 10_000
 
-# A group outside the largest 1024 holds less than a thousandth of the rows.
+# A group outside the largest 1024 holds less than a thousandth of the rows. It is not split,
+# but its result is just as exact.
 MAX_HOT_GROUPS = 1_024
 
+# Pieces reach their tasks by hash, so it takes several pieces per task to even the load.
+PIECES_PER_TASK = 8
+MAX_PIECES = 16_384
 
-@dataclass(frozen=True)
+SALT = "__salt"
+_BLOCK = "__block"
+
+
+@dataclass(frozen=True, eq=False)
 class HotGroups:
-    """The large groups of a frame: Spark SQL that recognises their rows, and a task count."""
+    """The large groups of a frame: a test for their rows, and how many pieces to cut them into."""
 
-    test: str
+    is_hot: Column
     pieces: int
 
+    def salt(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+        """Add a ``SALT`` that deals the rows of hot groups out by a value that varies in them."""
+        piece = F.pmod(F.xxhash64(spread_by), F.lit(self.pieces)).cast("int")
+        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+
+    def replicate(self, partners: DataFrame) -> DataFrame:
+        """Repeat the single join partner of each hot group once for every ``SALT``."""
+        last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
+        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+
+
+def is_hot_size(n_rows: int) -> bool:
+    """Whether a group of this many rows is worth splitting."""
+    return n_rows > HOT_GROUP_ROWS
+
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     """The groups that are worth splitting, if any.
 
     They are recognised by hash; a small group that shares one is merely split too.
     """
-    group_hash = f"xxhash64({', '.join(quoted_all(by) or ['0'])})"
+    group_hash = fingerprint(columns_of(rows, by))
     largest = (
-        rows.groupBy(F.expr(f"{group_hash} AS group_hash"))
-        .agg(F.expr("count(*) AS size"))
-        .where(f"size > {HOT_GROUP_ROWS}")
-        .orderBy(F.desc("size"))
+        rows.groupBy(group_hash)
+        .count()
+        .where(F.col("count") > HOT_GROUP_ROWS)
+        .orderBy(F.desc("count"))
         .limit(MAX_HOT_GROUPS)
-        .collect()
     )
-    if not largest:
+    sizes = dict(largest.collect())
+    if not sizes:
         return None
-    hashes = ", ".join(f"{group.group_hash}L" for group in largest)
-    pieces = slice_count(rows.sparkSession, sum(group.size for group in largest))
-    return HotGroups(f"{group_hash} IN ({hashes})", max(pieces, 2))
+    return HotGroups(group_hash.isin(list(sizes)), _piece_count(rows, sum(sizes.values())))
 
 
-def look_up(rows: DataFrame, facts: DataFrame, on: Sequence[str], salt_by: str) -> DataFrame:
-    """Left join with ``facts``, which has one row per key, salting the hot keys of ``rows``.
+def salted_left_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    n_rows: int | None = None,
+) -> DataFrame:
+    """Left join with ``facts``, which has one row per key, spreading the hot keys of ``rows``.
 
-    ``salt_by`` is a column that varies within a key, such as a row id.
+    ``salt_by`` is a column that varies within a key, such as a row id. A caller that knows
+    ``n_rows`` spares a small frame the search for hot keys.
     """
-    hot = find_hot_groups(rows, on)
+    hot = find_hot_groups(rows, on) if n_rows is None or is_hot_size(n_rows) else None
     if hot is None:
         return rows.join(facts, list(on), "left")
-    salt = f"IF({hot.test}, CAST(pmod(xxhash64({quoted(salt_by)}), {hot.pieces}) AS INT), 0)"
-    every_salt = f"explode(sequence(0, IF({hot.test}, {hot.pieces - 1}, 0)))"
-    return (
-        rows.selectExpr("*", f"{salt} AS __salt")
-        .join(facts.selectExpr("*", f"{every_salt} AS __salt"), [*on, "__salt"], "left")
-        .drop("__salt")
-    )
+    salted = hot.salt(rows, column_at(salt_by))
+    return salted.join(hot.replicate(facts), [*on, SALT], "left").drop(SALT)
 
 
-@dataclass(frozen=True)
-class Running:
-    """A figure over the rows of a group that lie strictly before, or after, each row.
+@dataclass(frozen=True, eq=False)
+class RunningFigure(ABC):
+    """A figure over the rows of a group that lie strictly before, or ``after``, each row."""
 
-    ``fold`` is ``sum`` (0 over no rows), ``min``, or ``nearest`` for the neighbour's value.
-    ``value`` is Spark SQL.
-    """
-
-    fold: str
-    value: str
+    value: Column
     after: bool = False
 
-    def over(self, partition: Sequence[str], order: Sequence[str]) -> str:
-        """The figure within one window partition."""
-        window = f"PARTITION BY {', '.join(partition)} ORDER BY"
-        if self.fold == "nearest":
-            # The struct tells a neighbour whose value is null from no neighbour.
-            step = "lead" if self.after else "lag"
-            return f"{step}(named_struct('it', {self.value})) OVER ({window} {', '.join(order)})"
-        direction = ", ".join(f"{column} {'DESC' if self.after else 'ASC'}" for column in order)
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"{self.fold}({self.value}) OVER ({window} {direction} {frame})"
-
-    def of_block(self, order: Sequence[str]) -> str:
-        """The aggregate that stands for a whole block of rows, as seen from other blocks."""
-        if self.fold == "nearest":
-            edge = "min_by" if self.after else "max_by"
-            return f"{edge}({self.value}, struct({', '.join(order)}))"
-        return f"{self.fold}({self.value})"
-
-    def finish(self, *parts: str) -> str:
-        """The figure from its parts: the row's own block first, then the blocks beyond."""
-        if self.fold == "nearest":
-            return f"coalesce({', '.join(parts)}).it"
-        if self.fold == "sum":
-            return " + ".join(f"coalesce({part}, 0)" for part in parts)
-        return f"least({', '.join(parts)}, NULL)"
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
+    @abstractmethod
+    def within(self, partition: WindowSpec, order: Sequence[str]) -> Column:
+        """The partial figure over the rows of one window partition."""
+
+    @abstractmethod
+    def of_block(self, order: Sequence[str]) -> Column:
+        """The aggregate whose value stands for a whole block, as seen from other blocks."""
+
+    @abstractmethod
+    def combine(self, near: Column, far: Column) -> Column:
+        """The figure from the part in the row's own block and the part in the blocks beyond."""
+
+    def _frame(self, partition: WindowSpec, order: Sequence[str]) -> WindowSpec:
+        # Spark recomputes a frame that shrinks for every row, so the order is turned instead.
+        direction = F.desc if self.after else F.asc
+        return partition.orderBy(*map(direction, order)).rowsBetween(Window.unboundedPreceding, -1)
+
+
+class RunningSum(RunningFigure):
+    """The sum of the value, 0 over no rows."""
+
+    def within(self, partition: WindowSpec, order: Sequence[str]) -> Column:
+        return F.sum(self.value).over(self._frame(partition, order))
+
+    def of_block(self, order: Sequence[str]) -> Column:
+        return F.sum(self.value)
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.zeroifnull(near) + F.zeroifnull(far)
+
+
+class RunningMin(RunningFigure):
+    """The smallest value, null over no rows."""
+
+    def within(self, partition: WindowSpec, order: Sequence[str]) -> Column:
+        return F.min(self.value).over(self._frame(partition, order))
+
+    def of_block(self, order: Sequence[str]) -> Column:
+        return F.min(self.value)
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.least(near, far)
+
+
+class Neighbour(RunningFigure):
+    """The value in the nearest row, like ``lag`` or ``lead``."""
+
+    def within(self, partition: WindowSpec, order: Sequence[str]) -> Column:
+        # The struct tells a neighbour whose value is null from no neighbour.
+        step = F.lead if self.after else F.lag
+        return step(F.struct(self.value.alias("value"))).over(partition.orderBy(*order))
+
+    def of_block(self, order: Sequence[str]) -> Column:
+        edge = F.min_by if self.after else F.max_by
+        return edge(self.value, F.struct(*order))
+
+    def combine(self, near: Column, far: Column) -> Column:
+        return F.coalesce(near, far)["value"]
+
+
+@dataclass(frozen=True, eq=False)
+class SplitWindow:
     """A window ``PARTITION BY by ORDER BY order`` that cuts large groups into blocks.
 
     Each block is scanned by its own task, and one row per block carries the figures across.
     ``by`` columns must not be null, the first ``order`` column must be an integer, and the
-    order must leave no ties. Without ``by`` all rows form one group.
+    order must leave no ties. Without ``by`` all rows form one group, which is always cut.
     """
 
     by: tuple[str, ...]
     order: tuple[str, ...]
-    block: str | None
+    block: Column | None
 
     @classmethod
-    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+    def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> SplitWindow:
         """Choose the blocks. They affect only speed, so similar rows may stand in here."""
-        hot = find_hot_groups(rows, by)
+        if by:
+            hot = find_hot_groups(rows, by)
+        else:
+            hot = HotGroups(F.lit(True), _piece_count(rows, rows.count()))
         block = None
         if hot:
-            points = split_points(rows.where(hot.test), order[0], hot.pieces).collect()
+            points = split_points(rows.where(hot.is_hot), order[0], hot.pieces).collect()
             cuts = sorted({point.boundary for point in points})
-            block = f"IF({hot.test}, {_cuts_below(quoted(order[0]), cuts)}, -1)"
+            block = F.when(hot.is_hot, _cuts_below(column_at(order[0]), cuts)).otherwise(-1)
         return cls(tuple(by), tuple(order), block)
 
-    def annotate(self, rows: DataFrame, **figures: Running) -> DataFrame:
+    def annotate(self, rows: DataFrame, **figures: RunningFigure) -> DataFrame:
         """Add a column for each figure."""
-        by, order = quoted_all(self.by), quoted_all(self.order)
-        blocked = rows.selectExpr("*", f"{self.block or -1} AS __block")
-        near = [f"{f.over([*by, '__block'], order)} AS __near_{n}" for n, f in figures.items()]
-        annotated, parts = blocked.selectExpr("*", *near), ["__near_"]
-        if self.block:
-            annotated = annotated.join(self._carry(blocked, figures), [*self.by, "__block"], "left")
-            parts.append("__far_")
-        finished = (f"{f.finish(*(p + n for p in parts))} AS {n}" for n, f in figures.items())
-        return annotated.selectExpr(*quoted_all(rows.columns), *finished)
-
-    def _carry(self, blocked: DataFrame, figures: dict[str, Running]) -> DataFrame:
+        is_split = self.block is not None
+        blocked = rows.withColumn(_BLOCK, self.block if is_split else F.lit(-1))
+        own_block = Window.partitionBy(*quoted_all(self.by), _BLOCK)
+        order = quoted_all(self.order)
+        annotated = blocked.withColumns(
+            {f"__near_{name}": figure.within(own_block, order) for name, figure in figures.items()}
+        )
+        if is_split:
+            annotated = annotated.join(self._carry(blocked, figures), [*self.by, _BLOCK], "left")
+
+        def finished(name: str) -> Column:
+            far = F.col(f"__far_{name}") if is_split else F.lit(None)
+            return figures[name].combine(F.col(f"__near_{name}"), far).alias(name)
+
+        return annotated.select(*quoted_all(rows.columns), *map(finished, figures))
+
+    def _carry(self, blocked: DataFrame, figures: Mapping[str, RunningFigure]) -> DataFrame:
         """For each block of a large group, the figures over the blocks before or after it."""
         by, order = quoted_all(self.by), quoted_all(self.order)
-        totals = (F.expr(f"{f.of_block(order)} AS __all_{n}") for n, f in figures.items())
-        beyond = (
-            f"{Running(f.fold, f'__all_{n}', f.after).over(by or ['0'], ['__block'])} AS __far_{n}"
-            for n, f in figures.items()
-        )
+        totals, beyond = [], []
+        for name, figure in figures.items():
+            totals.append(figure.of_block(order).alias(f"__all_{name}"))
+            over_blocks = replace(figure, value=F.col(f"__all_{name}"))
+            far = over_blocks.within(Window.partitionBy(*by), [_BLOCK])
+            beyond.append(far.alias(f"__far_{name}"))
         return (
-            blocked.where("__block >= 0")
-            .groupBy(*by, "__block")
+            blocked.where(F.col(_BLOCK) >= 0)
+            .groupBy(*by, _BLOCK)
             .agg(*totals)
-            .selectExpr(*by, "__block", *beyond)
+            .select(*by, _BLOCK, *beyond)
         )
 
 
-def _cuts_below(position: str, cuts: Sequence[int]) -> str:
-    """Spark SQL that counts the sorted cuts below a position by binary search."""
-    steps = ", ".join(str(2**power) for power in range(len(cuts).bit_length(), -1, -1))
-    is_below = f"get({long_array(cuts)}, __found + __step - 1) < {position}"
-    return f"aggregate(array({steps}), 0, (__found, __step) -> __found + IF({is_below}, __step, 0))"
+def _piece_count(rows: DataFrame, n_rows: int) -> int:
+    return min(PIECES_PER_TASK * slice_count(rows.sparkSession, n_rows), MAX_PIECES)
+
+
+def _cuts_below(position: Column, cuts: Sequence[int]) -> Column:
+    """Count the sorted cuts below a position, by binary search."""
+    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+    sorted_cuts = constant_array(cuts, "bigint")
+
+    def advance(found: Column, step: Column) -> Column:
+        is_below = F.get(sorted_cuts, found + step - 1) < position
+        return F.when(is_below, found + step).otherwise(found)
+
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)

@@ -5,16 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import Value, quoted, string, values_of
+from tablerecon.errors import InvalidKey
+from tablerecon.functions.columns import TypedColumn, column_at, columns_of
 from tablerecon.functions.hashing import key_text
 from tablerecon.functions.literals import identifier, literal
-from tablerecon.model import DELETE, INSERT, UPDATE, TableSpec
-from tablerecon.operators.schema import align_columns
-from tablerecon.operators.skew import OrderedGroups, Running
-from tablerecon.sources.scratch import materialize
+from tablerecon.model import DELETE, INSERT, UPDATE, TablePair, TableSpec
+from tablerecon.operators.diff import only_changes
+from tablerecon.operators.skew import RunningSum, SplitWindow
 
 DEFAULT_BATCH_SIZE = 200
 
@@ -41,6 +42,10 @@ class ScriptStyle:
         if self.batch_size < 1:
             raise ValueError("a batch must hold at least one row")
 
+    @property
+    def guarded_ops(self) -> list[str]:
+        return [UPDATE] * self.guard_updates + [DELETE] * self.guard_deletes
+
     def name(self, name: str) -> str:
         return identifier(name, always_quote=not self.bare_names)
 
@@ -53,37 +58,30 @@ def render_changes(
     The text is a whole statement, except for a bulk insert, where it is the row's value list.
     An UPDATE sets only the changed columns and finds its row by the target's values.
     """
-    columns = values_of(changes, within="new")
-    cells = [f"__literal{number}" for number in range(len(columns))]
-    literals = (
-        f"IF(op = 'insert' OR array_contains(changed, {string(value.name)}), "
-        f"{literal(value, style.quote_all)}, NULL) AS {cell}"
-        for value, cell in zip(columns, cells)
-    )
-    assignments = _comma_list(
-        [f"concat({string(style.name(v.name) + '=')}, {cell})" for v, cell in zip(columns, cells)]
-    )
-    table = identifier(spec.name)
-    delete = [string(f"DELETE FROM {table} WHERE "), _where(changes, spec, style, DELETE), "';'"]
-    update = [string(f"UPDATE {table} SET "), assignments]
-    update += ["' WHERE '", _where(changes, spec, style, UPDATE), "';'"]
-    if style.bulk:
-        insert = ["'('", _comma_list(cells), "')'"]
-    else:
-        insert = [string(f"INSERT INTO {table} SET "), assignments, "';'"]
-    text = f"""CASE op
-        WHEN 'delete' THEN concat({", ".join(delete)})
-        WHEN 'update' THEN concat({", ".join(update)})
-        ELSE concat({", ".join(insert)})
-    END"""
-    return (
-        changes.where("op != 'identical'")
-        .selectExpr("*", *literals)
-        .selectExpr(
-            *map(quoted, changes.columns),
-            f"{key_text(values_of(changes, within='key'))} AS key_text",
-            f"{text} AS text",
+    op, table = F.col("op"), identifier(spec.name)
+    is_insert = op == INSERT
+    has_names = ~is_insert if style.bulk else F.lit(True)
+    values = [
+        F.when(
+            is_insert | F.array_contains("changed", column.name),
+            F.concat_ws(
+                "=", F.when(has_names, style.name(column.name)), literal(column, style.quote_all)
+            ),
         )
+        for column in columns_of(changes, within="new")
+    ]
+    opening = (
+        F.when(op == DELETE, f"DELETE FROM {table}")
+        .when(op == UPDATE, f"UPDATE {table} SET ")
+        .otherwise("(" if style.bulk else f"INSERT INTO {table} SET ")
+    )
+    where_clause = F.concat(F.lit(" WHERE "), _predicate(changes, spec, style), F.lit(";"))
+    closing = F.when(is_insert, ")" if style.bulk else ";").otherwise(where_clause)
+    return only_changes(changes).withColumns(
+        {
+            "key_text": key_text(columns_of(changes, within="key")),
+            "text": F.concat(opening, F.concat_ws(",", *values), closing),
+        }
     )
 
 
@@ -91,9 +89,8 @@ def key_predicates(
     changes: DataFrame, spec: TableSpec, style: ScriptStyle = ScriptStyle()
 ) -> DataFrame:
     """The key, ``op`` and the ``predicate`` that finds the target row of each update or delete."""
-    for_update, for_delete = (_where(changes, spec, style, op) for op in (UPDATE, DELETE))
-    return changes.where("op IN ('update', 'delete')").selectExpr(
-        "key.*", "op", f"IF(op = 'update', {for_update}, {for_delete}) AS predicate"
+    return changes.where(F.col("op").isin(UPDATE, DELETE)).select(
+        "key.*", "op", _predicate(changes, spec, style).alias("predicate")
     )
 
 
@@ -123,56 +120,54 @@ def insert_header(table: str, columns: Sequence[str], style: ScriptStyle) -> str
     return f"INSERT INTO {identifier(table)}({','.join(map(style.name, columns))}) VALUES \n"
 
 
-def value_list(values: Sequence[Value], quote_all: bool = False) -> str:
-    """Spark SQL for a row's literals, joined by commas, in parentheses."""
-    return f"concat('(', {_comma_list([literal(value, quote_all) for value in values])}, ')')"
+def value_list(columns: Sequence[TypedColumn], quote_all: bool = False) -> Column:
+    """A row's literals, joined by commas, in parentheses."""
+    literals = F.concat_ws(",", *(literal(column, quote_all) for column in columns))
+    return F.concat(F.lit("("), literals, F.lit(")"))
 
 
-def range_deletes(
-    source: DataFrame, target: DataFrame, spec: TableSpec, style: ScriptStyle = ScriptStyle()
-) -> DataFrame:
+def range_deletes(pair: TablePair, style: ScriptStyle = ScriptStyle()) -> DataFrame:
     """One ``DELETE ... BETWEEN`` for each unbroken run of obsolete rows of an integer key.
 
     Obsolete rows form a run when the same number of surviving rows precedes them. Returns
     ``first_id``, ``last_id``, ``n_rows`` and ``statement``; only key columns are read.
     """
-    if len(spec.keys) != 1:
-        raise ValueError("range deletes need a key of one integer column")
-    key = f"{quoted(spec.keys[0])} AS id"
-    source_ids, target_ids = align_columns(source.selectExpr(key), target.selectExpr(key))
-    flagged = target_ids.join(source_ids.selectExpr("id", "1 AS survives"), "id", "left")
-    ids = materialize(flagged, "surviving-keys")
-    runs = OrderedGroups.of(ids, [], ["id"]).annotate(ids, run=Running("sum", "survives"))
-    opening = f"DELETE FROM {identifier(spec.name)} WHERE {style.name(spec.keys[0])} BETWEEN "
-    return (
-        runs.where("survives IS NULL")
+    key, *further = columns_of(pair.target, pair.keys)
+    if further or not isinstance(key.type, T.IntegralType):
+        raise InvalidKey(f"range deletes need one integer key column, unlike table {pair.name}")
+    ids = pair.map(lambda rows: rows.select(column_at(key.name).alias("id")))
+    flagged = ids.target.join(ids.source.withColumn("survives", F.lit(1)), "id", "left")
+    in_key_order = SplitWindow.of(ids.target, by=[], order=["id"])
+    runs = (
+        in_key_order.annotate(flagged, run=RunningSum(F.col("survives")))
+        .where(F.isnull("survives"))
         .groupBy("run")
-        .agg(*map(F.expr, ["min(id) AS first_id", "max(id) AS last_id", "count(*) AS n_rows"]))
-        .selectExpr(
-            "first_id",
-            "last_id",
-            "n_rows",
-            f"concat({string(opening)}, first_id, ' AND ', last_id, ';') AS statement",
+        .agg(
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+            F.count("*").alias("n_rows"),
         )
     )
+    opening = f"DELETE FROM {identifier(pair.name)} WHERE {style.name(key.name)} BETWEEN "
+    statement = F.concat(F.lit(opening), "first_id", F.lit(" AND "), "last_id", F.lit(";"))
+    return runs.drop("run").withColumn("statement", statement)
 
 
 def _statements_of(op: str, changes: DataFrame, spec: TableSpec, style: ScriptStyle) -> DataFrame:
-    rendered = render_changes(changes.where(f"op = '{op}'"), spec, style)
-    return rendered.selectExpr("key.*", "text AS statement")
-
-
-def _where(changes: DataFrame, spec: TableSpec, style: ScriptStyle, op: str) -> str:
-    guarded = style.guard_updates if op == UPDATE else style.guard_deletes
-    wanted = {name.lower() for name in spec.keys + (spec.unique if guarded else ())}
-    terms = (
-        f"IF({value.sql} IS NULL, {string(style.name(value.name) + ' IS NULL')}, "
-        f"concat({string(style.name(value.name) + '=')}, {literal(value, style.quote_all)}))"
-        for value in values_of(changes, within="old")
-        if value.name.lower() in wanted
-    )
-    return f"concat_ws(' AND ', {', '.join(terms)})"
-
-
-def _comma_list(texts: Sequence[str]) -> str:
-    return f"concat_ws(',', {', '.join(texts)})"
+    rendered = render_changes(changes.where(F.col("op") == op), spec, style)
+    return rendered.select("key.*", F.col("text").alias("statement"))
+
+
+def _predicate(changes: DataFrame, spec: TableSpec, style: ScriptStyle) -> Column:
+    """The key columns and, where the style guards the ``op``, unique ones, all in table order."""
+    keys = {name.lower() for name in spec.keys}
+    wanted = keys | {name.lower() for name in spec.unique}
+    names = [name for name in changes.schema["old"].dataType.names if name.lower() in wanted]
+    is_guarded = F.col("op").isin(style.guarded_ops)
+    terms = []
+    for column in columns_of(changes, names, within="old"):
+        name = style.name(column.name)
+        equals_value = F.concat(F.lit(f"{name}="), literal(column, style.quote_all))
+        term = F.when(column.value.isNull(), f"{name} IS NULL").otherwise(equals_value)
+        terms.append(term if column.name.lower() in keys else F.when(is_guarded, term))
+    return F.concat_ws(" AND ", *terms)

@@ -7,14 +7,14 @@ unique, and rows that share a value are never paired with each other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import quoted, quoted_all, values_of
+from tablerecon.functions.columns import column_at, columns_of, quoted_all
 from tablerecon.functions.hashing import digest_rank, key_digest
 from tablerecon.model import TablePair
-from tablerecon.operators.diff import diff_table
-from tablerecon.operators.skew import OrderedGroups, Running, look_up
+from tablerecon.operators.diff import diff_pair
+from tablerecon.operators.skew import RunningMin, RunningSum, SplitWindow, salted_left_join
 from tablerecon.sources.scratch import materialize
 
 
@@ -25,29 +25,21 @@ def unique_conflicts(pair: TablePair, column: str) -> DataFrame:
     earlier rows hold their source value and later ones their target value. Returns ``key``,
     the ``wanted`` value, ``n_holders`` and the smallest key among them, ``holder``.
     """
-    shared = _shared_values(pair, column, keep_identical=True)
-    holdings = """inline(IF(wanted <=> held,
-        array(struct(wanted AS value, true AS after_turn, true AS before_turn)),
-        array(struct(wanted AS value, true AS after_turn, false AS before_turn),
-              struct(held AS value, false AS after_turn, true AS before_turn))))"""
-    events = materialize(
-        shared.selectExpr("*", f"{key_digest(values_of(shared, within='key'))} AS turn")
-        .selectExpr("key", f"{digest_rank('turn')} AS rank", "turn", holdings)
-        .where("value IS NOT NULL"),
-        "holdings",
+    holdings = materialize(_holdings(_shared_values(pair, column, keep_identical=True)), "holdings")
+    key, before_turn, after_turn = F.col("key"), F.col("before_turn"), F.col("after_turn")
+    counted = SplitWindow.of(holdings, ["value"], ["rank", "turn", "key"]).annotate(
+        holdings,
+        n_earlier=RunningSum(after_turn.cast("int")),
+        first_earlier=RunningMin(F.when(after_turn, key)),
+        n_later=RunningSum(before_turn.cast("int"), after=True),
+        first_later=RunningMin(F.when(before_turn, key), after=True),
     )
-    counted = OrderedGroups.of(events, ["value"], ["rank", "turn", "key"]).annotate(
-        events,
-        n_earlier=Running("sum", "IF(after_turn, 1, 0)"),
-        first_earlier=Running("min", "IF(after_turn, key, NULL)"),
-        n_later=Running("sum", "IF(before_turn, 1, 0)", after=True),
-        first_later=Running("min", "IF(before_turn, key, NULL)", after=True),
-    )
-    return counted.where("NOT before_turn AND n_earlier + n_later > 0").selectExpr(
-        "key",
-        "value AS wanted",
-        "n_earlier + n_later AS n_holders",
-        "least(first_earlier, first_later) AS holder",
+    n_holders = F.col("n_earlier") + F.col("n_later")
+    return counted.where(~before_turn & (n_holders > 0)).select(
+        key,
+        F.col("value").alias("wanted"),
+        n_holders.alias("n_holders"),
+        F.least("first_earlier", "first_later").alias("holder"),
     )
 
 
@@ -58,15 +50,42 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     however indirectly, on a ring of updates; such a ring needs a temporary value.
     """
     renames = materialize(_shared_values(pair, column), "renames")
-    freed = _per_value(_shorten_waits(renames)).withColumnRenamed("value", "wanted")
-    return look_up(renames, freed, ["wanted"], salt_by="key").selectExpr(
+    n_renames = renames.count()
+    freed = _per_value(_settle_waits(renames, n_renames)).withColumnRenamed("value", "wanted")
+    is_blocked = F.zeroifnull("n_open") > 0
+    return salted_left_join(renames, freed, ["wanted"], "key", n_renames).select(
         "key",
-        "IF(n_open > 0, NULL, CAST(1 + coalesce(settled, 0) AS INT)) AS wave",
-        "coalesce(n_open > 0, false) AS blocked",
+        F.when(~is_blocked, 1 + F.zeroifnull("settled")).cast("int").alias("wave"),
+        is_blocked.alias("blocked"),
+    )
+
+
+def _shared_values(pair: TablePair, column: str, keep_identical: bool = False) -> DataFrame:
+    narrow = pair.map(lambda rows: rows.select(*quoted_all([*pair.keys, column])))
+    return diff_pair(narrow, keep_identical=keep_identical, shared_only=True).select(
+        "key", column_at("new", column).alias("wanted"), column_at("old", column).alias("held")
     )
 
 
-def _shorten_waits(renames: DataFrame) -> DataFrame:
+def _holdings(shared: DataFrame) -> DataFrame:
+    """Each ``value`` that a row holds, and whether it does so before or after its ``turn``."""
+    value, turn = F.col("value"), key_digest(columns_of(shared, within="key"))
+    return (
+        shared.select("*", turn.alias("turn"))
+        .withColumn("value", F.explode(F.array_distinct(F.array("wanted", "held"))))
+        .where(value.isNotNull())
+        .select(
+            "key",
+            "turn",
+            digest_rank(F.col("turn")).alias("rank"),
+            value,
+            value.eqNullSafe(F.col("held")).alias("before_turn"),
+            value.eqNullSafe(F.col("wanted")).alias("after_turn"),
+        )
+    )
+
+
+def _settle_waits(renames: DataFrame, n_renames: int) -> DataFrame:
     """Work out after how many waves each held value is free.
 
     A row ``(value, awaits, waves)`` says that a value is free no sooner than ``waves`` after
@@ -75,51 +94,51 @@ def _shorten_waits(renames: DataFrame) -> DataFrame:
     of open rows cannot grow and chains halve, so a chain of n updates takes log n passes.
     Once a pass settles nothing, all that is still open leads into a ring.
     """
-    waits = renames.where("held IS NOT NULL").selectExpr(
-        "held AS value", "wanted AS awaits", "1L AS waves"
+    waits = renames.where(F.isnotnull("held")).select(
+        F.col("held").alias("value"),
+        F.col("wanted").alias("awaits"),
+        F.lit(1).cast("long").alias("waves"),
     )
-    n_open = n_renames = waits.count()
+    n_open = n_renames
     while n_open:
-        waits = materialize(_follow_waits(waits, n_renames), "waits")
-        n_before, n_open = n_open, waits.where("awaits IS NOT NULL").count()
+        waits = materialize(_follow_waits(waits, n_open, longest_chain=n_renames), "waits")
+        n_before, n_open = n_open, waits.where(F.isnotnull("awaits")).count()
         if n_open == n_before:
             break
     return waits
 
 
-def _follow_waits(waits: DataFrame, longest_chain: int) -> DataFrame:
+def _follow_waits(waits: DataFrame, n_open: int, longest_chain: int) -> DataFrame:
+    def wait(awaits: Column, waves: Column) -> Column:
+        return F.struct(awaits.alias("awaits"), waves.alias("waves"))
+
+    awaits, waves, onward_waits = F.col("awaits"), F.col("waves"), F.col("n_open")
     # Inside a ring the sum would double with every pass until it overflowed.
-    onward = f"IF(n_open = 1, least(waves + to_next, {longest_chain}L), NULL)"
-    followed = f"""inline(CASE
-        WHEN n_open IS NULL THEN array(struct(NULL AS awaits, waves))
-        WHEN n_open > 1 THEN array(struct(awaits, waves))
-        ELSE array(struct(NULL AS awaits, waves + settled AS waves),
-                   struct(next AS awaits, {onward} AS waves))
-    END)"""
+    onward = F.when(onward_waits == 1, F.least(waves + F.col("to_next"), F.lit(longest_chain)))
+    followed = (
+        F.when(onward_waits.isNull(), F.array(wait(F.lit(None), waves)))
+        .when(onward_waits > 1, F.array(wait(awaits, waves)))
+        .otherwise(
+            F.array(wait(F.lit(None), waves + F.col("settled")), wait(F.col("next"), onward))
+        )
+    )
+    awaited = _per_value(waits).withColumnRenamed("value", "awaits")
     return (
-        waits.where("awaits IS NOT NULL")
-        .join(_per_value(waits).withColumnRenamed("value", "awaits"), "awaits", "left")
-        .selectExpr("value", followed)
-        .where("waves IS NOT NULL")
-        .union(waits.where("awaits IS NULL"))
+        salted_left_join(waits.where(awaits.isNotNull()), awaited, ["awaits"], "value", n_open)
+        .select("value", F.inline(followed))
+        .where(waves.isNotNull())
+        .union(waits.where(awaits.isNull()))
         .groupBy("value", "awaits")
-        .agg(F.expr("max(waves) AS waves"))
+        .agg(F.max(waves).alias("waves"))
     )
 
 
 def _per_value(waits: DataFrame) -> DataFrame:
-    figures = [
-        "count(awaits) AS n_open",
-        "max(awaits) AS next",
-        "max(IF(awaits IS NULL, NULL, waves)) AS to_next",
-        "max(IF(awaits IS NULL, waves, NULL)) AS settled",
-    ]
-    return waits.groupBy("value").agg(*map(F.expr, figures))
-
-
-def _shared_values(pair: TablePair, column: str, keep_identical: bool = False) -> DataFrame:
-    sides = (rows.selectExpr(*quoted_all([*pair.keys, column])) for rows in (pair.source, pair.target))
-    changes = diff_table(*sides, pair.keys, keep_identical=keep_identical, shared_only=True)
-    return changes.selectExpr(
-        "key", f"{quoted('new', column)} AS wanted", f"{quoted('old', column)} AS held"
+    """A value's number of open waits, the ``next`` value if there is just one, and its waves."""
+    is_open, waves = F.isnotnull("awaits"), F.col("waves")
+    return waits.groupBy("value").agg(
+        F.count("awaits").alias("n_open"),
+        F.max("awaits").alias("next"),
+        F.max(F.when(is_open, waves)).alias("to_next"),
+        F.max(F.when(~is_open, waves)).alias("settled"),
     )

@@ -3,18 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from tablerecon.errors import VerificationFailed
-from tablerecon.model import UPDATE, ChangeCounts, Database, TablePair
+from tablerecon.model import ChangeCounts, Database, TablePair
 from tablerecon.operators.apply import apply_changes
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.summary import count_changes, require_valid_keys
-from tablerecon.session import side_by_side
+from tablerecon.operators.screening import screen_pairs
+from tablerecon.operators.summary import count_changes
+from tablerecon.session import concurrent_map
 from tablerecon.sources.scratch import store
 from tablerecon.sources.versions import VersionedFolder
 
@@ -30,31 +30,29 @@ class CorrectedTable:
     remaining: ChangeCounts
 
 
-def sync_database(source: Database, target: Database, location: str) -> Mapping[str, CorrectedTable]:
+def sync_database(source: Database, target: Database, location: str) -> dict[str, CorrectedTable]:
     """Write a corrected copy of every target table that the source has, and its change set.
 
     Each table is read back and compared with the source. Only if all of them are in sync are
     they published, together; ``location`` then opens as a database. The inputs stay unchanged.
     """
     pairs = pair_tables(source, target)
-    spark = pairs[0].source.sparkSession
-    output = VersionedFolder(spark, location)
+    output = VersionedFolder(source.spark, location)
     output.require_writable()
-    by_key = require_valid_keys(pairs)
+    screened = screen_pairs(pairs)
     subfolder = output.new_subfolder()
     note = {"tables": f"{subfolder}/tables", "changes": f"{subfolder}/changes"}
 
     def correct(pair: TablePair) -> CorrectedTable:
-        changes = store(diff_pair(pair), output.path_of(f"{note['changes']}/{pair.name}"))
+        changes = diff_pair(screened[pair.name].suspects)
+        changes = store(changes, output.path_of(f"{note['changes']}/{pair.name}"))
         corrected = apply_changes(pair.target, changes)
         written = store(corrected, output.path_of(f"{note['tables']}/{pair.name}"))
-        made = dict(changes.groupBy("op").count().collect())
-        n_identical = by_key[pair.name].identical - made.get(UPDATE, 0)
         remaining = count_changes([TablePair(pair.spec, pair.source, written)])[pair.name]
-        return CorrectedTable(written, ChangeCounts(n_identical, **made), remaining)
+        return CorrectedTable(written, screened[pair.name].counts, remaining)
 
     tables = {}
-    for pair, table in zip(pairs, side_by_side(spark, correct, pairs), strict=True):
+    for pair, table in zip(pairs, concurrent_map(source.spark, correct, pairs), strict=True):
         log.info("corrected %s: %s", pair.name, table.made)
         tables[pair.name] = table
     if wrong := [name for name, table in tables.items() if not table.remaining.in_sync]:

@@ -6,6 +6,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablerecon.operators.apply import apply_changes
 from tablerecon.operators.diff import diff_table
@@ -30,7 +31,7 @@ def sync_partitions(source: DataFrame, table: PartitionedTable) -> PartitionSync
     differs, nothing is written to the table.
     """
     changes = materialize(diff_table(source, table.read(), table.spec.keys), "changes")
-    versions = changes.selectExpr("inline(array_compact(array(old, new)))")
+    versions = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
     touched = frozenset(label for (label,) in versions.select(table.label).distinct().collect())
     if touched:
         table.write(apply_changes(table.read(touched), changes), replacing=touched)

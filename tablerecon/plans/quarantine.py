@@ -1,4 +1,4 @@
-"""Syncing from an unchecked export: unusable lines are set aside and every line is accounted for."""
+"""Syncing from an unchecked export: unusable lines are set aside, and all are accounted for."""
 
 from __future__ import annotations
 
@@ -6,17 +6,21 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import any_null, quoted, quoted_all, string, values_of
+from tablerecon.functions.columns import any_null, column_at, quoted_all
 from tablerecon.operators.copies import ExportLayout, diff_origins
-from tablerecon.operators.diff import without_equal_rows
+from tablerecon.operators.diff import only_changes, without_equal_rows
 from tablerecon.operators.keys import with_whole_key
-from tablerecon.operators.skew import look_up
+from tablerecon.operators.skew import salted_left_join
 from tablerecon.sources.scratch import materialize, store
 from tablerecon.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
+NULL_KEY = "null_key"
+SUPERSEDED = "superseded"
+
 
 @dataclass(frozen=True)
 class ExportSync:
@@ -41,18 +45,17 @@ def sync_export(
     output.require_writable()
     subfolder = output.new_subfolder()
     note = {part: f"{subfolder}/{part}" for part in ("ledger", "quarantine", "changes")}
-    line, origin = quoted(layout.line), quoted(layout.origin)
+    line, origin, outcome = column_at(layout.line), column_at(layout.origin), F.col("outcome")
 
-    lines = lines.where(f"{origin} IN ({string(source)}, {string(target)})")
+    lines = lines.where(origin.isin(source, target))
     compared = diff_origins(lines, layout, source, target)
     verdicts = materialize(without_equal_rows(compared), "verdicts")
     ledger = store(_ledger(lines, layout, source, verdicts), output.path_of(note["ledger"]))
-    reasons = ledger.where("outcome IN ('null_key', 'superseded')")
-    set_aside = lines.join(reasons.selectExpr(line, "outcome AS reason"), layout.line)
-    quarantine = store(set_aside, output.path_of(note["quarantine"]))
-    changes = store(verdicts.where("op != 'identical'"), output.path_of(note["changes"]))
+    reasons = ledger.where(outcome.isin(NULL_KEY, SUPERSEDED)).select(line, outcome.alias("reason"))
+    quarantine = store(lines.join(reasons, layout.line), output.path_of(note["quarantine"]))
+    changes = store(only_changes(verdicts), output.path_of(note["changes"]))
 
-    counts = {tuple(group): n for *group, n in ledger.groupBy(origin, "outcome").count().collect()}
+    counts = {tuple(group): n for *group, n in ledger.groupBy(origin, outcome).count().collect()}
     report = [[*group, n] for group, n in sorted(counts.items())]
     output.publish(note | {"lines": report})
     for entry in report:
@@ -61,16 +64,18 @@ def sync_export(
 
 
 def _ledger(lines: DataFrame, layout: ExportLayout, source: str, verdicts: DataFrame) -> DataFrame:
-    line, origin = quoted(layout.line), quoted(layout.origin)
-    keyed = with_whole_key(lines, layout.keys).selectExpr(*quoted_all(layout.keys), line, origin)
-    facts = verdicts.selectExpr("key.*", "op AS __op", "new_line AS __new", "old_line AS __old")
-    is_source = f"{origin} = {string(source)}"
-    winner, partner = f"IF({is_source}, __new, __old)", f"IF({is_source}, __old, __new)"
-    judged = look_up(keyed, facts, layout.keys, salt_by=layout.line).selectExpr(
+    line, origin = column_at(layout.line), column_at(layout.origin)
+    labels = lines.select(*quoted_all(layout.labels))
+    facts = verdicts.select("key.*", F.struct("op", "new_line", "old_line").alias("__verdict"))
+    op, new_line, old_line = (F.col("__verdict")[name] for name in ("op", "new_line", "old_line"))
+    winner = F.when(origin == source, new_line).otherwise(old_line)
+    partner = F.when(origin == source, old_line).otherwise(new_line)
+    keyed = salted_left_join(with_whole_key(labels, layout.keys), facts, layout.keys, layout.line)
+    judged = keyed.select(
         line,
         origin,
-        f"IF({line} = {winner}, __op, 'superseded') AS outcome",
-        f"IF({line} = {winner}, {partner}, {winner}) AS related_line",
+        F.when(line == winner, op).otherwise(SUPERSEDED).alias("outcome"),
+        F.when(line == winner, partner).otherwise(winner).alias("related_line"),
     )
-    keyless = lines.where(any_null(values_of(lines, layout.keys)))
-    return judged.union(keyless.selectExpr(line, origin, "'null_key'", "NULL"))
+    keyless = labels.where(any_null(layout.keys)).select(line, origin, F.lit(NULL_KEY), F.lit(None))
+    return judged.union(keyless)

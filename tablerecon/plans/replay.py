@@ -8,20 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.errors import InvalidKey, InvalidScript
-from tablerecon.functions.expressions import string
 from tablerecon.functions.literals import NAME_PATTERN
 from tablerecon.model import Database, Table
 from tablerecon.operators.apply import apply_changes
 from tablerecon.operators.replay import read_steps, steps_as_changes
-from tablerecon.session import side_by_side
+from tablerecon.session import concurrent_map
 from tablerecon.sources import script_files
 from tablerecon.sources.scratch import materialize, store
 from tablerecon.sources.versions import VersionedFolder
 
-_ENVELOPE = "|".join(
-    [f"USE {NAME_PATTERN}", *(re.escape(line.removesuffix(";")) for line in script_files.ENVELOPE)]
-)
-_IS_ENVELOPE = "statement RLIKE " + string(rf"\A(?:{_ENVELOPE})\z")
+_FIXED_LINES = "|".join(re.escape(line.removesuffix(";")) for line in script_files.ENVELOPE)
+_ENVELOPE_PATTERN = rf"\A(?:USE {NAME_PATTERN}|{_FIXED_LINES})\z"
 
 
 def replay_script(
@@ -36,14 +33,15 @@ def replay_script(
     """
     if keyless := [name for name, table in target.tables.items() if not table.spec.keys]:
         raise InvalidKey(f"no primary key is declared for: {', '.join(keyless)}")
-    spark = next(iter(target.tables.values())).rows.sparkSession
+    spark = target.spark
     output = VersionedFolder(spark, location)
     output.require_writable()
     subfolder = output.new_subfolder()
 
     statements = script_files.read_statements(spark, script_location)
     _require_complete(statements)
-    steps = materialize(read_steps(statements.where(f"NOT {_IS_ENVELOPE}")), "script-steps")
+    body = statements.where(~F.col("statement").rlike(_ENVELOPE_PATTERN))
+    steps = materialize(read_steps(body), "script-steps")
     _require_readable(steps, target)
 
     def replay(name: str) -> DataFrame:
@@ -52,14 +50,17 @@ def replay_script(
         result = apply_changes(table.rows, changes, op_column)
         return store(result, output.path_of(f"{subfolder}/{name}"))
 
-    results = list(side_by_side(spark, replay, target.tables))
+    results = list(concurrent_map(spark, replay, target.tables))
     output.publish({"tables": subfolder})
     return dict(zip(target.tables, results))
 
 
 def _require_complete(statements: DataFrame) -> None:
-    n_commits, n_found, n_announced = statements.selectExpr(
-        "count_if(statement = 'COMMIT')", f"count_if(NOT {_IS_ENVELOPE})", "max(n_announced)"
+    statement = F.col("statement")
+    n_commits, n_found, n_announced = statements.agg(
+        F.count_if(statement == "COMMIT"),
+        F.count_if(~statement.rlike(_ENVELOPE_PATTERN)),
+        F.max("n_announced"),
     ).first()
     if n_commits != 1:
         raise InvalidScript("the script must hold exactly one COMMIT")
@@ -78,9 +79,8 @@ def _require_readable(steps: DataFrame, target: Database) -> None:
 
 def _checked_changes(steps: DataFrame, name: str, table: Table) -> DataFrame:
     changes = materialize(steps_as_changes(steps, table), "script-changes")
-    repeated = changes.groupBy("key").count().where("count > 1")
-    problems = changes.where("problem IS NOT NULL").select("key", "problem")
-    problems = problems.union(repeated.selectExpr("key", "'touches a key a second time'"))
-    if found := problems.limit(1).collect():
-        raise InvalidScript(f"a statement on {name} {found[0].problem}: {found[0].key.asDict()}")
+    repeat = F.when(F.count("*") > 1, "touches a key a second time")
+    per_key = changes.groupBy("key").agg(F.coalesce(F.min("problem"), repeat).alias("problem"))
+    if flaw := per_key.where(F.isnotnull("problem")).first():
+        raise InvalidScript(f"a statement on {name} {flaw.problem}: {flaw.key.asDict()}")
     return changes

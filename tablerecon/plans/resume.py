@@ -13,8 +13,8 @@ from tablerecon.errors import LocationError
 from tablerecon.model import Database, TablePair
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.summary import require_valid_keys
-from tablerecon.session import CONCURRENT_TABLES, side_by_side
+from tablerecon.operators.screening import screen_pairs
+from tablerecon.session import CONCURRENT_TABLES, concurrent_map
 from tablerecon.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,7 @@ def store_change_sets(
     must_stop: Callable[[str], bool] = lambda table: False,
     tables_at_once: int = CONCURRENT_TABLES,
 ) -> bool:
-    """Store each table's change set, continuing an unfinished run. Returns whether all are done.
+    """Store each table's change set, continuing an unfinished run; true once all are stored.
 
     A table counts as finished once a published note says so. Output that no note names is
     never read, and a later run computes that table again. After a complete run the next
@@ -45,24 +45,29 @@ def store_change_sets(
     shutdown request can end the run at the point where a crash would do the most harm.
     """
     pairs = pair_tables(source, target)
-    spark = pairs[0].source.sparkSession
-    output = VersionedFolder(spark, location)
-    resumed = output.latest is not None and not output.latest["complete"]
-    run_no = output.latest["run_no"] + 1 if resumed else 1
-    finished = dict(output.latest["finished"]) if resumed else {}
+    output = VersionedFolder(source.spark, location)
+    databases = [source.name, target.name]
+    run_no, finished = 1, {}
+    if (earlier := output.latest) and not earlier["complete"]:
+        if earlier["databases"] != databases:
+            compared = " with ".join(earlier["databases"])
+            raise LocationError(f"the unfinished run at {location} compares {compared}")
+        run_no, finished = earlier["run_no"] + 1, dict(earlier["finished"])
 
     def record(complete: bool = False) -> None:
-        output.publish({"run_no": run_no, "complete": complete, "finished": finished})
+        progress = {"run_no": run_no, "complete": complete, "finished": finished}
+        output.publish({"databases": databases, **progress})
 
     def write(pair: TablePair) -> dict:
-        require_valid_keys([pair])
-        changes, subfolder = diff_pair(pair), output.new_subfolder()
+        changes = diff_pair(screen_pairs([pair])[pair.name].suspects)
+        subfolder = output.new_subfolder()
         changes.write.parquet(output.path_of(subfolder))
         return {"folder": subfolder, "schema": changes.schema.jsonValue(), "run_no": run_no}
 
     record()
     pending = [pair for pair in pairs if pair.name not in finished]
-    for pair, entry in zip(pending, side_by_side(spark, write, pending, tables_at_once), strict=True):
+    entries = concurrent_map(source.spark, write, pending, tables_at_once)
+    for pair, entry in zip(pending, entries, strict=True):
         if must_stop(pair.name):
             log.warning("run %d stopped before table %s was recorded", run_no, pair.name)
             return False

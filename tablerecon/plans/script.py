@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+
 from tablerecon.model import ChangeCounts, Database, TablePair
 from tablerecon.operators.diff import as_inserts, diff_pair, invert_changes
 from tablerecon.operators.schema import pair_tables
+from tablerecon.operators.screening import screen_pairs
 from tablerecon.operators.script import RenderedTable, Script, order_statements, render_table
 from tablerecon.operators.statements import ScriptStyle
-from tablerecon.operators.summary import require_valid_keys
-from tablerecon.session import side_by_side
+from tablerecon.session import concurrent_map
 from tablerecon.sources.script_files import write_script
 from tablerecon.sources.versions import VersionedFolder
 
@@ -40,11 +42,7 @@ def sync_script(
     Missing tables or columns and absent, null or repeated keys are refused before any of the
     script is written. Neither database is changed.
     """
-
-    def render(pair: TablePair) -> RenderedTable:
-        return render_table(diff_pair(pair), pair.spec, style)
-
-    return _run(pair_tables(source, target), render, location, source.name, target.name, style)
+    return _compare_and_write(source, target, diff_pair, location, style)
 
 
 def rollback_script(
@@ -55,12 +53,11 @@ def rollback_script(
     Deleted rows come back whole, with the columns that only the target has.
     """
 
-    def render(pair: TablePair) -> RenderedTable:
-        undo = invert_changes(diff_pair(pair, keep_target_layout=True))
-        return render_table(undo, pair.spec, style)
+    def undo(pair: TablePair) -> DataFrame:
+        return invert_changes(diff_pair(pair, keep_target_layout=True))
 
-    before = f"{target.name} before its sync with {source.name}"
-    return _run(pair_tables(source, target), render, location, before, target.name, style)
+    before = replace(source, name=f"{target.name} before its sync with {source.name}")
+    return _compare_and_write(before, target, undo, location, style)
 
 
 def full_load_script(
@@ -68,43 +65,43 @@ def full_load_script(
 ) -> WrittenScript:
     """Write the script that fills an empty target with all rows of the source."""
     pairs = pair_tables(source, source)
-    spark = pairs[0].source.sparkSession
-    output = VersionedFolder(spark, location)
+    output = VersionedFolder(source.spark, location)
     output.require_writable()
 
     def render(pair: TablePair) -> RenderedTable:
         return render_table(as_inserts(pair.source, pair.keys), pair.spec, style, store=False)
 
-    tables = list(side_by_side(spark, render, pairs))
+    tables = list(concurrent_map(source.spark, render, pairs))
     counts = {pair.name: table.counts for pair, table in zip(pairs, tables)}
     script = order_statements(tables)
     path = write_script(script, output, source.name, target_name, style)
     return WrittenScript(script, path, counts)
 
 
-def _run(
-    pairs: Sequence[TablePair],
-    render: Callable[[TablePair], RenderedTable],
+def _compare_and_write(
+    source: Database,
+    target: Database,
+    changes_of: Callable[[TablePair], DataFrame],
     location: str,
-    source_name: str,
-    target_name: str,
     style: ScriptStyle,
 ) -> WrittenScript:
-    spark = pairs[0].source.sparkSession
-    output = VersionedFolder(spark, location)
+    pairs = pair_tables(source, target)
+    output = VersionedFolder(source.spark, location)
     output.require_writable()
-    by_key = require_valid_keys(pairs)
+    screened = screen_pairs(pairs)
     log.info("the keys of %d tables are valid", len(pairs))
 
+    def render(pair: TablePair) -> RenderedTable:
+        return render_table(changes_of(screened[pair.name].suspects), pair.spec, style)
+
     tables, counts = [], {}
-    for pair, table in zip(pairs, side_by_side(spark, render, pairs), strict=True):
-        n_identical = by_key[pair.name].identical - table.counts.update
-        counts[pair.name] = replace(table.counts, identical=n_identical)
+    for pair, table in zip(pairs, concurrent_map(source.spark, render, pairs), strict=True):
+        counts[pair.name] = replace(table.counts, identical=screened[pair.name].counts.identical)
         log.info("compared %s: %s", pair.name, counts[pair.name])
         tables.append(table)
 
     script = order_statements(tables)
-    path = write_script(script, output, source_name, target_name, style)
+    path = write_script(script, output, source.name, target.name, style)
     written = WrittenScript(script, path, counts)
     log.info("in total %s; script written to %s", written.total, path)
     return written

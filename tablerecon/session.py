@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_TABLES = 8
 
+# None of these changes a result.
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a call site for every expression is slow for tables with many columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every table has generated code of its own, and the default of 100 entries holds too few.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Every job also works in a session that the caller brings."""
     builder = SparkSession.builder.appName("tablerecon")
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -30,14 +41,7 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A frame of a few report rows that, unlike ``createDataFrame``, needs no Python workers."""
-    layout = T.StructType.fromDDL(schema)
-    records = json.dumps([dict(zip(layout.names, row, strict=True)) for row in rows])
-    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(records), T.ArrayType(layout))))
-
-
-def side_by_side(
+def concurrent_map(
     spark: SparkSession,
     work: Callable[[Item], Result],
     items: Iterable[Item],

@@ -7,11 +7,12 @@ record is always one line and files split anywhere, which plain CSV with line br
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.errors import SchemaMismatch
-from tablerecon.functions.expressions import find_field, quoted, string, values_of
+from tablerecon.functions.columns import all_of, column_at, columns_of, find_field
 from tablerecon.functions.literals import (
     ESCAPED_TEXT_PATTERN,
     checked_value,
@@ -21,6 +22,7 @@ from tablerecon.functions.literals import (
 
 NULL_FIELD = "\\N"
 
+_FIELD_PATTERN = rf"\A(?:\\N|{ESCAPED_TEXT_PATTERN})\z"
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -33,10 +35,10 @@ _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling":
 def write_export(rows: DataFrame, path: str) -> None:
     """Write a table to a new folder of text files."""
     fields = (
-        f"coalesce({escaped_text(value)}, {string(NULL_FIELD)}) AS {value.sql}"
-        for value in values_of(rows)
+        F.coalesce(escaped_text(column), F.lit(NULL_FIELD)).alias(column.name)
+        for column in columns_of(rows)
     )
-    rows.selectExpr(*fields).write.options(quoteAll=True, **_DIALECT).csv(path)
+    rows.select(*fields).write.options(quoteAll=True, **_DIALECT).csv(path)
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -45,25 +47,21 @@ def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     A missing column is refused at once. A record with too few or too many fields, an unknown
     escape or a value of the wrong type fails the job that reads it.
     """
-    reader = spark.read.options(**_DIALECT, **_STRICT)
-    texts = reader.csv(path)
+    texts = spark.read.options(**_DIALECT, **_STRICT).csv(path)
     if missing := [field.name for field in schema if not find_field(texts.schema, field.name)]:
         raise SchemaMismatch(f"the export at {path} lacks the columns {', '.join(missing)}")
 
     # The parser counts a record's fields only if all of them are used, as this filter ensures.
-    well_formed = string(rf"\A(?:\\N|{ESCAPED_TEXT_PATTERN})\z")
-    tests = " AND ".join(f"{_text(name)} RLIKE {well_formed}" for name in texts.columns)
-    checked = texts.where(f"assert_true({tests}, {string(f'malformed text in {path}')}) IS NULL")
+    is_well_formed = all_of(_text(name).rlike(_FIELD_PATTERN) for name in texts.columns)
+    checked = texts.where(F.assert_true(is_well_formed, f"malformed text in {path}").isNull())
 
-    def typed(field: T.StructField) -> str:
+    def typed(field: T.StructField) -> Column:
         text = _text(find_field(texts.schema, field.name).name)
-        value = f"IF({text} = {string(NULL_FIELD)}, NULL, {unescaped(text)})"
-        is_text = isinstance(field.dataType, T.StringType)
-        return f"{value if is_text else checked_value(value, field)} AS {quoted(field.name)}"
+        return checked_value(F.when(text != NULL_FIELD, unescaped(text)), field).alias(field.name)
 
-    return checked.selectExpr(*map(typed, schema))
+    return checked.select(*map(typed, schema))
 
 
-def _text(column: str) -> str:
+def _text(column: str) -> Column:
     """The parser hands an empty field over as null; here it is the empty string."""
-    return f"coalesce({quoted(column)}, '')"
+    return F.coalesce(column_at(column), F.lit(""))

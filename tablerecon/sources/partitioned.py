@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tablerecon.functions.expressions import quoted_all
+from tablerecon.functions.columns import quoted_all
 from tablerecon.model import TableSpec
 from tablerecon.session import parallelism
 from tablerecon.sources.versions import VersionedFolder
@@ -22,7 +22,9 @@ class PartitionedTable:
     dropped from the table. Spark's dynamic partition overwrite offers neither.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec, column: str, label: Column):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, column: str, label: Column
+    ):
         self.spark, self.spec, self.column, self.label = spark, spec, column, label
         self._folder = VersionedFolder(spark, location)
 
@@ -42,17 +44,18 @@ class PartitionedTable:
         """Make ``rows`` the content of the partitions ``replacing``, or of the whole table."""
         subfolder = self._folder.new_subfolder()
         # Ranges over label and key give a small partition one file and a huge one many.
-        rows.withColumn(self.column, self.label).repartitionByRange(
+        spread = rows.withColumn(self.column, self.label).repartitionByRange(
             parallelism(self.spark), *quoted_all([self.column, *self.spec.keys])
-        ).write.parquet(self._folder.path_of(subfolder), partitionBy=self.column)
+        )
+        spread.write.parquet(self._folder.path_of(subfolder), partitionBy=self.column)
 
         partitions = {}
         if replacing is not None:
             earlier = self._folder.require_latest()["partitions"]
-            partitions = {label: entry for label, entry in earlier.items() if label not in replacing}
+            partitions = {label: earlier[label] for label in earlier if label not in replacing}
         for name in (self._folder.root / subfolder).names():
             label = unquote(name.partition("=")[2])
             if label in partitions:
-                raise ValueError(f"rows were given for partition {label}, which is not being replaced")
+                raise ValueError(f"partition {label} was given rows but is not being replaced")
             partitions[label] = f"{subfolder}/{name}"
         self._folder.publish({"schema": rows.schema.jsonValue(), "partitions": partitions})

@@ -7,10 +7,10 @@ it. Each part holds whole statements, and a line break never occurs inside a val
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablerecon.functions.expressions import string
+from tablerecon.frames import sums
 from tablerecon.operators.script import BANNERS, Script, comment_text
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.sources.versions import VersionedFolder
@@ -25,6 +25,8 @@ CHECKS_ON = "SET FOREIGN_KEY_CHECKS=@OLD_FOREIGN_KEY_CHECKS;"
 ENVELOPE = (CHECKS_OFF, UTC_ON, BEGIN, COMMIT, UTC_OFF, CHECKS_ON)
 
 _ANNOUNCEMENT = "-- Statements: "
+_LANDMARK_PATTERN = f"^(?:SET |USE |BEGIN;|COMMIT;|{'|'.join(BANNERS.values())})"
+_OPENING_PATTERN = "^(?:DELETE FROM|UPDATE|INSERT INTO) `(?:[^`]|``)*+`"
 
 
 def write_script(
@@ -39,12 +41,11 @@ def write_script(
     The envelope is written even when nothing differs. Instants are written in UTC, so a
     script that holds any also switches its session to UTC.
     """
-    n_statements = sum(section.n_statements for section in script.sections)
     head = [
         "-- Sync script written by tablerecon",
         f"-- Source: {comment_text(source_name)}",
         f"-- Target: {comment_text(target_name)}",
-        f"{_ANNOUNCEMENT}{n_statements}",
+        f"{_ANNOUNCEMENT}{script.n_statements}",
         "-- This changes and deletes rows of the target. Make a backup before you run it.",
         "",
         CHECKS_OFF,
@@ -56,7 +57,7 @@ def write_script(
 
     subfolder = output.new_subfolder()
     folder = output.root / subfolder
-    if n_statements:
+    if script.n_statements:
         script.lines().write.text(folder.path)
     (folder / "head.sql").write_text("\n".join(head) + "\n")
     (folder / "tail.sql").write_text("\n".join(tail) + "\n")
@@ -78,7 +79,8 @@ def read_statements(spark: SparkSession, location: str) -> DataFrame:
     records = spark.read.text(script_path(spark, location), lineSep=";\n")
     bare = F.regexp_replace("value", r"\A(?:--[^\n]*+|\n)++", "").alias("statement")
     announced = F.regexp_extract("value", rf"\A(?:--[^\n]*+\n)*?{_ANNOUNCEMENT}(\d+)", 1)
-    return records.select(bare, announced.try_cast("long").alias("n_announced")).where("statement != ''")
+    statements = records.select(bare, announced.try_cast("long").alias("n_announced"))
+    return statements.where(F.col("statement") != "")
 
 
 def read_outline(spark: SparkSession, location: str) -> DataFrame:
@@ -88,28 +90,25 @@ def read_outline(spark: SparkSession, location: str) -> DataFrame:
     before the next such line. The statements of a section are counted where they are read,
     so only a few rows per table are brought together to be ordered.
     """
-    banner = "|".join(BANNERS.values())
-    landmark = string(f"^(?:SET |USE |BEGIN;|COMMIT;|{banner})")
-    opening = string("^(?:DELETE FROM|UPDATE|INSERT INTO) `(?:[^`]|``)*+`")
-    lines = spark.read.text(script_path(spark, location), lineSep="\n").selectExpr(
-        "_metadata.file_name AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS line_no",
-        f"IF(value RLIKE {landmark}, value, NULL) AS line_text",
-        f"regexp_extract(value, {opening}, 0) AS opening",
+    line = F.col("value")
+    lines = spark.read.text(script_path(spark, location), lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.when(line.rlike(_LANDMARK_PATTERN), line).alias("line_text"),
+        F.regexp_extract(line, _OPENING_PATTERN, 0).alias("opening"),
     )
+    opens_statement = F.col("opening") != ""
     runs = (
-        lines.where("line_text IS NOT NULL OR opening != ''")
+        lines.where(F.isnotnull("line_text") | opens_statement)
         .groupBy("file", "block", "line_text", "opening")
-        .agg(F.expr("min(line_no) AS line_no"), F.expr("count_if(opening != '') AS n_statements"))
+        .agg(F.min("line_no").alias("line_no"), F.count_if(opens_statement).alias("n_statements"))
         .groupBy("line_text", "opening")
-        .agg(
-            F.expr("min(struct(file, block, line_no)) AS start"),
-            F.expr("sum(n_statements) AS n_statements"),
-        )
+        .agg(F.min(F.struct("file", "block", "line_no")).alias("start"), *sums("n_statements"))
     )
+    landmarks_so_far = F.count("line_text").over(Window.orderBy("start")).cast("int")
     return (
-        runs.selectExpr("*", "CAST(count(line_text) OVER (ORDER BY start) AS INT) AS seq_no")
+        runs.withColumn("seq_no", landmarks_so_far)
         .groupBy("seq_no")
-        .agg(F.expr("max(line_text) AS line_text"), F.expr("sum(n_statements) AS n_statements"))
+        .agg(F.max("line_text").alias("line_text"), *sums("n_statements"))
     )

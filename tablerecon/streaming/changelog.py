@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablerecon.functions.expressions import quoted, quoted_all, struct_of, values_of
+from tablerecon.frames import sums
+from tablerecon.functions.columns import column_at, columns_of, quoted_all
 from tablerecon.functions.times import epoch_micros, hour_start
 from tablerecon.model import DELETE, INSERT, UPDATE, TableSpec
 from tablerecon.operators.changelog import LogLayout, log_changes, valid_entries
@@ -41,14 +42,14 @@ class Replica(StreamJob):
 
     def seed(self, table: DataFrame) -> None:
         """Store the rows that the log starts from; a later call changes nothing."""
-        rows = table.selectExpr(*quoted_all(self.layout.keys + self.layout.values))
+        rows = table.select(*quoted_all(self.layout.keys + self.layout.values))
         self._copy.create(rows.schema, rows)
 
     def result(self) -> DataFrame:
         """The current rows, with the deciding entry's ``last_position``, null if untouched."""
         copy, latest = self._copy.read(), self._latest.read()
-        alive = latest.where(f"{quoted(self.layout.action)} != 'delete'").selectExpr(
-            *quoted_all(copy.columns), f"{quoted(self.layout.position)} AS last_position"
+        alive = latest.where(column_at(self.layout.action) != DELETE).select(
+            *quoted_all(copy.columns), column_at(self.layout.position).alias("last_position")
         )
         untouched = rows_to_insert(copy, latest, self.layout.keys)
         return alive.unionByName(untouched, allowMissingColumns=True)
@@ -64,7 +65,7 @@ class Replica(StreamJob):
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self._latest.merge_batch(self._deciding(batch.where(self.layout.is_valid)), batch_id)
-        self._quarantine.merge_batch(batch.where(f"NOT {self.layout.is_valid}"), batch_id)
+        self._quarantine.merge_batch(batch.where(~self.layout.is_valid), batch_id)
 
     def _deciding(self, entries: DataFrame) -> DataFrame:
         return latest_rows(entries, self.layout.keys, self.layout.position)
@@ -92,8 +93,8 @@ class StatementFeed(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = log_changes(stream.where(self.layout.is_valid), self.layout)
-        statements = render_changes(changes, self.spec, self.style).selectExpr(
-            "CAST(position AS BIGINT) AS position", "text AS statement"
+        statements = render_changes(changes, self.spec, self.style).select(
+            F.col("position").cast("long"), F.col("text").alias("statement")
         )
         once = statements.dropDuplicates(["position"])
         return once.writeStream.format("parquet").option("path", self._statements)
@@ -122,8 +123,8 @@ class RunningChecksums(StreamJob):
 
     def seed(self, table: DataFrame) -> None:
         """Store the checksums of the rows that the log starts from, unless that was done."""
-        sums = self._sums_of(table.selectExpr("*", "1L AS __sign"))
-        self._checksums.create(sums.schema, sums)
+        checksums = self._sums_of(table.withColumn("__sign", F.lit(1)))
+        self._checksums.create(checksums.schema, checksums)
 
     def result(self) -> DataFrame:
         """One row per range that was ever touched."""
@@ -133,22 +134,21 @@ class RunningChecksums(StreamJob):
         return valid_entries(stream, self.layout).writeStream.foreachBatch(self._merge)
 
     def _merge(self, entries: DataFrame, batch_id: int) -> None:
-        images = entries.selectExpr(f"""inline(array(
-            struct({self.layout.new_image(entries)} AS image, 1L AS sign),
-            struct({self.layout.old_image(entries)} AS image, -1L AS sign)))""")
-        rows = images.where("image IS NOT NULL").selectExpr("image.*", "sign AS __sign")
-        self._checksums.merge_batch(self._sums_of(rows), batch_id)
+        added = F.struct(self.layout.new_image(entries).alias("image"), F.lit(1).alias("__sign"))
+        removed = F.struct(self.layout.old_image(entries).alias("image"), F.lit(-1).alias("__sign"))
+        images = entries.select(F.inline(F.array(added, removed))).where(F.isnotnull("image"))
+        self._checksums.merge_batch(self._sums_of(images.select("image.*", "__sign")), batch_id)
 
     def _sums_of(self, rows: DataFrame) -> DataFrame:
-        hashed = with_digest_halves(rows, values_of(rows, self.columns), NULL_MARKED_SUM_TEXT, "md5")
+        hashed = with_digest_halves(rows, self.columns, NULL_MARKED_SUM_TEXT, "md5")
         shares = (
-            F.expr(f"__sign * {share} AS {figure}")
-            for share, figure in zip(["1", *digest_words()], self._FIGURES)
+            (F.col("__sign") * share).alias(figure)
+            for share, figure in zip([F.lit(1), *digest_words()], self._FIGURES)
         )
         return self._added_up(hashed.select(self.range_id.alias("range_id"), *shares))
 
     def _added_up(self, parts: DataFrame) -> DataFrame:
-        return parts.groupBy("range_id").agg(*(F.expr(f"sum({f}) AS {f}") for f in self._FIGURES))
+        return parts.groupBy("range_id").agg(*sums(*self._FIGURES))
 
 
 class ChangeMonitor(StreamJob):
@@ -171,28 +171,28 @@ class ChangeMonitor(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         layout = self.layout
-        committed, received = values_of(stream, [layout.committed, layout.received])
-        lag = f"{epoch_micros(received)} - {epoch_micros(committed)}"
-        entries = stream.selectExpr(
-            f"{hour_start(committed)} AS hour_start",
-            f"{quoted(layout.position)} AS position",
-            f"{struct_of(values_of(stream, layout.keys))} AS key",
-            f"IF({layout.is_valid}, {quoted(layout.action)}, 'invalid') AS action",
-            f"IF({layout.is_valid}, {lag}, NULL) AS lag",
-        )
-        # A stream has no count(DISTINCT). So a valid entry states two facts, that it happened
+        committed, received = columns_of(stream, [layout.committed, layout.received])
+        # A stream has no countDistinct. So a valid entry states two facts, that it happened
         # and that its key changed in its hour, and one deduplication lets each fact pass once.
-        facts = entries.selectExpr(
-            "hour_start",
-            """inline(slice(array(
-                struct(action AS fact, position, NULL AS key, lag),
-                struct('key' AS fact, NULL AS position, key, NULL AS lag)
-            ), 1, IF(action = 'invalid', 1, 2)))""",
-        ).dropDuplicates(["hour_start", "position", "key"])
-        figures = [
-            *(f"count_if(fact = '{op}') AS n_{op}" for op in (INSERT, UPDATE, DELETE, "invalid")),
-            "count_if(fact = 'key') AS n_keys",
-            f"count_if(lag > {self.late_after // timedelta(microseconds=1)}L) AS n_late",
-            "max(lag) AS max_lag_micros",
-        ]
-        return self._hours.writer(facts.groupBy("hour_start").agg(*map(F.expr, figures)))
+        stated = F.when(layout.is_valid, F.array(column_at(layout.action), F.lit("key")))
+        fact, is_about_key = F.col("__fact"), F.col("__fact") == "key"
+        lag = epoch_micros(received) - epoch_micros(committed)
+        facts = (
+            stream.withColumn("__fact", F.explode(stated.otherwise(F.array(F.lit("invalid")))))
+            .select(
+                fact,
+                hour_start(committed).alias("hour_start"),
+                F.when(~is_about_key, column_at(layout.position)).alias("position"),
+                F.when(is_about_key, layout.key(stream)).alias("key"),
+                F.when(fact.isin(INSERT, UPDATE, DELETE), lag).alias("lag"),
+            )
+            .dropDuplicates(["hour_start", "position", "key"])
+        )
+        kinds = (INSERT, UPDATE, DELETE, "invalid")
+        hours = facts.groupBy("hour_start").agg(
+            *(F.count_if(fact == kind).alias(f"n_{kind}") for kind in kinds),
+            F.count_if(is_about_key).alias("n_keys"),
+            F.count_if(F.col("lag") > self.late_after // timedelta(microseconds=1)).alias("n_late"),
+            F.max("lag").alias("max_lag_micros"),
+        )
+        return self._hours.writer(hours)

@@ -9,9 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
-from tablerecon.functions.expressions import values_of
+from tablerecon.functions.columns import column_of
 from tablerecon.operators.copies import ExportLayout, diff_origins
-from tablerecon.operators.diff import as_inserts, diff_table, invert_changes, without_equal_rows
+from tablerecon.operators.diff import (
+    as_inserts,
+    diff_table,
+    invert_changes,
+    only_changes,
+    without_equal_rows,
+)
 from tablerecon.operators.rowsets import rows_in_both, rows_to_insert
 from tablerecon.operators.schema import align_columns
 from tablerecon.streaming.job import StreamJob
@@ -40,7 +46,7 @@ class ArrivingDiff(StreamJob):
 
     def result(self) -> DataFrame:
         """The change set so far; it is whole after :meth:`finish`."""
-        changes = self._delivered.read().where("op != 'identical'")
+        changes = only_changes(self._delivered.read())
         return changes.union(self._deletes.read()) if self._deletes.exists else changes
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -60,11 +66,11 @@ class ArrivingDiff(StreamJob):
 
     def _target_near(self, batch: DataFrame) -> DataFrame:
         """Exports tend to come in key order, and then a batch's range skips most target files."""
-        key = values_of(batch, self.keys)[0]
+        key = column_of(batch, self.keys[0])
         if not isinstance(key.type, (T.IntegralType, T.StringType, T.DateType)):
             return self.target
-        lowest, highest = batch.selectExpr(f"min({key.sql})", f"max({key.sql})").first()
-        return self.target.where(F.expr(key.sql).between(F.lit(lowest), F.lit(highest)))
+        lowest, highest = batch.agg(F.min(key.value), F.max(key.value)).first()
+        return self.target.where(key.value.between(F.lit(lowest), F.lit(highest)))
 
 
 class TwoSidedMatch(StreamJob):
@@ -87,7 +93,10 @@ class TwoSidedMatch(StreamJob):
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         lines = self.layout.fingerprinted(stream)
-        verdicts = diff_origins(lines, self.layout, self.source, self.target).selectExpr(
-            "key.*", "op", "new_line AS source_line", "old_line AS target_line"
+        verdicts = diff_origins(lines, self.layout, self.source, self.target).select(
+            "key.*",
+            "op",
+            F.col("new_line").alias("source_line"),
+            F.col("old_line").alias("target_line"),
         )
         return self._verdicts.writer(verdicts)

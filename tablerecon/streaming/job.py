@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablerecon.functions.columns import total_of
 from tablerecon.operators.ordering import split_points
 from tablerecon.sources.filesystem import Location
 
@@ -15,6 +16,8 @@ DEFAULT_DELIVERIES = 3
 # A large delivery is cut into several micro-batches of at most this size.
 MAX_BATCH_BYTES = 2**38
 
+_DELIVERY = "backfill_delivery"
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its results under one location.
@@ -28,7 +31,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Follow a stream until stopped; ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self._writer(stream).option("checkpointLocation", (self.location / "progress").path)
+        progress = self.location / "progress"
+        writer = self._writer(stream).option("checkpointLocation", progress.path)
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -45,19 +49,17 @@ class StreamJob(ABC):
 
 
 def backfill(
-    job: StreamJob, rows: DataFrame, order: str, deliveries: int = DEFAULT_DELIVERIES
+    job: StreamJob, rows: DataFrame, order: Column, deliveries: int = DEFAULT_DELIVERIES
 ) -> None:
     """Feed a table at rest through a new job, in several deliveries.
 
-    ``order`` is Spark SQL for an integer that says which rows come first.
-    The job stops after each delivery and restarts from its saved progress for the next.
+    ``order`` is an integer that says which rows come first. The job stops after each delivery
+    and restarts from its saved progress for the next.
     """
-    cuts = split_points(rows.selectExpr(f"{order} AS place"), "place", deliveries).collect()
-    delivery = " + ".join(["0", *(f"IF({order} > {cut.boundary}L, 1, 0)" for cut in cuts)])
+    cuts = split_points(rows.select(order.alias("place")), "place", deliveries).collect()
+    delivery = total_of((order > cut.boundary).eqNullSafe(True).cast("int") for cut in cuts)
     waiting, arrived = job.location / "backfill/waiting", job.location / "backfill/arrived"
-    rows.selectExpr("*", f"{delivery} AS backfill_delivery").write.parquet(
-        waiting.path, partitionBy="backfill_delivery"
-    )
+    rows.withColumn(_DELIVERY, delivery).write.parquet(waiting.path, partitionBy=_DELIVERY)
     arrived.make_folder()
     stream = (
         job.spark.readStream.schema(rows.schema)
@@ -65,7 +67,7 @@ def backfill(
         .parquet(arrived.path)
     )
     for number in range(deliveries):
-        folder = waiting / f"backfill_delivery={number}"
+        folder = waiting / f"{_DELIVERY}={number}"
         if folder.exists():
             folder.move_to(arrived / str(number))
         job.catch_up(stream)

@@ -1,7 +1,7 @@
 import pytest
-from pyspark.sql import SparkSession
 
 from tablerecon.operators import ordering, skew
+from tablerecon.session import build_session
 from tests.made_up_listings import write_awkward_listings, write_one_sided_listings
 from tests.support import Listings, data_folder
 
@@ -11,16 +11,17 @@ MADE_UP = {"awkward": write_awkward_listings, "one_sided": write_one_sided_listi
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose zone has daylight saving time, so that results must not depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        }
     )
     session.sparkContext.setLogLevel("OFF")
     return session

@@ -9,8 +9,8 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tablerecon.functions.columns import all_of, columns_of, constant_array
 from tablerecon.functions.equality import within, within_share
-from tablerecon.functions.expressions import string, values_of
 from tablerecon.functions.hashing import digest, fingerprint_halves
 from tablerecon.functions.literals import (
     LITERAL_PATTERN,
@@ -94,10 +94,10 @@ def test_every_type_has_one_text_and_one_literal(spelled, either_sql_mode):
 @pytest.mark.parametrize("quote_all", [False, True])
 def test_literals_read_back_as_their_values(spelled, quote_all):
     tokens = sql_literals(spelled, quote_all=quote_all)
-    pattern = string(rf"\A{LITERAL_PATTERN}\z")
-    assert all(map(all, tokens.selectExpr(*(f"{c} RLIKE {pattern}" for c in tokens.columns)).collect()))
-    read_back = tokens.selectExpr(
-        *(f"{checked_value(literal_text(f.name), f)} AS {f.name}" for f in spelled.schema)
+    is_literal = all_of(F.col(name).rlike(rf"\A{LITERAL_PATTERN}\z") for name in tokens.columns)
+    assert tokens.where(is_literal).count() == 2
+    read_back = tokens.select(
+        *(checked_value(literal_text(F.col(field.name)), field) for field in spelled.schema)
     )
     assert read_back.collect() == spelled.collect()
 
@@ -106,20 +106,21 @@ def test_literals_read_back_as_their_values(spelled, quote_all):
 def test_numbers_without_a_literal_fail_the_job(spark, number):
     rows = frame(spark, "x double", [(number,)])
     with pytest.raises(PySparkException, match="NaN or infinity"):
-        rows.selectExpr(literal(values_of(rows)[0])).collect()
+        rows.select(literal(columns_of(rows)[0])).collect()
 
 
 @settings(max_examples=10, deadline=None)
 @given(st.lists(st.text("\\'\"\0\n\r\x1a0nrZ/é", max_size=8), min_size=50, max_size=50))
 def test_escaping_is_undone_exactly(spark, texts):
     rows = frame(spark, "text string", [(text,) for text in texts + AWKWARD_TEXTS])
-    for row in rows.selectExpr("text", escaped("text"), unescaped(escaped("text"))).collect():
+    for row in rows.select("text", escaped(rows.text), unescaped(escaped(rows.text))).collect():
         assert row[2] == row[0]
         assert not set(row[1]) & set("\0\n\r\x1a")
 
 
 def test_any_text_can_be_a_spark_constant(spark):
-    assert list(spark.range(1).selectExpr(*map(string, AWKWARD_TEXTS)).first()) == AWKWARD_TEXTS
+    (texts,) = spark.range(1).select(constant_array(AWKWARD_TEXTS, "string")).first()
+    assert texts == AWKWARD_TEXTS
 
 
 def test_names_are_left_bare_only_if_they_are_plain_words():
@@ -138,28 +139,29 @@ def test_row_encodings(spark):
 
 def test_only_the_safe_forms_tell_lookalike_rows_apart(spark):
     rows = frame(spark, "a string, b string", LOOKALIKE_ROWS)
-    values = values_of(rows)
-    forms = [plain()(values), null_marked()(values), unambiguous(values), *fingerprint_halves(values)]
-    counts = rows.selectExpr(*(f"count(DISTINCT {form})" for form in forms)).first()
+    values = columns_of(rows)
+    texts = [encode(values) for encode in (plain(), null_marked(), unambiguous)]
+    counts = rows.agg(*map(F.count_distinct, texts + fingerprint_halves(values))).first()
     assert [count == len(LOOKALIKE_ROWS) for count in counts] == [False, False, True, True, True]
 
 
 def test_fingerprints_ignore_the_width_of_integers(spark):
     rows = frame(spark, "narrow int, wide bigint", [(7, 7)])
-    narrow, wide = (fingerprint_halves([value])[0] for value in values_of(rows))
-    assert rows.selectExpr(f"{narrow} = {wide}").first()[0]
+    narrow, wide = (fingerprint_halves([value])[0] for value in columns_of(rows))
+    assert rows.select(narrow == wide).first()[0]
 
 
-def test_an_unknown_hash_is_refused():
+def test_an_unknown_hash_is_refused(spark):
     with pytest.raises(ValueError, match="crc32"):
-        digest("text", "crc32")
+        digest(F.col("text"), "crc32")
 
 
 def test_key_buckets_and_ranges(spark):
     buckets = {0: "+000", 999_999: "+000", 1_000_000: "+001", -1: "-000", 1_234_567_890: "+123"}
     buckets |= {-(2**63): "-922", 2**63 - 1: "+922", -1000: "-000", -1001: "-000"}
     keys = frame(spark, "id bigint", [(key,) for key in buckets])
-    for key, bucket, range_id in keys.select("id", key_bucket("id"), key_range("id", 1000)).collect():
+    labelled = keys.select("id", key_bucket("id"), key_range("id", 1000))
+    for key, bucket, range_id in labelled.collect():
         assert (bucket, range_id) == (buckets[key], key // 1000)
 
 

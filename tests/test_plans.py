@@ -1,6 +1,7 @@
 """Whole jobs: what they publish, and what they leave alone."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -60,8 +61,11 @@ def test_a_stopped_run_resumes_without_redoing_finished_tables(spark, source, ta
     with pytest.raises(LocationError, match="not complete"):
         read_change_sets(spark, str(tmp_path))
 
+    with pytest.raises(LocationError, match="compares live with copy"):
+        store_change_sets(source, replace(target, name="another"), str(tmp_path))
+
     # Comparing the source with itself shows which tables the second run really compares.
-    assert store_change_sets(source, source, str(tmp_path))
+    assert store_change_sets(source, replace(source, name=target.name), str(tmp_path))
     stored = read_change_sets(spark, str(tmp_path))
     found = {name: (table.run_no, table.changes.count()) for name, table in stored.items()}
     assert found == {"a": (1, 3), "b": (2, 0), "c": (2, 0)}

@@ -12,7 +12,13 @@ from tablerecon.operators.checksums import exact_sum
 from tablerecon.operators.ordering import order_by_key_hash
 from tablerecon.operators.rowsets import rows_to_delete
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
-from tablerecon.operators.skew import OrderedGroups, Running, look_up
+from tablerecon.operators.skew import (
+    Neighbour,
+    RunningMin,
+    RunningSum,
+    SplitWindow,
+    salted_left_join,
+)
 from tablerecon.operators.unique import update_waves
 from tablerecon.sources.scratch import store
 from tests import brute_force
@@ -31,13 +37,13 @@ def skewed(spark):
 
 @pytest.mark.parametrize("by", [["grp"], []])
 def test_split_windows_equal_plain_windows(skewed, split_early, by):
-    groups = OrderedGroups.of(skewed, by, ["place"])
+    groups = SplitWindow.of(skewed, by, ["place"])
     result = groups.annotate(
         skewed,
         **{
-            f"{fold}_{after}": Running(fold, "amount", after)
+            f"{figure.__name__}_{after}": figure(F.col("amount"), after)
             for after in (False, True)
-            for fold in ("sum", "min", "nearest")
+            for figure in (RunningSum, RunningMin, Neighbour)
         },
     )
     window = f"PARTITION BY {by[0] if by else 0} ORDER BY place"
@@ -51,13 +57,13 @@ def test_split_windows_equal_plain_windows(skewed, split_early, by):
         f"lead(amount) OVER ({window})",
     )
     assert bag(result) == bag(expected)
-    largest_block = skewed.groupBy(*by, F.expr(groups.block)).count().agg(F.max("count")).first()[0]
+    largest_block = skewed.groupBy(*by, groups.block).count().agg(F.max("count")).first()[0]
     assert largest_block <= (300 if by else 900) / 6
 
 
 def test_salted_lookup_equals_a_left_join(spark, skewed, split_early):
     facts = spark.range(100).selectExpr("id AS grp", "id * 2 AS fact")
-    salted = look_up(skewed, facts, ["grp"], salt_by="place")
+    salted = salted_left_join(skewed, facts, ["grp"], salt_by="place")
     assert "__salt" in plan_of(salted)
     assert bag(salted) == bag(skewed.join(facts, "grp", "left"))
 
@@ -76,7 +82,7 @@ def test_files_follow_the_numbering_however_the_input_is_split(spark, tmp_path,
 def test_word_sums_survive_more_rows_than_a_bigint_sum_would(spark):
     # Each made-up "word" stands for the sum of a billion rows.
     words = spark.range(8).selectExpr(f"{2**62 + 12345}L AS word")
-    assert words.selectExpr(exact_sum("word")).first()[0] == str(8 * (2**62 + 12345))
+    assert words.agg(exact_sum(words.word)).first()[0] == str(8 * (2**62 + 12345))
 
 
 def waves_of(spark, renames):

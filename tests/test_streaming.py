@@ -66,7 +66,7 @@ def test_results_do_not_depend_on_how_rows_arrive(spark, awkward, tmp_path, name
 
     assert bag(job.result()) == bag(awkward.rows(sql))
     if kind is Replica:
-        assert bag(job.quarantine()) == bag(rows.where(f"NOT {SCHEDULE_LOG.is_valid}").distinct())
+        assert bag(job.quarantine()) == bag(rows.where(~SCHEDULE_LOG.is_valid).distinct())
 
 
 def test_deletes_wait_until_the_source_is_complete(spark, tmp_path):
