@@ -15,7 +15,7 @@ from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.summary import database_summary, table_summary
 from tablerecon.plans.apply import sync_database
 from tablerecon.plans.replay import replay_script
-from tablerecon.plans.script import rollback_script, sync_script
+from tablerecon.plans.script import full_load_script, rollback_script, sync_script, two_step_scripts
 from tablerecon.sources.databases import scan_database
 
 __all__ = [
@@ -37,6 +37,7 @@ __all__ = [
     "diff_pair",
     "diff_table",
     "diff_table_pruned",
+    "full_load_script",
     "list_changes",
     "pair_tables",
     "replay_script",
@@ -45,4 +46,5 @@ __all__ = [
     "sync_database",
     "sync_script",
     "table_summary",
+    "two_step_scripts",
 ]

@@ -27,7 +27,13 @@ from tablerecon.operators.summary import count_changes
 from tablerecon.plans.apply import sync_database
 from tablerecon.plans.replay import replay_script
 from tablerecon.plans.resume import store_change_sets
-from tablerecon.plans.script import WrittenScript, full_load_script, rollback_script, sync_script
+from tablerecon.plans.script import (
+    WrittenScript,
+    full_load_script,
+    rollback_script,
+    sync_script,
+    two_step_scripts,
+)
 from tablerecon.session import build_session, concurrent_map
 from tablerecon.sources.databases import scan_database
 
@@ -35,6 +41,7 @@ FAILED = 1
 OUT_OF_SYNC = 3
 
 _CHECKSUMS = {"sum": checksum_sum, "null-marked": checksum_sum_nullsafe, "xor": checksum_xor}
+_SPEC_FIELDS = {"keys": list, "unique": list, "as_set": bool}
 _LOCATION_HELP = "a folder, a path with {table} in its last part, catalog:<schema> or a JDBC URL"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -43,11 +50,16 @@ Command = Callable[[SparkSession, argparse.Namespace], int | None]
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
+    return run_command(args.run, args)
+
+
+def run_command(run: Command, args: argparse.Namespace) -> int:
+    """Start a session, run a command in it, and turn an error into a message and a status."""
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tablerecon").setLevel(logging.INFO if args.progress else logging.WARNING)
     spark = build_session({"spark.ui.showConsoleProgress": str(args.progress).lower()})
     try:
-        return args.run(spark, args) or 0
+        return run(spark, args) or 0
     except (ReconError, PySparkException, Py4JError) as error:
         print(f"error: {error}", file=sys.stderr)
         return FAILED
@@ -55,7 +67,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _script(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the SQL script that makes the target equal the source."""
-    _report_script(sync_script(*_both(spark, args), args.output, _style(args)))
+    if args.two_steps:
+        for written in two_step_scripts(*_both(spark, args), args.output, _style(args)).values():
+            _report_script(written)
+    else:
+        _report_script(sync_script(*_both(spark, args), args.output, _style(args)))
 
 
 def _rollback(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -105,7 +121,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(run: Command, *sides: str, writes: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        options.set_defaults(run=run)
+        options.set_defaults(run=run, leading_side=sides[0])
         for side in sides:
             options.add_argument(f"--{side}", required=True, help=_LOCATION_HELP)
             options.add_argument(f"--{side}-name", help="the database's name in a script")
@@ -125,10 +141,15 @@ def _parser() -> argparse.ArgumentParser:
             metavar="FILE",
             help='JSON such as {"person": {"keys": ["id"], "unique": ["email"]}}',
         )
+        options.add_argument("--tables", nargs="+", metavar="NAME", help="only these tables")
         options.add_argument("--progress", action="store_true", help="report on every step")
         return options
 
-    _add_style(command(_script, "source", "target"))
+    script = command(_script, "source", "target")
+    script.add_argument(
+        "--two-steps", action="store_true", help="first free the unique values that rows exchange"
+    )
+    _add_style(script)
     _add_style(command(_rollback, "source", "target"))
     load = command(_load, "source")
     load.add_argument("--target-name", required=True, help="the database to fill")
@@ -183,10 +204,13 @@ def _json_file(path: str) -> dict:
 def _specs_file(path: str) -> list[TableSpec]:
     specs = []
     for name, entry in _json_file(path).items():
-        is_entry = isinstance(entry, dict) and entry.keys() <= {"keys", "unique"}
-        if not is_entry or not all(isinstance(columns, list) for columns in entry.values()):
-            raise argparse.ArgumentTypeError(f'table {name} needs lists "keys" and "unique"')
-        specs.append(TableSpec(name, **{role: tuple(columns) for role, columns in entry.items()}))
+        if not isinstance(entry, dict) or any(
+            type(value) is not _SPEC_FIELDS.get(field) for field, value in entry.items()
+        ):
+            problem = f'table {name} takes the lists "keys" and "unique" and the flag "as_set"'
+            raise argparse.ArgumentTypeError(problem)
+        keys, unique = (tuple(entry.get(role, ())) for role in ("keys", "unique"))
+        specs.append(TableSpec(name, keys, unique, entry.get("as_set", False)))
     return specs
 
 
@@ -199,6 +223,8 @@ def _open(spark: SparkSession, args: argparse.Namespace, side: str) -> Database:
         file_format=given[f"{side}_format"],
         options=given[f"{side}_options"],
     )
+    if args.tables and side == args.leading_side:
+        found = found.only(*args.tables)
     return replace(found, name=given[f"{side}_name"] or found.name)
 
 

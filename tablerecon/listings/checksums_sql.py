@@ -75,10 +75,11 @@ SLOT_RANGE_VERDICTS = f"""
 
 TABLE_VERDICTS = stacked(
     lambda table: f"""
-        SELECT '{table}' AS table_name, count(*) FILTER (op != 'delete') AS source_cnt,
-            count(*) FILTER (op != 'insert') AS target_cnt,
-            count(*) FILTER (op != 'identical') = 0 AS in_sync
-        FROM {compared(table)}"""
+        SELECT *, source_cnt = target_cnt AND NOT EXISTS (
+            FROM src_{table} EXCEPT ALL SELECT {", ".join(COLUMNS[table])} FROM tgt_{table}
+        ) AS in_sync
+        FROM (SELECT '{table}' AS table_name, (SELECT count(*) FROM src_{table}) AS source_cnt,
+                (SELECT count(*) FROM tgt_{table}) AS target_cnt)"""
 )
 
 SLOT_CHANGES_BY_RANGE = f"""

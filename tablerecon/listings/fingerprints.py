@@ -71,12 +71,11 @@ def hash_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspect_row_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both versions of the people whose date of death differs, beside the texts to be hashed."""
     changes = diff_pair(read_pair(spark, data_dir, PERSON), shared_only=True)
-    versions = (
-        changes.where(F.array_contains("changed", "dtdeath"))
-        .select(F.col("new").alias("source"), F.col("old").alias("target"))
-        .unpivot([], ["source", "target"], "side", "version")
-        .select("side", "version.*")
+    sides = F.array(
+        F.struct(F.lit("source").alias("side"), "new.*"),
+        F.struct(F.lit("target").alias("side"), "old.*"),
     )
+    versions = changes.where(F.array_contains("changed", "dtdeath")).select(F.inline(sides))
     texts = {
         "marked_text": (["nid", "dtdeath"], null_marked()),
         "plain_text": (["nid", "dtdeath", "strname"], plain()),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.frames import labelled, union_all
+from tablerecon.functions.columns import columns_of
+from tablerecon.functions.hashing import key_text
 from tablerecon.functions.times import month_label
 from tablerecon.listings.tables import (
     CHANNEL,
@@ -19,8 +21,15 @@ from tablerecon.listings.tables import (
     read_pairs,
     read_table,
 )
-from tablerecon.operators import key_discovery, matching, profiles, relations, schema, summary
-from tablerecon.operators.causes import text_difference_causes
+from tablerecon.operators import (
+    causes,
+    key_discovery,
+    matching,
+    profiles,
+    relations,
+    schema,
+    summary,
+)
 from tablerecon.operators.diff import diff_cells, diff_pair, diff_table
 
 ORDER_LINE_CANDIDATES = ("l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_shipdate")
@@ -63,7 +72,17 @@ def difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     people = read_pair(spark, data_dir, PERSON)
     texts = people.source.select("nid", "strname", "strdescription")
     cells = diff_cells(diff_table(texts, people.target, people.keys, shared_only=True))
-    return text_difference_causes(cells).select("nid", "column_name", "cause")
+    return causes.text_difference_causes(cells).select("nid", "column_name", "cause")
+
+
+def moved_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of columns between which values have slipped in the target, and how often."""
+    return _explain_updates(spark, data_dir, causes.moved_values, ["first_key"])
+
+
+def systematic_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts by which several of the target's numbers, dates or times are off alike."""
+    return _explain_updates(spark, data_dir, causes.systematic_shifts, ["first_key", "last_key"])
 
 
 def drift_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,3 +140,18 @@ def discover_keys(
 ) -> DataFrame:
     """The smallest column sets that could be the key of a table that declares none."""
     return key_discovery.discover_keys(read_table(spark, data_dir, table), candidates)
+
+
+def _explain_updates(
+    spark: SparkSession,
+    data_dir: str,
+    explain: Callable[[DataFrame], DataFrame],
+    key_columns: Sequence[str],
+) -> DataFrame:
+    """Stack a report on each table's updates. Their keys differ in type, so they become text."""
+    reports = []
+    for pair in read_pairs(spark, data_dir, CHANNEL, CREDIT, PERSON, SCHEDULE):
+        report = explain(diff_pair(pair, shared_only=True))
+        texts = {name: key_text(columns_of(report, within=name)) for name in key_columns}
+        reports.append(labelled(report.withColumns(texts), table_name=pair.name))
+    return union_all(reports)

@@ -9,6 +9,7 @@ from tablerecon.listings.sql_parts import (
     VALUES,
     compared,
     each,
+    joined,
     stacked,
     text,
 )
@@ -126,13 +127,56 @@ TEXT_DIFFERENCE_CAUSES = rf"""
             WHEN lower(ours) = lower(theirs) THEN 'letter_case'
             WHEN nfc_normalize(ours) = nfc_normalize(theirs) THEN 'unicode_form'
             WHEN theirs = array_to_string(
-                [chr(CAST('0x' || byte AS INT)) FOR byte IN regexp_extract_all(hex(ours), '..')], '')
+                [chr(CAST('0x' || b AS INT)) FOR b IN regexp_extract_all(hex(ours), '..')], '')
                 THEN 'encoding'
             WHEN starts_with(ours, theirs) THEN 'truncated'
             ELSE 'edited'
         END AS cause
     FROM ({_DIFFERING_TEXTS})"""
 
+
+def _changed_cells(table: str) -> str:
+    """One row per differing cell, with both texts and, where the type has one, the distance."""
+
+    def cells(column: str) -> str:
+        ours, theirs = f"new_{column}", f"old_{column}"
+        if column.startswith("str"):
+            shift, unit = "NULL", ""
+        elif column in ("dtstart", "dtend"):
+            shift, unit = f"epoch_us({ours}) - epoch_us({theirs})", "microsecond"
+        elif column.startswith("dt"):
+            shift, unit = f"{ours} - {theirs}", "day"
+        else:
+            shift, unit = f"CAST({ours} AS HUGEINT) - {theirs}", "one"
+        return f"""
+            SELECT row({", ".join(KEYS[table])}) AS key, {joined("-", KEYS[table])} AS key_text,
+                '{column}' AS column_name, {text(ours)} AS new_text, {text(theirs)} AS old_text,
+                TRY_CAST({shift} AS BIGINT) AS shift, '{unit}' AS unit
+            FROM updates WHERE {ours} IS DISTINCT FROM {theirs}"""
+
+    updates = f"FROM {compared(table)} WHERE op = 'update'"
+    return f"WITH updates AS MATERIALIZED ({updates}) {stacked(cells, VALUES[table])}"
+
+
+MOVED_VALUES = stacked(
+    lambda table: f"""
+        WITH cells AS ({_changed_cells(table)})
+        SELECT '{table}' AS table_name, a.column_name, b.column_name AS found_in,
+            count(*) AS n_rows, arg_min(a.key_text, a.key) AS first_key
+        FROM cells a JOIN cells b ON a.key = b.key AND a.new_text = b.old_text
+        GROUP BY a.column_name, b.column_name""",
+    TABLES_WITH_VALUES,
+)
+
+REPEATED_SHIFTS = stacked(
+    lambda table: f"""
+        SELECT '{table}' AS table_name, column_name, shift, unit, count(*) AS n_rows,
+            arg_min(key_text, key) AS first_key, arg_max(key_text, key) AS last_key
+        FROM ({_changed_cells(table)}) WHERE shift IS NOT NULL
+        GROUP BY column_name, shift, unit HAVING n_rows > 1""",
+    TABLES_WITH_VALUES,
+)
+
 DRIFT_BY_CHANNEL_AND_MONTH = f"""
     SELECT ['channel_month', 'channel', 'month', 'total'][grouping(nchannelid, start_month) + 1]
             AS grain,
@@ -189,7 +233,8 @@ RENUMBERED_PEOPLE = f"""
     SELECT t.nid AS old_nid, s.nid AS new_nid, s.n > 1 OR t.n > 1 AS ambiguous
     FROM ({_unmatched_people("src_person", "tgt_person")}) s
     JOIN ({_unmatched_people("tgt_person", "src_person")}) t
-        ON s.place = t.place AND {each("s.@ IS NOT DISTINCT FROM t.@", VALUES["person"], " AND ")}"""
+        ON s.place = t.place
+        AND {each("s.@ IS NOT DISTINCT FROM t.@", VALUES["person"], " AND ")}"""
 
 _CANDIDATES = ["l_orderkey", "l_partkey", "l_suppkey", "l_linenumber", "l_shipdate"]
 

@@ -76,6 +76,21 @@ def sync_script_files(spark: SparkSession, data_dir: str, output: str | None = N
     return union_all(concurrent_map(spark, outline, targets))
 
 
+def sync_script_two_steps(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The channels' sync as two scripts that never break a unique column, even in a swap.
+
+    ``park`` gives a placeholder to each channel whose short name or address another one takes
+    over, and ``sync`` does the rest.
+    """
+    source, target = (read_database(spark, data_dir, side, CHANNEL) for side in (SOURCE, TARGET))
+    location = output_location(spark, output, "two-steps")
+    steps = script.two_step_scripts(source, target, location, STYLE)
+    listed = union_all(labelled(steps[step].script.statements(), script=step) for step in steps)
+    return listed.select("script", "seq_no", "op", "statement")
+
+
 def sync_script_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Prove the channels' script by running its text on the target; ``last_op`` tells how."""
     location = output_location(spark, output, "replay")
@@ -169,7 +184,7 @@ def insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk insert, and the place in it, of each new pair of programme and keyword."""
     keywords = read_pair(spark, data_dir, KEYWORD)
     new = rows_to_insert(keywords.source, keywords.target, keywords.keys)
-    return batching.insert_batches(new, keywords.keys)
+    return batching.insert_batches(KEYWORD.each_once(new), keywords.keys)
 
 
 def bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:

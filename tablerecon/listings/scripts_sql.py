@@ -1,14 +1,18 @@
 """What the jobs of :mod:`tablerecon.listings.scripts` return, in DuckDB SQL."""
 
+from collections.abc import Iterable
+
 from tablerecon.listings.sql_parts import (
     COLUMNS,
     KEYS,
     TARGET_CHANNEL_COLUMNS,
     assignments,
     compared,
+    each,
     escaped,
     joined,
     literal,
+    rows_of,
     stacked,
     value_list,
 )
@@ -43,11 +47,11 @@ def _row_statements(table: str, cautious: bool = False) -> str:
 
 
 def _in_batches(table: str, only_new: bool) -> str:
-    known = f"ANTI JOIN tgt_{table} USING ({', '.join(KEYS[table])})" if only_new else ""
+    new_rows = f"{rows_of('src', table)} ANTI JOIN tgt_{table} USING ({', '.join(KEYS[table])})"
     return f"""
         SELECT * EXCLUDE (place), place // 200 AS batch_id, CAST(place % 200 AS INT) AS batch_pos
         FROM (SELECT *, row_number() OVER (ORDER BY md5({joined("-", KEYS[table])})) - 1 AS place
-              FROM src_{table} {known})"""
+              FROM {new_rows if only_new else "src_" + table})"""
 
 
 def _bulk_inserts(table: str, only_new: bool = True, quote_all: bool = False) -> str:
@@ -59,14 +63,15 @@ def _bulk_inserts(table: str, only_new: bool = True, quote_all: bool = False) ->
         FROM ({_in_batches(table, only_new)}) GROUP BY batch_id"""
 
 
-def _bulk_script(cautious: bool) -> str:
+def _bulk_script(cautious: bool, tables: Iterable[str] = COLUMNS) -> str:
     statements = stacked(
         lambda table: f"""
             SELECT table_name, op, md5(key_text) AS key_hash, 0 AS batch_id, 1 AS n_rows, statement
             FROM ({_row_statements(table, cautious)}) WHERE op != 'insert'
             UNION ALL
             SELECT table_name, 'insert', '', batch_id, n_rows, statement
-            FROM ({_bulk_inserts(table, quote_all=cautious)})"""
+            FROM ({_bulk_inserts(table, quote_all=cautious)})""",
+        tables,
     )
     return f"""
         SELECT row_number() OVER (ORDER BY table_name, {_PHASE}, key_hash, batch_id) AS seq_no,
@@ -78,12 +83,17 @@ SYNC_SCRIPT = _bulk_script(cautious=False)
 
 ALL_QUOTED_SCRIPT = f"SELECT * EXCLUDE (n_rows) FROM ({_bulk_script(cautious=True)})"
 
+_SINGLE_ROW_STATEMENTS = stacked(
+    lambda table: f"SELECT table_name, key_text, op, statement FROM ({_row_statements(table)})"
+)
+
 SINGLE_ROW_SCRIPT = f"""
     SELECT *, row_number() OVER (ORDER BY table_name, {_PHASE}, md5(key_text)) AS seq_no
-    FROM ({stacked(lambda t: f"SELECT table_name, key_text, op, statement FROM ({_row_statements(t)})")})"""
+    FROM ({_SINGLE_ROW_STATEMENTS})"""
 
 _CHANGED_KEYS = stacked(
-    lambda table: f"SELECT '{table}' AS table_name, op FROM {compared(table)} WHERE op != 'identical'"
+    lambda table: f"""
+        SELECT '{table}' AS table_name, op FROM {compared(table)} WHERE op != 'identical'"""
 )
 
 SCRIPT_OUTLINES = f"""
@@ -107,6 +117,22 @@ SCRIPT_OUTLINES = f"""
     SELECT script, CAST(row_number() OVER in_file AS INT) AS seq_no, line_text, n_statements
     FROM lines WINDOW in_file AS (PARTITION BY script ORDER BY place, table_name, {_PHASE})"""
 
+_PLACEHOLDER_IF_CONTESTED = """IF(
+    s.nid IS NOT NULL AND s.@ IS DISTINCT FROM t.@ AND t.@ IN (
+        SELECT a.@ FROM src_channel a JOIN tgt_channel b USING (nid)
+        WHERE a.@ IS DISTINCT FROM b.@),
+    '~' || t.nid, t.@) AS @"""
+
+TWO_STEP_SCRIPTS = f"""
+    WITH parked AS MATERIALIZED (
+        SELECT t.* REPLACE ({each(_PLACEHOLDER_IF_CONTESTED, _UNIQUE["channel"])})
+        FROM tgt_channel t LEFT JOIN src_channel s ON s.nid = t.nid)
+    SELECT 'park' AS script, seq_no, op, statement
+    FROM (WITH src_channel AS (FROM parked) {_bulk_script(False, ["channel"])})
+    UNION ALL
+    SELECT 'sync', seq_no, op, statement
+    FROM (WITH tgt_channel AS (FROM parked) {_bulk_script(False, ["channel"])})"""
+
 REPLAYED_CHANNELS = f"""
     SELECT {", ".join(TARGET_CHANNEL_COLUMNS)}, IF(op = 'identical', 'none', op) AS last_op
     FROM (SELECT * REPLACE (CAST(norderingno AS BIGINT) AS norderingno) FROM src_channel)

@@ -62,7 +62,9 @@ def text(column: str) -> str:
     return f"CAST({column} AS VARCHAR)"
 
 
-def joined(separator: str, columns: Iterable[str], prefix: str = "", null: str | None = None) -> str:
+def joined(
+    separator: str, columns: Iterable[str], prefix: str = "", null: str | None = None
+) -> str:
     """The texts of columns joined into one; nulls are skipped unless they have a marker."""
     texts = [text(prefix + column) for column in columns]
     pattern = "@" if null is None else f"coalesce(@, '{null}')"
@@ -77,7 +79,8 @@ def with_null_map(columns: list[str], optional: Iterable[str]) -> str:
 
 def escaped(value: str) -> str:
     """A text with the backslash escapes of a MySQL literal."""
-    for code, letter in ((92, "\\"), (39, "''"), (34, '"'), (0, "0"), (10, "n"), (13, "r"), (26, "Z")):
+    letters = {92: "\\", 39: "''", 34: '"', 0: "0", 10: "n", 13: "r", 26: "Z"}
+    for code, letter in letters.items():
         value = f"replace({value}, chr({code}), '\\{letter}')"
     return value
 
@@ -116,12 +119,17 @@ def changed_columns(columns: Iterable[str], new: str = "s.", old: str = "t.") ->
 
 
 def verdict(marker: str, changed: str) -> str:
-    """``op`` and ``changed_columns`` for rows ``s`` and ``t``; ``marker`` is null if one is absent."""
+    """``op`` and ``changed_columns`` of rows ``s`` and ``t``; an absent one has no ``marker``."""
     return f"""CASE WHEN t.{marker} IS NULL THEN 'insert' WHEN s.{marker} IS NULL THEN 'delete'
             WHEN {changed} = '' THEN 'identical' ELSE 'update' END AS op,
         IF(s.{marker} IS NULL OR t.{marker} IS NULL, '', {changed}) AS changed_columns"""
 
 
+def rows_of(side: str, table: str) -> str:
+    """One side of a pair; the keywords are a set, in which a repeated row counts once."""
+    return f"(SELECT DISTINCT * FROM {side}_keyword)" if table == "keyword" else f"{side}_{table}"
+
+
 def compared(table: str, source: str | None = None) -> str:
     """A subquery with the key, the verdict, and ``new_<c>`` and ``old_<c>`` for all columns."""
     keys = KEYS[table]
@@ -129,13 +137,14 @@ def compared(table: str, source: str | None = None) -> str:
         SELECT {each("coalesce(s.@, t.@) AS @", keys)},
             {verdict(keys[0], changed_columns(VALUES[table]))},
             {each("s.@ AS new_@, t.@ AS old_@", COLUMNS[table])}
-        FROM {source or "src_" + table} s
-        FULL JOIN tgt_{table} t ON {each("s.@ = t.@", keys, " AND ")})"""
+        FROM {source or rows_of("src", table)} s
+        FULL JOIN {rows_of("tgt", table)} t ON {each("s.@ = t.@", keys, " AND ")})"""
 
 
 def range_of(key: str, width: int | str = 1000) -> str:
     """A key divided by a width, towards minus infinity."""
-    return f"CAST((CAST({key} AS HUGEINT) - ({key} % {width} + {width}) % {width}) // {width} AS BIGINT)"
+    remainder = f"({key} % {width} + {width}) % {width}"
+    return f"CAST((CAST({key} AS HUGEINT) - {remainder}) // {width} AS BIGINT)"
 
 
 def word(digest: str, number: int) -> str:

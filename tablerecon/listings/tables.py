@@ -24,7 +24,7 @@ SOURCE, TARGET = "src", "tgt"
 
 CHANNEL = TableSpec("channel", ("nid",), unique=("strshortname", "strwatchliveurl"))
 CREDIT = TableSpec("credit", ("nscheduleid", "npersonid", "ntype"))
-KEYWORD = TableSpec("keyword", ("nprogrammeid", "nkeywordid"))
+KEYWORD = TableSpec("keyword", ("nprogrammeid", "nkeywordid"), as_set=True)
 PERSON = TableSpec("person", ("nid",))
 SCHEDULE = TableSpec("schedule", ("nscheduleid",))
 SPECS = (CHANNEL, CREDIT, KEYWORD, PERSON, SCHEDULE)

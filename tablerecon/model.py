@@ -18,6 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablerecon.errors import SchemaMismatch
+
 IDENTICAL = "identical"
 UPDATE = "update"
 INSERT = "insert"
@@ -35,11 +37,19 @@ class TableSpec:
 
     Rows are matched by ``keys`` alone. ``unique`` columns are added to the WHERE clauses of a
     script, so that a statement misses a row that was edited after the comparison.
+
+    Repeated keys are refused. A link table that consists only of its key can be declared
+    ``as_set`` instead: its repeats cannot disagree, so they count once.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
+    as_set: bool = False
+
+    def each_once(self, rows: DataFrame) -> DataFrame:
+        """The rows without the repeats that ``as_set`` allows."""
+        return rows.dropDuplicates(list(self.keys)) if self.as_set else rows
 
 
 @dataclass(frozen=True)
@@ -63,6 +73,12 @@ class Database:
             raise ValueError(f"database {self.name} has no tables")
         return next(iter(self.tables.values())).rows.sparkSession
 
+    def only(self, *names: str) -> Database:
+        """The database with just these tables."""
+        if unknown := [name for name in names if name not in self.tables]:
+            raise SchemaMismatch(f"database {self.name} has no table {', '.join(unknown)}")
+        return Database(self.name, {name: self.tables[name] for name in names})
+
 
 @dataclass(frozen=True)
 class TablePair:
@@ -98,6 +114,14 @@ class ChangeCounts:
     def changes(self) -> int:
         return self.update + self.insert + self.delete
 
+    @property
+    def shared_rows(self) -> int:
+        return self.identical + self.update
+
+    @property
+    def target_rows(self) -> int:
+        return self.shared_rows + self.delete
+
     @property
     def in_sync(self) -> bool:
         return self.changes == 0

@@ -6,10 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablerecon.functions.columns import columns_of
+from tablerecon.functions.columns import TypedColumn, columns_of
 from tablerecon.functions.equality import Rule
-from tablerecon.functions.text import CHECKSUM_NULL_MARKER, ROW_NULL_MARKER
+from tablerecon.functions.text import CHECKSUM_NULL_MARKER, ROW_NULL_MARKER, canonical
+from tablerecon.functions.times import epoch_micros
+from tablerecon.operators.diff import key_names
 
 NULL_LOOKALIKES = ("", "NULL", CHECKSUM_NULL_MARKER, ROW_NULL_MARKER)
 
@@ -51,6 +54,73 @@ def judge_differences(changes: DataFrame, tolerances: Mapping[str, Rule]) -> Dat
     )
 
 
+def moved_values(changes: DataFrame) -> DataFrame:
+    """How often the target holds a source value in the wrong column, as after a bad import.
+
+    A value has moved if both columns differ and the target's text in ``found_in`` equals the
+    source's in ``column_name``. Returns these two names, ``n_rows`` and the ``first_key``.
+    """
+    new = columns_of(changes, without=key_names(changes), within="new")
+    old = columns_of(changes, [column.name for column in new], within="old")
+    cells = [
+        F.struct(
+            F.lit(ours.name).alias("name"),
+            canonical(ours).alias("new_text"),
+            canonical(theirs).alias("old_text"),
+        )
+        for ours, theirs in zip(new, old)
+    ]
+    differing = F.filter(F.array(*cells), lambda cell: F.array_contains("changed", cell["name"]))
+    holders = F.filter("cells", lambda other: other["old_text"] == F.col("cell.new_text"))
+    return (
+        changes.where(F.size("changed") > 1)
+        .select("key", differing.alias("cells"))
+        .withColumn("cell", F.explode("cells"))
+        .withColumn("found_in", F.explode(holders["name"]))
+        .groupBy(F.col("cell.name").alias("column_name"), "found_in")
+        .agg(F.count("*").alias("n_rows"), F.min("key").alias("first_key"))
+    )
+
+
+def systematic_shifts(changes: DataFrame, min_rows: int = 2) -> DataFrame:
+    """The amounts by which integers, dates and times are off again and again.
+
+    One amount in many rows points at a mechanism, such as a wrong time zone, rather than at
+    edits. Returns ``column_name``, the source's lead over the target as ``shift`` in ``unit``,
+    ``n_rows``, and the ``first_key`` and ``last_key`` that have it.
+    """
+    new = columns_of(changes, within="new")
+    old = columns_of(changes, [column.name for column in new], within="old")
+    name = F.col("column_name")
+    shifts = [F.when(name == ours.name, _shift(ours, theirs)) for ours, theirs in zip(new, old)]
+    return (
+        changes.withColumn("column_name", F.explode("changed"))
+        .withColumn("amount", F.coalesce(*shifts))
+        .where(F.isnotnull("amount.shift"))
+        .groupBy(name, "amount.shift", "amount.unit")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.min("key").alias("first_key"),
+            F.max("key").alias("last_key"),
+        )
+        .where(F.col("n_rows") >= min_rows)
+    )
+
+
+def _shift(new: TypedColumn, old: TypedColumn) -> Column:
+    """A struct of ``shift`` and ``unit``; the shift is null for a type without a distance."""
+    match new.type:
+        case T.IntegralType():
+            shift, unit = F.try_subtract(new.value.cast("long"), old.value.cast("long")), "one"
+        case T.DateType():
+            shift, unit = F.date_diff(new.value, old.value), "day"
+        case T.TimestampType() | T.TimestampNTZType():
+            shift, unit = F.try_subtract(epoch_micros(new), epoch_micros(old)), "microsecond"
+        case _:
+            shift, unit = F.lit(None), ""
+    return F.struct(shift.cast("long").alias("shift"), F.lit(unit).alias("unit"))
+
+
 def _without_white_space(text: Column) -> Column:
     return F.regexp_replace(text, "[ \t\r\n]+", "")
 

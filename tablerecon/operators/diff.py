@@ -93,6 +93,7 @@ def diff_table(
 
 def diff_pair(pair: TablePair, **options) -> DataFrame:
     """:func:`diff_table` for a pair of tables, by its primary key."""
+    pair = pair.map(pair.spec.each_once)
     return diff_table(pair.source, pair.target, pair.keys, **options)
 
 

@@ -19,9 +19,11 @@ from tablerecon.functions.ranges import floor_div, key_range, whole_div
 from tablerecon.operators.checksums import HALVES, word_sums
 from tablerecon.operators.diff import diff_table
 from tablerecon.operators.schema import SIDES, align_columns
+from tablerecon.session import fits_broadcast
 from tablerecon.sources.scratch import materialize
 
 _COUNTS = ("source_cnt", "target_cnt")
+_RANGE_HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -76,18 +78,18 @@ def diff_table_pruned(
 ) -> PrunedDiff:
     """The same changes as a full comparison, from the rows of differing ranges only.
 
-    The differing ranges are stored, so Spark knows their size. It broadcasts them if they are
-    few, and rows of equal ranges are then dropped where they are read.
+    ``range_id`` is as for :func:`compare_checksums`.
     """
     source, target = align_columns(source, target)
     verdicts = compare_checksums(source, target, range_id).select("range_id", "in_sync")
-    verdicts = materialize(verdicts, "range-verdicts", partition_by=["in_sync"])
-    counts = dict(verdicts.groupBy("in_sync").count().collect())
-    differing = verdicts.where(~F.col("in_sync")).select(F.col("range_id").alias("__range"))
+    verdicts = materialize(verdicts, "range-verdicts")
+    in_sync = F.col("in_sync")
+    n_compared, n_skipped = verdicts.agg(F.count_if(~in_sync), F.count_if(in_sync)).first()
     source, target = (
-        rows.join(differing, range_id == F.col("__range"), "left_semi") for rows in (source, target)
+        _in_ranges(rows, range_id, verdicts.where(~in_sync), n_compared)
+        for rows in (source, target)
     )
-    return PrunedDiff(diff_table(source, target, keys), counts.get(False, 0), counts.get(True, 0))
+    return PrunedDiff(diff_table(source, target, keys), n_compared, n_skipped)
 
 
 def checksum_drilldown(
@@ -113,8 +115,9 @@ def checksum_drilldown(
     differs = (
         (F.col("source_cnt") != F.col("target_cnt")) | (F.col("high") != 0) | (F.col("low") != 0)
     )
-    differing = _add_up(both, widest.alias("widest")).where(differs).select("widest")
-    inside = both.join(materialize(differing, "widest-ranges"), widest == F.col("widest"), "semi")
+    differing = _add_up(both, widest.alias("range_id")).where(differs)
+    differing = materialize(differing.select("range_id"), "widest-ranges")
+    inside = _in_ranges(both, widest, differing, differing.count())
 
     widths = constant_array((fan_out**level for level in range(1, levels + 1)), "bigint")
     width = F.col("range_width")
@@ -134,6 +137,14 @@ def checksum_drilldown(
     )
 
 
+def _in_ranges(rows: DataFrame, range_id: Column, ranges: DataFrame, n_ranges: int) -> DataFrame:
+    """The rows in the given ranges. If those are few, other rows are dropped as they are read."""
+    hashes = ranges.select(F.xxhash64("range_id").alias("__range_hash"))
+    if fits_broadcast(rows.sparkSession, n_ranges * _RANGE_HASH_BYTES):
+        hashes = F.broadcast(hashes)
+    return rows.join(hashes, F.xxhash64(range_id) == F.col("__range_hash"), "left_semi")
+
+
 def _both_sides(source: DataFrame, target: DataFrame, key: str) -> DataFrame:
     source, target = align_columns(source, target)
     hashed = [column_at(key), *fingerprint_halves(columns_of(source))]

@@ -22,8 +22,8 @@ def rows_to_insert(source: DataFrame, target: DataFrame, keys: Sequence[str]) ->
 
 
 def rows_to_delete(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The target's keys that the source lacks. Only keys are read on either side."""
-    return _matching(target.select(*quoted_all(keys)), source, keys, operator.eq, "left_anti")
+    """The target's keys that the source lacks, each once. Only keys are read on either side."""
+    return rows_to_insert(target.select(*quoted_all(keys)), source, keys).distinct()
 
 
 def rows_in_both(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ only the target has is left alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -101,14 +101,11 @@ def pair_tables(source: Database, target: Database, check: bool = True) -> list[
             continue
         spec, schema = table.spec, table.rows.schema
         if check:
-            flaws = _column_problems(schema, partner.rows.schema) + [
-                f"declared column {column} is missing from the source"
-                for column in spec.keys + spec.unique
-                if not find_field(schema, column)
-            ]
+            flaws = _column_problems(schema, partner.rows.schema) + _spec_problems(spec, schema)
             problems += [f"table {name}: {flaw}" for flaw in flaws]
         keys, unique = _in_table_order(schema, spec.keys), _in_table_order(schema, spec.unique)
-        pairs.append(TablePair(TableSpec(name, keys, unique), table.rows, partner.rows))
+        spec = replace(spec, name=name, keys=keys, unique=unique)
+        pairs.append(TablePair(spec, table.rows, partner.rows))
     if problems:
         raise SchemaMismatch("; ".join(problems))
     if check and (keyless := [pair.name for pair in pairs if not pair.keys]):
@@ -171,6 +168,17 @@ def _column_problems(source: T.StructType, target: T.StructType) -> list[str]:
     return problems
 
 
+def _spec_problems(spec: TableSpec, schema: T.StructType) -> list[str]:
+    problems = [
+        f"declared column {column} is missing from the source"
+        for column in spec.keys + spec.unique
+        if not find_field(schema, column)
+    ]
+    if spec.as_set and len(_in_table_order(schema, spec.keys)) < len(schema):
+        problems.append("it is declared a set but has columns outside its key")
+    return problems
+
+
 def _in_table_order(schema: T.StructType, columns: Sequence[str]) -> tuple[str, ...]:
     wanted = {name.lower() for name in columns}
     return tuple(field.name for field in schema if field.name.lower() in wanted)

@@ -17,9 +17,8 @@ from tablerecon.functions.columns import aliased, any_null, any_of, columns_of,
 from tablerecon.functions.equality import comparable
 from tablerecon.functions.hashing import fingerprint, fingerprint_halves
 from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, ChangeCounts, TablePair
-from tablerecon.operators.diff import only_changes
 from tablerecon.operators.schema import align_columns, align_pair
-from tablerecon.session import concurrent_map
+from tablerecon.session import concurrent_map, fits_broadcast
 from tablerecon.sources.scratch import materialize
 
 KEY_PROBLEMS = (
@@ -29,8 +28,7 @@ KEY_PROBLEMS = (
     "repeated keys in the target",
 )
 
-# At eight bytes each, this many key hashes stay below Spark's default limit for a broadcast.
-MAX_KEYS_TO_PICK = 1_000_000
+_KEY_HASH_BYTES = 8
 
 
 @dataclass(frozen=True)
@@ -57,12 +55,13 @@ def key_verdicts(pair: TablePair) -> DataFrame:
     )
 
     in_source, in_target = F.count_if("__is_source"), F.count_if(~F.col("__is_source"))
-    is_null = any_null(pair.keys)
-    flaws = [is_null & (in_source > 0), is_null, in_source > 1, in_target > 1]
+    flaws = [any_null(pair.keys) & (in_source > 0), any_null(pair.keys)]
+    if values or not pair.spec.as_set:
+        flaws += [in_source > 1, in_target > 1]
     # Two equal fingerprints cancel out.
     differs = any_of(F.bit_xor(half) != 0 for half in halves)
     verdicts = [
-        *zip(flaws, KEY_PROBLEMS, strict=True),
+        *zip(flaws, KEY_PROBLEMS),
         (in_target == 0, INSERT),
         (in_source == 0, DELETE),
         (differs, UPDATE),
@@ -83,13 +82,14 @@ def screen_pairs(pairs: Sequence[TablePair]) -> dict[str, ScreenedPair]:
     """
 
     def screen(pair: TablePair) -> ScreenedPair | InvalidKey:
-        differing = materialize(only_changes(key_verdicts(pair)), "differing-keys")
-        found = dict(differing.groupBy("op").count().collect())
+        # The identical keys, usually the vast majority, shrink to one row.
+        if_differing = F.when(F.col("op") != IDENTICAL, F.col("key_hash")).alias("key_hash")
+        verdicts = materialize(key_verdicts(pair).groupBy("op", if_differing).count(), "verdicts")
+        found = dict(verdicts.groupBy("op").sum("count").collect())
         if problems := [problem for problem in KEY_PROBLEMS if problem in found]:
             return InvalidKey(f"table {pair.name} has {' and '.join(problems)}")
-        n_identical = pair.source.count() - found.get(UPDATE, 0) - found.get(INSERT, 0)
-        counts = ChangeCounts(n_identical, **found)
-        return ScreenedPair(counts, _suspects(pair, differing, counts.changes))
+        counts = ChangeCounts(**found)
+        return ScreenedPair(counts, _suspects(pair, verdicts.select("key_hash"), counts.changes))
 
     outcomes = list(concurrent_map(pairs[0].source.sparkSession, screen, pairs))
     if refusals := [str(outcome) for outcome in outcomes if isinstance(outcome, InvalidKey)]:
@@ -98,13 +98,13 @@ def screen_pairs(pairs: Sequence[TablePair]) -> dict[str, ScreenedPair]:
 
 
 def _suspects(pair: TablePair, differing: DataFrame, n_differing: int) -> TablePair:
-    """The rows under the differing keys if those are few, and otherwise the whole pair."""
+    """The rows under the differing key hashes if those can be broadcast, else the whole pair."""
     if n_differing == 0:
         return pair.map(lambda rows: rows.where(F.lit(False)))
-    if n_differing > MAX_KEYS_TO_PICK:
+    if not fits_broadcast(differing.sparkSession, n_differing * _KEY_HASH_BYTES):
         return pair
     pair = TablePair(pair.spec, *align_columns(pair.source, pair.target, keep_target_layout=True))
     # An equal row whose key shares a hash is picked on both sides, and found equal again.
-    hashes = differing.select(F.col("key_hash").alias("__key_hash"))
+    hashes = F.broadcast(differing.toDF("__key_hash"))
     is_differing = fingerprint(columns_of(pair.source, pair.keys)) == F.col("__key_hash")
     return pair.map(lambda rows: rows.join(hashes, is_differing, "left_semi"))

@@ -91,15 +91,9 @@ class Script:
         if not kinds or any(section.n_rows and not section.header for section in self.sections):
             single = [F.lit(1).alias("n_rows"), F.col("text").alias("statement")]
             kinds.append(self.rows.where(header == "").select(*place, "key_text", *single))
-        return union_all(kinds).select(
-            "seq_no",
-            "no_in_section",
-            _per_section((section.table for section in self.sections), "string").alias("table_name"),
-            _per_section((section.op for section in self.sections), "string").alias("op"),
-            "n_rows",
-            "key_text",
-            "statement",
-        )
+        table_name = _per_section((section.table for section in self.sections), "string")
+        op = _per_section((section.op for section in self.sections), "string")
+        return union_all(kinds).withColumns({"table_name": table_name, "op": op}).drop("section")
 
     def lines(self) -> DataFrame:
         """The text with its banners, sorted across partitions that hold whole statements."""

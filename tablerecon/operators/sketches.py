@@ -55,12 +55,17 @@ def estimate_changes(source: DiffSketch, target: DiffSketch) -> DataFrame:
     ours = _lowest(source.entries, share).toDF("key_hash", "new")
     theirs = _lowest(target.entries, share).toDF("key_hash", "old")
     new, old = F.col("new"), F.col("old")
+    matched = (
+        ours.unionByName(theirs, allowMissingColumns=True)
+        .groupBy("key_hash")
+        .agg(F.max(new).alias("new"), F.max(old).alias("old"))
+    )
     n_source, n_target = (F.lit(sketch.n_rows).cast("long") for sketch in (source, target))
 
     def estimate(test: Column, *at_most: Column) -> Column:
         return F.least(F.round(F.count_if(test) / share).cast("long"), *at_most)
 
-    return ours.join(theirs, "key_hash", "full_outer").agg(
+    return matched.agg(
         n_source.alias("n_source"),
         n_target.alias("n_target"),
         estimate(old.isNull(), n_source).alias("est_insert"),

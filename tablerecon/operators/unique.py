@@ -9,14 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.functions.columns import column_at, columns_of, quoted_all
-from tablerecon.functions.hashing import digest_rank, key_digest
+from tablerecon.functions.hashing import digest_rank, key_digest, key_text
 from tablerecon.model import TablePair
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.skew import RunningMin, RunningSum, SplitWindow, salted_left_join
 from tablerecon.sources.scratch import materialize
 
+PLACEHOLDER_PREFIX = "~"
+
 
 def unique_conflicts(pair: TablePair, column: str) -> DataFrame:
     """The updates of a script that would find their new value still held by another row.
@@ -47,7 +50,7 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     """Order the updates of a unique column into waves so that each value is free when needed.
 
     Returns ``key``, ``wave`` from 1, and ``blocked`` with no wave for an update that waits,
-    however indirectly, on a ring of updates; such a ring needs a temporary value.
+    however indirectly, on a ring of updates; such a ring needs :func:`park_contested_values`.
     """
     renames = materialize(_shared_values(pair, column), "renames")
     n_renames = renames.count()
@@ -60,6 +63,30 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     )
 
 
+def park_contested_values(pair: TablePair, prefix: str = PLACEHOLDER_PREFIX) -> DataFrame:
+    """The target with a placeholder for every unique value that passes from one row to another.
+
+    From this state the updates of a sync succeed in any order, rings included. In a text column
+    the placeholder is ``prefix`` and the row's key, so no real value may begin that way. In
+    other columns it is null.
+    """
+    parked = pair.target
+    key_label = F.concat(F.lit(prefix), key_text(columns_of(parked, pair.keys)))
+    for column in columns_of(parked, pair.spec.unique, without=pair.keys):
+        renames = materialize(_shared_values(pair, column.name), "renames")
+        wanted = renames.select(F.col("wanted").alias("held")).distinct()
+        flagged = wanted.withColumn("__is_contested", F.lit(True))
+        contested = salted_left_join(renames, flagged, ["held"], salt_by="key")
+        placeholder = key_label if isinstance(column.type, T.StringType) else F.lit(None)
+        value = F.when(F.col("__is_contested"), placeholder).otherwise(column.value)
+        parked = (
+            parked.join(contested.select("key.*", "__is_contested"), list(pair.keys), "left")
+            .withColumn(column.name, value)
+            .select(*quoted_all(pair.target.columns))
+        )
+    return parked
+
+
 def _shared_values(pair: TablePair, column: str, keep_identical: bool = False) -> DataFrame:
     narrow = pair.map(lambda rows: rows.select(*quoted_all([*pair.keys, column])))
     return diff_pair(narrow, keep_identical=keep_identical, shared_only=True).select(

@@ -46,7 +46,7 @@ def sync_database(source: Database, target: Database, location: str) -> dict[str
     def correct(pair: TablePair) -> CorrectedTable:
         changes = diff_pair(screened[pair.name].suspects)
         changes = store(changes, output.path_of(f"{note['changes']}/{pair.name}"))
-        corrected = apply_changes(pair.target, changes)
+        corrected = apply_changes(pair.spec.each_once(pair.target), changes)
         written = store(corrected, output.path_of(f"{note['tables']}/{pair.name}"))
         remaining = count_changes([TablePair(pair.spec, pair.source, written)])[pair.name]
         return CorrectedTable(written, screened[pair.name].counts, remaining)

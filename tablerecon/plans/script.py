@@ -8,15 +8,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from tablerecon.errors import InvalidKey
 from tablerecon.model import ChangeCounts, Database, TablePair
 from tablerecon.operators.diff import as_inserts, diff_pair, invert_changes
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import screen_pairs
+from tablerecon.operators.screening import ScreenedPair, screen_pairs
 from tablerecon.operators.script import RenderedTable, Script, order_statements, render_table
 from tablerecon.operators.statements import ScriptStyle
+from tablerecon.operators.unique import park_contested_values
 from tablerecon.session import concurrent_map
-from tablerecon.sources.script_files import write_script
-from tablerecon.sources.versions import VersionedFolder
+from tablerecon.sources.script_files import ScriptWriter
 
 log = logging.getLogger(__name__)
 
@@ -42,7 +43,35 @@ def sync_script(
     Missing tables or columns and absent, null or repeated keys are refused before any of the
     script is written. Neither database is changed.
     """
-    return _compare_and_write(source, target, diff_pair, location, style)
+    pairs = pair_tables(source, target)
+    writer = ScriptWriter(source.spark, location, source.name, target.name, style)
+    return _script_changes(screen_pairs(pairs), diff_pair, writer)
+
+
+def two_step_scripts(
+    source: Database, target: Database, location: str, style: ScriptStyle = ScriptStyle()
+) -> dict[str, WrittenScript]:
+    """Write a sync as two scripts, for a target in which rows exchange unique values.
+
+    A server would refuse such updates. So ``<location>/park`` first moves the contested values
+    out of the way, and ``<location>/sync`` corrects the target as that leaves it. Each is a
+    transaction of its own; between the two, readers of the target see the placeholders.
+    """
+    pairs = pair_tables(source, target)
+    if not any(pair.spec.unique for pair in pairs):
+        raise InvalidKey("no table declares a unique column, so one script will do")
+    writers = {
+        step: ScriptWriter(source.spark, f"{location}/{step}", source.name, target.name, style)
+        for step in ("park", "sync")
+    }
+    steps = {"park": {}, "sync": screen_pairs(pairs)}
+    for name in [pair.name for pair in pairs if pair.spec.unique]:
+        counts, suspects = steps["sync"][name].counts, steps["sync"][name].suspects
+        parked = park_contested_values(suspects)
+        all_shared = ChangeCounts(identical=counts.target_rows)
+        steps["park"][name] = ScreenedPair(all_shared, replace(suspects, source=parked))
+        steps["sync"][name] = ScreenedPair(counts, replace(suspects, target=parked))
+    return {step: _script_changes(steps[step], diff_pair, writers[step]) for step in steps}
 
 
 def rollback_script(
@@ -56,52 +85,48 @@ def rollback_script(
     def undo(pair: TablePair) -> DataFrame:
         return invert_changes(diff_pair(pair, keep_target_layout=True))
 
-    before = replace(source, name=f"{target.name} before its sync with {source.name}")
-    return _compare_and_write(before, target, undo, location, style)
+    pairs = pair_tables(source, target)
+    before = f"{target.name} before its sync with {source.name}"
+    writer = ScriptWriter(source.spark, location, before, target.name, style)
+    return _script_changes(screen_pairs(pairs), undo, writer)
 
 
 def full_load_script(
     source: Database, target_name: str, location: str, style: ScriptStyle = ScriptStyle()
 ) -> WrittenScript:
-    """Write the script that fills an empty target with all rows of the source."""
-    pairs = pair_tables(source, source)
-    output = VersionedFolder(source.spark, location)
-    output.require_writable()
+    """Write the script that fills an empty target with all rows of the source, as they are."""
 
     def render(pair: TablePair) -> RenderedTable:
         return render_table(as_inserts(pair.source, pair.keys), pair.spec, style, store=False)
 
+    pairs = pair_tables(source, source)
+    writer = ScriptWriter(source.spark, location, source.name, target_name, style)
     tables = list(concurrent_map(source.spark, render, pairs))
     counts = {pair.name: table.counts for pair, table in zip(pairs, tables)}
-    script = order_statements(tables)
-    path = write_script(script, output, source.name, target_name, style)
-    return WrittenScript(script, path, counts)
+    return _publish(order_statements(tables), counts, writer)
 
 
-def _compare_and_write(
-    source: Database,
-    target: Database,
+def _script_changes(
+    screened: Mapping[str, ScreenedPair],
     changes_of: Callable[[TablePair], DataFrame],
-    location: str,
-    style: ScriptStyle,
+    writer: ScriptWriter,
 ) -> WrittenScript:
-    pairs = pair_tables(source, target)
-    output = VersionedFolder(source.spark, location)
-    output.require_writable()
-    screened = screen_pairs(pairs)
-    log.info("the keys of %d tables are valid", len(pairs))
-
-    def render(pair: TablePair) -> RenderedTable:
-        return render_table(changes_of(screened[pair.name].suspects), pair.spec, style)
+    def render(table: ScreenedPair) -> RenderedTable:
+        return render_table(changes_of(table.suspects), table.suspects.spec, writer.style)
 
     tables, counts = [], {}
-    for pair, table in zip(pairs, concurrent_map(source.spark, render, pairs), strict=True):
-        counts[pair.name] = replace(table.counts, identical=screened[pair.name].counts.identical)
-        log.info("compared %s: %s", pair.name, counts[pair.name])
+    rendered = concurrent_map(writer.spark, render, screened.values())
+    for name, table in zip(screened, rendered, strict=True):
+        n_identical = screened[name].counts.shared_rows - table.counts.update
+        counts[name] = replace(table.counts, identical=n_identical)
+        log.info("compared %s: %s", name, counts[name])
         tables.append(table)
+    return _publish(order_statements(tables), counts, writer)
+
 
-    script = order_statements(tables)
-    path = write_script(script, output, source.name, target.name, style)
-    written = WrittenScript(script, path, counts)
-    log.info("in total %s; script written to %s", written.total, path)
+def _publish(
+    script: Script, counts: Mapping[str, ChangeCounts], writer: ScriptWriter
+) -> WrittenScript:
+    written = WrittenScript(script, writer.write(script, counts), counts)
+    log.info("in total %s; script written to %s", written.total, written.path)
     return written

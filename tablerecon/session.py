@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -21,8 +22,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every table has generated code of its own, and the default of 100 entries holds too few.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets longer methods, which wide tables would otherwise get.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. Every job also works in a session that the caller brings."""
@@ -41,6 +46,13 @@ def parallelism(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether data of a counted size is within the session's limit for a broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit).groups()
+    return n_bytes <= int(number) * _SIZE_UNITS[unit]
+
+
 def concurrent_map(
     spark: SparkSession,
     work: Callable[[Item], Result],

@@ -7,10 +7,14 @@ it. Each part holds whole statements, and a line break never occurs inside a val
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablerecon.frames import sums
+from tablerecon.model import ChangeCounts
 from tablerecon.operators.script import BANNERS, Script, comment_text
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.sources.versions import VersionedFolder
@@ -29,40 +33,52 @@ _LANDMARK_PATTERN = f"^(?:SET |USE |BEGIN;|COMMIT;|{'|'.join(BANNERS.values())})
 _OPENING_PATTERN = "^(?:DELETE FROM|UPDATE|INSERT INTO) `(?:[^`]|``)*+`"
 
 
-def write_script(
-    script: Script,
-    output: VersionedFolder,
-    source_name: str,
-    target_name: str,
-    style: ScriptStyle = ScriptStyle(),
-) -> str:
-    """Write a script, publish it in place of any earlier one, and return its folder.
-
-    The envelope is written even when nothing differs. Instants are written in UTC, so a
-    script that holds any also switches its session to UTC.
-    """
-    head = [
-        "-- Sync script written by tablerecon",
-        f"-- Source: {comment_text(source_name)}",
-        f"-- Target: {comment_text(target_name)}",
-        f"{_ANNOUNCEMENT}{script.n_statements}",
-        "-- This changes and deletes rows of the target. Make a backup before you run it.",
-        "",
-        CHECKS_OFF,
-        *([UTC_ON] if script.has_instants else []),
-        f"USE {style.name(target_name)};",
-        BEGIN,
-    ]
-    tail = ["", COMMIT, *([UTC_OFF] if script.has_instants else []), CHECKS_ON]
-
-    subfolder = output.new_subfolder()
-    folder = output.root / subfolder
-    if script.n_statements:
-        script.lines().write.text(folder.path)
-    (folder / "head.sql").write_text("\n".join(head) + "\n")
-    (folder / "tail.sql").write_text("\n".join(tail) + "\n")
-    output.publish({"script": subfolder})
-    return folder.path
+class ScriptWriter:
+    """Writes a script to a location, which is checked at once rather than after hours of work."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        source_name: str,
+        target_name: str,
+        style: ScriptStyle = ScriptStyle(),
+    ):
+        self.spark, self.style = spark, style
+        self.source_name, self.target_name = source_name, target_name
+        self._output = VersionedFolder(spark, location)
+        self._output.require_writable()
+
+    def write(self, script: Script, counts: Mapping[str, ChangeCounts]) -> str:
+        """Publish a script and its counts in place of any earlier one, and return its folder.
+
+        The envelope is written even when nothing differs. Instants are written in UTC, so a
+        script that holds any also switches its session to UTC.
+        """
+        head = [
+            "-- Sync script written by tablerecon",
+            f"-- Source: {comment_text(self.source_name)}",
+            f"-- Target: {comment_text(self.target_name)}",
+            f"{_ANNOUNCEMENT}{script.n_statements}",
+            "-- This changes and deletes rows of the target. Make a backup before you run it.",
+            "",
+            CHECKS_OFF,
+            *([UTC_ON] if script.has_instants else []),
+            f"USE {self.style.name(self.target_name)};",
+            BEGIN,
+        ]
+        tail = ["", COMMIT, *([UTC_OFF] if script.has_instants else []), CHECKS_ON]
+
+        subfolder = self._output.new_subfolder()
+        folder = self._output.root / subfolder
+        if script.n_statements:
+            script.lines().write.text(folder.path)
+        (folder / "head.sql").write_text("\n".join(head) + "\n")
+        (folder / "tail.sql").write_text("\n".join(tail) + "\n")
+        report = {name: asdict(figures) for name, figures in counts.items()}
+        total = asdict(sum(counts.values(), ChangeCounts()))
+        self._output.publish({"script": subfolder, "counts": report, "total": total})
+        return folder.path
 
 
 def script_path(spark: SparkSession, location: str) -> str:

@@ -34,6 +34,14 @@ def split_early(monkeypatch):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 10)
 
 
+@pytest.fixture
+def no_broadcasts(spark):
+    """Join as Spark does when no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 @pytest.fixture(scope="session", params=["sf0.01", *MADE_UP])
 def data_set(request, tmp_path_factory):
     if request.param not in MADE_UP:
@@ -49,4 +57,5 @@ def listings(request, data_set):
     name, tables = data_set
     if name == "awkward":
         request.getfixturevalue("split_early")
+        request.getfixturevalue("no_broadcasts")
     return tables

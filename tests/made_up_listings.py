@@ -57,6 +57,8 @@ def write_awkward_listings(folder: Path, seed: int = 7) -> None:
     tables = {}
     for spec in SPECS:
         tables[f"src_{spec.name}"], tables[f"tgt_{spec.name}"] = maker.pair(spec.name, spec.keys)
+    for side in ("src", "tgt"):
+        tables[f"{side}_keyword"] += tables[f"{side}_keyword"][::9]
     tables["src_person"][0]["strdescription"] = "long ' text\n" * 6000
     tables["src_channel"][0]["strdescription"] = "long \\ text " * 6000
     tables["programme_dump"] = maker.export_lines()
@@ -69,8 +71,9 @@ def write_awkward_listings(folder: Path, seed: int = 7) -> None:
 def write_one_sided_listings(folder: Path) -> None:
     """Each pair lacks all rows on one side or on both, and the export and the log are empty."""
     write_awkward_listings(folder)
-    sides = ["src_channel", "tgt_credit", "src_keyword", "tgt_keyword", "src_person", "tgt_schedule"]
-    for name in [*sides, "programme_dump", "schedule_log"]:
+    sources = ["src_channel", "src_keyword", "src_person"]
+    targets = ["tgt_credit", "tgt_keyword", "tgt_schedule"]
+    for name in [*sources, *targets, "programme_dump", "schedule_log"]:
         _write(folder, name, [])
 
 

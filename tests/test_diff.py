@@ -1,5 +1,7 @@
 """Matching columns, classifying rows and applying the changes."""
 
+from dataclasses import replace
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,6 +17,7 @@ from tablerecon import (
     audit_keys,
     database_summary,
     diff_cells,
+    diff_pair,
     diff_table,
     diff_table_pruned,
     list_changes,
@@ -47,10 +50,12 @@ def test_laws_of_a_comparison(spark, ours, theirs):
     synced = apply_changes(target, changes)
     assert bag(synced) == bag(apply_changes(synced, changes)) == bag(source)
     assert bag(invert_changes(changes)) == bag(diff_table(target, source, ["id"]))
-    assert bag(diff_table_pruned(source, target, ["id"], key_range("id", 3)).changes) == bag(changes)
+    pruned = diff_table_pruned(source, target, ["id"], key_range("id", 3))
+    assert bag(pruned.changes) == bag(changes)
 
     n_shared, n_equal = len(ours.keys() & theirs.keys()), len(ours.items() & theirs.items())
-    expected = ChangeCounts(n_equal, n_shared - n_equal, len(ours) - n_shared, len(theirs) - n_shared)
+    n_new, n_obsolete = len(ours) - n_shared, len(theirs) - n_shared
+    expected = ChangeCounts(n_equal, n_shared - n_equal, n_new, n_obsolete)
     assert count_changes([TablePair(ITEM, source, target)]) == {"item": expected}
 
 
@@ -84,7 +89,8 @@ def test_maps_variants_and_collated_text_compare_exactly(spark):
 def test_folded_keys_make_a_respelled_key_an_update(spark, fold):
     source = frame(spark, "code string, n int", [("abc", 1)])
     target = frame(spark, "code string, n int, note string", [("ABC", 1, "kept")])
-    assert {row.op for row in diff_table(source, target, ["code"]).collect()} == {"insert", "delete"}
+    unfolded = diff_table(source, target, ["code"]).collect()
+    assert {row.op for row in unfolded} == {"insert", "delete"}
     changes = diff_table(source, target, ["code"], fold_key=fold)
     assert bag(list_changes(changes)) == bag([("abc", "update", "code")])
     synced = apply_changes(target, changes)
@@ -93,7 +99,8 @@ def test_folded_keys_make_a_respelled_key_an_update(spark, fold):
 
 def test_the_target_keeps_its_layout_and_its_own_columns(spark):
     source = frame(spark, "id bigint, qty int", [(1, 10), (2, None), (3, 30)])
-    target = frame(spark, "note string, QTY bigint, ID int", [("a", 10, 1), ("b", 2, 2), ("c", 4, 4)])
+    stale = [("a", 10, 1), ("b", 2, 2), ("c", 4, 4)]
+    target = frame(spark, "note string, QTY bigint, ID int", stale)
     synced = apply_changes(target, diff_table(source, target, ["id"]))
     assert synced.dtypes == target.dtypes
     assert bag(synced) == bag([("a", 10, 1), ("b", None, 2), (None, 30, 3)])
@@ -144,7 +151,8 @@ def test_one_error_names_every_schema_problem(spark):
     rows = frame(spark, "id int, a string, b string", [])
     source = database("live", (ITEM, rows), (TableSpec("gone", ("id",)), rows))
     target = database("copy", (TableSpec("ITEM"), frame(spark, "id int, a date, c int", [])))
-    with pytest.raises(SchemaMismatch, match="gone is missing.*column a is string.*column b is missing"):
+    all_problems = "gone is missing.*column a is string.*column b is missing"
+    with pytest.raises(SchemaMismatch, match=all_problems):
         pair_tables(source, target)
     report = compare_schemas(pair_tables(database("live", (ITEM, rows)), target, check=False))
     statuses = dict(report.select("column_name", "status").collect())
@@ -168,3 +176,19 @@ def test_null_and_repeated_keys_are_refused_and_listed(spark):
         database_summary([TablePair(ITEM, bad, good)]).count()
     problems = [(1, 2, 1, "repeat"), (2, 2, 2, "conflict"), (None, 1, 1, "null_key")]
     assert bag(audit_keys(bad, ["id"])) == bag(problems)
+
+
+def test_repeats_count_once_only_in_a_table_that_is_declared_a_set(spark):
+    link = TableSpec("link", ("a", "b"))
+    source = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2), (1, 2)])
+    target = frame(spark, "a int, b int", [(1, 1), (1, 1), (3, 3), (3, 3)])
+    with pytest.raises(InvalidKey, match="repeated keys"):
+        count_changes([TablePair(link, source, target)])
+
+    as_set = TablePair(replace(link, as_set=True), source, target)
+    assert count_changes([as_set]) == {"link": ChangeCounts(identical=1, insert=1, delete=1)}
+    assert bag(list_changes(diff_pair(as_set))) == bag([(1, 2, "insert", ""), (3, 3, "delete", "")])
+
+    with_values = database("live", (TableSpec("link", ("a",), as_set=True), source))
+    with pytest.raises(SchemaMismatch, match="columns outside its key"):
+        pair_tables(with_values, with_values)

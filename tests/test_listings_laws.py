@@ -31,7 +31,8 @@ def test_range_signatures_are_equal_exactly_when_the_rows_are(spark, listings):
     assert_matches_sql(verdicts, listings.duckdb, checksums_sql.SLOT_RANGE_VERDICTS)
     for row in ranges.collect():
         assert (row.source_sig == row.target_sig) == row.in_sync
-        for count, signature in ((row.source_cnt, row.source_sig), (row.target_cnt, row.target_sig)):
+        for side in ("source", "target"):
+            count, signature = row[f"{side}_cnt"], row[f"{side}_sig"]
             assert len(signature) <= 128 if count else signature is None
 
 
@@ -56,7 +57,8 @@ def test_canonical_texts_read_back_as_their_values(spark, listings):
 def test_size_limited_batches_keep_both_limits(spark, listings, tmp_path):
     output = str(tmp_path / "inserts")
     result = scripts.size_limited_insert_batches(spark, listings.folder, output)
-    assert_matches_sql(result.drop("batch_id"), listings.duckdb, scripts_sql.PERSON_VALUE_LIST_SIZES)
+    sized = result.drop("batch_id")
+    assert_matches_sql(sized, listings.duckdb, scripts_sql.PERSON_VALUE_LIST_SIZES)
     rows, batches = result.collect(), defaultdict(list)
     for row in rows:
         batches[row.batch_id].append(row.n_bytes)
@@ -72,16 +74,18 @@ def test_update_waves_match_running_them_one_by_one(spark, listings):
     renames = listings.rows("""
         SELECT nid, s.strshortname AS wanted, t.strshortname AS held
         FROM src_channel s JOIN tgt_channel t USING (nid) WHERE wanted != held""")
-    assert bag(scripts.unique_update_waves(spark, listings.folder)) == bag(brute_force.waves(renames))
+    waves = scripts.unique_update_waves(spark, listings.folder)
+    assert bag(waves) == bag(brute_force.waves(renames))
 
 
 def test_estimated_diff_sizes_are_within_one_percent(spark, listings):
-    estimated = {r.table_name: r for r in estimates.approx_diff_size(spark, listings.folder).collect()}
+    rows = estimates.approx_diff_size(spark, listings.folder).collect()
+    estimated = {row.table_name: row for row in rows}
     summary = listings.rows(f"FROM ({reports_sql.DATABASE_SUMMARY}) WHERE table_name IS NOT NULL")
-    assert estimated.keys() == COLUMNS.keys()
+    row_counts = listings.rows(reports_sql.ROW_COUNTS)
+    assert bag([row[:3] for row in rows]) == bag([row[:3] for row in row_counts])
     for table, identical, update, insert, delete, _ in summary:
         row = estimated[table]
-        assert (row.n_source, row.n_target) == (identical + update + insert, identical + update + delete)
         allowed = 5 + 0.01 * (row.n_source + row.n_target)
         guesses = (row.est_update, row.est_insert, row.est_delete)
         assert guesses == pytest.approx((update, insert, delete), abs=allowed)
@@ -138,8 +142,11 @@ def test_drift_risk_ranks_held_out_rows_as_well_as_their_month_does(spark, listi
 
 
 def test_row_matching_beats_matching_by_name(spark, listings):
-    source = {nid: tuple(content) for nid, *content in listings.rows("FROM src_person ORDER BY nid")}
-    probes = {nid: tuple(rest) for nid, *rest in listings.rows(f"FROM tgt_person WHERE {held_out('nid')}")}
+    def by_id(sql: str) -> dict[int, tuple]:
+        return {nid: tuple(content) for nid, *content in listings.rows(sql)}
+
+    source = by_id("FROM src_person ORDER BY nid")
+    probes = by_id(f"FROM tgt_person WHERE {held_out('nid')}")
     first_by_name = {content[0]: content for content in reversed(source.values())}
     contents = set(source.values())
 

@@ -11,6 +11,7 @@ from tablerecon import ChangeCounts, TableSpec, scan_database, sync_database
 from tablerecon.cli import main
 from tablerecon.errors import LocationError, VerificationFailed
 from tablerecon.listings import exports
+from tablerecon.listings.__main__ import main as listings_main
 from tablerecon.operators.copies import ExportLayout
 from tablerecon.plans import apply
 from tablerecon.plans.partitions import sync_partitions
@@ -27,12 +28,14 @@ TARGET_ROWS = [(1, "same"), (2, "old text"), (4, "obsolete")]
 
 @pytest.fixture
 def source(spark):
-    return database("live", *((spec, frame(spark, "id int, text string", SOURCE_ROWS)) for spec in SPECS))
+    tables = [(spec, frame(spark, "id int, text string", SOURCE_ROWS)) for spec in SPECS]
+    return database("live", *tables)
 
 
 @pytest.fixture
 def target(spark):
-    return database("copy", *((spec, frame(spark, "id int, text string", TARGET_ROWS)) for spec in SPECS))
+    tables = [(spec, frame(spark, "id int, text string", TARGET_ROWS)) for spec in SPECS]
+    return database("copy", *tables)
 
 
 def test_a_synced_database_needs_no_second_sync(spark, source, target, tmp_path):
@@ -105,13 +108,15 @@ def test_an_export_sync_accounts_for_every_line(spark, tmp_path):
     rows = frame(spark, "line int, origin string, code string, text string", lines)
     synced = sync_export(rows, layout, "live", "copy", str(tmp_path))
     assert bag(synced.quarantine) == bag([(*lines[0], "superseded"), (*lines[3], "null_key")])
-    assert bag(synced.changes.select("op", "new.text", "old.text")) == bag([("update", "second try", "old")])
+    changes = synced.changes.select("op", "new.text", "old.text")
+    assert bag(changes) == bag([("update", "second try", "old")])
     assert sum(synced.counts.values()) == 4 and synced.counts["copy", "null_key"] == 1
 
 
 def test_a_merge_writes_the_merged_table_and_the_conflicts(spark, tmp_path):
     outcomes = exports.three_way_merge(spark, str(data_folder("sf0.01")), str(tmp_path))
-    merged, conflicts = (spark.read.parquet(f"{tmp_path}/{part}") for part in ("merged", "conflicts"))
+    merged = spark.read.parquet(f"{tmp_path}/merged")
+    conflicts = spark.read.parquet(f"{tmp_path}/conflicts")
     shown = ["strprovider", "strcode", "strtitle", "decfee"]
     assert len(merged.columns) == 11
     assert bag(merged.select(shown)) == bag(outcomes.where("is_present").select(shown))
@@ -134,7 +139,9 @@ class TestCommandLine:
 
     def test_script_replay_and_summary(self, spark, run, tmp_path):
         assert run("summary --source @/live --target @/copy")[0] == 3
-        status, said = run("script --source @/live --target @/copy --output @/sql --no-bulk --progress")
+        status, said = run(
+            "script --source @/live --target @/copy --output @/sql --no-bulk --progress"
+        )
         assert status == 0 and "total: 1 identical, 1 to update, 1 to insert, 1 to delete" in said
         text = script_text(script_path(spark, f"{tmp_path}/sql"))
         assert "USE `copy`;" in text and "INSERT INTO `item` SET `id`=3,`text`='added';" in text
@@ -160,7 +167,22 @@ class TestCommandLine:
     def test_errors_and_bad_arguments_give_a_failure_status(self, run):
         status, said = run("script --source @/nowhere --target @/copy --output @/sql")
         assert status == 1 and "nowhere" in said
-        for flawed in ("script --source @/live", "load --source a --target-name b --output c --batch-size 0"):
+        status, said = run("summary --source @/live --target @/copy --tables item gone")
+        assert status == 1 and "no table gone" in said
+        for flawed in (
+            "script --source @/live",
+            "load --source a --target-name b --output c --batch-size 0",
+        ):
             with pytest.raises(SystemExit) as ending:
                 run(flawed)
             assert ending.value.code == 2
+
+
+def test_a_ready_made_job_runs_from_the_command_line(spark, tmp_path, capsys):
+    tables = str(data_folder("sf0.001"))
+    assert listings_main(["row_counts", tables]) == 0
+    assert "n_source" in capsys.readouterr().out
+    places = ["--output", f"{tmp_path}/merged", "--save", f"{tmp_path}/result"]
+    assert listings_main(["upsert_keep_deleted", tables, *places]) == 0
+    merged, result = (spark.read.parquet(f"{tmp_path}/{part}") for part in ("merged", "result"))
+    assert bag(merged) == bag(result)

@@ -7,10 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tablerecon import TablePair, TableSpec, diff_table
+from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table, sync_script
 from tablerecon.operators.checksums import exact_sum
 from tablerecon.operators.ordering import order_by_key_hash
-from tablerecon.operators.rowsets import rows_to_delete
+from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed, rows_to_delete
+from tablerecon.operators.screening import screen_pairs
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
 from tablerecon.operators.skew import (
     Neighbour,
@@ -22,7 +23,7 @@ from tablerecon.operators.skew import (
 from tablerecon.operators.unique import update_waves
 from tablerecon.sources.scratch import store
 from tests import brute_force
-from tests.support import bag, frame, plan_of
+from tests.support import bag, database, frame, plan_of, script_text
 
 
 @pytest.fixture
@@ -47,13 +48,15 @@ def test_split_windows_equal_plain_windows(skewed, split_early, by):
         },
     )
     window = f"PARTITION BY {by[0] if by else 0} ORDER BY place"
+    before = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    after = f"{window} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
     expected = skewed.selectExpr(
         "*",
-        f"coalesce(sum(amount) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)",
-        f"min(amount) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        f"coalesce(sum(amount) OVER ({before}), 0)",
+        f"min(amount) OVER ({before})",
         f"lag(amount) OVER ({window})",
-        f"coalesce(sum(amount) OVER ({window} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 0)",
-        f"min(amount) OVER ({window} ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)",
+        f"coalesce(sum(amount) OVER ({after}), 0)",
+        f"min(amount) OVER ({after})",
         f"lead(amount) OVER ({window})",
     )
     assert bag(result) == bag(expected)
@@ -68,8 +71,45 @@ def test_salted_lookup_equals_a_left_join(spark, skewed, split_early):
     assert bag(salted) == bag(skewed.join(facts, "grp", "left"))
 
 
+def test_rows_with_many_copies_are_spread_and_all_kept(spark, split_early):
+    shared, new = [("x", None)] * 40 + [("once", 1)], [(None, 2)] * 30 + [("once", 2)]
+    source = frame(spark, "a string, b int", shared + new).repartition(5)
+    target = frame(spark, "b bigint, a string", [(None, "x")] * 25 + [(1, "once")] * 20)
+    identical = rows_identical(source, target)
+    assert "__salt" in plan_of(identical)
+    assert bag(identical) == bag(shared)
+    assert bag(rows_new_or_changed(source, target)) == bag(new)
+
+
+@pytest.mark.parametrize(("limit", "n_suspects"), [("10MB", 2), ("24", 2), ("23b", 1000)])
+def test_equal_rows_are_left_behind_if_the_changed_keys_fit_a_broadcast(
+    spark, no_broadcasts, limit, n_suspects
+):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    source = spark.range(0, 1000).selectExpr("id", "id AS amount")
+    target = spark.range(1, 1001).selectExpr("IF(id = 555, 0, int(id)) AS AMOUNT", "int(id) AS ID")
+    pair = TablePair(TableSpec("item", ("id",)), source, target)
+    screened = screen_pairs([pair])["item"]
+    assert screened.counts == ChangeCounts(identical=998, update=1, insert=1, delete=1)
+    assert screened.suspects.source.count() == screened.suspects.target.count() == n_suspects
+    assert ("Broadcast" in plan_of(screened.suspects.source)) == (n_suspects == 2)
+    assert bag(diff_pair(screened.suspects)) == bag(diff_pair(pair))
+
+
+def test_a_table_with_hundreds_of_columns_is_scripted(spark, tmp_path):
+    def side(name: str, last_value: str):
+        texts = [f"string(id + {number}) AS c{number}" for number in range(299)]
+        rows = spark.range(1).selectExpr("id", *texts, f"'{last_value}' AS c299")
+        return database(name, (TableSpec("wide", ("id",)), store(rows, f"{tmp_path}/{name}")))
+
+    written = sync_script(side("live", "new"), side("copy", "old"), f"{tmp_path}/script")
+    assert "UPDATE `wide` SET `c299`='new' WHERE `id`=0;" in script_text(written.path)
+
+
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_files_follow_the_numbering_however_the_input_is_split(spark, tmp_path, split_early, partitions):
+def test_files_follow_the_numbering_however_the_input_is_split(
+    spark, tmp_path, split_early, partitions
+):
     rows = spark.range(-50, 450).repartition(partitions)
     order_by_key_hash(rows, ["id"]).write.parquet(f"{tmp_path}/out")
     files = [pq.read_table(path).to_pylist() for path in sorted(tmp_path.glob("out/part-*"))]
@@ -128,12 +168,14 @@ def test_a_diff_is_one_join_and_a_key_question_reads_only_keys(spark, tmp_path):
     source, target = (store(rows, f"{tmp_path}/{side}") for side in ("source", "target"))
     plan = plan_of(diff_table(source, target, ["id"]))
     assert plan.count("Exchange") == 2 and "Python" not in plan
-    assert plan_of(rows_to_delete(source, target, ["id"])).count("ReadSchema: struct<id:bigint>") == 2
+    plan = plan_of(rows_to_delete(source, target, ["id"]))
+    assert plan.count("ReadSchema: struct<id:bigint>") == 2
 
 
 def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark):
     for name in ("bucketed_source", "bucketed_target"):
-        spark.range(50).selectExpr("id", f"'{name}' AS text").write.bucketBy(4, "id").saveAsTable(name)
+        rows = spark.range(50).withColumn("text", F.lit(name))
+        rows.write.bucketBy(4, "id").saveAsTable(name)
     changes = diff_table(spark.table("bucketed_source"), spark.table("bucketed_target"), ["id"])
     assert "Exchange" not in plan_of(changes)
     assert changes.count() == 50

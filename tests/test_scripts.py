@@ -1,6 +1,8 @@
 """The text of sync scripts, and what running that text does."""
 
 import re
+import sqlite3
+from contextlib import closing
 from datetime import UTC, datetime
 
 import duckdb
@@ -13,6 +15,7 @@ from tablerecon import (
     replay_script,
     rollback_script,
     sync_script,
+    two_step_scripts,
 )
 from tablerecon.errors import InvalidKey, InvalidScript, LocationError
 from tablerecon.functions.literals import ESCAPES
@@ -118,7 +121,8 @@ def test_batches_are_full_and_never_empty(spark, tmp_path, split_early, n_rows,
 
 @pytest.mark.parametrize("style", STYLES)
 def test_parts_hold_whole_statements_in_order(spark, tmp_path, split_early, awkward_rows, style):
-    written = sync_script(*(items(spark, "db", rows) for rows in awkward_rows), str(tmp_path), style)
+    sides = (items(spark, "db", rows) for rows in awkward_rows)
+    written = sync_script(*sides, str(tmp_path), style)
     parts = [path.read_bytes().decode() for path in sorted(tmp_path.glob("*/part-*"))]
     assert len(parts) > 4 and all(part.endswith(";\n") for part in parts)
     ordered = written.script.statements().sort("seq_no").collect()
@@ -152,10 +156,37 @@ def test_replaying_a_script_and_then_its_rollback(spark, tmp_path, awkward_rows,
 
     synced = replay_script(f"{tmp_path}/sync", target, f"{tmp_path}/synced")["item"]
     assert bag(synced.select("id", "code", "note", "qty")) == bag(awkward_rows[0])
-    restored = replay_script(f"{tmp_path}/undo", database("copy", (ITEM, synced)), f"{tmp_path}/back")
+    after_sync = database("copy", (ITEM, synced))
+    restored = replay_script(f"{tmp_path}/undo", after_sync, f"{tmp_path}/back")
     assert bag(restored["item"]) == bag(noted)
 
 
+def test_two_steps_exchange_unique_values_where_one_script_fails(spark, tmp_path):
+    spec = TableSpec("item", ("id",), unique=("code", "qty"))
+    ring = [(1, "A", "x", 1), (2, "B", "x", 2), (3, "C", "x", 3)]
+    turned_ring = [(1, "B", "x", 2), (2, "C", "y", 1), (3, "A", "x", 3)]
+    target_rows = [*ring, (4, "D", "x", None), (5, "E", "x", 5), (6, "F", "x", 6)]
+    source_rows = [*turned_ring, (4, "E", "x", 5), (6, "F", "x", 6), (7, "D", "x", None)]
+    source = database("live", (spec, frame(spark, ITEM_SCHEMA, source_rows)))
+    target = database("copy", (spec, frame(spark, ITEM_SCHEMA, target_rows)))
+
+    def run_with_constraints(*scripts):
+        with closing(sqlite3.connect(":memory:")) as engine:
+            engine.execute("CREATE TABLE item (id PRIMARY KEY, code UNIQUE, note, qty UNIQUE)")
+            engine.executemany("INSERT INTO item VALUES (?, ?, ?, ?)", target_rows)
+            for written in scripts:
+                for row in written.script.statements().sort("seq_no").collect():
+                    engine.execute(row.statement)
+            return engine.execute("SELECT * FROM item").fetchall()
+
+    with pytest.raises(sqlite3.IntegrityError, match="UNIQUE"):
+        run_with_constraints(sync_script(source, target, f"{tmp_path}/one"))
+    steps = two_step_scripts(source, target, f"{tmp_path}/two")
+    assert bag(run_with_constraints(steps["park"], steps["sync"])) == bag(source_rows)
+    assert steps["park"].total == ChangeCounts(identical=3, update=3)
+    assert steps["sync"].total == ChangeCounts(identical=1, update=4, insert=1, delete=1)
+
+
 def test_a_guard_protects_a_row_that_was_edited_meanwhile(spark, tmp_path):
     (tmp_path / "script.sql").write_text(ITEM_SCRIPT)
     edited = items(spark, "copy", [(2, "B", "o'neil", 7), (3, "edited", "x", 3)])
@@ -192,7 +223,8 @@ def test_a_new_script_takes_the_place_of_the_last(spark, source, target, tmp_pat
     written = sync_script(source, source, str(tmp_path))
     assert written.total.in_sync and script_path(spark, str(tmp_path)) == written.path
     outline = read_outline(spark, str(tmp_path)).sort("seq_no").collect()
-    assert [row.line_text.split()[0] for row in outline] == ["SET", "USE", "BEGIN;", "COMMIT;", "SET"]
+    first_words = [row.line_text.split()[0] for row in outline]
+    assert first_words == ["SET", "USE", "BEGIN;", "COMMIT;", "SET"]
 
 
 def test_a_script_with_instants_runs_in_utc(spark, tmp_path):

@@ -68,8 +68,10 @@ def test_a_sql_database_declares_its_own_keys(spark):
 
 
 def test_jdbc_pieces_are_even_despite_a_dominant_first_key(spark):
-    rows = [("it's \\ hot" if n % 2 else f"k{n % 7}", n**5, AWKWARD_TEXTS[n % 30]) for n in range(200)]
-    table = Table(TableSpec("item", ("code", "id")), frame(spark, "code string, id long, t string", rows))
+    codes = ["it's \\ hot" if n % 2 else f"k{n % 7}" for n in range(200)]
+    rows = [(code, n**5, AWKWARD_TEXTS[n % 30]) for n, code in enumerate(codes)]
+    items = frame(spark, "code string, id long, t string", rows)
+    table = Table(TableSpec("item", ("code", "id")), items)
     with embedded_database(spark) as engine:
         load_tables(engine, [table])
         read = scan_jdbc(spark, engine, "item", pieces=8).rows

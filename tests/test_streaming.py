@@ -71,7 +71,8 @@ def test_results_do_not_depend_on_how_rows_arrive(spark, awkward, tmp_path, name
 
 def test_deletes_wait_until_the_source_is_complete(spark, tmp_path):
     schema = "id int, text string"
-    target = frame(spark, "text string, id bigint, own int", [("a", 1, 0), ("b", 2, 0), ("c", 3, 0)])
+    at_rest = [("a", 1, 0), ("b", 2, 0), ("c", 3, 0)]
+    target = frame(spark, "text string, id bigint, own int", at_rest)
 
     def receive(rows):
         job = ArrivingDiff(spark, str(tmp_path / "job"), target, ["id"])
