@@ -35,7 +35,8 @@ from tablerecon.plans.script import (
     two_step_scripts,
 )
 from tablerecon.session import build_session, concurrent_map
-from tablerecon.sources.databases import scan_database
+from tablerecon.sources.databases import scan_database, snapshot_database
+from tablerecon.sources.jdbc import DEFAULT_PIECES
 
 FAILED = 1
 OUT_OF_SYNC = 3
@@ -119,50 +120,62 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tablerecon", description=__doc__.partition("\n\n")[2])
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Command, *sides: str, writes: bool = True) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__)
-        options.set_defaults(run=run, leading_side=sides[0])
-        for side in sides:
-            options.add_argument(f"--{side}", required=True, help=_LOCATION_HELP)
-            options.add_argument(f"--{side}-name", help="the database's name in a script")
-            options.add_argument(f"--{side}-format", default="parquet", help="format of its files")
-            options.add_argument(
-                f"--{side}-options",
-                type=_json_file,
-                metavar="FILE",
-                help="JSON object of reader options or JDBC properties, such as user and password",
-            )
-        if writes:
+    def command(name: str, run: Command, *sides: str) -> argparse.ArgumentParser:
+        options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        options.set_defaults(run=run)
+        _add_inputs(options, sides)
+        if name not in ("summary", "checksum"):
             options.add_argument("--output", required=True, help="where to publish the result")
-        options.add_argument(
-            "--keys",
-            type=_specs_file,
-            default=(),
-            metavar="FILE",
-            help='JSON such as {"person": {"keys": ["id"], "unique": ["email"]}}',
-        )
-        options.add_argument("--tables", nargs="+", metavar="NAME", help="only these tables")
         options.add_argument("--progress", action="store_true", help="report on every step")
         return options
 
-    script = command(_script, "source", "target")
+    command("summary", _summary, "source", "target")
+    script = command("script", _script, "source", "target")
+    rollback = command("rollback", _rollback, "source", "target")
+    load = command("load", _load, "source")
+    replay = command("replay", _replay, "target")
+    command("apply", _apply, "source", "target")
+    command("changes", _changes, "source", "target")
+    checksum = command("checksum", _checksum, "source")
+
+    for options in (script, rollback, load):
+        _add_style(options)
     script.add_argument(
         "--two-steps", action="store_true", help="first free the unique values that rows exchange"
     )
-    _add_style(script)
-    _add_style(command(_rollback, "source", "target"))
-    load = command(_load, "source")
     load.add_argument("--target-name", required=True, help="the database to fill")
-    _add_style(load)
-    command(_summary, "source", "target", writes=False)
-    command(_apply, "source", "target")
-    command(_changes, "source", "target")
-    command(_replay, "target").add_argument("--script", required=True, help="the script's location")
-    checksum = command(_checksum, "source", writes=False)
+    replay.add_argument("--script", required=True, help="the script's location")
     checksum.add_argument("--kind", choices=_CHECKSUMS, default="null-marked")
     return parser
 
 
+def _add_inputs(options: argparse.ArgumentParser, sides: Sequence[str]) -> None:
+    for side in sides:
+        options.add_argument(f"--{side}", required=True, help=_LOCATION_HELP)
+        options.add_argument(f"--{side}-name", help="the database's name in a script")
+        options.add_argument(f"--{side}-format", default="parquet", help="format of its files")
+        options.add_argument(
+            f"--{side}-options",
+            type=_json_file,
+            metavar="FILE",
+            help="JSON object of reader options or JDBC properties, such as user and password",
+        )
+    options.add_argument(
+        "--keys",
+        type=_specs_file,
+        default=(),
+        metavar="FILE",
+        help='JSON such as {"person": {"keys": ["id"], "unique": ["email"]}}',
+    )
+    options.add_argument("--tables", nargs="+", metavar="NAME", help="only these tables")
+    options.add_argument(
+        "--pieces", type=_positive, default=DEFAULT_PIECES, help="parallel reads per JDBC table"
+    )
+    options.add_argument(
+        "--snapshot", action="store_true", help="read each table once, and work on the copy"
+    )
+
+
 def _add_style(options: argparse.ArgumentParser) -> None:
     options.add_argument("--no-bulk", action="store_true", help="write one INSERT per row")
     options.add_argument(
@@ -222,9 +235,12 @@ def _open(spark: SparkSession, args: argparse.Namespace, side: str) -> Database:
         args.keys,
         file_format=given[f"{side}_format"],
         options=given[f"{side}_options"],
+        pieces=args.pieces,
     )
-    if args.tables and side == args.leading_side:
+    if args.tables:
         found = found.only(*args.tables)
+    if args.snapshot:
+        found = snapshot_database(found)
     return replace(found, name=given[f"{side}_name"] or found.name)
 
 

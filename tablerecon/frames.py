@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.columns import constant_array
+from tablerecon.functions.columns import constant_array, reduce_balanced
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
-    return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+    return reduce_balanced(lambda upper, lower: upper.unionByName(lower), list(frames))
 
 
 def labelled(rows: DataFrame, **labels: str) -> DataFrame:

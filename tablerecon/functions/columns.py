@@ -6,6 +6,7 @@ import json
 import operator
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from pyspark.sql import types as T
 
 from tablerecon.errors import SchemaMismatch
 
+Term = TypeVar("Term")
+
 
 @dataclass(frozen=True, eq=False)
 class TypedColumn:
@@ -98,19 +101,27 @@ def constant_array(items: Iterable, item_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
+def reduce_balanced(join: Callable[[Term, Term], Term], terms: Sequence[Term]) -> Term:
+    """``reduce`` as a balanced tree; a chain of a thousand terms overflows Spark's stack."""
+    if len(terms) <= 1:
+        return terms[0]
+    middle = len(terms) // 2
+    return join(reduce_balanced(join, terms[:middle]), reduce_balanced(join, terms[middle:]))
+
+
 def all_of(tests: Iterable[Column]) -> Column:
     """True where every test is, and so always if there is none."""
-    return _combine(operator.and_, list(tests) or [F.lit(True)])
+    return reduce_balanced(operator.and_, list(tests) or [F.lit(True)])
 
 
 def any_of(tests: Iterable[Column]) -> Column:
     """True where at least one test is."""
-    return _combine(operator.or_, list(tests) or [F.lit(False)])
+    return reduce_balanced(operator.or_, list(tests) or [F.lit(False)])
 
 
 def total_of(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
-    return _combine(operator.add, list(terms) or [F.lit(0)])
+    return reduce_balanced(operator.add, list(terms) or [F.lit(0)])
 
 
 def any_null(names: Iterable[str]) -> Column:
@@ -143,11 +154,3 @@ def holds_type(data_type: T.DataType, wanted: Callable[[T.DataType], bool]) -> b
         case _:
             inner = []
     return wanted(data_type) or any(holds_type(item, wanted) for item in inner)
-
-
-def _combine(join: Callable[[Column, Column], Column], terms: Sequence[Column]) -> Column:
-    """Join terms as a balanced tree; a chain over a thousand columns overflows Spark's stack."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return join(_combine(join, terms[:middle]), _combine(join, terms[middle:]))

@@ -74,10 +74,12 @@ class Database:
         return next(iter(self.tables.values())).rows.sparkSession
 
     def only(self, *names: str) -> Database:
-        """The database with just these tables."""
-        if unknown := [name for name in names if name not in self.tables]:
-            raise SchemaMismatch(f"database {self.name} has no table {', '.join(unknown)}")
-        return Database(self.name, {name: self.tables[name] for name in names})
+        """The database with just these tables; as elsewhere, the case of names does not count."""
+        wanted = {name.lower() for name in names}
+        if unknown := wanted - {name.lower() for name in self.tables}:
+            raise SchemaMismatch(f"database {self.name} has no table {', '.join(sorted(unknown))}")
+        kept = {name: table for name, table in self.tables.items() if name.lower() in wanted}
+        return Database(self.name, kept)
 
 
 @dataclass(frozen=True)

@@ -82,7 +82,8 @@ def checksum_xor(
     """
     hashed = with_digest_halves(rows, columns, null_mapped(XOR_SEPARATOR, required), "md5")
     halves = (F.lpad(F.hex(F.zeroifnull(F.bit_xor(half))), 16, "0") for half in HALVES)
-    figures = [F.count("*").alias("cnt"), F.lower(F.concat(*halves)).alias("crc")]
+    crc = F.translate(F.concat(*halves), "ABCDEF", "abcdef")
+    figures = [F.count("*").alias("cnt"), crc.alias("crc")]
     if chunk is None:
         return hashed.agg(F.lit(0).alias("chunk_num"), *figures)
     return hashed.groupBy(chunk.alias("chunk_num")).agg(*figures)

@@ -158,10 +158,10 @@ class ChangeModel:
         )
         candidate = F.struct((-F.col("weight")).alias("cost"), "match_id", "n_tied")
         score = 1 / (F.col("best.n_tied") + F.exp(F.col("best.cost") - prior))
+        sought = combinations.where(F.col("n_rows") == 0).select("content", "combination", "weight")
         return (
-            combinations.where(F.col("n_rows") == 0)
-            .select("content", "combination", "weight")
-            .join(offered, "combination")
+            salted_left_join(sought, offered, ["combination"], salt_by="content")
+            .where(F.isnotnull("match_id"))
             .groupBy("content")
             .agg(F.min(candidate).alias("best"))
             .select("content", "best.match_id", score.alias("score"))

@@ -24,6 +24,11 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM only interprets longer methods, which wide tables would otherwise get.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming state grows with the keys seen, so it must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _SIZE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
@@ -35,7 +40,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine, and so see its folders."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.errors import LocationError
-from tablerecon.session import is_local
+from tablerecon.session import on_one_machine
 from tablerecon.sources.filesystem import Location
 
 
@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not is_local(spark):
+    if not on_one_machine(spark):
         raise LocationError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tablerecon-"))
     return context.getCheckpointDir()

@@ -146,7 +146,7 @@ class TestCommandLine:
         text = script_text(script_path(spark, f"{tmp_path}/sql"))
         assert "USE `copy`;" in text and "INSERT INTO `item` SET `id`=3,`text`='added';" in text
         assert run("replay --script @/sql --target @/copy --output @/replayed")[0] == 0
-        status, said = run("summary --source @/live --target @/replayed")
+        status, said = run("summary --source @/live --target @/replayed --tables ITEM --snapshot")
         assert status == 0 and "in sync" in said
 
     @pytest.mark.parametrize("kind", ["sum", "null-marked", "xor"])
