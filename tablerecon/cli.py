@@ -22,9 +22,10 @@ from tablerecon.errors import ReconError
 from tablerecon.model import ChangeCounts, Database, TableSpec
 from tablerecon.operators.checksums import checksum_sum, checksum_sum_nullsafe, checksum_xor
 from tablerecon.operators.schema import pair_tables
+from tablerecon.operators.screening import count_changes
 from tablerecon.operators.statements import DEFAULT_BATCH_SIZE, ScriptStyle
-from tablerecon.operators.summary import count_changes
 from tablerecon.plans.apply import sync_database
+from tablerecon.plans.live import sync_live
 from tablerecon.plans.replay import replay_script
 from tablerecon.plans.resume import store_change_sets
 from tablerecon.plans.script import (
@@ -36,7 +37,7 @@ from tablerecon.plans.script import (
 )
 from tablerecon.session import build_session, concurrent_map
 from tablerecon.sources.databases import scan_database, snapshot_database
-from tablerecon.sources.jdbc import DEFAULT_PIECES
+from tablerecon.sources.jdbc import DEFAULT_PIECES, SqlDatabase
 
 FAILED = 1
 OUT_OF_SYNC = 3
@@ -98,6 +99,13 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     _report({name: table.made for name, table in corrected.items()})
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Correct a SQL database itself, in one transaction."""
+    source = SqlDatabase(args.source, args.source_options)
+    target = SqlDatabase(args.target, args.target_options)
+    _report(sync_live(spark, source, target, args.pieces))
+
+
 def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store every table's change set, continuing a run that was stopped."""
     store_change_sets(*_both(spark, args), args.output)
@@ -123,8 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run: Command, *sides: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
-        _add_inputs(options, sides)
-        if name not in ("summary", "checksum"):
+        _add_connections(options, sides, "a JDBC URL" if run is _live else _LOCATION_HELP)
+        if run is not _live:
+            _add_table_choices(options, sides)
+        if run not in (_summary, _checksum, _live):
             options.add_argument("--output", required=True, help="where to publish the result")
         options.add_argument("--progress", action="store_true", help="report on every step")
         return options
@@ -135,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "source")
     replay = command("replay", _replay, "target")
     command("apply", _apply, "source", "target")
+    command("live", _live, "source", "target")
     command("changes", _changes, "source", "target")
     checksum = command("checksum", _checksum, "source")
 
@@ -149,17 +160,25 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _add_inputs(options: argparse.ArgumentParser, sides: Sequence[str]) -> None:
+def _add_connections(options: argparse.ArgumentParser, sides: Sequence[str], what: str) -> None:
     for side in sides:
-        options.add_argument(f"--{side}", required=True, help=_LOCATION_HELP)
-        options.add_argument(f"--{side}-name", help="the database's name in a script")
-        options.add_argument(f"--{side}-format", default="parquet", help="format of its files")
+        options.add_argument(f"--{side}", required=True, help=what)
         options.add_argument(
             f"--{side}-options",
             type=_json_file,
+            default={},
             metavar="FILE",
             help="JSON object of reader options or JDBC properties, such as user and password",
         )
+    options.add_argument(
+        "--pieces", type=_positive, default=DEFAULT_PIECES, help="connections per JDBC table"
+    )
+
+
+def _add_table_choices(options: argparse.ArgumentParser, sides: Sequence[str]) -> None:
+    for side in sides:
+        options.add_argument(f"--{side}-name", help="the database's name in a script")
+        options.add_argument(f"--{side}-format", default="parquet", help="format of its files")
     options.add_argument(
         "--keys",
         type=_specs_file,
@@ -168,9 +187,6 @@ def _add_inputs(options: argparse.ArgumentParser, sides: Sequence[str]) -> None:
         help='JSON such as {"person": {"keys": ["id"], "unique": ["email"]}}',
     )
     options.add_argument("--tables", nargs="+", metavar="NAME", help="only these tables")
-    options.add_argument(
-        "--pieces", type=_positive, default=DEFAULT_PIECES, help="parallel reads per JDBC table"
-    )
     options.add_argument(
         "--snapshot", action="store_true", help="read each table once, and work on the copy"
     )

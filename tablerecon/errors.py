@@ -21,5 +21,9 @@ class LocationError(ReconError):
     """A folder or database cannot be reached, read or written."""
 
 
+class StatementFailed(ReconError):
+    """A SQL database refused a statement."""
+
+
 class VerificationFailed(ReconError):
     """A table does not hold the rows that a sync expected it to hold."""

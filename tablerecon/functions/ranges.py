@@ -9,7 +9,7 @@ from tablerecon.functions.columns import column_at
 
 
 def whole_div(dividend: Column, divisor: Column | int) -> Column:
-    """SQL's ``DIV``. The ``/`` operator goes through doubles, which round large ids."""
+    """SQL's ``DIV``. The ``/`` operator goes through doubles, which blur large ids."""
     return F.call_function("div", dividend, F.lit(divisor))
 
 

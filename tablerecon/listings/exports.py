@@ -14,7 +14,7 @@ from tablerecon.functions.columns import columns_of
 from tablerecon.functions.equality import Rule, fold_case, instants_within, within, within_share
 from tablerecon.listings.tables import PROGRAMME_DUMP, output_location, read_table
 from tablerecon.operators import copies, fingerprints, keys, rowsets
-from tablerecon.operators.causes import judge_differences
+from tablerecon.operators.causes import tolerated_differences
 from tablerecon.operators.diff import list_changes, only_changes
 from tablerecon.operators.statements import value_list
 from tablerecon.plans.quarantine import sync_export
@@ -105,7 +105,7 @@ def numeric_differences(
     """The differing fees, ratings and release times, and whether lost precision explains them."""
     lines = _lines(spark, data_dir).select(*PROGRAMME_DUMP.labels, *tolerances)
     changes = copies.diff_origins(lines, PROGRAMME_DUMP, "source", "target")
-    return judge_differences(changes, tolerances)
+    return tolerated_differences(changes, tolerances)
 
 
 def compare_many_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,7 +139,7 @@ MERGE_OUTCOMES = f"""
             count(*) = 3 AS all_present
         FROM {LATEST_LINES} WHERE strorigin IN ('backup', 'source', 'target')
         GROUP BY strprovider, strcode
-    ), judged AS (
+    ), decided AS (
         SELECT *,
             IF(all_present, concat_ws(',', {each(_THREE_VALUES, PROGRAMME_VALUES)}), '')
                 AS conflict_columns,
@@ -152,7 +152,7 @@ MERGE_OUTCOMES = f"""
     SELECT strprovider, strcode, outcome,
         IF(outcome = 'take_source', s IS NOT NULL, t IS NOT NULL) AS is_present,
         {each(_MERGED_VALUE, ["strtitle", "decfee"])}, conflict_columns
-    FROM judged"""
+    FROM decided"""
 
 LINE_OUTCOMES = f"""
     SELECT nlineid, strorigin,

@@ -1,6 +1,6 @@
 """What the jobs of :mod:`tablerecon.listings.syncs` return, in DuckDB SQL."""
 
-from tablerecon.listings.sql_parts import COLUMNS, KEYS, compared, each, joined, stacked
+from tablerecon.listings.sql_parts import COLUMNS, KEYS, OP_COUNTS, compared, each, joined, stacked
 
 _NULL_NOTES = """(SELECT count(*) - count(strlocalnote)
     FROM src_channel LEFT JOIN tgt_channel USING (nid))"""
@@ -67,4 +67,10 @@ CHANNEL_AND_KEYWORD_CHANGES = stacked(
     ["channel", "keyword"],
 )
 
+LIVE_CORRECTIONS = stacked(
+    lambda table: f"""
+        SELECT '{table}' AS table_name, {OP_COUNTS}, CAST(0 AS BIGINT) AS n_remaining
+        FROM {compared(table)}"""
+)
+
 CHANGED_PEOPLE = f"SELECT {_LATEST_PERSON}, op FROM {compared('person')} WHERE op != 'identical'"

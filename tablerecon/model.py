@@ -73,11 +73,16 @@ class Database:
             raise ValueError(f"database {self.name} has no tables")
         return next(iter(self.tables.values())).rows.sparkSession
 
+    def find(self, name: str) -> Table | None:
+        """The table of exactly that name, or else one whose name differs only in case."""
+        alike = (table for known, table in self.tables.items() if known.lower() == name.lower())
+        return self.tables.get(name) or next(alike, None)
+
     def only(self, *names: str) -> Database:
-        """The database with just these tables; as elsewhere, the case of names does not count."""
+        """The database with just these tables."""
+        if unknown := [name for name in names if self.find(name) is None]:
+            raise SchemaMismatch(f"database {self.name} has no table {', '.join(unknown)}")
         wanted = {name.lower() for name in names}
-        if unknown := wanted - {name.lower() for name in self.tables}:
-            raise SchemaMismatch(f"database {self.name} has no table {', '.join(sorted(unknown))}")
         kept = {name: table for name, table in self.tables.items() if name.lower() in wanted}
         return Database(self.name, kept)
 

@@ -39,7 +39,7 @@ def text_difference_causes(cells: DataFrame) -> DataFrame:
     return cells.withColumn("cause", cause)
 
 
-def judge_differences(changes: DataFrame, tolerances: Mapping[str, Rule]) -> DataFrame:
+def tolerated_differences(changes: DataFrame, tolerances: Mapping[str, Rule]) -> DataFrame:
     """The key, ``column_name`` and ``within_tolerance`` of each differing cell that has one."""
     new, old = (columns_of(changes, tolerances, within=side) for side in ("new", "old"))
     name = F.col("column_name")

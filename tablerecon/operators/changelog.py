@@ -163,7 +163,7 @@ def diff_as_of(
 
     Returns the key, ``op``, and ``was_in_sync``, which tells changes made since the source
     was copied from drift that was there already. The rolled-forward source is never built:
-    the keys that the log touches are judged apart and override the plain comparison.
+    the keys that the log touches are compared apart and override the plain comparison.
     """
     committed = column_of(log, layout.committed)
     log = log.where(committed.value < timestamp_constant(moment, committed.type))

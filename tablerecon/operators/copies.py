@@ -150,14 +150,14 @@ def three_way_merge(
         .when(all_present & (F.size("conflict_columns") == 0), "merged")
         .otherwise("conflict")
     )
-    judged = states.withColumn("conflict_columns", conflict_columns).withColumn("outcome", outcome)
+    decided = states.withColumn("conflict_columns", conflict_columns).withColumn("outcome", outcome)
     merged = (
         F.when(F.col("outcome") == "take_source", new.value)
         .when(F.col("outcome") == "merged", struct_of(combined))
         .otherwise(old.value)
     )
     versions = F.when(F.col("outcome") == "conflict", F.struct(*sides))
-    return judged.select(
+    return decided.select(
         "key", "outcome", merged.alias("merged"), "conflict_columns", versions.alias("versions")
     )
 

@@ -92,10 +92,9 @@ def pair_tables(source: Database, target: Database, check: bool = True) -> list[
     One error names all missing tables and unusable columns before any row is read. With
     ``check`` off only missing tables are refused, for reports that describe the other flaws.
     """
-    targets = {name.lower(): table for name, table in target.tables.items()}
     pairs, problems = [], []
     for name, table in sorted(source.tables.items()):
-        partner = target.tables.get(name) or targets.get(name.lower())
+        partner = target.find(name)
         if partner is None:
             problems.append(f"table {name} is missing from the target")
             continue

@@ -6,7 +6,7 @@ or none, and for those the rows that stayed the same never leave the task that r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,33 +75,53 @@ def key_verdicts(pair: TablePair) -> DataFrame:
     )
 
 
+def count_changes(pairs: Sequence[TablePair]) -> dict[str, ChangeCounts]:
+    """Each table's four counts; one :class:`InvalidKey` names all tables with unusable keys."""
+
+    def count(pair: TablePair) -> dict[str, int]:
+        return dict(key_verdicts(pair).groupBy("op").count().collect())
+
+    return _checked_counts(pairs, concurrent_map(pairs[0].source.sparkSession, count, pairs))
+
+
 def screen_pairs(pairs: Sequence[TablePair]) -> dict[str, ScreenedPair]:
-    """Screen every pair; one :class:`InvalidKey` names all tables with null or repeated keys.
+    """Like :func:`count_changes`, but also narrow each pair down to where its changes are.
 
     This runs before any join on the keys, which repeated keys would multiply.
     """
 
-    def screen(pair: TablePair) -> ScreenedPair | InvalidKey:
+    def screen(pair: TablePair) -> tuple[DataFrame, dict[str, int]]:
         # The identical keys, usually the vast majority, shrink to one row.
         if_differing = F.when(F.col("op") != IDENTICAL, F.col("key_hash")).alias("key_hash")
         verdicts = materialize(key_verdicts(pair).groupBy("op", if_differing).count(), "verdicts")
-        found = dict(verdicts.groupBy("op").sum("count").collect())
-        if problems := [problem for problem in KEY_PROBLEMS if problem in found]:
-            return InvalidKey(f"table {pair.name} has {' and '.join(problems)}")
-        counts = ChangeCounts(**found)
-        return ScreenedPair(counts, _suspects(pair, verdicts.select("key_hash"), counts.changes))
-
-    outcomes = list(concurrent_map(pairs[0].source.sparkSession, screen, pairs))
-    if refusals := [str(outcome) for outcome in outcomes if isinstance(outcome, InvalidKey)]:
+        return verdicts.select("key_hash"), dict(verdicts.groupBy("op").sum("count").collect())
+
+    hashes, tallies = zip(*concurrent_map(pairs[0].source.sparkSession, screen, pairs))
+    counts = _checked_counts(pairs, tallies)
+    return {
+        pair.name: ScreenedPair(counts[pair.name], _suspects(pair, differing, counts[pair.name]))
+        for pair, differing in zip(pairs, hashes)
+    }
+
+
+def _checked_counts(
+    pairs: Sequence[TablePair], tallies: Iterable[Mapping[str, int]]
+) -> dict[str, ChangeCounts]:
+    by_table = {pair.name: tally for pair, tally in zip(pairs, tallies, strict=True)}
+    refusals = []
+    for name, tally in by_table.items():
+        if problems := [problem for problem in KEY_PROBLEMS if problem in tally]:
+            refusals.append(f"table {name} has {' and '.join(problems)}")
+    if refusals:
         raise InvalidKey("; ".join(refusals))
-    return {pair.name: outcome for pair, outcome in zip(pairs, outcomes)}
+    return {name: ChangeCounts(**tally) for name, tally in by_table.items()}
 
 
-def _suspects(pair: TablePair, differing: DataFrame, n_differing: int) -> TablePair:
+def _suspects(pair: TablePair, differing: DataFrame, counts: ChangeCounts) -> TablePair:
     """The rows under the differing key hashes if those can be broadcast, else the whole pair."""
-    if n_differing == 0:
+    if counts.in_sync:
         return pair.map(lambda rows: rows.where(F.lit(False)))
-    if not fits_broadcast(differing.sparkSession, n_differing * _KEY_HASH_BYTES):
+    if not fits_broadcast(differing.sparkSession, counts.changes * _KEY_HASH_BYTES):
         return pair
     pair = TablePair(pair.spec, *align_columns(pair.source, pair.target, keep_target_layout=True))
     # An equal row whose key shares a hash is picked on both sides, and found equal again.

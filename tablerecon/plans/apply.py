@@ -12,8 +12,7 @@ from tablerecon.model import ChangeCounts, Database, TablePair
 from tablerecon.operators.apply import apply_changes
 from tablerecon.operators.diff import diff_pair
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import screen_pairs
-from tablerecon.operators.summary import count_changes
+from tablerecon.operators.screening import count_changes, screen_pairs
 from tablerecon.session import concurrent_map
 from tablerecon.sources.scratch import store
 from tablerecon.sources.versions import VersionedFolder

@@ -71,11 +71,11 @@ def _ledger(lines: DataFrame, layout: ExportLayout, source: str, verdicts: DataF
     winner = F.when(origin == source, new_line).otherwise(old_line)
     partner = F.when(origin == source, old_line).otherwise(new_line)
     keyed = salted_left_join(with_whole_key(labels, layout.keys), facts, layout.keys, layout.line)
-    judged = keyed.select(
+    compared = keyed.select(
         line,
         origin,
         F.when(line == winner, op).otherwise(SUPERSEDED).alias("outcome"),
         F.when(line == winner, partner).otherwise(winner).alias("related_line"),
     )
     keyless = labels.where(any_null(layout.keys)).select(line, origin, F.lit(NULL_KEY), F.lit(None))
-    return judged.union(keyless)
+    return compared.union(keyless)

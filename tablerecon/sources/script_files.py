@@ -1,7 +1,7 @@
 """Sync scripts as text files.
 
 A script is a folder: ``head.sql``, the ``part-*`` files that the tasks write in parallel, and
-``tail.sql``. Read in name order they form one transaction, so ``cat <folder>/* | mysql`` runs
+``tail.sql``. Read in name order they form one transaction, so ``cat <folder>/*.* | mysql`` runs
 it. Each part holds whole statements, and a line break never occurs inside a value.
 """
 

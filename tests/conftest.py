@@ -1,3 +1,5 @@
+from contextlib import contextmanager
+
 import pytest
 
 from tablerecon.operators import ordering, skew
@@ -5,8 +7,6 @@ from tablerecon.session import build_session
 from tests.made_up_listings import write_awkward_listings, write_one_sided_listings
 from tests.support import Listings, data_folder
 
-MADE_UP = {"awkward": write_awkward_listings, "one_sided": write_one_sided_listings}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -28,34 +28,46 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def split_early(monkeypatch):
-    """Treat a few dozen rows as many, so that small inputs take the paths meant for large ones."""
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 7)
-    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 10)
+def split_early():
+    with _splitting_early():
+        yield
 
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Join as Spark does when no side is small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with _without_broadcasts(spark):
+        yield
 
 
-@pytest.fixture(scope="session", params=["sf0.01", *MADE_UP])
-def data_set(request, tmp_path_factory):
-    if request.param not in MADE_UP:
-        return request.param, Listings.open(data_folder(request.param))
-    folder = tmp_path_factory.mktemp(request.param)
-    MADE_UP[request.param](folder)
-    return request.param, Listings.open(folder)
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "one_sided"])
+def listings(request, spark, tmp_path_factory):
+    """Each data set in turn; the awkward one also goes through the paths for large inputs."""
+    folder = tmp_path_factory.mktemp("listings")
+    if request.param == "awkward":
+        write_awkward_listings(folder)
+        with _splitting_early(), _without_broadcasts(spark):
+            yield Listings.open(folder)
+    elif request.param == "one_sided":
+        write_one_sided_listings(folder)
+        yield Listings.open(folder)
+    else:
+        yield Listings.open(data_folder(request.param))
 
 
-@pytest.fixture
-def listings(request, data_set):
-    """Each data set in turn; the awkward one also goes through the paths for large inputs."""
-    name, tables = data_set
-    if name == "awkward":
-        request.getfixturevalue("split_early")
-        request.getfixturevalue("no_broadcasts")
-    return tables
+@contextmanager
+def _splitting_early():
+    """Treat a few dozen rows as many, so that small inputs take the paths meant for large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ordering, "MIN_SLICE_ROWS", 7)
+        patch.setattr(skew, "HOT_GROUP_ROWS", 10)
+        yield
+
+
+@contextmanager
+def _without_broadcasts(spark):
+    """Join as Spark does when no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

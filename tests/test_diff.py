@@ -30,7 +30,7 @@ from tablerecon.operators.apply import upsert
 from tablerecon.operators.diff import invert_changes
 from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed
 from tablerecon.operators.schema import compare_schemas, wider_type
-from tablerecon.operators.summary import count_changes
+from tablerecon.operators.screening import count_changes
 from tests.support import bag, database, frame
 
 ITEM = TableSpec("item", ("id",))

@@ -71,6 +71,22 @@ STYLES = [
     ScriptStyle(bulk=False, quote_all=True, bare_names=True, guard_deletes=True),
 ]
 
+# Spark SQL that makes a value of each type from the number in place of the @.
+SCALAR_COLUMNS = {
+    "text": "concat(@, chr(39), chr(10))",
+    "bytes": "unhex(hex(@))",
+    "fee": "CAST(@ / 4 AS DECIMAL(9, 2))",
+    "ratio": "@ * 1.5e-12",
+    "flag": "@ > 4",
+    "day": "date_from_unix_date(int(@))",
+    "instant": "timestamp_micros(@)",
+}
+ALL_COLUMNS = SCALAR_COLUMNS | {
+    "list": "array(@, NULL)",
+    "record": "named_struct('a.b', string(@))",
+    "lookup": "map('k', array(@))",
+}
+
 
 def items(spark, name, rows):
     return database(name, (ITEM, frame(spark, ITEM_SCHEMA, rows)))
@@ -161,6 +177,22 @@ def test_replaying_a_script_and_then_its_rollback(spark, tmp_path, awkward_rows,
     assert bag(restored["item"]) == bag(noted)
 
 
+@pytest.mark.parametrize("style", STYLES)
+def test_keys_and_values_of_every_type_survive_a_script(spark, tmp_path, style):
+    def side(name: str, first_id: int, edit: str):
+        numbers = spark.range(first_id, first_id + 6).selectExpr("id", f"{edit} AS n")
+        keys = [f"{sql.replace('@', 'id')} AS key_{kind}" for kind, sql in SCALAR_COLUMNS.items()]
+        values = [f"{sql.replace('@', 'n')} AS {kind}" for kind, sql in ALL_COLUMNS.items()]
+        spec = TableSpec("odd `name", tuple(f"key_{kind}" for kind in SCALAR_COLUMNS))
+        return database(name, (spec, numbers.selectExpr(*keys, *values)))
+
+    source, target = side("live", -3, "nullif(id, 1)"), side("copy", -1, "IF(id = 2, 9, id)")
+    written = sync_script(source, target, f"{tmp_path}/sync", style)
+    assert written.total == ChangeCounts(identical=2, update=2, insert=2, delete=2)
+    synced = replay_script(f"{tmp_path}/sync", target, f"{tmp_path}/synced")
+    assert bag(synced["odd `name"]) == bag(source.tables["odd `name"].rows)
+
+
 def test_two_steps_exchange_unique_values_where_one_script_fails(spark, tmp_path):
     spec = TableSpec("item", ("id",), unique=("code", "qty"))
     ring = [(1, "A", "x", 1), (2, "B", "x", 2), (3, "C", "x", 3)]
