@@ -75,7 +75,7 @@ class LogLayout:
 
 
 def valid_entries(log: DataFrame, layout: LogLayout) -> DataFrame:
-    """Each valid entry once. On a stream, the positions seen so far are kept as state."""
+    """Each valid entry once."""
     return log.where(layout.is_valid).dropDuplicates([layout.position])
 
 

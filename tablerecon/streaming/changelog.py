@@ -14,11 +14,12 @@ from tablerecon.frames import sums
 from tablerecon.functions.columns import column_at, columns_of, quoted_all
 from tablerecon.functions.times import epoch_micros, hour_start
 from tablerecon.model import DELETE, INSERT, UPDATE, TableSpec
-from tablerecon.operators.changelog import LogLayout, log_changes, valid_entries
+from tablerecon.operators.changelog import LogLayout, log_changes
 from tablerecon.operators.checksums import NULL_MARKED_SUM_TEXT, digest_words, with_digest_halves
 from tablerecon.operators.keys import latest_rows
 from tablerecon.operators.rowsets import rows_to_insert
 from tablerecon.operators.statements import ScriptStyle, render_changes
+from tablerecon.streaming.dedup import drop_copies
 from tablerecon.streaming.job import StreamJob
 from tablerecon.streaming.merged_table import MergedTable, RevisedTable
 
@@ -96,7 +97,7 @@ class StatementFeed(StreamJob):
         statements = render_changes(changes, self.spec, self.style).select(
             F.col("position").cast("long"), F.col("text").alias("statement")
         )
-        once = statements.dropDuplicates(["position"])
+        once = drop_copies(statements, ["position"])
         return once.writeStream.format("parquet").option("path", self._statements)
 
 
@@ -123,7 +124,7 @@ class RunningChecksums(StreamJob):
 
     def seed(self, table: DataFrame) -> None:
         """Store the checksums of the rows that the log starts from, unless that was done."""
-        checksums = self._sums_of(table.withColumn("__sign", F.lit(1)))
+        checksums = self._added_up(self._shares(table.withColumn("__sign", F.lit(1))))
         self._checksums.create(checksums.schema, checksums)
 
     def result(self) -> DataFrame:
@@ -131,21 +132,26 @@ class RunningChecksums(StreamJob):
         return self._checksums.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return valid_entries(stream, self.layout).writeStream.foreachBatch(self._merge)
+        added = F.struct(self.layout.new_image(stream).alias("image"), F.lit(1).alias("__sign"))
+        removed = F.struct(self.layout.old_image(stream).alias("image"), F.lit(-1).alias("__sign"))
+        position = column_at(self.layout.position).alias("__position")
+        images = (
+            stream.where(self.layout.is_valid)
+            .select(position, F.inline(F.array(added, removed)))
+            .where(F.isnotnull("image"))
+            .select("image.*", "__position", "__sign")
+        )
+        shares = self._shares(images).select("__position", "range_id", *self._FIGURES)
+        return drop_copies(shares, ["__position", "cnt"]).writeStream.foreachBatch(self._merge)
 
-    def _merge(self, entries: DataFrame, batch_id: int) -> None:
-        added = F.struct(self.layout.new_image(entries).alias("image"), F.lit(1).alias("__sign"))
-        removed = F.struct(self.layout.old_image(entries).alias("image"), F.lit(-1).alias("__sign"))
-        images = entries.select(F.inline(F.array(added, removed))).where(F.isnotnull("image"))
-        self._checksums.merge_batch(self._sums_of(images.select("image.*", "__sign")), batch_id)
+    def _merge(self, shares: DataFrame, batch_id: int) -> None:
+        self._checksums.merge_batch(self._added_up(shares), batch_id)
 
-    def _sums_of(self, rows: DataFrame) -> DataFrame:
+    def _shares(self, rows: DataFrame) -> DataFrame:
+        """Add what each row contributes to its range, or takes from it if ``__sign`` is -1."""
         hashed = with_digest_halves(rows, self.columns, NULL_MARKED_SUM_TEXT, "md5")
-        shares = (
-            (F.col("__sign") * share).alias(figure)
-            for share, figure in zip([F.lit(1), *digest_words()], self._FIGURES)
-        )
-        return self._added_up(hashed.select(self.range_id.alias("range_id"), *shares))
+        shares = (F.col("__sign") * share for share in [F.lit(1), *digest_words()])
+        return hashed.withColumns({"range_id": self.range_id, **dict(zip(self._FIGURES, shares))})
 
     def _added_up(self, parts: DataFrame) -> DataFrame:
         return parts.groupBy("range_id").agg(*sums(*self._FIGURES))
@@ -177,19 +183,17 @@ class ChangeMonitor(StreamJob):
         stated = F.when(layout.is_valid, F.array(column_at(layout.action), F.lit("key")))
         fact, is_about_key = F.col("__fact"), F.col("__fact") == "key"
         lag = epoch_micros(received) - epoch_micros(committed)
-        facts = (
-            stream.withColumn("__fact", F.explode(stated.otherwise(F.array(F.lit("invalid")))))
-            .select(
-                fact,
-                hour_start(committed).alias("hour_start"),
-                F.when(~is_about_key, column_at(layout.position)).alias("position"),
-                F.when(is_about_key, layout.key(stream)).alias("key"),
-                F.when(fact.isin(INSERT, UPDATE, DELETE), lag).alias("lag"),
-            )
-            .dropDuplicates(["hour_start", "position", "key"])
+        each_fact = F.explode(stated.otherwise(F.array(F.lit("invalid"))))
+        facts = stream.withColumn("__fact", each_fact).select(
+            fact,
+            hour_start(committed).alias("hour_start"),
+            F.when(~is_about_key, column_at(layout.position)).alias("position"),
+            F.when(is_about_key, layout.key(stream)).alias("key"),
+            F.when(fact.isin(INSERT, UPDATE, DELETE), lag).alias("lag"),
         )
+        once = drop_copies(facts, ["hour_start", "position", "key"])
         kinds = (INSERT, UPDATE, DELETE, "invalid")
-        hours = facts.groupBy("hour_start").agg(
+        hours = once.groupBy("hour_start").agg(
             *(F.count_if(fact == kind).alias(f"n_{kind}") for kind in kinds),
             F.count_if(is_about_key).alias("n_keys"),
             F.count_if(F.col("lag") > self.late_after // timedelta(microseconds=1)).alias("n_late"),

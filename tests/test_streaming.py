@@ -14,6 +14,7 @@ from tablerecon.sources.filesystem import Location
 from tablerecon.streaming import merged_table
 from tablerecon.streaming.changelog import ChangeMonitor, Replica, RunningChecksums, StatementFeed
 from tablerecon.streaming.compare import ArrivingDiff, TwoSidedMatch
+from tablerecon.streaming.dedup import drop_copies
 from tests.made_up_listings import write_awkward_listings
 from tests.support import Listings, bag, frame
 
@@ -91,6 +92,18 @@ def test_deletes_wait_until_the_source_is_complete(spark, tmp_path):
         receive([(2, "too late")])
 
 
+def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
+    distinct = [("hot", None), (None, "hot"), ("a", "bc"), ("ab", "c"), (None, None), ("N", "N")]
+    rows = frame(spark, "a string, b string", distinct + distinct[:1] * 5000).coalesce(1)
+    once = drop_copies(deliver(rows, tmp_path / "inbox"), ["a", "b"])
+    writer = once.writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/progress")
+    query.awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(distinct)
+    (state,) = query.lastProgress["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+
+
 def test_layers_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(merged_table, "LAYERS_PER_MERGE", 2)
     table = merged_table.MergedTable(
