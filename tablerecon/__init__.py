@@ -11,18 +11,22 @@ from tablerecon.operators.diff import diff_cells, diff_pair, diff_table, list_ch
 from tablerecon.operators.keys import audit_keys
 from tablerecon.operators.pruning import compare_checksums, diff_table_pruned
 from tablerecon.operators.schema import pair_tables
+from tablerecon.operators.screening import count_changes, screen_pairs
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.summary import database_summary, table_summary
 from tablerecon.plans.apply import sync_database
+from tablerecon.plans.live import sync_live
 from tablerecon.plans.replay import replay_script
 from tablerecon.plans.script import full_load_script, rollback_script, sync_script, two_step_scripts
 from tablerecon.sources.databases import scan_database
+from tablerecon.sources.jdbc import SqlDatabase
 
 __all__ = [
     "ChangeCounts",
     "Database",
     "ReconError",
     "ScriptStyle",
+    "SqlDatabase",
     "Table",
     "TablePair",
     "TableSpec",
@@ -32,6 +36,7 @@ __all__ = [
     "checksum_sum",
     "checksum_xor",
     "compare_checksums",
+    "count_changes",
     "database_summary",
     "diff_cells",
     "diff_pair",
@@ -43,7 +48,9 @@ __all__ = [
     "replay_script",
     "rollback_script",
     "scan_database",
+    "screen_pairs",
     "sync_database",
+    "sync_live",
     "sync_script",
     "table_summary",
     "two_step_scripts",

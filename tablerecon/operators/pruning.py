@@ -117,11 +117,14 @@ def checksum_drilldown(
     )
     differing = _add_up(both, widest.alias("range_id")).where(differs)
     differing = materialize(differing.select("range_id"), "widest-ranges")
-    inside = _in_ranges(both, widest, differing, differing.count())
+    n_differing = differing.count()
+    # Shuffling rows only to drop some would cost more than summing them all.
+    if fits_broadcast(source.sparkSession, n_differing * _RANGE_HASH_BYTES):
+        both = _in_ranges(both, widest, differing, n_differing)
 
     widths = constant_array((fan_out**level for level in range(1, levels + 1)), "bigint")
     width = F.col("range_width")
-    narrowest = _add_up(inside, key_range("id", fan_out).alias("id"))
+    narrowest = _add_up(both, key_range("id", fan_out).alias("id"))
     ranges = _add_up(
         narrowest.withColumn("range_width", F.explode(widths)),
         width,

@@ -5,8 +5,11 @@ Only the four statement forms that this package writes are understood, each by o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.functions.columns import (
     TypedColumn,
@@ -77,54 +80,55 @@ def steps_as_changes(steps: DataFrame, table: Table) -> DataFrame:
     existing key is a problem.
     """
     op, assigned, required = F.col("op"), F.col("assigned"), F.col("required")
-
-    def is_named(clause: Column, column: TypedColumn) -> Column:
-        return F.map_contains_key(clause, column.name.lower())
-
-    def stated(clause: Column, column: TypedColumn) -> TypedColumn:
-        text = F.try_element_at(clause, F.lit(column.name.lower()))
-        return column.with_value(checked_value(text, table.rows.schema[column.name]))
-
     keys = columns_of(table.rows, table.spec.keys)
     key_clause = F.when(op == INSERT, assigned).otherwise(required)
-    located = steps.withColumn("key", struct_of(stated(key_clause, key) for key in keys)).join(
+    located = steps.withColumn("key", struct_of(_stated(key_clause, key) for key in keys)).join(
         table.rows.select(F.struct("*").alias("found")),
         all_of(column_at("key", key.name) == column_at("found", key.name) for key in keys),
         "left",
     )
 
-    found, is_found = columns_of(located, within="found"), F.isnotnull("found")
-    is_match = all_of(
-        ~is_named(required, column) | exactly_equal(stated(required, column), column)
-        for column in found
-    )
-    after = struct_of(
-        column.with_value(
-            F.when(is_named(assigned, column), stated(assigned, column).value).otherwise(
-                column.value
-            )
-        )
-        for column in found
-    )
-    known_names = constant_array((column.name.lower() for column in found), "string")
-    used_names = F.concat(F.map_keys(assigned), F.map_keys(required))
-    problems = {
-        "names a column that the table lacks": F.size(F.array_except(used_names, known_names)) > 0,
-        "does not give a whole key": any_of(column_at("key", key.name).isNull() for key in keys),
-        "inserts a key that exists": (op == INSERT) & is_found,
-        "changes a key": (op == UPDATE) & any_of(is_named(assigned, key) for key in keys),
-    }
-    is_kept = {column.name: (op != UPDATE) | ~is_named(assigned, column) for column in found}
+    matches, after, is_kept = [F.isnotnull("found")], [], {}
+    for column in columns_of(located, within="found"):
+        is_required, is_assigned = _is_named(required, column), _is_named(assigned, column)
+        matches.append(~is_required | exactly_equal(_stated(required, column), column))
+        new_value = F.when(is_assigned, _stated(assigned, column).value).otherwise(column.value)
+        after.append(column.with_value(new_value))
+        is_kept[column.name] = (op != UPDATE) | ~is_assigned
     return located.select(
-        F.when((op == INSERT) | (is_found & is_match), op).otherwise(IDENTICAL).alias("op"),
+        F.when((op == INSERT) | all_of(matches), op).otherwise(IDENTICAL).alias("op"),
         "key",
-        F.when(op != DELETE, after).alias("new"),
+        F.when(op != DELETE, struct_of(after)).alias("new"),
         F.col("found").alias("old"),
         names_failing(is_kept).alias("changed"),
-        F.coalesce(*(F.when(test, text) for text, test in problems.items())).alias("problem"),
+        _problem(table, keys).alias("problem"),
     )
 
 
+def _is_named(clause: Column, column: TypedColumn) -> Column:
+    return F.map_contains_key(clause, column.name.lower())
+
+
+def _stated(clause: Column, column: TypedColumn) -> TypedColumn:
+    """The value that a clause gives a column."""
+    text = F.try_element_at(clause, F.lit(column.name.lower()))
+    return column.with_value(checked_value(text, T.StructField(column.name, column.type)))
+
+
+def _problem(table: Table, keys: Sequence[TypedColumn]) -> Column:
+    """Why a step that has been joined with its row cannot be carried out, if so."""
+    op, assigned = F.col("op"), F.col("assigned")
+    known_names = constant_array((name.lower() for name in table.rows.columns), "string")
+    used_names = F.concat(F.map_keys(assigned), F.map_keys("required"))
+    problems = {
+        "names a column that the table lacks": F.size(F.array_except(used_names, known_names)) > 0,
+        "does not give a whole key": any_of(column_at("key", key.name).isNull() for key in keys),
+        "inserts a key that exists": (op == INSERT) & F.isnotnull("found"),
+        "changes a key": (op == UPDATE) & any_of(_is_named(assigned, key) for key in keys),
+    }
+    return F.coalesce(*(F.when(test, text) for text, test in problems.items()))
+
+
 def _clauses(statements: DataFrame) -> DataFrame:
     """The text of each clause, empty where it is lacking, with one row per bulk ``value_list``."""
 

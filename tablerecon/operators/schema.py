@@ -132,19 +132,18 @@ def _describe_side(pair: TablePair, side: str) -> DataFrame:
     keys = {key.lower() for key in pair.keys}
     matches = match_columns(pair.source.schema, pair.target.schema)
     statuses = {match.name.lower(): match.status for match in matches}
-    declared = constant_array(
-        (
-            {
-                "column_name": field.name.lower(),
-                "position": position,
-                "type": field.dataType.simpleString(),
-                "is_key": field.name.lower() in keys,
-                "status": statuses[field.name.lower()],
-            }
-            for position, field in enumerate(rows.schema, start=1)
-        ),
-        "struct<column_name: string, position: int, type: string, is_key: boolean, status: string>",
+    facts = (
+        {
+            "column_name": name.lower(),
+            "position": position,
+            "type": type_name,
+            "is_key": name.lower() in keys,
+            "status": statuses[name.lower()],
+        }
+        for position, (name, type_name) in enumerate(rows.dtypes, start=1)
     )
+    layout = "column_name: string, position: int, type: string, is_key: boolean, status: string"
+    declared = constant_array(facts, f"struct<{layout}>")
     nulls = F.array(*(F.count_if(F.isnull(quoted(name))) for name in rows.columns))
     described = (
         rows.agg(declared.alias("declared"), nulls.alias("nulls"))

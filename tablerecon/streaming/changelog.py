@@ -35,7 +35,7 @@ class Replica(StreamJob):
     def __init__(self, spark: SparkSession, location: str, layout: LogLayout):
         super().__init__(spark, location)
         self.layout = layout
-        self._copy = MergedTable(self.location / "copy", lambda rows: rows)
+        self._copy = MergedTable(self.location / "copy")
         self._latest = MergedTable(self.location / "latest", self._deciding)
         self._quarantine = MergedTable(
             self.location / "quarantine", lambda rows: rows.dropDuplicates([layout.position])
@@ -60,7 +60,7 @@ class Replica(StreamJob):
         return self._quarantine.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        self._latest.create(stream.schema)
+        self._latest.create(self._deciding(stream).schema)
         self._quarantine.create(stream.schema)
         return stream.writeStream.foreachBatch(self._merge)
 
@@ -69,7 +69,10 @@ class Replica(StreamJob):
         self._quarantine.merge_batch(batch.where(~self.layout.is_valid), batch_id)
 
     def _deciding(self, entries: DataFrame) -> DataFrame:
-        return latest_rows(entries, self.layout.keys, self.layout.position)
+        """The latest entry of each key, without its old image."""
+        layout = self.layout
+        needed = quoted_all([*layout.keys, *layout.values, layout.action, layout.position])
+        return latest_rows(entries.select(*needed), layout.keys, layout.position)
 
 
 class StatementFeed(StreamJob):
@@ -142,6 +145,7 @@ class RunningChecksums(StreamJob):
             .select("image.*", "__position", "__sign")
         )
         shares = self._shares(images).select("__position", "range_id", *self._FIGURES)
+        # An entry has up to two images, which differ in the sign of their count.
         return drop_copies(shares, ["__position", "cnt"]).writeStream.foreachBatch(self._merge)
 
     def _merge(self, shares: DataFrame, batch_id: int) -> None:

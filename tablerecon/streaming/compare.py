@@ -34,8 +34,8 @@ class ArrivingDiff(StreamJob):
     def __init__(self, spark: SparkSession, location: str, target: DataFrame, keys: Sequence[str]):
         super().__init__(spark, location)
         self.target, self.keys = target, keys
-        self._delivered = MergedTable(self.location / "delivered", lambda rows: rows)
-        self._deletes = MergedTable(self.location / "deletes", lambda rows: rows)
+        self._delivered = MergedTable(self.location / "delivered")
+        self._deletes = MergedTable(self.location / "deletes")
 
     def finish(self) -> None:
         """Declare the source complete and store the target rows that it never delivered."""

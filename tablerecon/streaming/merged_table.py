@@ -24,10 +24,12 @@ class MergedTable:
     So a batch is stored as a layer of its own, and ``merge`` combines the layers when the table
     is read. Whenever enough layers of one generation have piled up they are merged for good,
     which keeps their number logarithmic. ``merge`` must accept its own output as input and
-    must not depend on row order.
+    must not depend on row order; by default all rows are kept.
     """
 
-    def __init__(self, location: Location, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, location: Location, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ):
         self._folder = VersionedFolder(location.spark, location.path)
         self._spark, self._merge = location.spark, merge
 

@@ -46,10 +46,10 @@ AWKWARD_TEXTS = [
     "');\nCOMMIT;\n--  Deleting Data from Table: x\n",
     "x' WHERE nid=1 AND a IS NULL),\n(",
     "${env:HOME}",
-    "﻿mark",
-    "line break\x85",
+    "\ufeffmark",
+    "line\u2028break\x85",
     "Zoë",
-    "Zoë",
+    "Zoe\u0308",
     "日本語 🎬",
 ]
 
