@@ -1,6 +1,6 @@
 """The command line: ``python -m tablerecon <command> --help``.
 
-The exit status is 0 on success, 1 after an error, 2 for bad arguments, and 3 if ``summary``
+The exit status is 0 on success, 1 after an error, 2 for bad arguments, and 3 if a summary
 finds that the databases differ.
 """
 
@@ -43,7 +43,7 @@ FAILED = 1
 OUT_OF_SYNC = 3
 
 _CHECKSUMS = {"sum": checksum_sum, "null-marked": checksum_sum_nullsafe, "xor": checksum_xor}
-_SPEC_FIELDS = {"keys": list, "unique": list, "as_set": bool}
+_SPEC_FIELDS = {"keys": list, "unique": list, "as_set": bool, "columns": str}
 _LOCATION_HELP = "a folder, a path with {table} in its last part, catalog:<schema> or a JDBC URL"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -178,7 +178,9 @@ def _add_connections(options: argparse.ArgumentParser, sides: Sequence[str], wha
 def _add_table_choices(options: argparse.ArgumentParser, sides: Sequence[str]) -> None:
     for side in sides:
         options.add_argument(f"--{side}-name", help="the database's name in a script")
-        options.add_argument(f"--{side}-format", default="parquet", help="format of its files")
+        options.add_argument(
+            f"--{side}-format", default="parquet", help="one of Spark's file formats, or export"
+        )
     options.add_argument(
         "--keys",
         type=_specs_file,
@@ -236,10 +238,10 @@ def _specs_file(path: str) -> list[TableSpec]:
         if not isinstance(entry, dict) or any(
             type(value) is not _SPEC_FIELDS.get(field) for field, value in entry.items()
         ):
-            problem = f'table {name} takes the lists "keys" and "unique" and the flag "as_set"'
-            raise argparse.ArgumentTypeError(problem)
-        keys, unique = (tuple(entry.get(role, ())) for role in ("keys", "unique"))
-        specs.append(TableSpec(name, keys, unique, entry.get("as_set", False)))
+            allowed = ", ".join(f"{key} ({kind.__name__})" for key, kind in _SPEC_FIELDS.items())
+            raise argparse.ArgumentTypeError(f"table {name} may declare only {allowed}")
+        lists = {role: tuple(entry.get(role, ())) for role in ("keys", "unique")}
+        specs.append(TableSpec(name, **(entry | lists)))
     return specs
 
 

@@ -40,12 +40,15 @@ class TableSpec:
 
     Repeated keys are refused. A link table that consists only of its key can be declared
     ``as_set`` instead: its repeats cannot disagree, so they count once.
+
+    ``columns`` declares the schema, such as ``id bigint, name string``, for text formats.
     """
 
     name: str
     keys: tuple[str, ...] = ()
     unique: tuple[str, ...] = ()
     as_set: bool = False
+    columns: str | None = None
 
     def each_once(self, rows: DataFrame) -> DataFrame:
         """The rows without the repeats that ``as_set`` allows."""

@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class PartitionSync:
-    """The changes that were made, and the labels of the partitions that they touched."""
+    """The table as it was, the changes made, and the labels of the partitions they touched."""
 
+    before: DataFrame
     changes: DataFrame
     touched: frozenset[str]
 
@@ -30,10 +31,11 @@ def sync_partitions(source: DataFrame, table: PartitionedTable) -> PartitionSync
     A row that moves touches the partition it leaves and the one it enters. If nothing
     differs, nothing is written to the table.
     """
-    changes = materialize(diff_table(source, table.read(), table.spec.keys), "changes")
+    before = table.read()
+    changes = materialize(diff_table(source, before, table.spec.keys), "changes")
     versions = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
     touched = frozenset(label for (label,) in versions.select(table.label).distinct().collect())
     if touched:
         table.write(apply_changes(table.read(touched), changes), replacing=touched)
     log.info("%s: %d partitions replaced or dropped", table.spec.name, len(touched))
-    return PartitionSync(changes, touched)
+    return PartitionSync(before, changes, touched)

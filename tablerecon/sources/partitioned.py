@@ -28,6 +28,10 @@ class PartitionedTable:
         self.spark, self.spec, self.column, self.label = spark, spec, column, label
         self._folder = VersionedFolder(spark, location)
 
+    @property
+    def exists(self) -> bool:
+        return self._folder.latest is not None
+
     @property
     def folders(self) -> dict[str, str]:
         """The path of each partition, by label."""

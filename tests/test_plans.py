@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablerecon import ChangeCounts, TableSpec, scan_database, sync_database
 from tablerecon.cli import main
 from tablerecon.errors import LocationError, VerificationFailed
-from tablerecon.listings import exports
+from tablerecon.listings import exports, syncs
 from tablerecon.listings.__main__ import main as listings_main
 from tablerecon.operators.copies import ExportLayout
 from tablerecon.plans import apply
@@ -96,6 +96,17 @@ def test_only_touched_partitions_are_replaced(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_second_sync_of_the_stored_schedule_touches_no_day(spark, tmp_path):
+    def outcomes() -> set[str]:
+        days = syncs.sync_changed_partitions(spark, str(data_folder("sf0.001")), str(tmp_path))
+        return {day.outcome for day in days.collect()}
+
+    assert "rewritten" in outcomes()
+    files = set(tmp_path.rglob("*"))
+    assert outcomes() == {"untouched"}
+    assert set(tmp_path.rglob("*")) == files
+
+
 def test_an_export_sync_accounts_for_every_line(spark, tmp_path):
     lines = [
         (1, "live", "k", "first try"),

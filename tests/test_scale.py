@@ -11,7 +11,7 @@ from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table
 from tablerecon.operators.checksums import exact_sum
 from tablerecon.operators.ordering import order_by_key_hash
 from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed, rows_to_delete
-from tablerecon.operators.screening import screen_pairs
+from tablerecon.operators.screening import key_verdicts, screen_pairs
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
 from tablerecon.operators.skew import (
     Neighbour,
@@ -176,6 +176,8 @@ def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark):
     for name in ("bucketed_source", "bucketed_target"):
         rows = spark.range(50).withColumn("text", F.lit(name))
         rows.write.bucketBy(4, "id").saveAsTable(name)
-    changes = diff_table(spark.table("bucketed_source"), spark.table("bucketed_target"), ["id"])
-    assert "Exchange" not in plan_of(changes)
-    assert changes.count() == 50
+    sides = (spark.table(name) for name in ("bucketed_source", "bucketed_target"))
+    pair = TablePair(TableSpec("item", ("id",)), *sides)
+    for compared in (diff_pair(pair), key_verdicts(pair)):
+        assert "Exchange" not in plan_of(compared)
+        assert bag(compared.select("op")) == {("update",): 50}

@@ -95,6 +95,18 @@ def test_an_export_is_read_by_column_name(spark, tmp_path):
         read_export(spark, str(tmp_path), T.StructType().add("height", "integer"))
 
 
+def test_text_files_open_as_a_database_under_declared_columns(spark, tmp_path):
+    spec = TableSpec("person", ("id",), columns="id int, name string, born date")
+    rows = [(1, "two\nlines", date(2001, 2, 3)), (2, "", None)]
+    write_export(frame(spark, spec.columns, rows), f"{tmp_path}/export/person")
+    frame(spark, spec.columns, rows).write.json(f"{tmp_path}/json/person")
+    for kind in ("export", "json"):
+        found = scan_database(spark, f"{tmp_path}/{kind}", [spec], file_format=kind)
+        assert bag(found.tables["person"].rows) == bag(rows)
+    with pytest.raises(SchemaMismatch, match="person needs its columns"):
+        scan_database(spark, f"{tmp_path}/export", file_format="export")
+
+
 # These records are damaged on purpose.
 @pytest.mark.parametrize(
     "record",
