@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.functions.columns import TypedColumn
-from tablerecon.functions.text import canonical, plain
+from tablerecon.functions.text import canonical, plain, unambiguous
 
 _DIGESTS = {"md5": F.md5, "sha1": F.sha1, "sha256": partial(F.sha2, numBits=256)}
-_HASHED_AS_THEY_ARE = (T.BinaryType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+_FIXED_WIDTH = (T.IntegralType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def digest(text: Column, algorithm: str) -> Column:
@@ -48,30 +48,31 @@ def digest_fraction(hex_digest: Column) -> Column:
     return digest_rank(hex_digest) / float(2**32)
 
 
-def fingerprint(columns: Sequence[TypedColumn]) -> Column:
-    """A fast 64-bit hash of typed values; the first of :func:`fingerprint_halves`."""
-    return F.xxhash64(F.lit(1), *_hash_inputs(columns))
+def quick_hash(columns: Sequence[TypedColumn]) -> Column:
+    """A fast 64-bit hash of typed values, for spreading, sampling and preselecting rows."""
+    return F.xxhash64(*_hash_inputs(columns))
 
 
 def fingerprint_halves(columns: Sequence[TypedColumn]) -> list[Column]:
-    """A fast 128-bit fingerprint of typed values, as two 64-bit numbers.
+    """A 128-bit fingerprint that can stand in for typed values, as two 64-bit numbers.
 
-    Values are hashed one by one, each with its null flag, so neither separators nor the place
-    of a null can make different rows look alike. Integers of any width hash by value. This
-    guards against chance; against rows crafted to collide, use :func:`digest`.
+    Neither separators nor the place of a null can make different rows look alike, and integers
+    of any width hash by value. Values of fixed width are hashed one by one as they are. All
+    others go through SHA-256 first, since texts that collide under xxHash are easy to make.
     """
-    inputs = _hash_inputs(columns)
+    inputs = _hash_inputs([column for column in columns if isinstance(column.type, _FIXED_WIDTH)])
+    if others := [column for column in columns if not isinstance(column.type, _FIXED_WIDTH)]:
+        inputs.append(digest(unambiguous(others), "sha256"))
     return [F.xxhash64(F.lit(seed), *inputs) for seed in (1, 2)]
 
 
 def _hash_inputs(columns: Sequence[TypedColumn]) -> list[Column]:
+    """Each value with its null flag, since ``xxhash64`` alone skips nulls."""
     inputs = []
     for column in columns:
         if isinstance(column.type, T.IntegralType):
             value = column.value.cast("long")
-        elif isinstance(column.type, _HASHED_AS_THEY_ARE):
-            value = column.value
         else:
-            value = canonical(column)
+            value = column.value if isinstance(column.type, _FIXED_WIDTH) else canonical(column)
         inputs += [F.isnull(column.value), value]
     return inputs

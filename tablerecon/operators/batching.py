@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import columns_of, quoted_all, struct_of
-from tablerecon.functions.hashing import digest_fraction, fingerprint, key_digest
+from tablerecon.functions.hashing import digest_fraction, key_digest, quick_hash
 from tablerecon.functions.ranges import whole_div
 from tablerecon.model import TableSpec
 from tablerecon.operators.ordering import number_rows, slice_count
@@ -71,7 +71,7 @@ def size_limited_batches(
     key = columns_of(rows, keys)
     sized = rows.select(
         struct_of(key).alias("key"),
-        F.pmod(fingerprint(key), F.lit(slices)).cast("int").alias("slice"),
+        F.pmod(quick_hash(key), F.lit(slices)).cast("int").alias("slice"),
         value_list(columns_of(rows), style.quote_all).alias("text"),
     ).withColumn("n_bytes", F.octet_length("text").cast("long"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablerecon.frames import aggregate_to_rows, labelled, union_all
 from tablerecon.functions.columns import TypedColumn, columns_of
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.hashing import fingerprint
+from tablerecon.functions.hashing import quick_hash
 from tablerecon.functions.ranges import whole_div
 from tablerecon.functions.text import canonical
 from tablerecon.model import TablePair
@@ -109,7 +109,7 @@ def _sketched_profile(rows: DataFrame) -> DataFrame:
     partials, entries = [], []
     for number, column in enumerate(columns_of(rows)):
         # The sketch skips empty strings and takes few types, so it is fed hashes.
-        hashed = F.when(column.value.isNotNull(), fingerprint([column]))
+        hashed = F.when(column.value.isNotNull(), quick_hash([column]))
         partials.append(F.count(column.value).alias(f"filled{number}"))
         partials.append(F.hll_sketch_agg(hashed, _DISTINCT_SKETCH_BITS).alias(f"sketch{number}"))
         filled = F.zeroifnull(F.sum(f"filled{number}"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablerecon.errors import InvalidKey
 from tablerecon.functions.columns import aliased, any_null, any_of, columns_of, quoted_all
 from tablerecon.functions.equality import comparable
-from tablerecon.functions.hashing import fingerprint, fingerprint_halves
+from tablerecon.functions.hashing import fingerprint_halves, quick_hash
 from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, ChangeCounts, TablePair
 from tablerecon.operators.schema import align_columns, align_pair
 from tablerecon.session import concurrent_map, fits_broadcast
@@ -70,7 +70,7 @@ def key_verdicts(pair: TablePair) -> DataFrame:
     return (
         both.groupBy(*quoted_all(pair.keys))
         .agg(op.alias("__op"))
-        .select(fingerprint(columns_of(both, pair.keys)), "__op")
+        .select(quick_hash(columns_of(both, pair.keys)), "__op")
         .toDF("key_hash", "op")
     )
 
@@ -126,5 +126,5 @@ def _suspects(pair: TablePair, differing: DataFrame, counts: ChangeCounts) -> Ta
     pair = TablePair(pair.spec, *align_columns(pair.source, pair.target, keep_target_layout=True))
     # An equal row whose key shares a hash is picked on both sides, and found equal again.
     hashes = F.broadcast(differing.toDF("__key_hash"))
-    is_differing = fingerprint(columns_of(pair.source, pair.keys)) == F.col("__key_hash")
+    is_differing = quick_hash(columns_of(pair.source, pair.keys)) == F.col("__key_hash")
     return pair.map(lambda rows: rows.join(hashes, is_differing, "left_semi"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import all_of, columns_of, quoted_all
-from tablerecon.functions.hashing import fingerprint, fingerprint_halves
+from tablerecon.functions.hashing import fingerprint_halves, quick_hash
 from tablerecon.sources.versions import VersionedFolder
 
 # At 16 bytes each these come to 1.6 MB. The number kept varies by a few hundred, and a count
@@ -39,8 +39,8 @@ def diff_sketch(rows: DataFrame, keys: Sequence[str], size: int = SKETCH_ENTRIES
     share = min(1.0, size / max(n_rows, 1))
     in_name_order = sorted(columns_of(rows), key=lambda column: column.name.lower())
     entries = rows.select(
-        fingerprint(columns_of(rows, keys)).alias("key_hash"),
-        fingerprint(in_name_order).alias("row_hash"),
+        quick_hash(columns_of(rows, keys)).alias("key_hash"),
+        quick_hash(in_name_order).alias("row_hash"),
     )
     return DiffSketch(n_rows, share, _lowest(entries, share))
 

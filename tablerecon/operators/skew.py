@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import column_at, columns_of, constant_array, quoted_all
-from tablerecon.functions.hashing import fingerprint
+from tablerecon.functions.hashing import quick_hash
 from tablerecon.operators.ordering import slice_count, split_points
 
 HOT_GROUP_ROWS = 10_000
@@ -60,7 +60,7 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
 
     They are recognised by hash; a small group that shares one is merely split too.
     """
-    group_hash = fingerprint(columns_of(rows, by))
+    group_hash = quick_hash(columns_of(rows, by))
     largest = (
         rows.groupBy(group_hash)
         .count()

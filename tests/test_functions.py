@@ -145,6 +145,17 @@ def test_only_the_safe_forms_tell_lookalike_rows_apart(spark):
     assert [count == len(LOOKALIKE_ROWS) for count in counts] == [False, False, True, True, True]
 
 
+def test_values_made_to_collide_under_xxhash_have_different_fingerprints(spark):
+    # Made up for the test: the second change undoes the first inside the hash, for any seed.
+    first_prime, second_prime = 0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F
+    change = pow(second_prime, -1, 2**64)
+    undoing = -(2**31) * first_prime * change % 2**64
+    crafted = b"".join(word.to_bytes(32, "little") for word in (change, undoing))
+    rows = frame(spark, "blob binary", [(bytes(64),), (crafted,)])
+    hashes = [F.xxhash64("blob"), *fingerprint_halves(columns_of(rows))]
+    assert tuple(rows.agg(*map(F.count_distinct, hashes)).first()) == (1, 2, 2)
+
+
 def test_fingerprints_ignore_the_width_of_integers(spark):
     rows = frame(spark, "narrow int, wide bigint", [(7, 7)])
     narrow, wide = (fingerprint_halves([value])[0] for value in columns_of(rows))
