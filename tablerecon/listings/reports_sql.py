@@ -116,6 +116,7 @@ _DIFFERING_TEXTS = stacked(
     ["strname", "strdescription"],
 )
 
+# DuckDB's nfc_normalize stops at a NUL, so the pieces between NULs are normalised apart.
 TEXT_DIFFERENCE_CAUSES = rf"""
     SELECT nid, column_name,
         CASE
@@ -125,7 +126,9 @@ TEXT_DIFFERENCE_CAUSES = rf"""
             WHEN regexp_replace(ours, '[ \t\r\n]', '', 'g')
                 = regexp_replace(theirs, '[ \t\r\n]', '', 'g') THEN 'white_space'
             WHEN lower(ours) = lower(theirs) THEN 'letter_case'
-            WHEN nfc_normalize(ours) = nfc_normalize(theirs) THEN 'unicode_form'
+            WHEN [nfc_normalize(piece) FOR piece IN string_split(ours, chr(0))]
+                = [nfc_normalize(piece) FOR piece IN string_split(theirs, chr(0))]
+                THEN 'unicode_form'
             WHEN theirs = array_to_string(
                 [chr(CAST('0x' || b AS INT)) FOR b IN regexp_extract_all(hex(ours), '..')], '')
                 THEN 'encoding'

@@ -59,6 +59,8 @@ def write_awkward_listings(folder: Path, seed: int = 7) -> None:
         tables[f"src_{spec.name}"], tables[f"tgt_{spec.name}"] = maker.pair(spec.name, spec.keys)
     for side in ("src", "tgt"):
         tables[f"{side}_keyword"] += tables[f"{side}_keyword"][::9]
+    for name, text in (("src_person", "Zoë\0before"), ("tgt_person", "Zoë\0after")):
+        tables[name].append(maker.row(name, nid=5000, strdescription=text))
     tables["src_person"][0]["strdescription"] = "long ' text\n" * 6000
     tables["src_channel"][0]["strdescription"] = "long \\ text " * 6000
     tables["programme_dump"] = maker.export_lines()
