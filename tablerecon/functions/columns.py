@@ -101,6 +101,18 @@ def constant_array(items: Iterable, item_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(items))), f"array<{item_type}>")
 
 
+def count_below(position: Column, cuts: Sequence[int]) -> Column:
+    """Count the sorted cuts below a position, by binary search."""
+    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
+    sorted_cuts = constant_array(cuts, "bigint")
+
+    def advance(found: Column, step: Column) -> Column:
+        is_below = F.get(sorted_cuts, found + step - 1) < position
+        return F.when(is_below, found + step).otherwise(found)
+
+    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
+
+
 def reduce_balanced(join: Callable[[Term, Term], Term], terms: Sequence[Term]) -> Term:
     """``reduce`` as a balanced tree; a chain of a thousand terms overflows Spark's stack."""
     if len(terms) <= 1:

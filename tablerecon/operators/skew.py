@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablerecon.functions.columns import column_at, columns_of, constant_array, quoted_all
+from tablerecon.functions.columns import column_at, columns_of, count_below, quoted_all
 from tablerecon.functions.hashing import quick_hash
 from tablerecon.operators.ordering import slice_count, split_points
 
@@ -184,7 +184,7 @@ class SplitWindow:
         if hot:
             points = split_points(rows.where(hot.is_hot), order[0], hot.pieces).collect()
             cuts = sorted({point.boundary for point in points})
-            block = F.when(hot.is_hot, _cuts_below(column_at(order[0]), cuts)).otherwise(-1)
+            block = F.when(hot.is_hot, count_below(column_at(order[0]), cuts)).otherwise(-1)
         return cls(tuple(by), tuple(order), block)
 
     def annotate(self, rows: DataFrame, **figures: RunningFigure) -> DataFrame:
@@ -224,15 +224,3 @@ class SplitWindow:
 
 def _piece_count(rows: DataFrame, n_rows: int) -> int:
     return min(PIECES_PER_TASK * slice_count(rows.sparkSession, n_rows), MAX_PIECES)
-
-
-def _cuts_below(position: Column, cuts: Sequence[int]) -> Column:
-    """Count the sorted cuts below a position, by binary search."""
-    steps = [2**power for power in range(len(cuts).bit_length(), -1, -1)]
-    sorted_cuts = constant_array(cuts, "bigint")
-
-    def advance(found: Column, step: Column) -> Column:
-        is_below = F.get(sorted_cuts, found + step - 1) < position
-        return F.when(is_below, found + step).otherwise(found)
-
-    return F.aggregate(constant_array(steps, "int"), F.lit(0), advance)
