@@ -43,8 +43,10 @@ class PieceModel:
     def parse(cls, serialized: bytes) -> PieceModel:
         fields = list(_fields(serialized))
         pieces = [_message(value) for number, value, _ in fields if number == _PIECE]
-        specs = {number: value for number, value, _ in fields}
-        trainer, spec = (_message(specs.get(number, b"")) for number in (_TRAINER, _NORMALIZER))
+        trainer, spec = (
+            _message(b"".join(value for number, value, _ in fields if number == wanted))
+            for wanted in (_TRAINER, _NORMALIZER)
+        )
         spellings = [piece[_SPELLING] for piece in pieces]
         normalizer = Normalizer(
             CharacterMap(spec[_CHARACTER_MAP]) if spec.get(_CHARACTER_MAP) else None,
