@@ -12,18 +12,22 @@ from tablerecon.functions.columns import (
     all_of,
     column_at,
     columns_of,
-    constant_array,
     names_failing,
     quoted_all,
     struct_of,
 )
 from tablerecon.functions.equality import exactly_equal
 from tablerecon.functions.hashing import fingerprint_halves
+from tablerecon.functions.ranges import whole_div
 from tablerecon.model import DELETE, INSERT, UPDATE
 from tablerecon.operators.diff import classify
 from tablerecon.operators.keys import latest_rows, with_whole_key
+from tablerecon.operators.ordering import order_by_key_hash
+from tablerecon.operators.skew import salted_left_join
+from tablerecon.sources.scratch import materialize
 
-MAX_ORIGINS = 100_000
+# The origins that hold a key are listed in chunks of this many, so no row grows with their number.
+ORIGINS_PER_CHUNK = 1_024
 
 
 @dataclass(frozen=True)
@@ -89,33 +93,37 @@ def compare_copies(lines: DataFrame, layout: ExportLayout, source: str) -> DataF
     """Compare a source with all other origins in one pass, instead of once per copy.
 
     Returns the origin, the key and ``op`` wherever a copy deviates. ``n_agreeing`` counts the
-    copies, that one included, that deviate in the same way.
+    copies, that one included, that deviate in the same way. There may be any number of origins,
+    and a source without lines lacks every key.
     """
-    keys = quoted_all(layout.keys)
+    origin, state = column_at(layout.origin), [*layout.keys, "__high", "__low"]
     states = latest_rows(layout.fingerprinted(lines), [*layout.keys, layout.origin], layout.line)
-    # By now a key has at most one row per origin, however many lines it had, and the number of
-    # origins is checked. A camp lists the origins that hold the same state.
-    per_key = (
-        states.repartition(*keys)
-        .groupBy(*keys, "__high", "__low")
-        .agg(F.collect_list(column_at(layout.origin)).alias("__camp"))
-        .groupBy(*keys)
-        .agg(F.collect_list("__camp").alias("__camps"))
+    states = materialize(states, "states")
+    copies = materialize(lines.select(origin).where(origin != source).distinct(), "copies")
+    n_copies = copies.count()
+
+    # A camp is the origins that hold a key in the same state.
+    camps = states.groupBy(*quoted_all(state)).agg(
+        F.count_if(origin != source).alias("n_agreeing"),
+        F.bool_or(origin == source).alias("__true"),
     )
-    holders, camp = F.flatten("__camps"), F.col("__camp")
-    lacking = F.array_except(constant_array(_origins(lines, layout), "string"), holders)
-    camps = per_key.select(
-        *keys,
-        F.array_contains(holders, source).alias("__in_source"),
-        F.posexplode(F.concat(F.array(lacking), "__camps")).alias("__place", "__camp"),
+    camps = materialize(camps, "camps")
+    per_key = camps.groupBy(*quoted_all(layout.keys)).agg(
+        F.bool_or("__true").alias("__in_source"),
+        (n_copies - F.sum("n_agreeing")).alias("__lacking"),
     )
-    op = F.when(F.col("__place") == 0, INSERT).when(F.col("__in_source"), UPDATE).otherwise(DELETE)
-    return camps.where(~F.array_contains(camp, source)).select(
-        F.explode(camp).alias(layout.origin),
-        *keys,
-        op.alias("op"),
-        F.size(camp).cast("long").alias("n_agreeing"),
+    per_key = materialize(per_key, "keys")
+
+    # No key has more camps, and no camp more members, than there are origins.
+    wrong = salted_left_join(camps.where(~F.col("__true")), per_key, layout.keys, "__low", n_copies)
+    op = F.when(F.col("__in_source"), UPDATE).otherwise(DELETE).alias("op")
+    deviating = (
+        salted_left_join(states, wrong, state, layout.line, n_copies)
+        .where(F.isnotnull("n_agreeing"))
+        .select(origin, *quoted_all(layout.keys), op, "n_agreeing")
     )
+    incomplete = per_key.where(F.col("__in_source") & (F.col("__lacking") > 0))
+    return deviating.union(_lacking_copies(states, incomplete, copies, n_copies, layout))
 
 
 def three_way_merge(
@@ -162,10 +170,25 @@ def three_way_merge(
     )
 
 
-def _origins(lines: DataFrame, layout: ExportLayout) -> list[str]:
-    """The names of the copies of the database that an export was taken from."""
-    named = lines.select(column_at(layout.origin).alias("origin")).dropna()
-    found = named.distinct().orderBy("origin").limit(MAX_ORIGINS + 1).collect()
-    if len(found) > MAX_ORIGINS:
-        raise ValueError(f"{layout.origin} has over {MAX_ORIGINS} values and cannot name copies")
-    return [row.origin for row in found]
+def _lacking_copies(
+    states: DataFrame, incomplete: DataFrame, copies: DataFrame, n_copies: int, layout: ExportLayout
+) -> DataFrame:
+    """An insert for each gap between the numbers of the copies that hold an incomplete key."""
+    keys, origin, chunk = quoted_all(layout.keys), column_at(layout.origin), F.col("__chunk")
+    numbered = order_by_key_hash(copies, [layout.origin])
+    numbers = materialize(numbered.select(origin, (F.col("seq_no") - 1).alias("__no")), "numbers")
+    holders = (
+        states.join(numbers, layout.origin)
+        .groupBy(*keys, whole_div(F.col("__no"), ORIGINS_PER_CHUNK).alias("__chunk"))
+        .agg(F.collect_list("__no").alias("__holders"))
+    )
+    first = chunk * ORIGINS_PER_CHUNK
+    members = F.sequence(first, F.least(first + ORIGINS_PER_CHUNK, F.lit(n_copies)) - 1)
+    all_chunks = F.sequence(F.lit(0).cast("long"), F.lit((n_copies - 1) // ORIGINS_PER_CHUNK))
+    return (
+        incomplete.withColumn("__chunk", F.explode(all_chunks))
+        .join(holders, [*layout.keys, "__chunk"], "left")
+        .withColumn("__no", F.explode(F.array_except(members, F.coalesce("__holders", F.array()))))
+        .join(numbers, "__no")
+        .select(origin, *keys, F.lit(INSERT), "__lacking")
+    )

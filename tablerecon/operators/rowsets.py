@@ -96,15 +96,15 @@ def _by_content(
     hot = find_hot_groups(ours.union(theirs), columns) if may_repeat else None
     if hot is None:
         return _matching(rows, theirs, columns, F.equal_null, how)
+    # Copies differ only in where they lie, and a task that is run again reads the same ones.
+    salted, marked = (hot.salt(side, F.spark_partition_id()) for side in (rows, theirs))
     one_copy_each = (
-        theirs.where(hot.is_hot)
+        marked.where(F.col(SALT) > 0)
         .groupBy(*(comparable(column).value for column in columns_of(theirs)))
-        .agg(F.first(F.struct("*")).alias("__row"))
+        .agg(F.first(F.struct(*quoted_all(theirs.columns))).alias("__row"))
         .select("__row.*")
     )
-    partners = hot.replicate(theirs.where(~hot.is_hot).union(one_copy_each))
-    # Copies differ only in where they lie, and a task that is run again reads the same ones.
-    salted = hot.salt(rows, F.spark_partition_id())
+    partners = hot.replicate(marked.where(F.col(SALT) == 0).drop(SALT).union(one_copy_each))
     return _matching(salted, partners, [*columns, SALT], F.equal_null, how).drop(SALT)
 
 

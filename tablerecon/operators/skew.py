@@ -17,37 +17,57 @@ from pyspark.sql import functions as F
 from tablerecon.functions.columns import column_at, columns_of, count_below, quoted_all
 from tablerecon.functions.hashing import quick_hash
 from tablerecon.operators.ordering import slice_count, split_points
+from tablerecon.session import fits_broadcast
+from tablerecon.sources.scratch import materialize
 
 HOT_GROUP_ROWS = 10_000
 
-# A group outside the largest 1024 holds less than a thousandth of the rows. It is not split,
-# but its result is just as exact.
-MAX_HOT_GROUPS = 1_024
-
 # Pieces reach their tasks by hash, so it takes several pieces per task to even the load.
 PIECES_PER_TASK = 8
 MAX_PIECES = 16_384
 
 SALT = "__salt"
-_BLOCK = "__block"
+BLOCK = "__block"
+
+_GROUP, _PIECES, _SPREAD, _LANE = "__group", "__pieces", "__spread", "__lane"
+_BYTES_PER_HOT_GROUP = 12
+
+# Over how many tasks a group is spread while its rows look up whether it is hot.
+_LOOKUP_LANES = 1_024
 
 
 @dataclass(frozen=True, eq=False)
 class HotGroups:
-    """The large groups of a frame: a test for their rows, and how many pieces to cut them into."""
+    """The large groups of a frame: a stored table of their hashes and their numbers of pieces."""
 
-    is_hot: Column
+    group_hash: Column
+    table: DataFrame
+    n_groups: int
     pieces: int
 
     def salt(self, rows: DataFrame, spread_by: Column) -> DataFrame:
-        """Add a ``SALT`` that deals the rows of hot groups out by a value that varies in them."""
-        piece = F.pmod(F.xxhash64(spread_by), F.lit(self.pieces)).cast("int")
-        return rows.withColumn(SALT, F.when(self.is_hot, piece).otherwise(0))
+        """Add a ``SALT`` that deals the rows of hot groups out by a value that varies in them.
+
+        It counts from 1, and is 0 in all other groups.
+        """
+        piece = F.pmod(_SPREAD, _PIECES).cast("int") + 1
+        salted = self._with_pieces(rows, spread_by).withColumn(SALT, F.zeroifnull(piece))
+        return salted.drop(_SPREAD, _PIECES)
 
     def replicate(self, partners: DataFrame) -> DataFrame:
         """Repeat the single join partner of each hot group once for every ``SALT``."""
-        last_piece = F.when(self.is_hot, self.pieces - 1).otherwise(0)
-        return partners.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+        salts = F.coalesce(F.sequence(F.lit(1), F.col(_PIECES)), F.lit([0]))
+        repeated = self._with_pieces(partners, self.group_hash).withColumn(SALT, F.explode(salts))
+        return repeated.drop(_SPREAD, _PIECES)
+
+    def _with_pieces(self, rows: DataFrame, spread_by: Column) -> DataFrame:
+        keyed = rows.withColumns({_GROUP: self.group_hash, _SPREAD: F.xxhash64(spread_by)})
+        if fits_broadcast(rows.sparkSession, self.n_groups * _BYTES_PER_HOT_GROUP):
+            return keyed.join(F.broadcast(self.table), _GROUP, "left").drop(_GROUP)
+        n_lanes = min(self.pieces, _LOOKUP_LANES)
+        lanes = self.table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), F.lit(n_lanes - 1))))
+        keyed = keyed.withColumn(_LANE, F.pmod(_SPREAD, F.lit(n_lanes)).cast("int"))
+        return keyed.join(lanes, [_GROUP, _LANE], "left").drop(_GROUP, _LANE)
 
 
 def is_hot_size(n_rows: int) -> bool:
@@ -56,22 +76,20 @@ def is_hot_size(n_rows: int) -> bool:
 
 
 def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
-    """The groups that are worth splitting, if any.
+    """All groups that are worth splitting, if any.
 
     They are recognised by hash; a small group that shares one is merely split too.
     """
     group_hash = quick_hash(columns_of(rows, by))
-    largest = (
-        rows.groupBy(group_hash)
-        .count()
-        .where(F.col("count") > HOT_GROUP_ROWS)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_GROUPS)
-    )
-    sizes = dict(largest.collect())
-    if not sizes:
+    size = F.col("count")
+    sizes = rows.groupBy(group_hash.alias(_GROUP)).count().where(size > HOT_GROUP_ROWS)
+    sizes = materialize(sizes, "hot-groups")
+    n_groups, n_rows = sizes.agg(F.count("*"), F.sum(size)).first()
+    if not n_groups:
         return None
-    return HotGroups(group_hash.isin(list(sizes)), _piece_count(rows, sum(sizes.values())))
+    pieces = _piece_count(rows, n_rows)
+    own_pieces = F.ceil(size / n_rows * pieces).cast("int").alias(_PIECES)
+    return HotGroups(group_hash, sizes.select(_GROUP, own_pieces), n_groups, pieces)
 
 
 def salted_left_join(
@@ -171,33 +189,39 @@ class SplitWindow:
 
     by: tuple[str, ...]
     order: tuple[str, ...]
-    block: Column | None
+    hot: HotGroups | None
+    cuts: tuple[int, ...]
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> SplitWindow:
         """Choose the blocks. They affect only speed, so similar rows may stand in here."""
-        if by:
-            hot = find_hot_groups(rows, by)
-        else:
-            hot = HotGroups(F.lit(True), _piece_count(rows, rows.count()))
-        block = None
+        hot, points = find_hot_groups(rows, by) if by else None, []
         if hot:
-            points = split_points(rows.where(hot.is_hot), order[0], hot.pieces).collect()
-            cuts = sorted({point.boundary for point in points})
-            block = F.when(hot.is_hot, count_below(column_at(order[0]), cuts)).otherwise(-1)
-        return cls(tuple(by), tuple(order), block)
+            in_hot_groups = hot.salt(rows, column_at(order[0])).where(F.col(SALT) > 0)
+            points = split_points(in_hot_groups, order[0], hot.pieces).collect()
+        elif not by:
+            points = split_points(rows, order[0], _piece_count(rows, rows.count())).collect()
+        return cls(tuple(by), tuple(order), hot, tuple(sorted({cut.boundary for cut in points})))
+
+    def blocked(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``BLOCK``, which is -1 in a group that is not cut."""
+        position = column_at(self.order[0])
+        block = count_below(position, self.cuts) if self.cuts else F.lit(-1)
+        if self.hot:
+            rows = self.hot.salt(rows, position)
+            block = F.when(F.col(SALT) > 0, block).otherwise(-1)
+        return rows.withColumn(BLOCK, block).drop(SALT)
 
     def annotate(self, rows: DataFrame, **figures: RunningFigure) -> DataFrame:
         """Add a column for each figure."""
-        is_split = self.block is not None
-        blocked = rows.withColumn(_BLOCK, self.block if is_split else F.lit(-1))
-        own_block = Window.partitionBy(*quoted_all(self.by), _BLOCK)
+        is_split, blocked = bool(self.cuts), self.blocked(rows)
+        own_block = Window.partitionBy(*quoted_all(self.by), BLOCK)
         order = quoted_all(self.order)
         annotated = blocked.withColumns(
             {f"__near_{name}": figure.within(own_block, order) for name, figure in figures.items()}
         )
         if is_split:
-            annotated = annotated.join(self._carry(blocked, figures), [*self.by, _BLOCK], "left")
+            annotated = annotated.join(self._carry(blocked, figures), [*self.by, BLOCK], "left")
 
         def finished(name: str) -> Column:
             far = F.col(f"__far_{name}") if is_split else F.lit(None)
@@ -212,13 +236,13 @@ class SplitWindow:
         for name, figure in figures.items():
             totals.append(figure.of_block(order).alias(f"__all_{name}"))
             over_blocks = replace(figure, value=F.col(f"__all_{name}"))
-            far = over_blocks.within(Window.partitionBy(*by), [_BLOCK])
+            far = over_blocks.within(Window.partitionBy(*by), [BLOCK])
             beyond.append(far.alias(f"__far_{name}"))
         return (
-            blocked.where(F.col(_BLOCK) >= 0)
-            .groupBy(*by, _BLOCK)
+            blocked.where(F.col(BLOCK) >= 0)
+            .groupBy(*by, BLOCK)
             .agg(*totals)
-            .select(*by, _BLOCK, *beyond)
+            .select(*by, BLOCK, *beyond)
         )
 
 

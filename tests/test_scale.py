@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table, sync_script
 from tablerecon.operators.checksums import exact_sum
+from tablerecon.operators.copies import ExportLayout, compare_copies
 from tablerecon.operators.ordering import order_by_key_hash
 from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed, rows_to_delete
 from tablerecon.operators.screening import key_verdicts, screen_pairs
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
 from tablerecon.operators.skew import (
+    BLOCK,
+    SALT,
     Neighbour,
     RunningMin,
     RunningSum,
     SplitWindow,
+    find_hot_groups,
     salted_left_join,
 )
 from tablerecon.operators.unique import update_waves
@@ -36,8 +40,9 @@ def skewed(spark):
     )
 
 
-@pytest.mark.parametrize("by", [["grp"], []])
-def test_split_windows_equal_plain_windows(skewed, split_early, by):
+@pytest.mark.parametrize(("by", "limit"), [(["grp"], "10MB"), (["grp"], "-1"), ([], "10MB")])
+def test_split_windows_equal_plain_windows(spark, skewed, split_early, no_broadcasts, by, limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     groups = SplitWindow.of(skewed, by, ["place"])
     result = groups.annotate(
         skewed,
@@ -60,8 +65,8 @@ def test_split_windows_equal_plain_windows(skewed, split_early, by):
         f"lead(amount) OVER ({window})",
     )
     assert bag(result) == bag(expected)
-    largest_block = skewed.groupBy(*by, groups.block).count().agg(F.max("count")).first()[0]
-    assert largest_block <= (300 if by else 900) / 6
+    blocks = groups.blocked(skewed).groupBy(*by, BLOCK).count()
+    assert blocks.agg(F.max("count")).first()[0] <= (300 if by else 900) / 6
 
 
 def test_salted_lookup_equals_a_left_join(spark, skewed, split_early):
@@ -71,6 +76,39 @@ def test_salted_lookup_equals_a_left_join(spark, skewed, split_early):
     assert bag(salted) == bag(skewed.join(facts, "grp", "left"))
 
 
+def test_thousands_of_hot_groups_are_all_found(spark, split_early, no_broadcasts):
+    rows = spark.range(50_000).selectExpr("IF(id < 36000, id DIV 12, -(id % 2) * id) AS grp", "id")
+    hot = find_hot_groups(rows, ["grp"])
+    salts = hot.salt(rows, rows.id).groupBy("grp").agg(F.max(SALT).alias("pieces"))
+    assert hot.n_groups == salts.where("pieces > 0").count() == 3_000
+    assert salts.where("pieces > 5").first().grp == 0
+    facts = spark.range(-50_000, 2_000).selectExpr("id AS grp", "id * 2 AS fact")
+    assert bag(salted_left_join(rows, facts, ["grp"], "id")) == bag(rows.join(facts, "grp", "left"))
+
+
+def deviations(spark, lines):
+    numbered = [(number, *line) for number, line in enumerate(lines)]
+    rows = frame(spark, "line int, origin string, code string, text string", numbered)
+    return compare_copies(rows, ExportLayout(("code",), "origin", "line"), "source")
+
+
+def test_thousands_of_copies_are_compared(spark, split_early):
+    copies, lacking = [f"copy{number}" for number in range(2_500)], {"copy7", "copy2499"}
+    lines = [("source", code, "true") for code in "abc"]
+    lines += [(copy, "a", "true") for copy in copies if copy not in lacking]
+    lines += [(copy, "b", "odd" if copy == "copy7" else "common") for copy in copies]
+    expected = [(copy, "a", "insert", 2) for copy in lacking]
+    expected += [(copy, "b", "update", 1 if copy == "copy7" else 2_499) for copy in copies]
+    expected += [(copy, "c", "insert", 2_500) for copy in copies]
+    assert bag(deviations(spark, lines)) == bag(expected)
+
+
+def test_a_source_without_lines_causes_deletes_and_no_inserts(spark):
+    lines = [("left", "a", "x"), ("right", "a", "x"), ("right", "b", "y")]
+    expected = [(origin, code, "delete", 1 + (code == "a")) for origin, code, _ in lines]
+    assert bag(deviations(spark, lines)) == bag(expected)
+
+
 def test_rows_with_many_copies_are_spread_and_all_kept(spark, split_early):
     shared, new = [("x", None)] * 40 + [("once", 1)], [(None, 2)] * 30 + [("once", 2)]
     source = frame(spark, "a string, b int", shared + new).repartition(5)
