@@ -7,11 +7,11 @@ from tablerecon.errors import ReconError
 from tablerecon.model import ChangeCounts, Database, Table, TablePair, TableSpec
 from tablerecon.operators.apply import apply_changes
 from tablerecon.operators.checksums import checksum_buckets, checksum_sum, checksum_xor
+from tablerecon.operators.comparison import compare_pairs, count_changes
 from tablerecon.operators.diff import diff_cells, diff_pair, diff_table, list_changes
 from tablerecon.operators.keys import audit_keys
 from tablerecon.operators.pruning import compare_checksums, diff_table_pruned
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import count_changes, screen_pairs
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.summary import database_summary, table_summary
 from tablerecon.plans.apply import sync_database
@@ -36,6 +36,7 @@ __all__ = [
     "checksum_sum",
     "checksum_xor",
     "compare_checksums",
+    "compare_pairs",
     "count_changes",
     "database_summary",
     "diff_cells",
@@ -48,7 +49,6 @@ __all__ = [
     "replay_script",
     "rollback_script",
     "scan_database",
-    "screen_pairs",
     "sync_database",
     "sync_live",
     "sync_script",

@@ -21,8 +21,8 @@ from pyspark.sql import SparkSession
 from tablerecon.errors import ReconError
 from tablerecon.model import ChangeCounts, Database, TableSpec
 from tablerecon.operators.checksums import checksum_sum, checksum_sum_nullsafe, checksum_xor
+from tablerecon.operators.comparison import count_changes
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import count_changes
 from tablerecon.operators.statements import DEFAULT_BATCH_SIZE, ScriptStyle
 from tablerecon.plans.apply import sync_database
 from tablerecon.plans.live import sync_live

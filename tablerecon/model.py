@@ -13,12 +13,13 @@ The nesting keeps a table's own column names from clashing with these five.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tablerecon.errors import SchemaMismatch
+from tablerecon.functions.equality import Rule
 
 IDENTICAL = "identical"
 UPDATE = "update"
@@ -30,10 +31,18 @@ OPS = (IDENTICAL, UPDATE, INSERT, DELETE)
 # Deletes free unique values that updates may need, and updates free those that inserts need.
 SCRIPT_ORDER = (DELETE, UPDATE, INSERT)
 
+# What an audited comparison gives, in place of an ``op``, for a key that it cannot use.
+KEY_PROBLEMS = (
+    "null keys in the source",
+    "null keys in the target",
+    "repeated keys in the source",
+    "repeated keys in the target",
+)
+
 
 @dataclass(frozen=True)
 class TableSpec:
-    """What files cannot say about a table: its primary key and its unique columns.
+    """What files cannot say about a table: its keys, and how it is to be compared.
 
     Rows are matched by ``keys`` alone. ``unique`` columns are added to the WHERE clauses of a
     script, so that a statement misses a row that was edited after the comparison.
@@ -42,6 +51,13 @@ class TableSpec:
     ``as_set`` instead: its repeats cannot disagree, so they count once.
 
     ``columns`` declares the schema, such as ``id bigint, name string``, for text formats.
+
+    ``rules``, ``ignore`` and ``fold_key`` make every comparison of the table lenient; see
+    :func:`tablerecon.operators.diff.diff_table`.
+
+    ``few_changes`` says that nearly all rows are expected to be equal, as in a replica that is
+    checked every night. A sync then first compares narrow fingerprints, which costs a second
+    scan but spares most of the shuffle. The result is the same either way.
     """
 
     name: str
@@ -49,6 +65,10 @@ class TableSpec:
     unique: tuple[str, ...] = ()
     as_set: bool = False
     columns: str | None = None
+    rules: Mapping[str, Rule] = field(default_factory=dict, hash=False)
+    ignore: tuple[str, ...] = ()
+    fold_key: Callable[[Column], Column] | None = None
+    few_changes: bool = False
 
     def each_once(self, rows: DataFrame) -> DataFrame:
         """The rows without the repeats that ``as_set`` allows."""
@@ -83,11 +103,18 @@ class Database:
 
     def only(self, *names: str) -> Database:
         """The database with just these tables."""
-        if unknown := [name for name in names if self.find(name) is None]:
-            raise SchemaMismatch(f"database {self.name} has no table {', '.join(unknown)}")
-        wanted = {name.lower() for name in names}
-        kept = {name: table for name, table in self.tables.items() if name.lower() in wanted}
-        return Database(self.name, kept)
+        kept = chosen_tables(self.name, self.tables, names)
+        return Database(self.name, {name: self.tables[name] for name in kept})
+
+
+def chosen_tables(database: str, found: Iterable[str], wanted: Collection[str] | None) -> list[str]:
+    """The ``wanted`` ones of a database's table names, in any case; ``None`` wants them all."""
+    if wanted is None:
+        return list(found)
+    chosen = [name for name in found if name.lower() in {own.lower() for own in wanted}]
+    if unknown := [name for name in wanted if name.lower() not in map(str.lower, chosen)]:
+        raise SchemaMismatch(f"database {database} has no table {', '.join(unknown)}")
+    return chosen
 
 
 @dataclass(frozen=True)

@@ -9,20 +9,23 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.errors import InvalidKey
 from tablerecon.functions.columns import (
     TypedColumn,
     aliased,
     all_of,
+    any_null,
     columns_of,
     names_failing,
+    quoted_all,
     require_fields,
     struct_of,
 )
 from tablerecon.functions.equality import Rule, comparable, exactly_equal
 from tablerecon.functions.text import canonical
-from tablerecon.model import DELETE, IDENTICAL, INSERT, UPDATE, TablePair
+from tablerecon.model import DELETE, IDENTICAL, INSERT, KEY_PROBLEMS, UPDATE, TablePair, TableSpec
 from tablerecon.operators.schema import align_columns
 
 
@@ -48,7 +51,7 @@ def diff_table(
     :param keep_target_layout: let ``old`` be the whole target row, in the target's order.
     :param rules: differences to forgive, by column; see :mod:`tablerecon.functions.equality`.
     :param ignore: columns that are carried along but not compared.
-    :param fold_key: match keys after this function, as under a server's collation. ``key``
+    :param fold_key: match text keys after this function, as under a server's collation. ``key``
         then holds the folded values, and a key spelled differently is a changed column.
     """
     if not keys:
@@ -57,28 +60,17 @@ def diff_table(
     new = {column.name: column for column in columns_of(source, alias="new")}
     old = {column.name: column for column in columns_of(target, alias="old")}
 
-    def spelled(names: Collection[str]) -> list[str]:
-        return [field.name for field in require_fields(source.schema, names)]
-
-    def as_matched(key: TypedColumn) -> Column:
-        exact = comparable(key).value
-        return fold_key(exact) if fold_key else exact
-
-    key_pairs = {key: (as_matched(new[key]), as_matched(old[key])) for key in spelled(keys)}
+    key_pairs = {
+        key: (_as_matched(new[key], fold_key), _as_matched(old[key], fold_key))
+        for key in _spelled(source, keys)
+    }
     matched = _marked(source, "new").join(
         _marked(target, "old"),
         all_of(ours == theirs for ours, theirs in key_pairs.values()),
         "inner" if shared_only else "full_outer",
     )
 
-    skipped = spelled(ignore) + ([] if fold_key else spelled(keys))
-    equal = {name: exactly_equal(new[name], old[name]) for name in new if name not in skipped}
-    rules = rules or {}
-    for name, rule in zip(spelled(rules), rules.values()):
-        if name not in equal:
-            raise ValueError(f"column {name} has a rule but is not compared")
-        equal[name] |= rule(new[name].value, old[name].value)
-
+    equal = _equalities(source, new, old, rules or {}, [*ignore, *(() if fold_key else keys)])
     key = F.struct(*(F.ifnull(*sides).alias(name) for name, sides in key_pairs.items()))
     has_new, has_old = F.isnotnull("new.__present"), F.isnotnull("old.__present")
     changes = matched.select(
@@ -92,9 +84,59 @@ def diff_table(
 
 
 def diff_pair(pair: TablePair, **options) -> DataFrame:
-    """:func:`diff_table` for a pair of tables, by its primary key."""
-    pair = pair.map(pair.spec.each_once)
-    return diff_table(pair.source, pair.target, pair.keys, **options)
+    """:func:`diff_table` for a pair of tables, by its primary key and under its own rules."""
+    spec, pair = pair.spec, pair.map(pair.spec.each_once)
+    leniency = {"rules": spec.rules, "ignore": spec.ignore, "fold_key": spec.fold_key}
+    return diff_table(pair.source, pair.target, pair.keys, **(leniency | options))
+
+
+def audited_diff(pair: TablePair, keep_target_layout: bool = False) -> DataFrame:
+    """:func:`diff_pair` with identical keys, for tables whose keys may be null or repeated.
+
+    Such a key gets one of ``KEY_PROBLEMS`` as its ``op``. Both sides meet in one aggregation
+    rather than a join, so a key that is repeated a billion times is counted where it is read.
+    """
+    spec = pair.spec
+    source, target = align_columns(pair.source, pair.target, keep_target_layout)
+    keys = _spelled(source, pair.keys)
+    ours, theirs = (
+        rows.select(*matched_keys(rows, spec), F.struct("*").alias(name))
+        for rows, name in ((source, "__new"), (target, "__old"))
+    )
+    problem = key_problem(pair, F.count("__new"), F.count("__old")).alias("__problem")
+    matched = (
+        ours.unionByName(theirs, allowMissingColumns=True)
+        .groupBy(*quoted_all(keys))
+        .agg(problem, *(F.first(name, ignorenulls=True).alias(name) for name in ("__new", "__old")))
+    )
+    new, old = (
+        {column.name: column for column in columns_of(matched, within=name)}
+        for name in ("__new", "__old")
+    )
+    skipped = [*spec.ignore, *(() if spec.fold_key else keys)]
+    equal = _equalities(source, new, old, spec.rules, skipped)
+    has_new, has_old = F.isnotnull("__new"), F.isnotnull("__old")
+    return matched.select(
+        F.coalesce("__problem", _op(equal, has_new, has_old)).alias("op"),
+        F.struct(*quoted_all(keys)).alias("key"),
+        F.col("__new").alias("new"),
+        F.col("__old").alias("old"),
+        _changed(equal, has_new, has_old).alias("changed"),
+    )
+
+
+def matched_keys(rows: DataFrame, spec: TableSpec) -> list[Column]:
+    """The key columns, under their own names, in the form by which rows are matched."""
+    return [_as_matched(key, spec.fold_key).alias(key.name) for key in columns_of(rows, spec.keys)]
+
+
+def key_problem(pair: TablePair, in_source: Column, in_target: Column) -> Column:
+    """The first of ``KEY_PROBLEMS`` that a key with these row counts has, or null."""
+    flaws = [any_null(pair.keys) & (in_source > 0), any_null(pair.keys)]
+    repeats_can_differ = len(pair.source.columns) > len(pair.keys) or pair.spec.fold_key
+    if repeats_can_differ or not pair.spec.as_set:
+        flaws += [in_source > 1, in_target > 1]
+    return F.coalesce(*(F.when(flaw, problem) for flaw, problem in zip(flaws, KEY_PROBLEMS)))
 
 
 def classify(versions: DataFrame, ignore: Collection[str] = ()) -> DataFrame:
@@ -124,6 +166,11 @@ def as_inserts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def as_deletes(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The change set that removes all these rows; it needs no join."""
+    return invert_changes(as_inserts(rows, keys))
+
+
 def invert_changes(changes: DataFrame) -> DataFrame:
     """The change set that undoes ``changes``."""
     op = F.col("op")
@@ -182,6 +229,32 @@ def diff_cells(changes: DataFrame) -> DataFrame:
     )
 
 
+def _spelled(rows: DataFrame, names: Collection[str]) -> list[str]:
+    return [field.name for field in require_fields(rows.schema, names)]
+
+
+def _as_matched(key: TypedColumn, fold_key: Callable[[Column], Column] | None) -> Column:
+    exact = comparable(key).value
+    return fold_key(exact) if fold_key and isinstance(key.type, T.StringType) else exact
+
+
+def _equalities(
+    source: DataFrame,
+    new: Mapping[str, TypedColumn],
+    old: Mapping[str, TypedColumn],
+    rules: Mapping[str, Rule],
+    skipped: Collection[str],
+) -> dict[str, Column]:
+    """For each compared column, whether its two values count as equal."""
+    skipped = _spelled(source, skipped)
+    equal = {name: exactly_equal(new[name], old[name]) for name in new if name not in skipped}
+    for name, rule in zip(_spelled(source, rules), rules.values()):
+        if name not in equal:
+            raise SchemaMismatch(f"column {name} has a rule but is not compared")
+        equal[name] |= rule(new[name].value, old[name].value)
+    return equal
+
+
 def _marked(rows: DataFrame, alias: str) -> DataFrame:
     """One side of the join, with a column that is null only where the side has no row."""
     return rows.withColumn("__present", F.lit(True)).alias(alias)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import accumulate
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ _QUANTILE_SKETCH_SIZE = 8_192
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
 _ROW_IN_PARTITION_BITS = 2**33 - 1
 
+PART = "__part"
+
 
 def slice_count(spark: SparkSession, n_rows: int) -> int:
     """Into how many tasks to cut this many rows: enough for the cluster, none tiny or huge."""
@@ -61,6 +64,48 @@ def number_rows(
     )
 
 
+def number_runs(
+    rows: DataFrame,
+    name: str,
+    spread: Column,
+    order: Sequence[Column | str],
+    n_rows: int,
+    next_run: Callable[[int], int],
+    longest_run: int,
+) -> DataFrame:
+    """:func:`number_rows`, still with one shuffle, for rows whose runs must share a partition.
+
+    ``next_run(n)`` is the first number from ``n`` on at which a run starts. The partitions are
+    numbered in ``PART``, so that grouping by that and the run needs no further shuffle.
+
+    A few rows at the start of each slice finish a run of the slice before, and which ones is known
+    only after sorting. So a margin of each slice goes to both, and each keeps its own numbers.
+    """
+    slices = slice_count(rows.sparkSession, n_rows)
+    in_slice = slice_of(F.col("__spread"), slices)
+    margin = (2 * longest_run + 32) * slices / max(n_rows, 1)
+    cell = 2 * in_slice + (F.col("__spread") * slices - in_slice >= margin).cast("int")
+    placed = rows.withColumn("__spread", spread)
+    sizes = dict(placed.groupBy(cell).count().collect())
+    cell_starts = list(accumulate((sizes.get(n, 0) for n in range(2 * slices)), initial=1))
+    part_starts = sorted({*map(next_run, cell_starts[::2])})
+    parts_of_cell = (
+        list(range(bisect_right(part_starts, start) - 1, bisect_left(part_starts, end)))
+        for start, end in pairwise(cell_starts)
+    )
+    first_received = (cell_starts[bisect_right(cell_starts, start) - 1] for start in part_starts)
+    part, number, starts = F.col(PART), F.col(name), constant_array(part_starts, "bigint")
+    place_in_part = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION_BITS)
+    return (
+        placed.withColumn(PART, F.explode(constant_array(parts_of_cell, "array<int>")[cell]))
+        .repartitionById(max(len(part_starts) - 1, 1), PART)
+        .sortWithinPartitions(PART, "__spread", *order)
+        .withColumn(name, constant_array(first_received, "bigint")[part] + place_in_part)
+        .where((number >= starts[part]) & (number < starts[part + 1]))
+        .drop("__spread")
+    )
+
+
 def order_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``key_hash`` and ``seq_no``: an order that does not depend on how rows are stored."""
     hashed = rows.withColumn("key_hash", key_digest(columns_of(rows, keys)))

@@ -169,7 +169,7 @@ def _column_problems(source: T.StructType, target: T.StructType) -> list[str]:
 def _spec_problems(spec: TableSpec, schema: T.StructType) -> list[str]:
     problems = [
         f"declared column {column} is missing from the source"
-        for column in spec.keys + spec.unique
+        for column in (*spec.keys, *spec.unique, *spec.rules, *spec.ignore)
         if not find_field(schema, column)
     ]
     if spec.as_set and len(_in_table_order(schema, spec.keys)) < len(schema):

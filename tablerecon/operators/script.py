@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -16,9 +17,9 @@ from tablerecon.functions.hashing import digest_fraction
 from tablerecon.functions.ranges import whole_div
 from tablerecon.model import DELETE, INSERT, SCRIPT_ORDER, UPDATE, ChangeCounts, TableSpec
 from tablerecon.operators.batching import bulk_statement
-from tablerecon.operators.ordering import number_rows, slice_count, slice_of
+from tablerecon.operators.ordering import PART, number_rows, number_runs
 from tablerecon.operators.statements import ScriptStyle, insert_header, render_changes
-from tablerecon.sources.scratch import materialize
+from tablerecon.sources.scratch import checkpoint
 
 # The comment that opens each kind of section; the table's name follows.
 BANNERS = {
@@ -58,14 +59,10 @@ class RenderedTable:
     rows: DataFrame
     has_instants: bool
 
-    @property
-    def counts(self) -> ChangeCounts:
-        return ChangeCounts(**{section.op: section.n_rows for section in self.sections})
-
 
 @dataclass(frozen=True)
 class Script:
-    """Numbered rows of SQL text, which can be viewed as statements or as the lines of a file."""
+    """Stored statements in their order, which can be viewed as rows or as the text of a file."""
 
     sections: Sequence[Section]
     rows: DataFrame
@@ -81,108 +78,93 @@ class Script:
         ``seq_no`` counts through the script from 1 and ``no_in_section`` through a section
         from 0. ``key_text`` is null for a bulk insert.
         """
-        place = ["seq_no", "no_in_section", "section"]
-        header = _per_section((section.header for section in self.sections), "string")
-        kinds = []
-        if self._has_batches:
-            batches = self.rows.where(header != "").groupBy(*place)
-            no_key = F.lit(None).cast("string").alias("key_text")
-            kinds.append(batches.agg(no_key, *bulk_statement(header, order="row_no")))
-        if not kinds or any(section.n_rows and not section.header for section in self.sections):
-            single = [F.lit(1).alias("n_rows"), F.col("text").alias("statement")]
-            kinds.append(self.rows.where(header == "").select(*place, "key_text", *single))
         table_name = _per_section((section.table for section in self.sections), "string")
         op = _per_section((section.op for section in self.sections), "string")
-        return union_all(kinds).withColumns({"table_name": table_name, "op": op}).drop("section")
+        return self.rows.withColumns({"table_name": table_name, "op": op}).drop("section")
 
     def lines(self) -> DataFrame:
         """The text with its banners, sorted across partitions that hold whole statements."""
-        rows = self.rows
-        if self._has_batches:
-            n_rows = sum(section.n_rows for section in self.sections)
-            parts = slice_count(rows.sparkSession, n_rows)
-            rows_before_batch = F.col("row_no") - 1 - F.col("place_in_batch")
-            part = slice_of(rows_before_batch / n_rows, parts)
-            rows = rows.repartitionById(parts, part).sortWithinPartitions("row_no")
         banner = _per_section((section.banner for section in self.sections), "string")
-        header = _per_section((section.header for section in self.sections), "string")
-        line = F.concat_ws(
-            "",
-            F.when(F.col("place") == 0, banner),
-            F.when(F.col("place_in_batch") == 0, header),
-            "text",
-            F.when(header != "", F.when(F.col("ends_batch"), ";").otherwise(",")),
-        )
-        return rows.select(line.alias("line"))
-
-    @property
-    def _has_batches(self) -> bool:
-        return any(section.header and section.n_rows for section in self.sections)
+        opening = F.when(F.col("no_in_section") == 0, banner)
+        return self.rows.select(F.concat_ws("", opening, "statement").alias("line"))
 
 
 def render_table(
-    changes: DataFrame, spec: TableSpec, style: ScriptStyle = ScriptStyle(), store: bool = True
+    changes: DataFrame,
+    counts: ChangeCounts,
+    spec: TableSpec,
+    style: ScriptStyle = ScriptStyle(),
+    ops: Sequence[str] = SCRIPT_ORDER,
 ) -> RenderedTable:
-    """Render and count a table's changes.
+    """Render those of a table's counted changes that are among ``ops``, a section for each.
 
-    Ordering reads the text more than once, so it is stored and the comparison runs only once.
-    Turn ``store`` off where the changes are a plain scan, which is cheaper to repeat.
+    Ordering reads the keys once more than the rest, so the changes should be stored or a scan.
     """
-    phase = F.array_position(constant_array(SCRIPT_ORDER, "string"), F.col("op")) - 1
-    rows = render_changes(changes, spec, style).select(
+    phase = F.array_position(constant_array(ops, "string"), F.col("op")) - 1
+    rows = render_changes(changes.where(F.col("op").isin(*ops)), spec, style).select(
         phase.cast("int").alias("phase"),
         "key_text",
         digest_fraction(F.md5("key_text")).alias("spread"),
         "text",
     )
-    if store:
-        rows = materialize(rows, "statements")
-    sizes = dict(rows.groupBy("phase").count().collect())
-
     layout = changes.schema["new"].dataType
     in_batches = (style.batch_size, insert_header(spec.name, layout.names, style))
     sections = [
-        Section(spec.name, op, sizes.get(phase, 0), *in_batches)
+        Section(spec.name, op, getattr(counts, op), *in_batches)
         if op == INSERT and style.bulk
-        else Section(spec.name, op, sizes.get(phase, 0))
-        for phase, op in enumerate(SCRIPT_ORDER)
+        else Section(spec.name, op, getattr(counts, op))
+        for op in ops
     ]
     has_instants = any(isinstance(field.dataType, T.TimestampType) for field in layout)
     return RenderedTable(sections, rows, has_instants)
 
 
 def order_statements(tables: Sequence[RenderedTable]) -> Script:
-    """Order by table as given, then deletes, updates and inserts, then by the MD5 of the key.
+    """Order by table and section as given, then by the MD5 of the key, and store the result."""
+    sections = [section for table in tables for section in table.sections]
+    has_instants = any(table.has_instants for table in tables)
+    return Script(sections, checkpoint(sorted_statements(tables)), has_instants)
+
+
+def sorted_statements(tables: Sequence[RenderedTable]) -> DataFrame:
+    """The rows of a :class:`Script`. The text is shuffled once, bulk inserts included.
 
     Hashes are uniform, so a row's hash and the section sizes predict its place closely, and
     every task sorts the same number of rows however unequal the tables are.
     """
     sections = [section for table in tables for section in table.sections]
+    first_sections = accumulate((len(table.sections) for table in tables), initial=0)
     rows = union_all(
-        table.rows.withColumn("section", F.col("phase") + number * len(SCRIPT_ORDER))
-        for number, table in enumerate(tables)
+        table.rows.withColumn("section", F.col("phase") + first)
+        for table, first in zip(tables, first_sections)
     )
     row_counts = [section.n_rows for section in sections]
-    statement_counts = [section.n_statements for section in sections]
-    size = _per_section(row_counts)
-    batch_size = _per_section(section.batch_size for section in sections)
     rows_before = _per_section(accumulate(row_counts, initial=0))
-    first_seq_no = _per_section(accumulate(statement_counts, initial=1))
-
     n_rows = sum(row_counts)
-    spread = (rows_before + F.col("spread") * size) / max(n_rows, 1)
-    numbered = number_rows(rows, "row_no", spread, ["section", F.md5("key_text"), "text"], n_rows)
-    place = F.col("row_no") - 1 - rows_before
-    placed = numbered.withColumns(
-        {
-            "place": place,
-            "no_in_section": whole_div(place, batch_size),
-            "seq_no": first_seq_no + whole_div(place, batch_size),
-            "place_in_batch": place % batch_size,
-            "ends_batch": ((place + 1) % batch_size == 0) | (place + 1 == size),
-        }
-    )
-    return Script(sections, placed, any(table.has_instants for table in tables))
+    spread = (rows_before + F.col("spread") * _per_section(row_counts)) / max(n_rows, 1)
+    ordering = (rows, "row_no", spread, ["section", F.md5("key_text"), "text"], n_rows)
+    batch_size = _per_section(section.batch_size for section in sections)
+    no_in_section = whole_div(F.col("row_no") - 1 - rows_before, batch_size).alias("no_in_section")
+
+    if batch_sizes := [own.batch_size for own in sections if own.header and own.n_rows]:
+        header = _per_section((section.header for section in sections), "string")
+        n_in_batch, bulk_insert = bulk_statement(header, order="row_no")
+        statements = (
+            number_runs(*ordering, _next_statement(sections), max(batch_sizes))
+            .groupBy(PART, "section", no_in_section)
+            .agg(
+                F.when(header == "", F.first("key_text")).alias("key_text"),
+                n_in_batch,
+                F.when(header == "", F.first("text")).otherwise(bulk_insert).alias("statement"),
+            )
+            .drop(PART)
+            .sortWithinPartitions("section", "no_in_section")
+        )
+    else:
+        single = [F.lit(1).alias("n_rows"), F.col("text").alias("statement")]
+        statements = number_rows(*ordering).select("section", no_in_section, "key_text", *single)
+    first_seq_no = _per_section(accumulate((own.n_statements for own in sections), initial=1))
+    return statements.withColumn("seq_no", first_seq_no + F.col("no_in_section"))
 
 
 def comment_text(text: str) -> str:
@@ -190,6 +172,18 @@ def comment_text(text: str) -> str:
     return "".join(char if char.isprintable() and char != ";" else "?" for char in text)
 
 
+def _next_statement(sections: Sequence[Section]) -> Callable[[int], int]:
+    """Gives the first row number, from a given one on, at which a statement starts."""
+    starts = list(accumulate((section.n_rows for section in sections), initial=1))
+
+    def round_up(row_no: int) -> int:
+        number = min(bisect_right(starts, row_no), len(sections)) - 1
+        rest_of_batch = (starts[number] - row_no) % sections[number].batch_size
+        return min(row_no + rest_of_batch, starts[number + 1])
+
+    return round_up
+
+
 def _per_section(values: Iterable, value_type: str = "bigint") -> Column:
     """Look a value up by a row's ``section``."""
     return constant_array(values, value_type)[F.col("section")]

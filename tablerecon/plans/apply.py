@@ -10,45 +10,43 @@ from pyspark.sql import DataFrame
 from tablerecon.errors import VerificationFailed
 from tablerecon.model import ChangeCounts, Database, TablePair
 from tablerecon.operators.apply import apply_changes
-from tablerecon.operators.diff import diff_pair
+from tablerecon.operators.comparison import compare_pairs, count_changes
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import count_changes, screen_pairs
 from tablerecon.session import concurrent_map
-from tablerecon.sources.scratch import store
-from tablerecon.sources.versions import VersionedFolder
+from tablerecon.sources.versions import Release
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class CorrectedTable:
-    """A table as read back, the corrections ``made``, and what a second comparison found."""
+    """A table as read back, the ``changes`` with their counts, and those still ``remaining``."""
 
     rows: DataFrame
+    changes: DataFrame
     made: ChangeCounts
     remaining: ChangeCounts
 
 
-def sync_database(source: Database, target: Database, location: str) -> dict[str, CorrectedTable]:
+def sync_database(
+    source: Database, target: Database, location: str, **attachments: DataFrame
+) -> dict[str, CorrectedTable]:
     """Write a corrected copy of every target table that the source has, and its change set.
 
     Each table is read back and compared with the source. Only if all of them are in sync are
-    they published, together; ``location`` then opens as a database. The inputs stay unchanged.
+    they published, together with any ``attachments``; ``location`` then opens as a database. The
+    inputs stay unchanged.
     """
     pairs = pair_tables(source, target)
-    output = VersionedFolder(source.spark, location)
-    output.require_writable()
-    screened = screen_pairs(pairs)
-    subfolder = output.new_subfolder()
-    note = {"tables": f"{subfolder}/tables", "changes": f"{subfolder}/changes"}
+    release = Release(source.spark, location)
+    compared = compare_pairs(pairs)
 
     def correct(pair: TablePair) -> CorrectedTable:
-        changes = diff_pair(screened[pair.name].suspects)
-        changes = store(changes, output.path_of(f"{note['changes']}/{pair.name}"))
+        changes = release.store(compared[pair.name].changes, "changes", pair.name)
         corrected = apply_changes(pair.spec.each_once(pair.target), changes)
-        written = store(corrected, output.path_of(f"{note['tables']}/{pair.name}"))
+        written = release.store(corrected, "tables", pair.name)
         remaining = count_changes([TablePair(pair.spec, pair.source, written)])[pair.name]
-        return CorrectedTable(written, screened[pair.name].counts, remaining)
+        return CorrectedTable(written, changes, compared[pair.name].counts, remaining)
 
     tables = {}
     for pair, table in zip(pairs, concurrent_map(source.spark, correct, pairs), strict=True):
@@ -56,5 +54,7 @@ def sync_database(source: Database, target: Database, location: str) -> dict[str
         tables[pair.name] = table
     if wrong := [name for name, table in tables.items() if not table.remaining.in_sync]:
         raise VerificationFailed(f"nothing was published; still out of sync: {', '.join(wrong)}")
-    output.publish(note)
+    for part, rows in attachments.items():
+        release.store(rows, part)
+    release.publish()
     return tables

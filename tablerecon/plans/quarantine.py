@@ -13,8 +13,8 @@ from tablerecon.operators.copies import ExportLayout, diff_origins
 from tablerecon.operators.diff import only_changes, without_equal_rows
 from tablerecon.operators.keys import with_whole_key
 from tablerecon.operators.skew import salted_left_join
-from tablerecon.sources.scratch import materialize, store
-from tablerecon.sources.versions import VersionedFolder
+from tablerecon.sources.scratch import materialize
+from tablerecon.sources.versions import Release
 
 log = logging.getLogger(__name__)
 
@@ -41,23 +41,20 @@ def sync_export(
     its key. ``related_line`` is the line that superseded it or that it was compared with.
     The quarantine holds the lines of the first two kinds, whole, with their ``reason``.
     """
-    output = VersionedFolder(lines.sparkSession, location)
-    output.require_writable()
-    subfolder = output.new_subfolder()
-    note = {part: f"{subfolder}/{part}" for part in ("ledger", "quarantine", "changes")}
+    release = Release(lines.sparkSession, location)
     line, origin, outcome = column_at(layout.line), column_at(layout.origin), F.col("outcome")
 
     lines = lines.where(origin.isin(source, target))
     compared = diff_origins(lines, layout, source, target)
     verdicts = materialize(without_equal_rows(compared), "verdicts")
-    ledger = store(_ledger(lines, layout, source, verdicts), output.path_of(note["ledger"]))
+    ledger = release.store(_ledger(lines, layout, source, verdicts), "ledger")
     reasons = ledger.where(outcome.isin(NULL_KEY, SUPERSEDED)).select(line, outcome.alias("reason"))
-    quarantine = store(lines.join(reasons, layout.line), output.path_of(note["quarantine"]))
-    changes = store(only_changes(verdicts), output.path_of(note["changes"]))
+    quarantine = release.store(lines.join(reasons, layout.line), "quarantine")
+    changes = release.store(only_changes(verdicts), "changes")
 
     counts = {tuple(group): n for *group, n in ledger.groupBy(origin, outcome).count().collect()}
     report = [[*group, n] for group, n in sorted(counts.items())]
-    output.publish(note | {"lines": report})
+    release.publish(lines=report)
     for entry in report:
         log.info("%s, %s: %d lines", *entry)
     return ExportSync(ledger, quarantine, changes, counts)

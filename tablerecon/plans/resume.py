@@ -11,9 +11,8 @@ from pyspark.sql import types as T
 
 from tablerecon.errors import LocationError
 from tablerecon.model import Database, TablePair
-from tablerecon.operators.diff import diff_pair
+from tablerecon.operators.comparison import compare_pairs
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import screen_pairs
 from tablerecon.session import CONCURRENT_TABLES, concurrent_map
 from tablerecon.sources.versions import VersionedFolder
 
@@ -59,7 +58,7 @@ def store_change_sets(
         output.publish({"databases": databases, **progress})
 
     def write(pair: TablePair) -> dict:
-        changes = diff_pair(screen_pairs([pair])[pair.name].suspects)
+        changes = compare_pairs([pair])[pair.name].changes
         subfolder = output.new_subfolder()
         changes.write.parquet(output.path_of(subfolder))
         return {"folder": subfolder, "schema": changes.schema.jsonValue(), "run_no": run_no}

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
-
 from tablerecon.errors import InvalidKey
-from tablerecon.model import ChangeCounts, Database, TablePair
-from tablerecon.operators.diff import as_inserts, diff_pair, invert_changes
+from tablerecon.model import SCRIPT_ORDER, ChangeCounts, Database, TablePair, TableSpec
+from tablerecon.operators.comparison import Comparison, compare_pairs, count_changes
+from tablerecon.operators.diff import as_inserts, invert_changes
 from tablerecon.operators.schema import pair_tables
-from tablerecon.operators.screening import ScreenedPair, screen_pairs
-from tablerecon.operators.script import RenderedTable, Script, order_statements, render_table
+from tablerecon.operators.script import Script, order_statements, render_table
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.unique import park_contested_values
 from tablerecon.session import concurrent_map
+from tablerecon.sources.scratch import materialize
 from tablerecon.sources.script_files import ScriptWriter
 
 log = logging.getLogger(__name__)
@@ -28,7 +27,11 @@ class WrittenScript:
 
     script: Script
     path: str
-    counts: Mapping[str, ChangeCounts]
+    tables: Mapping[str, Comparison]
+
+    @property
+    def counts(self) -> dict[str, ChangeCounts]:
+        return {name: table.counts for name, table in self.tables.items()}
 
     @property
     def total(self) -> ChangeCounts:
@@ -45,7 +48,7 @@ def sync_script(
     """
     pairs = pair_tables(source, target)
     writer = ScriptWriter(source.spark, location, source.name, target.name, style)
-    return _script_changes(screen_pairs(pairs), diff_pair, writer)
+    return write_script(compare_pairs(pairs), writer)
 
 
 def two_step_scripts(
@@ -64,14 +67,18 @@ def two_step_scripts(
         step: ScriptWriter(source.spark, f"{location}/{step}", source.name, target.name, style)
         for step in ("park", "sync")
     }
-    steps = {"park": {}, "sync": screen_pairs(pairs)}
-    for name in [pair.name for pair in pairs if pair.spec.unique]:
-        counts, suspects = steps["sync"][name].counts, steps["sync"][name].suspects
-        parked = park_contested_values(suspects)
-        all_shared = ChangeCounts(identical=counts.target_rows)
-        steps["park"][name] = ScreenedPair(all_shared, replace(suspects, source=parked))
-        steps["sync"][name] = ScreenedPair(counts, replace(suspects, target=parked))
-    return {step: _script_changes(steps[step], diff_pair, writers[step]) for step in steps}
+    with_unique = [pair for pair in pairs if pair.spec.unique]
+    # This refuses repeated keys before they reach a join.
+    count_changes(with_unique)
+    parked = {pair.name: materialize(park_contested_values(pair), "parked") for pair in with_unique}
+    # A placeholder must come and go even if it is close enough to the value for a rule.
+    pairs = [replace(pair, spec=_exact_in_unique_columns(pair.spec)) for pair in pairs]
+    steps = {
+        "park": [replace(pair, source=parked[pair.name]) for pair in pairs if pair.spec.unique],
+        "sync": [replace(pair, target=parked.get(pair.name, pair.target)) for pair in pairs],
+    }
+    compared = {step: compare_pairs(own_pairs) for step, own_pairs in steps.items()}
+    return {step: write_script(compared[step], writers[step]) for step in steps}
 
 
 def rollback_script(
@@ -82,51 +89,57 @@ def rollback_script(
     Deleted rows come back whole, with the columns that only the target has.
     """
 
-    def undo(pair: TablePair) -> DataFrame:
-        return invert_changes(diff_pair(pair, keep_target_layout=True))
+    def undo(table: Comparison) -> Comparison:
+        counts = replace(table.counts, insert=table.counts.delete, delete=table.counts.insert)
+        return Comparison(table.spec, counts, invert_changes(table.changes))
 
     pairs = pair_tables(source, target)
     before = f"{target.name} before its sync with {source.name}"
     writer = ScriptWriter(source.spark, location, before, target.name, style)
-    return _script_changes(screen_pairs(pairs), undo, writer)
+    compared = compare_pairs(pairs, keep_target_layout=True)
+    return write_script({name: undo(table) for name, table in compared.items()}, writer)
 
 
 def full_load_script(
     source: Database, target_name: str, location: str, style: ScriptStyle = ScriptStyle()
 ) -> WrittenScript:
-    """Write the script that fills an empty target with all rows of the source, as they are."""
+    """Write the script that fills an empty target with all rows of the source.
+
+    Keys are not checked, but the repeats of a table that is declared ``as_set`` are written once.
+    """
 
-    def render(pair: TablePair) -> RenderedTable:
-        return render_table(as_inserts(pair.source, pair.keys), pair.spec, style, store=False)
+    def all_new(pair: TablePair) -> Comparison:
+        spec, rows = pair.spec, pair.source
+        if spec.as_set:
+            rows = materialize(spec.each_once(rows), "distinct-rows")
+        return Comparison(spec, ChangeCounts(insert=rows.count()), as_inserts(rows, pair.keys))
 
     pairs = pair_tables(source, source)
     writer = ScriptWriter(source.spark, location, source.name, target_name, style)
-    tables = list(concurrent_map(source.spark, render, pairs))
-    counts = {pair.name: table.counts for pair, table in zip(pairs, tables)}
-    return _publish(order_statements(tables), counts, writer)
+    tables = concurrent_map(source.spark, all_new, pairs)
+    return write_script({table.spec.name: table for table in tables}, writer)
 
 
-def _script_changes(
-    screened: Mapping[str, ScreenedPair],
-    changes_of: Callable[[TablePair], DataFrame],
+def write_script(
+    tables: Mapping[str, Comparison],
     writer: ScriptWriter,
+    order: Iterable[tuple[str, Sequence[str]]] | None = None,
 ) -> WrittenScript:
-    def render(table: ScreenedPair) -> RenderedTable:
-        return render_table(changes_of(table.suspects), table.suspects.spec, writer.style)
+    """Render, sort and publish changes. ``order`` lists table names with the ops to write there.
 
-    tables, counts = [], {}
-    rendered = concurrent_map(writer.spark, render, screened.values())
-    for name, table in zip(screened, rendered, strict=True):
-        n_identical = screened[name].counts.shared_rows - table.counts.update
-        counts[name] = replace(table.counts, identical=n_identical)
-        log.info("compared %s: %s", name, counts[name])
-        tables.append(table)
-    return _publish(order_statements(tables), counts, writer)
-
-
-def _publish(
-    script: Script, counts: Mapping[str, ChangeCounts], writer: ScriptWriter
-) -> WrittenScript:
-    written = WrittenScript(script, writer.write(script, counts), counts)
+    By default each table in turn gets its deletes, updates and inserts.
+    """
+    steps = ((tables[name], ops) for name, ops in order or ((own, SCRIPT_ORDER) for own in tables))
+    script = order_statements(
+        [render_table(own.changes, own.counts, own.spec, writer.style, ops) for own, ops in steps]
+    )
+    counts = {name: table.counts for name, table in tables.items()}
+    written = WrittenScript(script, writer.write(script, counts), tables)
     log.info("in total %s; script written to %s", written.total, written.path)
     return written
+
+
+def _exact_in_unique_columns(spec: TableSpec) -> TableSpec:
+    unique = {name.lower() for name in spec.unique}
+    rules = {name: rule for name, rule in spec.rules.items() if name.lower() not in unique}
+    return replace(spec, rules=rules)

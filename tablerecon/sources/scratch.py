@@ -48,3 +48,11 @@ def materialize(rows: DataFrame, label: str, partition_by: list[str] | None = No
     broadcasts them only if they are below the session's threshold.
     """
     return store(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", partition_by)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the partitions and the order within each stay as they are."""
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()

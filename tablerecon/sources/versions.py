@@ -12,10 +12,11 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.errors import LocationError
 from tablerecon.sources.filesystem import Location
+from tablerecon.sources.scratch import store
 
 
 class VersionedFolder:
@@ -61,3 +62,21 @@ class VersionedFolder:
         draft.move_to(self._notes / f"{self.version + 1:08d}.json")
         self.version += 1
         self.latest = note
+
+
+class Release:
+    """Tables that become the next version of a folder together, or not at all."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = VersionedFolder(spark, path)
+        self._folder.require_writable()
+        self._subfolder = self._folder.new_subfolder()
+        self._parts: dict[str, str] = {}
+
+    def store(self, rows: DataFrame, part: str, table: str = "") -> DataFrame:
+        """Write a part, or one table of it, and return the rows as read back."""
+        self._parts[part] = f"{self._subfolder}/{part}"
+        return store(rows, self._folder.path_of(f"{self._parts[part]}/{table}"))
+
+    def publish(self, **remarks: Any) -> None:
+        self._folder.publish(self._parts | remarks)

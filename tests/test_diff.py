@@ -24,13 +24,13 @@ from tablerecon import (
     pair_tables,
 )
 from tablerecon.errors import InvalidKey, SchemaMismatch
-from tablerecon.functions.equality import fold_case
+from tablerecon.functions.equality import fold_case, within
 from tablerecon.functions.ranges import key_range
 from tablerecon.operators.apply import upsert
+from tablerecon.operators.comparison import compare_pairs, count_changes
 from tablerecon.operators.diff import invert_changes
 from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed
 from tablerecon.operators.schema import compare_schemas, wider_type
-from tablerecon.operators.screening import count_changes
 from tests.support import bag, database, frame
 
 ITEM = TableSpec("item", ("id",))
@@ -57,6 +57,8 @@ def test_laws_of_a_comparison(spark, ours, theirs):
     n_new, n_obsolete = len(ours) - n_shared, len(theirs) - n_shared
     expected = ChangeCounts(n_equal, n_shared - n_equal, n_new, n_obsolete)
     assert count_changes([TablePair(ITEM, source, target)]) == {"item": expected}
+    compared = compare_pairs([TablePair(ITEM, source, target)])["item"]
+    assert compared.counts == expected and bag(compared.changes) == bag(changes)
 
 
 def test_any_column_name_works(spark):
@@ -67,6 +69,8 @@ def test_any_column_name_works(spark):
     assert changes.where("op = 'update'").first().changed == ["new", "a.b", "tick`s", "x,y"]
     assert (1, "tick`s", "d", "D") in bag(diff_cells(changes))
     assert bag(apply_changes(target, changes)) == bag(source)
+    screened = TablePair(TableSpec("item", ("key",), few_changes=True), source, target)
+    assert bag(compare_pairs([screened])["item"].changes) == bag(changes)
 
 
 def test_maps_variants_and_collated_text_compare_exactly(spark):
@@ -97,6 +101,23 @@ def test_folded_keys_make_a_respelled_key_an_update(spark, fold):
     assert bag(synced) == bag(apply_changes(synced, changes)) == bag([("abc", 1, "kept")])
 
 
+@pytest.mark.parametrize("few_changes", [False, True])
+@pytest.mark.parametrize("rules", [{}, {"N": within(1)}])
+def test_a_table_is_counted_and_compared_under_its_own_rules(spark, few_changes, rules):
+    schema = "code string, no int, n int, note string"
+    ours = [("abc", 1, 1, "x"), ("abc", 2, 1, "x"), ("abc", 3, 1, "x"), ("abc", 4, None, "x")]
+    theirs = [("ABC ", 1, 1, "x"), ("abc", 2, 1, "y"), ("abc", 3, 2, "y"), ("abc", 4, 1, "y")]
+    leniency = {"rules": rules, "ignore": ("NOTE",), "fold_key": fold_case}
+    spec = TableSpec("item", ("code", "no"), few_changes=few_changes, **leniency)
+    pair = TablePair(spec, frame(spark, schema, ours), frame(spark, schema, theirs))
+    updates = [("abc", 1, "update", "code"), ("abc", 4, "update", "n")]
+    updates += [] if rules else [("abc", 3, "update", "n")]
+    compared = compare_pairs([pair])["item"]
+    assert bag(list_changes(compared.changes)) == bag(list_changes(diff_pair(pair))) == bag(updates)
+    expected = ChangeCounts(identical=4 - len(updates), update=len(updates))
+    assert compared.counts == count_changes([pair])["item"] == expected
+
+
 def test_the_target_keeps_its_layout_and_its_own_columns(spark):
     source = frame(spark, "id bigint, qty int", [(1, 10), (2, None), (3, 30)])
     stale = [("a", 10, 1), ("b", 2, 2), ("c", 4, 4)]
@@ -172,6 +193,9 @@ def test_null_and_repeated_keys_are_refused_and_listed(spark):
     bad = frame(spark, "id int, a string", [(1, "x"), (1, "x"), (2, "x"), (2, "y"), (None, "z")])
     with pytest.raises(InvalidKey, match="null keys in the target and repeated keys in the target"):
         count_changes([TablePair(ITEM, good, bad)])
+    for few_changes in (False, True):
+        with pytest.raises(InvalidKey, match="null keys in the source and repeated keys in the"):
+            compare_pairs([TablePair(replace(ITEM, few_changes=few_changes), bad, good)])
     with pytest.raises(PySparkException, match="repeated keys in the source"):
         database_summary([TablePair(ITEM, bad, good)]).count()
     problems = [(1, 2, 1, "repeat"), (2, 2, 2, "conflict"), (None, 1, 1, "null_key")]

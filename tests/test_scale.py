@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table, sync_script
+from tablerecon.operators import comparison
 from tablerecon.operators.checksums import exact_sum
+from tablerecon.operators.comparison import compare_pairs, key_verdicts
 from tablerecon.operators.copies import ExportLayout, compare_copies
-from tablerecon.operators.ordering import order_by_key_hash
+from tablerecon.operators.diff import audited_diff
+from tablerecon.operators.ordering import PART, number_runs, order_by_key_hash
 from tablerecon.operators.rowsets import rows_identical, rows_new_or_changed, rows_to_delete
-from tablerecon.operators.screening import key_verdicts, screen_pairs
+from tablerecon.operators.script import render_table, sorted_statements
 from tablerecon.operators.sketches import KeyFilter, diff_sketch, estimate_changes
 from tablerecon.operators.skew import (
     BLOCK,
@@ -24,8 +27,9 @@ from tablerecon.operators.skew import (
     find_hot_groups,
     salted_left_join,
 )
+from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.unique import update_waves
-from tablerecon.sources.scratch import store
+from tablerecon.sources.scratch import materialize, store
 from tests import brute_force
 from tests.support import bag, database, frame, plan_of, script_text
 
@@ -119,19 +123,53 @@ def test_rows_with_many_copies_are_spread_and_all_kept(spark, split_early):
     assert bag(rows_new_or_changed(source, target)) == bag(new)
 
 
-@pytest.mark.parametrize(("limit", "n_suspects"), [("10MB", 2), ("24", 2), ("23b", 1000)])
-def test_equal_rows_are_left_behind_if_the_changed_keys_fit_a_broadcast(
-    spark, no_broadcasts, limit, n_suspects
+@pytest.mark.parametrize(
+    ("few_changes", "limit", "joins"),
+    [(False, "10MB", [0]), (True, "10MB", [0, 2]), (True, "-1", [0, 2])],
+)
+def test_a_table_is_compared_once_or_screened_and_then_only_where_it_differs(
+    spark, monkeypatch, no_broadcasts, few_changes, limit, joins
 ):
+    def recorded(rows, label):
+        plans.append(plan_of(rows))
+        sizes.append(rows.count())
+        return materialize(rows, label)
+
+    plans, sizes = [], []
+    monkeypatch.setattr(comparison, "materialize", recorded)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     source = spark.range(0, 1000).selectExpr("id", "id AS amount")
     target = spark.range(1, 1001).selectExpr("IF(id = 555, 0, int(id)) AS AMOUNT", "int(id) AS ID")
-    pair = TablePair(TableSpec("item", ("id",)), source, target)
-    screened = screen_pairs([pair])["item"]
-    assert screened.counts == ChangeCounts(identical=998, update=1, insert=1, delete=1)
-    assert screened.suspects.source.count() == screened.suspects.target.count() == n_suspects
-    assert ("Broadcast" in plan_of(screened.suspects.source)) == (n_suspects == 2)
-    assert bag(diff_pair(screened.suspects)) == bag(diff_pair(pair))
+    pair = TablePair(TableSpec("item", ("id",), few_changes=few_changes), source, target)
+    compared = compare_pairs([pair])["item"]
+    assert compared.counts == ChangeCounts(identical=998, update=1, insert=1, delete=1)
+    assert bag(compared.changes) == bag(diff_pair(pair))
+    assert sizes == [1001, 3][: len(joins)] and [plan.count("LeftSemi") for plan in plans] == joins
+    assert plans[0].count("Exchange") == 1
+    assert ("BroadcastHashJoin" in plans[-1]) == (few_changes and limit != "-1")
+
+
+@pytest.mark.parametrize("bulk", [True, False])
+def test_the_text_of_a_script_is_shuffled_once(spark, tmp_path, split_early, bulk):
+    spec, style = TableSpec("item", ("id",)), ScriptStyle(bulk=bulk, batch_size=9)
+    sides = (database("db", (spec, spark.range(start, start + 500))) for start in (0, 300))
+    written = sync_script(*sides, str(tmp_path), style)
+    table = written.tables["item"]
+    ordered = sorted_statements([render_table(table.changes, table.counts, spec, style)])
+    assert plan_of(ordered).count("Exchange") == 1
+    for view in (written.script.lines(), written.script.statements()):
+        assert "Exchange" not in plan_of(view) and "Sort" not in plan_of(view)
+
+
+@pytest.mark.parametrize("spread", ["id / 5000", "pow(id / 5000, 9)", "0.5D"])
+@pytest.mark.parametrize("run", [1, 30, 2000])
+def test_runs_are_numbered_in_order_and_never_split(spark, split_early, spread, run):
+    rows = spark.range(5000).repartition(3)
+    numbered = number_runs(
+        rows, "no", F.expr(spread), ["id"], 5000, lambda n: min(n + (1 - n) % run, 5001), run
+    ).collect()
+    assert [(row.no, row.id) for row in numbered] == list(enumerate(range(5000), start=1))
+    assert len({(row.id // run, row[PART]) for row in numbered}) == -(-5000 // run)
 
 
 def test_a_table_with_hundreds_of_columns_is_scripted(spark, tmp_path):
@@ -216,6 +254,6 @@ def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark):
         rows.write.bucketBy(4, "id").saveAsTable(name)
     sides = (spark.table(name) for name in ("bucketed_source", "bucketed_target"))
     pair = TablePair(TableSpec("item", ("id",)), *sides)
-    for compared in (diff_pair(pair), key_verdicts(pair)):
+    for compared in (diff_pair(pair), audited_diff(pair), key_verdicts(pair)):
         assert "Exchange" not in plan_of(compared)
         assert bag(compared.select("op")) == {("update",): 50}
