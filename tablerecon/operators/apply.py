@@ -6,20 +6,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.functions.columns import (
+    TypedColumn,
     aliased,
     column_at,
+    column_of,
     columns_of,
     find_field,
     nullable,
     quoted_all,
     struct_of,
 )
+from tablerecon.functions.equality import exactly_equal
 from tablerecon.model import DELETE, INSERT, UPDATE
 from tablerecon.operators.diff import diff_table, key_names
 from tablerecon.operators.rowsets import rows_in_both, rows_to_insert
-from tablerecon.operators.schema import align_columns
+from tablerecon.operators.schema import align_columns, wider_type
 from tablerecon.sources.scratch import materialize
 
 
@@ -27,7 +31,8 @@ def apply_changes(target: DataFrame, changes: DataFrame, op_column: str | None =
     """The target after the changes, in its own layout and types. Applying twice changes nothing.
 
     Columns that only the target has keep their values and are null in new rows. ``op_column``
-    adds a column that says what was done to a row: ``insert``, ``update`` or ``none``.
+    adds a column that says what was done to a row: ``insert``, ``update`` or ``none``. A value that
+    the target's type would cut or round fails the job, with the name of its column.
 
     The changes are read several times, so they should be stored. Spark then also knows their
     size, and a target need not be shuffled if their keys are few enough to broadcast.
@@ -42,7 +47,7 @@ def apply_changes(target: DataFrame, changes: DataFrame, op_column: str | None =
         kept = target.select(*quoted_all(keys), struct_of(own).alias("__own")).join(touched, keys)
         upserts = upserts.join(kept.select(F.col("__key").alias("key"), "__own"), "key", "left")
     columns = [
-        column_at("new", field.name).cast(nullable(field.dataType))
+        _without_loss(column_of(changes, field.name, within="new"), field)
         if find_field(supplied, field.name)
         else column_at("__own", field.name)
         for field in target.schema
@@ -105,6 +110,18 @@ def diff_in_scope(
     )
 
 
+def _without_loss(column: TypedColumn, field: T.StructField) -> Column:
+    """A value in the type of a target column, if converting it back gives the same value."""
+    wanted = nullable(field.dataType)
+    if wider_type(field.dataType, column.type) == field.dataType:
+        return column.value.cast(wanted)
+    narrowed = column.value.try_cast(wanted)
+    fits = exactly_equal(column, column.with_value(narrowed.cast(nullable(column.type))))
+    problem = f"column {field.name} is {wanted.simpleString()} in the target and cannot hold "
+    refusal = F.raise_error(F.concat(F.lit(problem), column.value.cast("string")))
+    return F.when(fits, narrowed).otherwise(refusal)
+
+
 def _touched_keys(changes: DataFrame) -> DataFrame:
     """Each key under which a changed row may stand in the target, with the change's ``__key``.
 

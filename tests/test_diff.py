@@ -133,6 +133,37 @@ def test_the_target_keeps_its_layout_and_its_own_columns(spark):
     assert {row.outcome for row in again.collect()} == {"unchanged", "retired"}
 
 
+@pytest.fixture(params=["true", "false"])
+def either_ansi_mode(request, spark):
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield
+    spark.conf.unset("spark.sql.ansi.enabled")
+
+
+@pytest.mark.parametrize(
+    ("narrow_type", "fitting", "too_wide"),
+    [
+        ("decimal(3,2)", "1.2300BD", "1.2345BD"),
+        ("date", "TIMESTAMP_NTZ '2024-03-10 00:00:00'", "TIMESTAMP_NTZ '2024-03-10 02:30:00'"),
+        ("int", "-2147483648L", "5000000000L"),
+        ("array<float>", "array(0.5D, double('nan'), NULL)", "array(0.1D)"),
+    ],
+)
+def test_a_value_is_applied_only_if_the_target_can_hold_it(
+    spark, either_ansi_mode, narrow_type, fitting, too_wide
+):
+    target = frame(spark, f"id bigint, amount {narrow_type}", [(0, None)])
+
+    def synced(value: str):
+        source = spark.range(2).selectExpr("id", f"IF(id = 0, {value}, NULL) AS amount")
+        return source, apply_changes(target, diff_table(source, target, ["id"]))
+
+    source, corrected = synced(fitting)
+    assert corrected.dtypes == target.dtypes and diff_table(source, corrected, ["id"]).isEmpty()
+    with pytest.raises(PySparkException, match="column amount is .* and cannot hold"):
+        synced(too_wide)[1].collect()
+
+
 def test_set_operations_by_content_keep_repeats(spark):
     source = frame(spark, "a string, b string", [("x", None)] * 2 + [(None, "x")] * 2)
     target = frame(spark, "a string, b string", [("x", None)] * 3)
