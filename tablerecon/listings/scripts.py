@@ -24,7 +24,7 @@ from tablerecon.listings.tables import (
     read_table,
 )
 from tablerecon.operators import batching, fingerprints, statements, unique
-from tablerecon.operators.diff import diff_pair
+from tablerecon.operators.diff import as_deletes, as_inserts, diff_pair
 from tablerecon.operators.rowsets import rows_to_insert
 from tablerecon.operators.statements import ScriptStyle
 from tablerecon.plans import script
@@ -164,8 +164,9 @@ def key_predicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delete_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One DELETE for each obsolete credit."""
-    changes = diff_pair(read_pair(spark, data_dir, CREDIT))
-    return statements.delete_statements(changes, CREDIT, STYLE)
+    credits = read_pair(spark, data_dir, CREDIT)
+    obsolete = rows_to_insert(credits.target, credits.source, credits.keys)
+    return statements.delete_statements(as_deletes(obsolete, credits.keys), CREDIT, STYLE)
 
 
 def update_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,8 +177,9 @@ def update_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """One INSERT for each new person."""
-    changes = diff_pair(read_pair(spark, data_dir, PERSON))
-    return statements.insert_statements(changes, PERSON, STYLE)
+    people = read_pair(spark, data_dir, PERSON)
+    new = rows_to_insert(people.source, people.target, people.keys)
+    return statements.insert_statements(as_inserts(new, people.keys), PERSON, STYLE)
 
 
 def insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,20 +8,36 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablerecon.frames import sums
-from tablerecon.functions.columns import column_at, columns_of, constant_array
+from tablerecon.functions.columns import (
+    any_of,
+    column_at,
+    column_of,
+    columns_of,
+    constant_array,
+    count_below,
+)
 from tablerecon.functions.hashing import fingerprint_halves
 from tablerecon.functions.ranges import floor_div, key_range, whole_div
 from tablerecon.operators.checksums import HALVES, word_sums
 from tablerecon.operators.diff import diff_table
+from tablerecon.operators.ordering import split_points
 from tablerecon.operators.schema import SIDES, align_columns
 from tablerecon.session import fits_broadcast
 from tablerecon.sources.scratch import materialize
 
+# The differing ranges are covered by at most this many key intervals, which reach the scans.
+MAX_INTERVALS = 32
+
+# The widest gaps are sought between this many runs of differing ranges.
+_CANDIDATE_RUNS = 1_024
+
 _COUNTS = ("source_cnt", "target_cnt")
 _RANGE_HASH_BYTES = 8
 
@@ -35,15 +51,15 @@ class PrunedDiff:
     ranges_skipped: int
 
 
-def range_checksums(rows: DataFrame, range_id: Column | None = None) -> DataFrame:
+def range_checksums(rows: DataFrame, range_id: Column | None = None, *extra: Column) -> DataFrame:
     """``range_id``, ``cnt`` and ``sig`` from one side's rows alone; by default all in range 0.
 
     Unlike the signatures of :mod:`tablerecon.operators.checksums`, this one is not fooled by
-    separators, markers or the place of a null.
+    separators, markers or the place of a null. ``extra`` aggregates come along.
     """
     hashed = rows.withColumns(dict(zip(HALVES, fingerprint_halves(columns_of(rows)))))
     signature = F.concat_ws(":", F.count("*").cast("string"), *word_sums())
-    figures = [F.count("*").alias("cnt"), signature.alias("sig")]
+    figures = [F.count("*").alias("cnt"), signature.alias("sig"), *extra]
     if range_id is None:
         return hashed.agg(F.lit(0).cast("long").alias("range_id"), *figures)
     return hashed.groupBy(range_id.alias("range_id")).agg(*figures)
@@ -78,18 +94,30 @@ def diff_table_pruned(
 ) -> PrunedDiff:
     """The same changes as a full comparison, from the rows of differing ranges only.
 
-    ``range_id`` is as for :func:`compare_checksums`.
+    ``range_id`` is as for :func:`compare_checksums`. If the first key column is an integer, the
+    second scan also skips the files and row groups that lie far from every differing range.
     """
     source, target = align_columns(source, target)
-    verdicts = compare_checksums(source, target, range_id).select("range_id", "in_sync")
+    key = column_of(source, keys[0])
+    position = key.value.cast("long") if isinstance(key.type, T.IntegralType) else F.lit(0)
+    span = [F.min(position).alias("first_key"), F.max(position).alias("last_key")]
+    in_sync = (F.count("*") == 2) & (F.min("sig") == F.max("sig"))
+    verdicts = (
+        range_checksums(source, range_id, *span)
+        .union(range_checksums(target, range_id, *span))
+        .groupBy("range_id")
+        .agg(in_sync, F.min("first_key"), F.max("last_key"))
+        .toDF("range_id", "in_sync", "first_key", "last_key")
+    )
     verdicts = materialize(verdicts, "range-verdicts")
-    in_sync = F.col("in_sync")
-    n_compared, n_skipped = verdicts.agg(F.count_if(~in_sync), F.count_if(in_sync)).first()
+    differing = verdicts.where(~F.col("in_sync"))
+    n_compared, n_all = verdicts.agg(F.count_if(~F.col("in_sync")), F.count("*")).first()
+    is_covered = any_of(position.between(*ends) for ends in _covering(differing, n_compared))
     source, target = (
-        _in_ranges(rows, range_id, verdicts.where(~in_sync), n_compared)
+        _in_ranges(rows.where(is_covered), range_id, differing, n_compared)
         for rows in (source, target)
     )
-    return PrunedDiff(diff_table(source, target, keys), n_compared, n_skipped)
+    return PrunedDiff(diff_table(source, target, keys), n_compared, n_all - n_compared)
 
 
 def checksum_drilldown(
@@ -140,6 +168,22 @@ def checksum_drilldown(
     )
 
 
+def _covering(ranges: DataFrame, n_ranges: int) -> list[tuple[int, int]]:
+    """A bounded number of key intervals that cover the ranges and leave out their widest gaps."""
+    if not n_ranges:
+        return []
+    spans = ranges.select("first_key", "last_key")
+    if n_ranges > _CANDIDATE_RUNS:
+        cuts = [cut.boundary for cut in split_points(spans, "first_key", _CANDIDATE_RUNS).collect()]
+        runs = spans.groupBy(count_below(F.col("first_key"), sorted(cuts)).alias("run"))
+        spans = runs.agg(F.min("first_key"), F.max("last_key")).drop("run")
+    starts, ends = zip(*sorted(spans.collect()))
+    gaps = [gap for gap in zip(accumulate(ends, max), starts[1:]) if gap[1] - gap[0] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_INTERVALS - 1]
+    borders = sorted([starts[0], max(ends), *(border for gap in widest for border in gap)])
+    return list(zip(borders[::2], borders[1::2]))
+
+
 def _in_ranges(rows: DataFrame, range_id: Column, ranges: DataFrame, n_ranges: int) -> DataFrame:
     """The rows in the given ranges. If those are few, other rows are dropped as they are read."""
     hashes = ranges.select(F.xxhash64("range_id").alias("__range_hash"))

@@ -1,6 +1,7 @@
 """The paths that large and skewed inputs take must give the plain results, from sound plans."""
 
 import random
+import re
 from hashlib import md5
 
 import pyarrow.parquet as pq
@@ -8,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table, sync_script
-from tablerecon.operators import comparison
+from tablerecon.functions.ranges import key_range
+from tablerecon.listings import scripts
+from tablerecon.operators import comparison, pruning
 from tablerecon.operators.checksums import exact_sum
 from tablerecon.operators.comparison import compare_pairs, key_verdicts
 from tablerecon.operators.copies import ExportLayout, compare_copies
@@ -31,7 +34,7 @@ from tablerecon.operators.statements import ScriptStyle
 from tablerecon.operators.unique import update_waves
 from tablerecon.sources.scratch import materialize, store
 from tests import brute_force
-from tests.support import bag, database, frame, plan_of, script_text
+from tests.support import bag, data_folder, database, frame, plan_of, script_text
 
 
 @pytest.fixture
@@ -248,6 +251,34 @@ def test_a_diff_is_one_join_and_a_key_question_reads_only_keys(spark, tmp_path):
     assert plan.count("ReadSchema: struct<id:bigint>") == 2
 
 
+@pytest.mark.parametrize(
+    ("job", "keys", "n_narrow_scans"),
+    [
+        (scripts.delete_statements, "nscheduleid:bigint,npersonid:bigint,ntype:int", 2),
+        (scripts.insert_statements, "nid:bigint", 1),
+    ],
+)
+def test_deletes_and_inserts_read_only_the_keys_of_the_other_side(spark, job, keys, n_narrow_scans):
+    plan = plan_of(job(spark, str(data_folder("sf0.001"))))
+    assert "LeftAnti" in plan and "FullOuter" not in plan
+    assert plan.count(f"ReadSchema: struct<{keys}>") == n_narrow_scans
+
+
+@pytest.mark.parametrize("candidate_runs", [1024, 3])
+def test_the_second_scan_gets_key_filters(spark, tmp_path, monkeypatch, candidate_runs):
+    monkeypatch.setattr(pruning, "MAX_INTERVALS", 2)
+    monkeypatch.setattr(pruning, "_CANDIDATE_RUNS", candidate_runs)
+    changed, ids = [-555, -300, 120, 7_000, 7_310], spark.range(-1000, 9000)
+    source = store(ids.withColumn("flag", F.lit(False)), f"{tmp_path}/source")
+    target = store(ids.withColumn("flag", ids.id.isin(changed)), f"{tmp_path}/target")
+    changes = pruning.diff_table_pruned(source, target, ["id"], key_range("id", 100)).changes
+    first_interval = r"PushedFilters: \[Or\(And\(\w+\(id,(-?\d+)\),\w+\(id,(-?\d+)"
+    pushed = re.findall(first_interval, plan_of(changes))
+    assert [start for start, _ in pushed] == ["-600"] * 2
+    assert candidate_runs == 3 or pushed[0][1] == "199"
+    assert sorted(row.key.id for row in changes.collect()) == changed
+
+
 def test_tables_bucketed_by_key_are_compared_without_a_shuffle(spark):
     for name in ("bucketed_source", "bucketed_target"):
         rows = spark.range(50).withColumn("text", F.lit(name))
