@@ -121,7 +121,8 @@ _PLACEHOLDER_IF_CONTESTED = """IF(
     s.nid IS NOT NULL AND s.@ IS DISTINCT FROM t.@ AND t.@ IN (
         SELECT a.@ FROM src_channel a JOIN tgt_channel b USING (nid)
         WHERE a.@ IS DISTINCT FROM b.@),
-    '~' || t.nid, t.@) AS @"""
+    (SELECT '~' || max(regexp_extract(@, '^~*'))
+     FROM (SELECT @ FROM src_channel UNION ALL SELECT @ FROM tgt_channel)) || t.nid, t.@) AS @"""
 
 TWO_STEP_SCRIPTS = f"""
     WITH parked AS MATERIALIZED (

@@ -7,18 +7,33 @@ unique, and rows that share a value are never paired with each other.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.functions.columns import column_at, columns_of, quoted_all
+from tablerecon.errors import SchemaMismatch
+from tablerecon.frames import union_all
+from tablerecon.functions.columns import TypedColumn, column_at, columns_of, quoted_all
 from tablerecon.functions.hashing import digest_rank, key_digest, key_text
+from tablerecon.functions.text import unambiguous
 from tablerecon.model import TablePair
-from tablerecon.operators.diff import diff_pair
+from tablerecon.operators.diff import diff_pair, matched_keys
+from tablerecon.operators.ordering import order_by_key_hash
 from tablerecon.operators.skew import RunningMin, RunningSum, SplitWindow, salted_left_join
 from tablerecon.sources.scratch import materialize
 
-PLACEHOLDER_PREFIX = "~"
+PLACEHOLDER_MARK = "~"
+
+# A value with at most this many open waits takes over those of values that have no more.
+SHORTCUT_WAITS = 8
+
+_INTEGER_BITS = {T.ByteType(): 8, T.ShortType(): 16, T.IntegerType(): 32, T.LongType(): 64}
+
+# The first and the last day of the years 1000 to 9999, counted from 1970.
+_DAY_RANGE = (-354_285, 2_932_896)
 
 
 def unique_conflicts(pair: TablePair, column: str) -> DataFrame:
@@ -54,7 +69,7 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     """
     renames = materialize(_shared_values(pair, column), "renames")
     n_renames = renames.count()
-    freed = _per_value(_settle_waits(renames, n_renames)).withColumnRenamed("value", "wanted")
+    freed = _settle_waits(renames, n_renames).withColumnRenamed("value", "wanted")
     is_blocked = F.zeroifnull("n_open") > 0
     return salted_left_join(renames, freed, ["wanted"], "key", n_renames).select(
         "key",
@@ -63,33 +78,72 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     )
 
 
-def park_contested_values(pair: TablePair, prefix: str = PLACEHOLDER_PREFIX) -> DataFrame:
+def park_contested_values(pair: TablePair) -> DataFrame:
     """The target with a placeholder for every unique value that passes from one row to another.
 
-    From this state the updates of a sync succeed in any order, rings included. In a text column
-    the placeholder is ``prefix`` and the row's key, so no real value may begin that way. In
-    other columns it is null.
+    From this state the updates of a sync succeed in any order, rings included. No placeholder is
+    null, repeated, or a value of either side. In a text column it is the row's key behind more
+    tildes than any value begins with. Integers, decimals and dates get the values just beyond
+    those in use. Where there is no such room, or for another type, this is a ``SchemaMismatch``.
     """
-    parked = pair.target
-    key_label = F.concat(F.lit(prefix), key_text(columns_of(parked, pair.keys)))
-    for column in columns_of(parked, pair.spec.unique, without=pair.keys):
+    parked = pair.target.withColumn("__key", F.struct(*matched_keys(pair.target, pair.spec)))
+    unchanging = [*pair.keys, *pair.spec.ignore]
+    for column in columns_of(pair.target, pair.spec.unique, without=unchanging):
         renames = materialize(_shared_values(pair, column.name), "renames")
-        wanted = renames.select(F.col("wanted").alias("held")).distinct()
-        flagged = wanted.withColumn("__is_contested", F.lit(True))
-        contested = salted_left_join(renames, flagged, ["held"], salt_by="key")
-        placeholder = key_label if isinstance(column.type, T.StringType) else F.lit(None)
-        value = F.when(F.col("__is_contested"), placeholder).otherwise(column.value)
-        parked = (
-            parked.join(contested.select("key.*", "__is_contested"), list(pair.keys), "left")
-            .withColumn(column.name, value)
-            .select(*quoted_all(pair.target.columns))
-        )
-    return parked
+        wanted = renames.select(F.col("wanted").alias("held"), F.lit(True).alias("is_wanted"))
+        flagged = salted_left_join(renames, wanted.distinct(), ["held"], salt_by="key")
+        contested = materialize(flagged.where("is_wanted").select("key"), "contested")
+        if n_contested := contested.count():
+            in_use = union_all(
+                rows.select(column.value.alias("value")) for rows in (pair.source, pair.target)
+            )
+            if isinstance(column.type, T.StringType):
+                placeholders = _unused_texts(contested, in_use)
+            else:
+                placeholders = _unused_numbers(contested, n_contested, in_use, column)
+            parked = (
+                parked.join(placeholders.toDF("__key", "__placeholder"), "__key", "left")
+                .withColumn(column.name, F.coalesce("__placeholder", column.value))
+                .drop("__placeholder")
+            )
+    return parked.select(*quoted_all(pair.target.columns))
+
+
+def _unused_texts(keys: DataFrame, in_use: DataFrame) -> DataFrame:
+    n_marks = F.length("value") - F.length(F.ltrim("value", F.lit(PLACEHOLDER_MARK)))
+    prefix = PLACEHOLDER_MARK * (1 + (in_use.agg(F.max(n_marks)).first()[0] or 0))
+    key = columns_of(keys, within="key")
+    reads_one_way = all(isinstance(part.type, T.IntegralType) for part in key[:-1])
+    label = key_text(key) if reads_one_way else unambiguous(key)
+    return keys.select("key", F.concat(F.lit(prefix), label))
+
+
+def _unused_numbers(
+    keys: DataFrame, n_keys: int, in_use: DataFrame, column: TypedColumn
+) -> DataFrame:
+    is_date, value = isinstance(column.type, T.DateType), F.col("value")
+    if is_date:
+        (lowest, highest), value = _DAY_RANGE, F.unix_date(value.cast("date"))
+    elif isinstance(column.type, T.DecimalType):
+        highest = 10 ** (column.type.precision - column.type.scale) - 1
+        lowest = -highest
+    elif bits := _INTEGER_BITS.get(column.type):
+        lowest, highest = -(2 ** (bits - 1)), 2 ** (bits - 1) - 1
+    else:
+        raise SchemaMismatch(f"column {column.name} is of a type whose values cannot be parked")
+    smallest, largest = in_use.agg(F.min(value), F.max(value)).first()
+    starts = (math.floor(largest) + 1, math.ceil(smallest) - n_keys)
+    if not (fitting := [start for start in starts if lowest <= start <= highest - n_keys + 1]):
+        raise SchemaMismatch(f"column {column.name} has no room to park {n_keys} values")
+    number = F.lit(Decimal(fitting[0] - 1)) + F.col("seq_no")
+    placeholder = F.date_from_unix_date(number.cast("int")) if is_date else number.cast(column.type)
+    return order_by_key_hash(keys, ["key"]).select("key", placeholder)
 
 
 def _shared_values(pair: TablePair, column: str, keep_identical: bool = False) -> DataFrame:
     narrow = pair.map(lambda rows: rows.select(*quoted_all([*pair.keys, column])))
-    return diff_pair(narrow, keep_identical=keep_identical, shared_only=True).select(
+    shared = diff_pair(narrow, keep_identical=keep_identical, shared_only=True, rules={}, ignore=())
+    return shared.select(
         "key", column_at("new", column).alias("wanted"), column_at("old", column).alias("held")
     )
 
@@ -113,59 +167,71 @@ def _holdings(shared: DataFrame) -> DataFrame:
 
 
 def _settle_waits(renames: DataFrame, n_renames: int) -> DataFrame:
-    """Work out after how many waves each held value is free.
+    """Each held ``value``, after how many waves it is ``settled``, and its ``n_open`` waits.
 
-    A row ``(value, awaits, waves)`` says that a value is free no sooner than ``waves`` after
-    the value it awaits; with a null ``awaits`` the row is settled. Each pass replaces a wait by
-    the waits of the awaited value, if that has at most one open wait of its own. The number
-    of open rows cannot grow and chains halve, so a chain of n updates takes log n passes.
-    Once a pass settles nothing, all that is still open leads into a ring.
+    A row ``(value, awaits, waves)`` says that a value is free no sooner than ``waves`` after the
+    value it awaits, or after the start if ``awaits`` is null. Each pass sets the values without
+    open waits aside for good, and lets the others skip over the values that they await. Chains and
+    ladders halve, so n updates in a row take log n passes. Once a pass sets nothing aside, all
+    that is still open leads into a ring.
     """
     waits = renames.where(F.isnotnull("held")).select(
         F.col("held").alias("value"),
         F.col("wanted").alias("awaits"),
         F.lit(1).cast("long").alias("waves"),
     )
-    n_open = n_renames
-    while n_open:
-        waits = materialize(_follow_waits(waits, n_open, longest_chain=n_renames), "waits")
-        n_before, n_open = n_open, waits.where(F.isnotnull("awaits")).count()
-        if n_open == n_before:
-            break
-    return waits
+    finished = []
+    while True:
+        values = materialize(_per_value(waits), "values")
+        is_finished = F.col("n_open") == 0
+        n_finished, n_waits = values.agg(F.count_if(is_finished), F.sum("n_open")).first()
+        # Only the first pass can meet a wait for a value that nobody holds.
+        if not n_waits or (finished and not n_finished):
+            return union_all([*finished, values])
+        finished.append(values.where(is_finished))
+        open_waits = materialize(_without_finished(waits, values, n_waits), "open-waits")
+        waits = materialize(_skip_ahead(open_waits, n_waits, longest_chain=n_renames), "waits")
+
+
+def _without_finished(waits: DataFrame, values: DataFrame, n_waits: int) -> DataFrame:
+    """The waits of the open values, with their ``n_own``; those for finished values are closed."""
+    own = values.select("value", F.col("n_open").alias("n_own"))
+    still_open = salted_left_join(waits, own, ["value"], "awaits", n_waits).where("n_own > 0")
+    awaited, is_open = values.withColumnRenamed("value", "awaits"), F.col("n_open") > 0
+    return salted_left_join(still_open, awaited, ["awaits"], "value", n_waits).select(
+        "value",
+        F.when(is_open, F.col("awaits")).alias("awaits"),
+        (F.col("waves") + F.when(is_open, 0).otherwise(F.zeroifnull("settled"))).alias("waves"),
+        "n_own",
+    )
 
 
-def _follow_waits(waits: DataFrame, n_open: int, longest_chain: int) -> DataFrame:
+def _skip_ahead(waits: DataFrame, n_waits: int, longest_chain: int) -> DataFrame:
+    """Replace a wait by those of the awaited value, unless that would make a value's waits many."""
+
     def wait(awaits: Column, waves: Column) -> Column:
-        return F.struct(awaits.alias("awaits"), waves.alias("waves"))
+        return F.struct(awaits.alias("next"), waves.alias("to_next"))
 
-    awaits, waves, onward_waits = F.col("awaits"), F.col("waves"), F.col("n_open")
-    # Inside a ring the sum would double with every pass until it overflowed.
-    onward = F.when(onward_waits == 1, F.least(waves + F.col("to_next"), F.lit(longest_chain)))
-    followed = (
-        F.when(onward_waits.isNull(), F.array(wait(F.lit(None), waves)))
-        .when(onward_waits > 1, F.array(wait(awaits, waves)))
-        .otherwise(
-            F.array(wait(F.lit(None), waves + F.col("settled")), wait(F.col("next"), onward))
-        )
+    onward = (
+        waits.where(F.col("n_own") <= SHORTCUT_WAITS)
+        .groupBy(F.col("value").alias("__awaited"), F.col("n_own").alias("n_onward"))
+        .agg(F.collect_set(wait(F.col("awaits"), F.col("waves"))).alias("onward"))
+        .withColumnRenamed("__awaited", "awaits")
     )
-    awaited = _per_value(waits).withColumnRenamed("value", "awaits")
+    may_skip = (F.col("n_onward") == 1) | (F.col("n_own") <= SHORTCUT_WAITS)
+    unchanged = F.array(wait(F.col("awaits"), F.lit(0).cast("long")))
+    followed = F.coalesce(F.when(may_skip, F.col("onward")), unchanged)
+    # Inside a ring the sum would double with every pass until it overflowed.
+    total = F.least(F.col("waves") + F.col("to_next"), F.lit(longest_chain))
     return (
-        salted_left_join(waits.where(awaits.isNotNull()), awaited, ["awaits"], "value", n_open)
-        .select("value", F.inline(followed))
-        .where(waves.isNotNull())
-        .union(waits.where(awaits.isNull()))
-        .groupBy("value", "awaits")
-        .agg(F.max(waves).alias("waves"))
+        salted_left_join(waits, onward, ["awaits"], "value", n_waits)
+        .select("value", "waves", F.inline(followed))
+        .groupBy("value", F.col("next").alias("awaits"))
+        .agg(F.max(total).alias("waves"))
     )
 
 
 def _per_value(waits: DataFrame) -> DataFrame:
-    """A value's number of open waits, the ``next`` value if there is just one, and its waves."""
-    is_open, waves = F.isnotnull("awaits"), F.col("waves")
-    return waits.groupBy("value").agg(
-        F.count("awaits").alias("n_open"),
-        F.max("awaits").alias("next"),
-        F.max(F.when(is_open, waves)).alias("to_next"),
-        F.max(F.when(~is_open, waves)).alias("settled"),
-    )
+    """A value's number of open waits, and the waves that its closed ones take."""
+    settled = F.max(F.when(F.isnull("awaits"), F.col("waves")))
+    return waits.groupBy("value").agg(F.count("awaits").alias("n_open"), settled.alias("settled"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablerecon import ChangeCounts, TablePair, TableSpec, diff_pair, diff_table, sync_script
 from tablerecon.functions.ranges import key_range
 from tablerecon.listings import scripts
-from tablerecon.operators import comparison, pruning
+from tablerecon.operators import comparison, pruning, unique
 from tablerecon.operators.checksums import exact_sum
 from tablerecon.operators.comparison import compare_pairs, key_verdicts
 from tablerecon.operators.copies import ExportLayout, compare_copies
@@ -220,6 +220,21 @@ def test_waves_of_long_chains_and_rings(spark):
     assert bag(waves_of(spark, renames)) == bag(brute_force.waves(renames))
 
 
+def test_a_deep_ladder_of_shared_names_takes_few_passes_over_ever_fewer_rows(spark, monkeypatch):
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        if label == "values":
+            n_values.append(stored.count())
+        return stored
+
+    n_values = []
+    monkeypatch.setattr(unique, "materialize", counted)
+    steps = [(f"{new}{n + 1}", f"{old}{n}") for n in range(200) for old in "ab" for new in "ab"]
+    renames = [(n, *names) for n, names in enumerate(steps)]
+    assert bag(waves_of(spark, renames)) == bag(brute_force.waves(renames))
+    assert len(n_values) <= 10 and n_values == sorted(set(n_values), reverse=True)
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_waves_when_names_are_shared(spark, split_early, seed):
     chance = random.Random(seed)

@@ -3,7 +3,8 @@
 import re
 import sqlite3
 from contextlib import closing
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -17,7 +18,7 @@ from tablerecon import (
     sync_script,
     two_step_scripts,
 )
-from tablerecon.errors import InvalidKey, InvalidScript, LocationError
+from tablerecon.errors import InvalidKey, InvalidScript, LocationError, SchemaMismatch
 from tablerecon.functions.literals import ESCAPES
 from tablerecon.sources.script_files import read_outline, script_path
 from tests.support import AWKWARD_TEXTS, bag, database, frame, script_text
@@ -219,6 +220,44 @@ def test_two_steps_exchange_unique_values_where_one_script_fails(spark, tmp_path
     assert steps["sync"].total == ChangeCounts(identical=1, update=4, insert=1, delete=1)
 
 
+def unique_sides(spark, kind: str, *sides: list[tuple]):
+    spec = TableSpec("item", ("id",), unique=("code", "qty"))
+    schema = f"id int, code string, qty {kind}"
+    return [database("db", (spec, frame(spark, schema, rows))) for rows in sides]
+
+
+@pytest.mark.parametrize(
+    ("kind", "values"),
+    [
+        ("int", [1, 2, 3]),
+        ("tinyint", [-3, 5, 126]),
+        ("decimal(3,1)", [Decimal("0.5"), Decimal("1.5"), Decimal("97.5")]),
+        ("date", [date(2024, 1, day) for day in (1, 2, 3)]),
+    ],
+)
+def test_placeholders_are_never_null_or_taken(spark, tmp_path, kind, values):
+    bystander = (3, "~1", values[2])
+    target_rows = [(1, "A", values[0]), (2, "B", values[1]), bystander]
+    source_rows = [(1, "B", values[1]), (2, "A", values[0]), bystander]
+    steps = two_step_scripts(*unique_sides(spark, kind, source_rows, target_rows), str(tmp_path))
+    with closing(sqlite3.connect(":memory:")) as engine:
+        engine.execute("CREATE TABLE item (id, code UNIQUE NOT NULL, qty TEXT UNIQUE NOT NULL)")
+        as_text = [[(*row[:2], str(row[2])) for row in rows] for rows in (target_rows, source_rows)]
+        engine.executemany("INSERT INTO item VALUES (?, ?, ?)", as_text[0])
+        for written in steps.values():
+            for row in written.script.statements().sort("seq_no").collect():
+                engine.execute(row.statement)
+        assert bag(engine.execute("SELECT * FROM item").fetchall()) == bag(as_text[1])
+
+
+@pytest.mark.parametrize(("kind", "values"), [("tinyint", (-127, 126)), ("boolean", (True, False))])
+def test_values_that_cannot_be_parked_are_refused_before_writing(spark, tmp_path, kind, values):
+    sides = ([(1, "A", one), (2, "B", other)] for one, other in (values, values[::-1]))
+    with pytest.raises(SchemaMismatch, match="column qty .*park"):
+        two_step_scripts(*unique_sides(spark, kind, *sides), str(tmp_path))
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
+
+
 def test_a_guard_protects_a_row_that_was_edited_meanwhile(spark, tmp_path):
     (tmp_path / "script.sql").write_text(ITEM_SCRIPT)
     edited = items(spark, "copy", [(2, "B", "o'neil", 7), (3, "edited", "x", 3)])
