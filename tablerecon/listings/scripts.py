@@ -30,6 +30,7 @@ from tablerecon.operators.statements import ScriptStyle
 from tablerecon.plans import script
 from tablerecon.plans.replay import replay_script
 from tablerecon.session import concurrent_map
+from tablerecon.sources.scratch import materialize
 from tablerecon.sources.script_files import read_outline
 
 MAX_PACKET_BYTES = 32_768
@@ -124,9 +125,10 @@ def size_limited_insert_batches(
     people = read_table(spark, data_dir, "src_person")
     batched = batching.size_limited_batches(people, PERSON.keys, max_bytes, STYLE)
     header = statements.insert_header(PERSON.name, people.columns, STYLE)
-    inserts = batching.size_limited_statements(batched, header)
+    inserts = materialize(batching.size_limited_statements(batched, header), "inserts")
     inserts.select("statement").write.text(output_location(spark, output, "person-inserts"))
-    return batched.select("key.*", "n_bytes", "oversized", "batch_id")
+    members = inserts.select(F.inline("members"), "batch_id")
+    return members.select("key.*", "n_bytes", "oversized", "batch_id")
 
 
 def range_deletes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,10 +94,14 @@ def size_limited_batches(
 
 
 def size_limited_statements(batched: DataFrame, header: str) -> DataFrame:
-    """``batch_id``, ``n_rows`` and ``statement`` for the result of :func:`size_limited_batches`."""
+    """``batch_id``, ``n_rows`` and ``statement`` for the result of :func:`size_limited_batches`.
+
+    ``members`` lists the ``key``, ``n_bytes`` and ``oversized`` of each batch's rows.
+    """
+    members = F.collect_list(F.struct("key", "n_bytes", "oversized")).alias("members")
     # Grouping by the slice too keeps the rows where they are.
     batches = batched.groupBy("slice", "batch_id")
-    return batches.agg(*bulk_statement(F.lit(header), order="key")).drop("slice")
+    return batches.agg(*bulk_statement(F.lit(header), order="key"), members).drop("slice")
 
 
 def bulk_statement(header: Column, order: str) -> list[Column]:

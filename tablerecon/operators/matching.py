@@ -15,8 +15,11 @@ from tablerecon.functions.hashing import fingerprint_halves
 from tablerecon.operators.rowsets import rows_to_insert
 from tablerecon.operators.schema import align_columns
 from tablerecon.operators.skew import Neighbour, RunningSum, SplitWindow, salted_left_join
+from tablerecon.session import fits_broadcast
 from tablerecon.sources.scratch import materialize
 
+_COMBINATION_BYTES = 8
+
 Aspect = Sequence[Column]
 """Several views, or *traits*, of one fact about a row: a name as written, its last word, ..."""
 
@@ -150,17 +153,22 @@ class ChangeModel:
         """
         prior = math.log(self.odds_of_counterpart / n_source)
         evidence = materialize(self._evidence(contents, n_source), "evidence")
-        combinations = self._combinations(evidence, min_weight=math.log(min_odds) - prior)
-        offered = (
-            combinations.where(F.col("n_rows") > 0)
-            .groupBy("combination")
-            .agg(F.min("match_id").alias("match_id"), F.sum("n_rows").alias("n_tied"))
+        min_weight, is_sought = math.log(min_odds) - prior, F.col("n_rows") == 0
+        sought = self._combinations(evidence.where(is_sought), min_weight)
+        sought = materialize(sought.select("content", "combination", "weight"), "sought")
+        n_sought = sought.count()
+        offers = self._combinations(evidence.where(~is_sought), min_weight)
+        # Shuffling offers only to drop some would cost more than aggregating them all.
+        if fits_broadcast(contents.sparkSession, n_sought * _COMBINATION_BYTES):
+            wanted = F.broadcast(sought.select("combination"))
+            offers = offers.join(wanted, "combination", "left_semi")
+        offered = offers.groupBy("combination").agg(
+            F.min("match_id").alias("match_id"), F.sum("n_rows").alias("n_tied")
         )
         candidate = F.struct((-F.col("weight")).alias("cost"), "match_id", "n_tied")
         score = 1 / (F.col("best.n_tied") + F.exp(F.col("best.cost") - prior))
-        sought = combinations.where(F.col("n_rows") == 0).select("content", "combination", "weight")
         return (
-            salted_left_join(sought, offered, ["combination"], salt_by="content")
+            salted_left_join(sought, offered, ["combination"], "content", n_sought)
             .where(F.isnotnull("match_id"))
             .groupBy("content")
             .agg(F.min(candidate).alias("best"))
