@@ -48,6 +48,11 @@ def within(limit: int | float | Decimal | timedelta) -> Rule:
     return lambda new, old: F.try_subtract(new, old).between(F.lit(-limit), F.lit(limit))
 
 
+def off_by(amount: int | Decimal | timedelta) -> Rule:
+    """Forgive a difference of exactly ``amount`` in either direction, and no smaller one."""
+    return lambda new, old: F.abs(F.try_subtract(new, old)) == F.lit(amount)
+
+
 def instants_within(limit: timedelta) -> Rule:
     """Forgive elapsed time up to ``limit``, also across a change of the session zone's clocks."""
     forgives = within(limit // timedelta(microseconds=1))

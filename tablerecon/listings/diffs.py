@@ -8,7 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablerecon.functions.equality import Rule, equal_after, fold_case, within
+from tablerecon.functions.equality import Rule, equal_after, fold_case, off_by, within
 from tablerecon.listings.tables import CHANNEL, CREDIT, KEYWORD, PERSON, SCHEDULE, read_pair
 from tablerecon.operators import diff, rowsets, schema
 from tablerecon.operators.fingerprints import key_hash
@@ -70,8 +70,8 @@ def diff_custom_equality(
 
 
 def diff_despite_clock_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The changed slots if times may be an hour off, as after a missed change of the clocks."""
-    an_hour_off = within(timedelta(hours=1))
+    """The changed slots, forgiving times exactly an hour off, as after a missed clock change."""
+    an_hour_off = off_by(timedelta(hours=1))
     slots = read_pair(spark, data_dir, SCHEDULE)
     changes = diff.diff_pair(slots, rules={"dtstart": an_hour_off, "dtend": an_hour_off})
     return diff.list_changes(changes)

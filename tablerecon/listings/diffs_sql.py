@@ -38,13 +38,13 @@ LENIENT_PERSON_VERDICTS = f"""
     FROM src_person s FULL JOIN tgt_person t ON s.nid = t.nid"""
 
 _EXACT = "IF(s.@ IS DISTINCT FROM t.@, '@', NULL)"
-_WITHIN_AN_HOUR = """IF(s.@ IS NOT DISTINCT FROM t.@
-    OR abs(epoch_us(s.@) - epoch_us(t.@)) <= 3600000000, NULL, '@')"""
+_AN_HOUR_OFF = """IF(s.@ IS NOT DISTINCT FROM t.@
+    OR abs(epoch_us(s.@) - epoch_us(t.@)) = 3600000000, NULL, '@')"""
 _FAILED_SLOT_RULES = f"""concat_ws(',',
     {each(_EXACT, ["nchannelid", "nprogrammeid", "strdescription"])},
-    {each(_WITHIN_AN_HOUR, ["dtstart", "dtend"])})"""
+    {each(_AN_HOUR_OFF, ["dtstart", "dtend"])})"""
 
-SLOT_CHANGES_BEYOND_AN_HOUR = f"""
+SLOT_CHANGES_OTHER_THAN_AN_HOUR = f"""
     SELECT * FROM (
         SELECT coalesce(s.nscheduleid, t.nscheduleid) AS nscheduleid,
             {verdict("nscheduleid", _FAILED_SLOT_RULES)}

@@ -21,6 +21,7 @@ from tablerecon.listings.tables import (
 from tablerecon.operators import fingerprints, ordering
 from tablerecon.operators.diff import diff_pair
 from tablerecon.sources.scratch import store
+from tablerecon.sources.versions import Release, VersionedFolder
 
 
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,17 +96,26 @@ def fingerprint_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_against_manifest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, synced_to: str | None = None
 ) -> DataFrame:
     """The changed people, found from a stored manifest of the target instead of the target.
 
-    The source's manifest is stored too: once the target is synced, it serves the next run.
+    The source's manifest is published too. Once the target is synced, give that run's ``output``
+    as ``synced_to``, and the next run does not read the target at all.
     """
-    location = output_location(spark, output, "manifests")
-    people = read_pair(spark, data_dir, PERSON)
-    known = store(fingerprints.manifest(people.target, people.keys), f"{location}/target")
-    current = store(fingerprints.manifest(people.source, people.keys), f"{location}/source")
-    return fingerprints.diff_manifests(current, known, people.keys)
+    release = Release(spark, output_location(spark, output, "manifests"))
+
+    def stored_manifest(table: str, part: str) -> DataFrame:
+        people = read_table(spark, data_dir, table)
+        return release.store(fingerprints.manifest(people, PERSON.keys), part)
+
+    if synced_to:
+        known = spark.read.parquet(VersionedFolder(spark, synced_to).current("source").path)
+    else:
+        known = stored_manifest("tgt_person", "target")
+    current = stored_manifest("src_person", "source")
+    release.publish()
+    return fingerprints.diff_manifests(current, known, PERSON.keys)
 
 
 def order_by_key_hash(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablerecon import ChangeCounts, TableSpec, scan_database, sync_database
 from tablerecon.cli import main
 from tablerecon.errors import LocationError, VerificationFailed
-from tablerecon.listings import exports, syncs
+from tablerecon.listings import exports, fingerprints, syncs
 from tablerecon.listings.__main__ import main as listings_main
 from tablerecon.operators.copies import ExportLayout
 from tablerecon.plans import apply
@@ -107,6 +107,18 @@ def test_a_second_sync_of_the_stored_schedule_touches_no_day(spark, tmp_path):
     assert set(tmp_path.rglob("*")) == files
 
 
+def test_a_manifest_serves_the_next_run_in_place_of_the_target(spark, tmp_path):
+    tables, output = data_folder("sf0.001"), f"{tmp_path}/manifests"
+    first = bag(fingerprints.diff_against_manifest(spark, str(tables), output))
+    assert first and bag(fingerprints.diff_against_manifest(spark, str(tables), output)) == first
+
+    people = spark.read.parquet(f"{tables}/src_person.parquet")
+    gone = people.first().nid
+    people.where(people.nid != gone).write.parquet(f"{tmp_path}/later/src_person.parquet")
+    later = fingerprints.diff_against_manifest(spark, f"{tmp_path}/later", output, synced_to=output)
+    assert bag(later.select("nid", "op")) == bag([(gone, "delete")])
+
+
 def test_an_export_sync_accounts_for_every_line(spark, tmp_path):
     lines = [
         (1, "live", "k", "first try"),
