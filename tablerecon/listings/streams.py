@@ -1,7 +1,8 @@
 """The streaming jobs, backfilled from the stored tables.
 
-Each job gets its table in several deliveries, stops after each and restarts for the next. To
-keep it running afterwards, create the job on the same ``output`` and give it the live stream.
+Each job gets its table in several deliveries, stops after each and restarts for the next. A run
+that was killed continues when it is called again with the same ``output``. To keep a job running
+afterwards, create it on that ``output`` and give it the live stream.
 """
 
 from __future__ import annotations
@@ -70,7 +71,7 @@ def stream_diff_against_target(
     credits = read_pair(spark, data_dir, CREDIT)
     location = output_location(spark, output, "arriving-diff")
     comparison = ArrivingDiff(spark, location, credits.target, credits.keys)
-    backfill(comparison, credits.source, order=F.col("nscheduleid"))
+    backfill(comparison, credits.source, order=F.xxhash64(*credits.keys))
     comparison.finish()
     return list_changes(comparison.result())
 

@@ -25,6 +25,11 @@ class Location:
         with self._access("read") as (files, path):
             return files.exists(path)
 
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        with self._access("find") as (files, path):
+            return files.makeQualified(path).toString()
+
     def names(self) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         with self._access("list") as (files, path):

@@ -2,5 +2,5 @@
 
 Their results do not depend on the order of arrival, on batch cuts or on restarts. No entry is
 ever too late, so they set no watermark, and their state grows with the keys or log positions
-seen. :data:`tablerecon.session.SETTINGS` therefore keeps it in RocksDB.
+seen. They therefore keep it in stored tables or in RocksDB, never on the heap.
 """

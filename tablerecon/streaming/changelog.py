@@ -8,10 +8,11 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from tablerecon.frames import sums
-from tablerecon.functions.columns import column_at, columns_of, quoted_all
+from tablerecon.functions.columns import TypedColumn, column_at, columns_of, quoted_all
 from tablerecon.functions.times import epoch_micros, hour_start
 from tablerecon.model import DELETE, INSERT, UPDATE, TableSpec
 from tablerecon.operators.changelog import LogLayout, log_changes
@@ -19,9 +20,9 @@ from tablerecon.operators.checksums import NULL_MARKED_SUM_TEXT, digest_words, w
 from tablerecon.operators.keys import latest_rows
 from tablerecon.operators.rowsets import rows_to_insert
 from tablerecon.operators.statements import ScriptStyle, render_changes
-from tablerecon.streaming.dedup import drop_copies
+from tablerecon.streaming.dedup import SeenRows
 from tablerecon.streaming.job import StreamJob
-from tablerecon.streaming.merged_table import MergedTable, RevisedTable
+from tablerecon.streaming.merged_table import MergedTable
 
 
 class Replica(StreamJob):
@@ -89,19 +90,19 @@ class StatementFeed(StreamJob):
         super().__init__(spark, location)
         self.layout, self.spec = layout, TableSpec(table, layout.keys)
         self.style = replace(style, bulk=False)
-        self._statements = (self.location / "statements").path
+        self._statements = SeenRows(self.location / "statements", ["position"])
 
     def result(self) -> DataFrame:
         """Each ``statement`` with the ``position`` that gives the order to run them in."""
-        return self.spark.read.schema("position bigint, statement string").parquet(self._statements)
+        return self._statements.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         changes = log_changes(stream.where(self.layout.is_valid), self.layout)
         statements = render_changes(changes, self.spec, self.style).select(
             F.col("position").cast("long"), F.col("text").alias("statement")
         )
-        once = drop_copies(statements, ["position"])
-        return once.writeStream.format("parquet").option("path", self._statements)
+        self._statements.create(statements.schema)
+        return statements.writeStream.foreachBatch(self._statements.add)
 
 
 class RunningChecksums(StreamJob):
@@ -124,6 +125,8 @@ class RunningChecksums(StreamJob):
         super().__init__(spark, location)
         self.layout, self.columns, self.range_id = layout, columns, range_id
         self._checksums = MergedTable(self.location / "checksums", self._added_up)
+        # An entry has up to two images, which differ in the sign of their count.
+        self._seen = SeenRows(self.location / "seen", ["__position", "cnt"])
 
     def seed(self, table: DataFrame) -> None:
         """Store the checksums of the rows that the log starts from, unless that was done."""
@@ -145,11 +148,11 @@ class RunningChecksums(StreamJob):
             .select("image.*", "__position", "__sign")
         )
         shares = self._shares(images).select("__position", "range_id", *self._FIGURES)
-        # An entry has up to two images, which differ in the sign of their count.
-        return drop_copies(shares, ["__position", "cnt"]).writeStream.foreachBatch(self._merge)
+        self._seen.create(shares.schema)
+        return shares.writeStream.foreachBatch(self._merge)
 
     def _merge(self, shares: DataFrame, batch_id: int) -> None:
-        self._checksums.merge_batch(self._added_up(shares), batch_id)
+        self._checksums.merge_batch(self._added_up(self._seen.add(shares, batch_id)), batch_id)
 
     def _shares(self, rows: DataFrame) -> DataFrame:
         """Add what each row contributes to its range, or takes from it if ``__sign`` is -1."""
@@ -164,6 +167,8 @@ class RunningChecksums(StreamJob):
 class ChangeMonitor(StreamJob):
     """Hourly counts of a log's entries, and of how late they arrive."""
 
+    _KINDS = (INSERT, UPDATE, DELETE, "invalid", "keys")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -173,7 +178,8 @@ class ChangeMonitor(StreamJob):
     ):
         super().__init__(spark, location)
         self.layout, self.late_after = layout, late_after
-        self._hours = RevisedTable(self.location / "hours", ["hour_start"])
+        self._hours = MergedTable(self.location / "hours", self._added_up)
+        self._seen = SeenRows(self.location / "seen", ["hour_micros", "position", "key"])
 
     def result(self) -> DataFrame:
         """Per hour of commit: counts by action, ``n_invalid``, ``n_keys``, ``n_late``, the lag."""
@@ -182,25 +188,36 @@ class ChangeMonitor(StreamJob):
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         layout = self.layout
         committed, received = columns_of(stream, [layout.committed, layout.received])
-        # A stream has no countDistinct. So a valid entry states two facts, that it happened
-        # and that its key changed in its hour, and one deduplication lets each fact pass once.
-        stated = F.when(layout.is_valid, F.array(column_at(layout.action), F.lit("key")))
-        fact, is_about_key = F.col("__fact"), F.col("__fact") == "key"
+        # Distinct counts do not add up. So a valid entry states two facts, that it happened and
+        # that its key changed in its hour, and one deduplication lets each fact pass once.
+        stated = F.when(layout.is_valid, F.array(column_at(layout.action), F.lit("keys")))
+        fact, is_about_key = F.col("__fact"), F.col("__fact") == "keys"
         lag = epoch_micros(received) - epoch_micros(committed)
+        hour = TypedColumn("hour_start", hour_start(committed), T.TimestampNTZType())
         each_fact = F.explode(stated.otherwise(F.array(F.lit("invalid"))))
         facts = stream.withColumn("__fact", each_fact).select(
             fact,
-            hour_start(committed).alias("hour_start"),
+            hour.value.alias(hour.name),
+            F.zeroifnull(epoch_micros(hour)).alias("hour_micros"),
             F.when(~is_about_key, column_at(layout.position)).alias("position"),
             F.when(is_about_key, layout.key(stream)).alias("key"),
             F.when(fact.isin(INSERT, UPDATE, DELETE), lag).alias("lag"),
         )
-        once = drop_copies(facts, ["hour_start", "position", "key"])
-        kinds = (INSERT, UPDATE, DELETE, "invalid")
-        hours = once.groupBy("hour_start").agg(
-            *(F.count_if(fact == kind).alias(f"n_{kind}") for kind in kinds),
-            F.count_if(is_about_key).alias("n_keys"),
+        self._seen.create(facts.schema)
+        self._hours.create(self._counted(facts).schema)
+        return facts.writeStream.foreachBatch(self._merge)
+
+    def _merge(self, facts: DataFrame, batch_id: int) -> None:
+        self._hours.merge_batch(self._counted(self._seen.add(facts, batch_id)), batch_id)
+
+    def _counted(self, facts: DataFrame) -> DataFrame:
+        return facts.groupBy("hour_start").agg(
+            *(F.count_if(F.col("__fact") == kind).alias(f"n_{kind}") for kind in self._KINDS),
             F.count_if(F.col("lag") > self.late_after // timedelta(microseconds=1)).alias("n_late"),
             F.max("lag").alias("max_lag_micros"),
         )
-        return self._hours.writer(hours)
+
+    def _added_up(self, parts: DataFrame) -> DataFrame:
+        counts = sums(*(f"n_{kind}" for kind in self._KINDS), "n_late")
+        longest_lag = F.max("max_lag_micros").alias("max_lag_micros")
+        return parts.groupBy("hour_start").agg(*counts, longest_lag)

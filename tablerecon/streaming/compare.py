@@ -11,15 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablerecon.functions.columns import column_of
 from tablerecon.operators.copies import ExportLayout, diff_origins
-from tablerecon.operators.diff import (
-    as_inserts,
-    diff_table,
-    invert_changes,
-    only_changes,
-    without_equal_rows,
-)
+from tablerecon.operators.diff import as_deletes, diff_table, only_changes, without_equal_rows
 from tablerecon.operators.rowsets import rows_in_both, rows_to_insert
 from tablerecon.operators.schema import align_columns
+from tablerecon.sources.bucketed import bucketed_copy
 from tablerecon.streaming.job import StreamJob
 from tablerecon.streaming.merged_table import MergedTable, RevisedTable
 
@@ -28,7 +23,8 @@ class ArrivingDiff(StreamJob):
     """Compares a source whose files are still arriving with a target at rest.
 
     Inserts and updates are stored with the batch that brings them. That a row is to be
-    deleted is known only at the end, when :meth:`finish` is called.
+    deleted is known only at the end, when :meth:`finish` is called. The target is stored once,
+    bucketed by key, so in whatever order the source arrives only its batches are shuffled.
     """
 
     def __init__(self, spark: SparkSession, location: str, target: DataFrame, keys: Sequence[str]):
@@ -40,9 +36,9 @@ class ArrivingDiff(StreamJob):
     def finish(self) -> None:
         """Declare the source complete and store the target rows that it never delivered."""
         delivered = self._delivered.read()
-        _, target = align_columns(delivered.select("old.*"), self.target)
+        target = self._stored_target(delivered.select("old.*"))
         obsolete = rows_to_insert(target, delivered.select("key.*"), self.keys)
-        self._deletes.create(delivered.schema, invert_changes(as_inserts(obsolete, self.keys)))
+        self._deletes.create(delivered.schema, as_deletes(obsolete, self.keys))
 
     def result(self) -> DataFrame:
         """The change set so far; it is whole after :meth:`finish`."""
@@ -53,24 +49,30 @@ class ArrivingDiff(StreamJob):
         if self._deletes.exists:
             raise ValueError(f"the comparison at {self.location.path} is finished")
         no_rows = self.spark.read.schema(stream.schema).parquet()
-        self._delivered.create(self._compare(no_rows, self.target).schema)
-        return stream.writeStream.foreachBatch(self._merge)
+        target = self._stored_target(no_rows)
+        self._delivered.create(self._compare(no_rows, target).schema)
 
-    def _merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._delivered.merge_batch(self._compare(batch, self._target_near(batch)), batch_id)
+        def merge(batch: DataFrame, batch_id: int) -> None:
+            self._delivered.merge_batch(self._compare(batch, self._near(batch, target)), batch_id)
+
+        return stream.writeStream.foreachBatch(merge)
+
+    def _stored_target(self, source: DataFrame) -> DataFrame:
+        _, target = align_columns(source, self.target)
+        return bucketed_copy(target, self.keys, self.location / "target")
 
     def _compare(self, batch: DataFrame, target: DataFrame) -> DataFrame:
-        # If Spark finds the batch small enough to broadcast its keys, only their rows shuffle.
+        batch, target = align_columns(batch, target)
         partners = rows_in_both(target, batch, self.keys)
         return without_equal_rows(diff_table(batch, partners, self.keys, keep_identical=True))
 
-    def _target_near(self, batch: DataFrame) -> DataFrame:
+    def _near(self, batch: DataFrame, target: DataFrame) -> DataFrame:
         """Exports tend to come in key order, and then a batch's range skips most target files."""
         key = column_of(batch, self.keys[0])
         if not isinstance(key.type, (T.IntegralType, T.StringType, T.DateType)):
-            return self.target
+            return target
         lowest, highest = batch.agg(F.min(key.value), F.max(key.value)).first()
-        return self.target.where(key.value.between(F.lit(lowest), F.lit(highest)))
+        return target.where(key.value.between(F.lit(lowest), F.lit(highest)))
 
 
 class TwoSidedMatch(StreamJob):

@@ -2,28 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tablerecon.functions.columns import columns_of
-from tablerecon.functions.text import unambiguous
+from tablerecon.operators.rowsets import rows_new_or_changed
+from tablerecon.sources.filesystem import Location
+from tablerecon.streaming.merged_table import MergedTable
 
+_BATCH = "__batch"
 
-def drop_copies(stream: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``dropDuplicates`` for a stream in which one row may have a huge number of copies.
 
-    Unlike a batch job, a stream shuffles every copy to the one task that holds its state. So
-    the copies that are read together are thinned out first, an Arrow batch at a time.
-    """
+class SeenRows:
+    """The distinct rows of a stream so far, as a stored table.
 
-    def first_of_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            identities = batch["__identity"]
-            yield batch.take(pc.index_in(pc.unique(identities), identities))
+    A stream's own ``dropDuplicates`` shuffles every copy of a row to the one task that holds its
+    state. Here copies collapse where they are read, and a batch is checked only against the
+    stored rows in its own range of the first ``by`` column, an integer that tends to grow.
+    """
 
-    marked = stream.withColumn("__identity", unambiguous(columns_of(stream, by)))
-    thinned = marked.mapInArrow(first_of_each, marked.schema).drop("__identity")
-    return thinned.dropDuplicates(list(by))
+    def __init__(self, location: Location, by: Sequence[str]):
+        self._table, self._by = MergedTable(location), list(by)
+
+    def create(self, schema: T.StructType) -> None:
+        """Make the table unless it exists."""
+        self._table.create(T.StructType([*schema, T.StructField(_BATCH, T.LongType())]))
+
+    def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return the rows that no earlier batch had; a replay gives the same rows."""
+        position = F.col(self._by[0])
+        lowest, highest = batch.agg(F.min(position), F.max(position)).first()
+        earlier = self._table.read().where(position.between(F.lit(lowest), F.lit(highest)))
+        distinct = batch.dropDuplicates(self._by)
+        unseen = rows_new_or_changed(distinct, earlier, self._by, may_repeat=False)
+        self._table.merge_batch(unseen.withColumn(_BATCH, F.lit(batch_id).cast("long")), batch_id)
+        return self._table.read().where(F.col(_BATCH) == batch_id).drop(_BATCH)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(_BATCH)

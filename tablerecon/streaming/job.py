@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tablerecon.functions.columns import total_of
 from tablerecon.operators.ordering import split_points
 from tablerecon.sources.filesystem import Location
+from tablerecon.sources.versions import VersionedFolder
 
 DEFAULT_DELIVERIES = 3
 
@@ -18,6 +22,15 @@ MAX_BATCH_BYTES = 2**38
 
 _DELIVERY = "backfill_delivery"
 
+_OFF_HEAP_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its results under one location.
@@ -33,7 +46,8 @@ class StreamJob(ABC):
         """Follow a stream until stopped; ``trigger`` is as for ``DataStreamWriter.trigger``."""
         progress = self.location / "progress"
         writer = self._writer(stream).option("checkpointLocation", progress.path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_off_the_heap(stream.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived so far, then stop."""
@@ -51,23 +65,44 @@ class StreamJob(ABC):
 def backfill(
     job: StreamJob, rows: DataFrame, order: Column, deliveries: int = DEFAULT_DELIVERIES
 ) -> None:
-    """Feed a table at rest through a new job, in several deliveries.
+    """Feed a table at rest through a job, in several deliveries.
 
     ``order`` is an integer that says which rows come first. The job stops after each delivery
-    and restarts from its saved progress for the next.
+    and restarts from its saved progress for the next. The deliveries are staged once, so another
+    call on the same location continues with those that are still waiting.
     """
-    cuts = split_points(rows.select(order.alias("place")), "place", deliveries).collect()
-    delivery = total_of((order > cut.boundary).eqNullSafe(True).cast("int") for cut in cuts)
-    waiting, arrived = job.location / "backfill/waiting", job.location / "backfill/arrived"
-    rows.withColumn(_DELIVERY, delivery).write.parquet(waiting.path, partitionBy=_DELIVERY)
+    staging = VersionedFolder(job.spark, (job.location / "backfill").path)
+    if staging.latest is None:
+        cuts = split_points(rows.select(order.alias("place")), "place", deliveries).collect()
+        delivery = total_of((order > cut.boundary).eqNullSafe(True).cast("int") for cut in cuts)
+        subfolder = staging.new_subfolder()
+        labelled = rows.withColumn(_DELIVERY, delivery)
+        labelled.write.parquet(staging.path_of(subfolder), partitionBy=_DELIVERY)
+        staging.publish({"waiting": subfolder, "deliveries": deliveries, "done": 0})
+    arrived = staging.root / "arrived"
     arrived.make_folder()
     stream = (
         job.spark.readStream.schema(rows.schema)
         .options(recursiveFileLookup=True, maxBytesPerTrigger=MAX_BATCH_BYTES)
         .parquet(arrived.path)
     )
-    for number in range(deliveries):
-        folder = waiting / f"{_DELIVERY}={number}"
+    for number in range(staging.latest["done"], staging.latest["deliveries"]):
+        folder = staging.current("waiting") / f"{_DELIVERY}={number}"
         if folder.exists():
             folder.move_to(arrived / str(number))
         job.catch_up(stream)
+        staging.publish(staging.latest | {"done": number + 1})
+
+
+@contextmanager
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """A query copies the settings as it starts. What the session's owner has set stays as it is."""
+    with _STARTING:
+        unset = [name for name in _OFF_HEAP_STATE if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, _OFF_HEAP_STATE[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

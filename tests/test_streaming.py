@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tablerecon import list_changes
 from tablerecon.functions.ranges import key_range
-from tablerecon.listings import streams_sql
+from tablerecon.listings import streams, streams_sql
 from tablerecon.listings.checksums import SLOT_LISTING
 from tablerecon.listings.tables import PROGRAMME_DUMP, SCHEDULE_LOG, STYLE, read_table
 from tablerecon.sources.filesystem import Location
 from tablerecon.streaming import merged_table
 from tablerecon.streaming.changelog import ChangeMonitor, Replica, RunningChecksums, StatementFeed
 from tablerecon.streaming.compare import ArrivingDiff, TwoSidedMatch
-from tablerecon.streaming.dedup import drop_copies
+from tablerecon.streaming.dedup import SeenRows
+from tablerecon.streaming.job import StreamJob
 from tests.made_up_listings import write_awkward_listings
-from tests.support import Listings, bag, frame
+from tests.support import Listings, assert_matches_sql, bag, frame, plan_of
 
 JOBS = {
     "replica": (Replica, [SCHEDULE_LOG], streams_sql.CURRENT_SCHEDULE),
@@ -92,16 +93,75 @@ def test_deletes_wait_until_the_source_is_complete(spark, tmp_path):
         receive([(2, "too late")])
 
 
-def test_copies_are_thinned_out_before_they_reach_the_state(spark, tmp_path):
-    distinct = [("hot", None), (None, "hot"), ("a", "bc"), ("ab", "c"), (None, None), ("N", "N")]
-    rows = frame(spark, "a string, b string", distinct + distinct[:1] * 5000).coalesce(1)
-    once = drop_copies(deliver(rows, tmp_path / "inbox"), ["a", "b"])
-    writer = once.writeStream.trigger(availableNow=True)
-    query = writer.start(f"{tmp_path}/out", "parquet", checkpointLocation=f"{tmp_path}/progress")
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (streams.stream_apply_log, streams_sql.CURRENT_SCHEDULE),
+        (streams.stream_log_to_script, streams_sql.LOG_STATEMENTS),
+        (streams.stream_running_checksums, streams_sql.RUNNING_CHECKSUMS),
+        (streams.stream_change_counts, streams_sql.HOURLY_CHANGE_COUNTS),
+        (streams.stream_diff_against_target, streams_sql.CHANGED_CREDITS),
+        (streams.stream_match_both_sides, streams_sql.FINAL_VERDICTS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_a_killed_job_continues_when_it_is_called_again(
+    spark, awkward, tmp_path, monkeypatch, job, sql
+):
+    def dying_at_the_second(self, stream):
+        calls.append(stream)
+        if len(calls) == 2:
+            raise InterruptedError
+        real(self, stream)
+
+    real, calls = StreamJob.catch_up, []
+    monkeypatch.setattr(StreamJob, "catch_up", dying_at_the_second)
+    with pytest.raises(InterruptedError):
+        job(spark, awkward.folder, str(tmp_path))
+    for _ in range(2):
+        assert_matches_sql(job(spark, awkward.folder, str(tmp_path)), awkward.duckdb, sql)
+    assert len(calls) == 4
+
+
+def test_a_batch_is_compared_without_shuffling_the_target(
+    spark, tmp_path, monkeypatch, no_broadcasts
+):
+    def recording(self, rows, batch_id):
+        plans.append(plan_of(rows))
+        real(self, rows, batch_id)
+
+    real, plans = merged_table.MergedTable.merge_batch, []
+    monkeypatch.setattr(merged_table.MergedTable, "merge_batch", recording)
+    target = spark.range(100).selectExpr("int(id) AS id", "id AS amount")
+    job = ArrivingDiff(spark, str(tmp_path / "a job's folder"), target, ["id"])
+    scattered = spark.range(0, 120, 20).selectExpr("id", "least(id, 60) AS amount")
+    job.catch_up(deliver(scattered, tmp_path / "inbox"))
+    assert bag(list_changes(job.result())) == bag([(80, "update", "amount"), (100, "insert", "")])
+    (plan,) = plans
+    # The batch is shuffled with its rows and with its keys alone.
+    assert plan.count("Bucketed: true") == 1 and plan.count("Exchange") == 2
+
+
+def test_state_is_off_the_heap_and_the_session_stays_as_it_was(spark, awkward, tmp_path):
+    job = TwoSidedMatch(spark, str(tmp_path / "job"), PROGRAMME_DUMP, "source", "target")
+    lines = deliver(read_table(spark, awkward.folder, "programme_dump"), tmp_path / "inbox")
+    query = job.start(lines, availableNow=True)
     query.awaitTermination()
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag(distinct)
     (state,) = query.lastProgress["stateOperators"]
-    assert state["customMetrics"]["numDroppedDuplicateRows"] < 10
+    assert any(metric.startswith("rocksdb") for metric in state["customMetrics"])
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_each_row_is_seen_once_also_when_a_batch_is_replayed(spark, tmp_path):
+    first = [(1, "hot", None), (1, None, "hot"), (2, "a", "bc"), (2, "ab", "c"), (9, None, None)]
+    second = [(0, "a", "bc"), (9, None, "")]
+    seen = SeenRows(Location(spark, str(tmp_path)), ["n", "a", "b"])
+    replayed = (1, first + second, second)
+    for batch_id, rows, unseen in [(0, first + first[:1] * 5000, first), replayed, replayed]:
+        batch = frame(spark, "n int, a string, b string", rows)
+        seen.create(batch.schema)
+        assert bag(seen.add(batch, batch_id)) == bag(unseen)
+    assert bag(seen.read()) == bag(first + second)
 
 
 def test_layers_are_merged_as_they_pile_up(spark, tmp_path, monkeypatch):
