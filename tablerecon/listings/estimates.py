@@ -15,6 +15,7 @@ from tablerecon.listings.tables import (
     SCHEDULE_LOG,
     SOURCE,
     SPECS,
+    SPECS_WITH_KEYWORD_SET,
     output_location,
     read_database,
     read_pair,
@@ -35,7 +36,7 @@ HELD_OUT_SHARE = 0.25
 
 def sampled_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot-check every table on the same repeatable sixteenth of its keys on both sides."""
-    return sampled_summary(read_pairs(spark, data_dir, *SPECS))
+    return sampled_summary(read_pairs(spark, data_dir, *SPECS_WITH_KEYWORD_SET))
 
 
 def approx_diff_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,9 +12,11 @@ from tablerecon.listings.tables import (
     CHANNEL,
     CREDIT,
     KEYWORD,
+    KEYWORD_SET,
     PERSON,
     SCHEDULE,
     SOURCE,
+    SPECS_WITH_KEYWORD_SET,
     STYLE,
     TARGET,
     discover_databases,
@@ -67,7 +69,7 @@ def sync_script_files(spark: SparkSession, data_dir: str, output: str | None = N
     ``drift`` corrects the real target; ``clean`` is what a target that is in sync would get.
     """
     location = output_location(spark, output, "scripts")
-    source, target = discover_databases(spark, data_dir)
+    source, target = discover_databases(spark, data_dir, SPECS_WITH_KEYWORD_SET)
     targets = {"drift": target, "clean": replace(source, name=target.name)}
 
     def outline(name: str) -> DataFrame:
@@ -188,7 +190,7 @@ def insert_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk insert, and the place in it, of each new pair of programme and keyword."""
     keywords = read_pair(spark, data_dir, KEYWORD)
     new = rows_to_insert(keywords.source, keywords.target, keywords.keys)
-    return batching.insert_batches(KEYWORD.each_once(new), keywords.keys)
+    return batching.insert_batches(KEYWORD_SET.each_once(new), keywords.keys)
 
 
 def bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def verdict(marker: str, changed: str) -> str:
 
 
 def rows_of(side: str, table: str) -> str:
-    """One side of a pair; the keywords are a set, in which a repeated row counts once."""
+    """One side of a pair. A job that does not refuse repeated keyword rows counts them once."""
     return f"(SELECT DISTINCT * FROM {side}_keyword)" if table == "keyword" else f"{side}_{table}"
 
 

@@ -7,7 +7,8 @@ copies, and the schedule's change log ``schedule_log.parquet``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +25,15 @@ SOURCE, TARGET = "src", "tgt"
 
 CHANNEL = TableSpec("channel", ("nid",), unique=("strshortname", "strwatchliveurl"))
 CREDIT = TableSpec("credit", ("nscheduleid", "npersonid", "ntype"))
-KEYWORD = TableSpec("keyword", ("nprogrammeid", "nkeywordid"), as_set=True)
+KEYWORD = TableSpec("keyword", ("nprogrammeid", "nkeywordid"))
 PERSON = TableSpec("person", ("nid",))
 SCHEDULE = TableSpec("schedule", ("nscheduleid",))
 SPECS = (CHANNEL, CREDIT, KEYWORD, PERSON, SCHEDULE)
 
+# For the jobs that let a keyword row which is listed twice count once, instead of refusing it.
+KEYWORD_SET = replace(KEYWORD, as_set=True)
+SPECS_WITH_KEYWORD_SET = (CHANNEL, CREDIT, KEYWORD_SET, PERSON, SCHEDULE)
+
 PROGRAMME_DUMP = ExportLayout(keys=("strprovider", "strcode"), origin="strorigin", line="nlineid")
 
 SCHEDULE_LOG = LogLayout(
@@ -75,11 +80,13 @@ def read_database(spark: SparkSession, data_dir: str, side: str, *specs: TableSp
     return Database(side, {spec.name: Table(spec, rows) for spec, rows in zip(specs, frames)})
 
 
-def discover_databases(spark: SparkSession, data_dir: str) -> list[Database]:
+def discover_databases(
+    spark: SparkSession, data_dir: str, specs: Sequence[TableSpec] = SPECS
+) -> list[Database]:
     """The source and the target, with whatever tables and columns they have at run time."""
 
     def scan(side: str) -> Database:
-        return scan_database(spark, f"{data_dir}/{side}_{{table}}.parquet", SPECS)
+        return scan_database(spark, f"{data_dir}/{side}_{{table}}.parquet", specs)
 
     return list(concurrent_map(spark, scan, (SOURCE, TARGET)))
 

@@ -52,12 +52,12 @@ LISTS = [[], [None], ["a", "b"], ["b", "a"], ["a", None], [None, "a"], ['a","b']
 STRUCTS = [(None, None, None), (1, None, ""), (None, 1, ""), (1, 2, "HD")]
 
 
-def write_awkward_listings(folder: Path, seed: int = 7) -> None:
+def write_awkward_listings(folder: Path, seed: int = 7, repeat_keywords: bool = True) -> None:
     maker = _Maker(seed)
     tables = {}
     for spec in SPECS:
         tables[f"src_{spec.name}"], tables[f"tgt_{spec.name}"] = maker.pair(spec.name, spec.keys)
-    for side in ("src", "tgt"):
+    for side in ("src", "tgt") if repeat_keywords else ():
         tables[f"{side}_keyword"] += tables[f"{side}_keyword"][::9]
     for name, text in (("src_person", "Zoë\0before"), ("tgt_person", "Zoë\0after")):
         tables[name].append(maker.row(name, nid=5000, strdescription=text))

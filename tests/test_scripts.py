@@ -13,6 +13,7 @@ from tablerecon import (
     ChangeCounts,
     ScriptStyle,
     TableSpec,
+    full_load_script,
     replay_script,
     rollback_script,
     sync_script,
@@ -314,6 +315,14 @@ def test_repeated_keys_are_refused_before_anything_is_written(spark, source, tmp
     assert not [path for path in tmp_path.rglob("*") if path.is_file()]
 
 
+@pytest.mark.parametrize(("as_set", "n_rows"), [(False, 3), (True, 2)])
+def test_a_full_load_writes_the_rows_of_a_set_once(spark, tmp_path, as_set, n_rows):
+    links = frame(spark, "a int, b int", [(1, 1), (1, 1), (1, 2)])
+    source = database("live", (TableSpec("link", ("a", "b"), as_set=as_set), links))
+    written = full_load_script(source, "copy", str(tmp_path))
+    assert script_text(written.path).count("\n(1,") == written.total.insert == n_rows
+
+
 def test_an_unwritable_location_is_named(source, target, tmp_path):
     (tmp_path / "file").write_text("in the way")
     with pytest.raises(LocationError, match="cannot write to .*file/script"):
