@@ -12,6 +12,8 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 from py4j.protocol import Py4JError
@@ -19,6 +21,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tablerecon.errors import ReconError
+from tablerecon.functions import equality
 from tablerecon.model import ChangeCounts, Database, TableSpec
 from tablerecon.operators.checksums import checksum_sum, checksum_sum_nullsafe, checksum_xor
 from tablerecon.operators.comparison import count_changes
@@ -43,7 +46,22 @@ FAILED = 1
 OUT_OF_SYNC = 3
 
 _CHECKSUMS = {"sum": checksum_sum, "null-marked": checksum_sum_nullsafe, "xor": checksum_xor}
-_SPEC_FIELDS = {"keys": list, "unique": list, "as_set": bool, "columns": str}
+_SPEC_FIELDS = {
+    "keys": list,
+    "unique": list,
+    "as_set": bool,
+    "columns": str,
+    "rules": dict,
+    "ignore": list,
+    "caseless_keys": bool,
+    "few_changes": bool,
+}
+_TOLERANCES = {
+    "within": lambda limit: equality.within(Decimal(str(limit))),
+    "within_share": equality.within_share,
+    "within_seconds": lambda limit: equality.within(timedelta(seconds=limit)),
+    "instants_within_seconds": lambda limit: equality.instants_within(timedelta(seconds=limit)),
+}
 _LOCATION_HELP = "a folder, a path with {table} in its last part, catalog:<schema> or a JDBC URL"
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -240,11 +258,24 @@ def _specs_file(path: str) -> list[TableSpec]:
         ):
             allowed = ", ".join(f"{key} ({kind.__name__})" for key, kind in _SPEC_FIELDS.items())
             raise argparse.ArgumentTypeError(f"table {name} may declare only {allowed}")
-        lists = {role: tuple(entry.get(role, ())) for role in ("keys", "unique")}
-        specs.append(TableSpec(name, **(entry | lists)))
+        converted = {role: tuple(entry.get(role, ())) for role in ("keys", "unique", "ignore")}
+        rules = entry.get("rules", {})
+        converted["rules"] = {column: _rule(told) for column, told in rules.items()}
+        converted["fold_key"] = equality.fold_case if entry.pop("caseless_keys", False) else None
+        specs.append(TableSpec(name, **(entry | converted)))
     return specs
 
 
+def _rule(told: object) -> equality.Rule:
+    match list(told.items()) if isinstance(told, dict) else told:
+        case "caseless":
+            return equality.equal_after(equality.fold_case)
+        case [(kind, int() | float() as limit)] if kind in _TOLERANCES:
+            return _TOLERANCES[kind](limit)
+    kinds = ", ".join(_TOLERANCES)
+    raise argparse.ArgumentTypeError(f'a rule is "caseless", or gives a number for one of {kinds}')
+
+
 def _open(spark: SparkSession, args: argparse.Namespace, side: str) -> Database:
     given = vars(args)
     found = scan_database(
@@ -254,9 +285,8 @@ def _open(spark: SparkSession, args: argparse.Namespace, side: str) -> Database:
         file_format=given[f"{side}_format"],
         options=given[f"{side}_options"],
         pieces=args.pieces,
+        only=args.tables,
     )
-    if args.tables:
-        found = found.only(*args.tables)
     if args.snapshot:
         found = snapshot_database(found)
     return replace(found, name=given[f"{side}_name"] or found.name)

@@ -7,6 +7,9 @@ record is always one line and files split anywhere, which plain CSV with line br
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,8 +22,11 @@ from tablerecon.functions.literals import (
     escaped_text,
     unescaped,
 )
+from tablerecon.sources.filesystem import Location
+from tablerecon.sources.server_types import spark_schema
 
 NULL_FIELD = "\\N"
+SERVER_TYPES_FILE = "_server_types.json"
 
 _FIELD_PATTERN = rf"\A(?:\\N|{ESCAPED_TEXT_PATTERN})\z"
 _DIALECT = {
@@ -32,13 +38,21 @@ _DIALECT = {
 _STRICT = {"mode": "FAILFAST", "enforceSchema": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write a table to a new folder of text files."""
+def write_export(rows: DataFrame, path: str, server_types: Mapping[str, str] | None = None) -> None:
+    """Write a table to a new folder of text files, with its columns' types on a server if given."""
     fields = (
         F.coalesce(escaped_text(column), F.lit(NULL_FIELD)).alias(column.name)
         for column in columns_of(rows)
     )
     rows.select(*fields).write.options(quoteAll=True, **_DIALECT).csv(path)
+    if server_types:
+        (Location(rows.sparkSession, path) / SERVER_TYPES_FILE).write_text(json.dumps(server_types))
+
+
+def declared_schema(spark: SparkSession, path: str) -> T.StructType | None:
+    """The schema for the server types that an export was written with, if it was."""
+    declaration = Location(spark, path) / SERVER_TYPES_FILE
+    return spark_schema(json.loads(declaration.read_text())) if declaration.exists() else None
 
 
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

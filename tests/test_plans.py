@@ -172,6 +172,30 @@ class TestCommandLine:
         status, said = run("summary --source @/live --target @/replayed --tables ITEM --snapshot")
         assert status == 0 and "in sync" in said
 
+    def test_rules_from_the_keys_file_reach_summary_and_script(self, spark, run, tmp_path):
+        def declare(**entry):
+            Path(tmp_path, "keys.json").write_text(json.dumps({"fee": {"keys": ["code"], **entry}}))
+
+        ours = [("a", "Zoë", 1.0, 1), ("b", "x", 2.0, 1)]
+        theirs = [("a", "ZOË ", 1.25, 2), ("B", "x", 3.0, 2)]
+        for side, rows in (("live", ours), ("copy", theirs)):
+            fees = frame(spark, "code string, name string, fee double, place int", rows)
+            fees.write.parquet(f"{tmp_path}/{side}/fee")
+        rules = {"name": "caseless", "fee": {"within": 0.5}}
+        declare(rules=rules, ignore=["place"], caseless_keys=True, few_changes=True)
+        for command in ("summary", "script --output @/sql"):
+            said = run(f"{command} --source @/live --target @/copy --tables fee")[1]
+            assert "total: 1 identical, 1 to update, 0 to insert, 0 to delete" in said
+        text = script_text(script_path(spark, f"{tmp_path}/sql"))
+        assert "UPDATE `fee` SET `code`='b',`fee`=2.0 WHERE `code`='B';" in text
+
+        declare(rules={"colour": "caseless"})
+        status, said = run("summary --source @/live --target @/copy --tables fee")
+        assert status == 1 and "column colour is missing" in said
+        declare(rules={"fee": {"roughly": 1}})
+        with pytest.raises(SystemExit):
+            run("summary --source @/live --target @/copy")
+
     @pytest.mark.parametrize("kind", ["sum", "null-marked", "xor"])
     def test_apply_makes_the_checksums_agree(self, run, kind):
         assert run("apply --source @/live --target @/copy --output @/synced")[0] == 0

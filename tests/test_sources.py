@@ -12,10 +12,12 @@ from pyspark.sql import types as T
 
 from tablerecon import Table, TableSpec, scan_database
 from tablerecon.errors import LocationError, SchemaMismatch
+from tablerecon.functions.columns import quoted
 from tablerecon.sources.delimited import read_export, write_export
 from tablerecon.sources.embedded import embedded_database, load_tables
-from tablerecon.sources.jdbc import scan_jdbc
+from tablerecon.sources.jdbc import Connection, scan_jdbc
 from tablerecon.sources.scratch import materialize
+from tablerecon.sources.server_types import select_list, spark_type
 from tablerecon.sources.versions import VersionedFolder
 from tests.support import AWKWARD_TEXTS, bag, frame
 
@@ -67,6 +69,63 @@ def test_a_sql_database_declares_its_own_keys(spark):
         assert tables["ITEM"].rows.isEmpty()
 
 
+def test_only_the_chosen_tables_are_touched(spark, tmp_path, monkeypatch):
+    counted = []
+    monkeypatch.setattr(Connection, "count_rows", lambda self, table: counted.append(table) or 0)
+    with embedded_database(spark) as engine, engine.connect(spark) as connection:
+        for table in ("item", "huge"):
+            connection.execute(f"CREATE TABLE {table} (id INT PRIMARY KEY)")
+        assert list(scan_database(spark, engine.url, only=["item"]).tables) == counted == ["ITEM"]
+
+    spark.range(1).write.parquet(f"{tmp_path}/item")
+    (tmp_path / "other").write_text("deliberately not Parquet")
+    assert list(scan_database(spark, str(tmp_path), only=["ITEM"]).tables) == ["item"]
+
+
+def test_the_select_list_adds_the_text_of_dates_and_times():
+    columns = {"id": "INT", "day": "DATE", "a`b": "time(3)", "end": "DATETIME", "y": "YEAR"}
+    assert select_list(columns, quoted) == (
+        "`id`, `day`, `a``b`, `end`, `y`, CAST(`day` AS CHAR) AS `tablerecon_text_1`, "
+        "CAST(`a``b` AS CHAR) AS `tablerecon_text_2`, CAST(`end` AS CHAR) AS `tablerecon_text_3`"
+    )
+
+
+@pytest.mark.parametrize(
+    ("declared", "read_as"),
+    [
+        ("TIME(6)", "string"),
+        ("datetime", "string"),
+        ("TINYINT(1)", "tinyint"),
+        ("MEDIUMINT UNSIGNED", "int"),
+        ("INTEGER UNSIGNED", "bigint"),
+        ("BIGINT UNSIGNED", "decimal(20,0)"),
+        ("DECIMAL(12, 2)", "decimal(12,2)"),
+        ("DECIMAL(65,30)", "string"),
+        ("ENUM('a','b')", "string"),
+        ("LONGBLOB", "binary"),
+    ],
+)
+def test_a_server_type_is_read_as_one_that_holds_all_its_values(declared, read_as):
+    assert spark_type(declared).simpleString() == read_as
+
+
+def test_times_come_as_the_servers_text_also_in_a_key(spark):
+    rows = [("2024-03-09", "23:30:00"), ("2024-03-10", None), ("2024-03-11", "02:30:00")]
+    with embedded_database(spark) as engine, engine.connect(spark) as connection:
+        connection.execute("CREATE TABLE slot (d DATE PRIMARY KEY, t TIME)")
+        connection.execute(f"INSERT INTO slot VALUES {str(rows)[1:-1].replace('None', 'NULL')}")
+        found = scan_database(spark, engine.url, options={"timesAsText": "true"}, pieces=3)
+        assert found.tables["SLOT"].rows.dtypes == [("D", "string"), ("T", "string")]
+        assert bag(found.tables["SLOT"].rows) == bag(rows)
+
+
+def test_an_export_is_read_by_its_declared_server_types(spark, tmp_path):
+    texts = frame(spark, "id string, day string, t string", [("7", "0000-00-00", "-838:59:59")])
+    write_export(texts, f"{tmp_path}/slot", {"id": "BIGINT", "day": "DATE", "t": "TIME"})
+    found = scan_database(spark, str(tmp_path), file_format="export").tables["slot"]
+    assert bag(found.rows) == bag([(7, "0000-00-00", "-838:59:59")])
+
+
 def test_jdbc_pieces_are_even_despite_a_dominant_first_key(spark):
     codes = ["it's \\ hot" if n % 2 else f"k{n % 7}" for n in range(200)]
     rows = [(code, n**5, AWKWARD_TEXTS[n % 30]) for n, code in enumerate(codes)]
