@@ -38,6 +38,7 @@ from tablerecon.plans.script import (
     sync_script,
     two_step_scripts,
 )
+from tablerecon.plans.upgrade import upgrade_database
 from tablerecon.session import build_session, concurrent_map
 from tablerecon.sources.databases import scan_database, snapshot_database
 from tablerecon.sources.jdbc import DEFAULT_PIECES, SqlDatabase
@@ -117,6 +118,12 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     _report({name: table.made for name, table in corrected.items()})
 
 
+def _upgrade(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Like apply, but first create missing tables, add missing columns and widen narrow ones."""
+    upgraded = upgrade_database(*_both(spark, args), args.output)
+    _report({name: table.corrected.made for name, table in upgraded.items()})
+
+
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Correct a SQL database itself, in one transaction."""
     source = SqlDatabase(args.source, args.source_options)
@@ -163,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "source")
     replay = command("replay", _replay, "target")
     command("apply", _apply, "source", "target")
+    command("upgrade", _upgrade, "source", "target")
     command("live", _live, "source", "target")
     command("changes", _changes, "source", "target")
     checksum = command("checksum", _checksum, "source")

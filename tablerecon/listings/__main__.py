@@ -13,6 +13,7 @@ from tablerecon.cli import run_command
 from tablerecon.listings import (
     changelog,
     checksums,
+    constraints,
     diffs,
     estimates,
     exports,
@@ -27,6 +28,7 @@ MODULES = (
     scripts,
     diffs,
     syncs,
+    constraints,
     checksums,
     fingerprints,
     reports,

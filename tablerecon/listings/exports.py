@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import columns_of
 from tablerecon.functions.equality import Rule, fold_case, instants_within, within, within_share
-from tablerecon.listings.tables import PROGRAMME_DUMP, output_location, read_table
+from tablerecon.listings.tables import PROGRAMME_DUMP, ROW_BY_ROW, output_location, read_table
+from tablerecon.model import Database, Table, TableSpec
 from tablerecon.operators import copies, fingerprints, keys, rowsets
 from tablerecon.operators.causes import tolerated_differences
 from tablerecon.operators.diff import list_changes, only_changes
-from tablerecon.operators.statements import value_list
+from tablerecon.operators.statements import render_changes, value_list
 from tablerecon.plans.quarantine import sync_export
+from tablerecon.plans.script import sync_script
 from tablerecon.sources.scratch import materialize
 
 TOLERANCES = {
@@ -77,18 +79,31 @@ def diff_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diff_caseless_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify programmes as a case-insensitive server would: a respelled key is an update."""
-    folded = {
-        "provider_key": fold_case(F.col("strprovider")),
-        "code_key": fold_case(F.col("strcode")),
-    }
-    lines = _lines(spark, data_dir).withColumns(folded)
-    layout = replace(PROGRAMME_DUMP, keys=tuple(folded))
-    changes = copies.diff_origins(lines, layout, "source", "target")
+    changes = copies.diff_origins(*_by_caseless_keys(spark, data_dir), "source", "target")
     return list_changes(
         changes, F.col("new_line").alias("source_lineid"), F.col("old_line").alias("target_lineid")
     )
 
 
+def sync_script_text_keys(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the programmes' script for a case-insensitive server, and list it by export line."""
+    spec = TableSpec("programme", PROGRAMME_DUMP.keys, fold_key=fold_case)
+    lines, layout = _by_caseless_keys(spark, data_dir)
+    lines = lines.select(*layout.labels, *_SCRIPTED)
+    latest = copies.latest_states(lines, layout, source="source", target="target")
+    latest = materialize(latest, "programmes")
+    source, target = (
+        Database(side, {spec.name: Table(spec, latest.dropna(subset=side).select(f"{side}.*"))})
+        for side in ("source", "target")
+    )
+    written = sync_script(source, target, output_location(spark, output, "programmes"), ROW_BY_ROW)
+    rendered = render_changes(written.tables[spec.name].changes, spec, ROW_BY_ROW)
+    line = F.coalesce("source_line", "target_line").alias("nlineid")
+    return rendered.join(latest, "key").select(line, "op", F.col("text").alias("statement"))
+
+
 def diff_keyless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Without trusting any key: how many copies of each line the target must gain or lose."""
     lines = _lines(spark, data_dir)
@@ -146,5 +161,13 @@ def sync_dump_with_quarantine(
     return synced.ledger.withColumnRenamed("related_line", "related_lineid")
 
 
+def _by_caseless_keys(spark: SparkSession, data_dir: str) -> tuple[DataFrame, copies.ExportLayout]:
+    folded = {
+        "provider_key": fold_case(F.col("strprovider")),
+        "code_key": fold_case(F.col("strcode")),
+    }
+    return _lines(spark, data_dir).withColumns(folded), replace(PROGRAMME_DUMP, keys=tuple(folded))
+
+
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "programme_dump")

@@ -45,24 +45,28 @@ SCALAR_TEXTS = f"""
     FROM programme_dump"""
 
 
-def _value_list(quote_all: bool) -> str:
+def _literals(quote_all: bool = False) -> dict[str, str]:
     def in_quotes(value: str) -> str:
         return f"'''' || {value} || ''''"
 
     def number(value: str) -> str:
         return in_quotes(value) if quote_all else f"CAST({value} AS VARCHAR)"
 
-    literals = [
-        in_quotes(escaped("strprovider")),
-        in_quotes(escaped("strcode")),
-        number("nprogrammeid"),
-        in_quotes(escaped("strtitle")),
-        number("decfee"),
-        number(_SUBTITLED),
-        "'X' || " + in_quotes("hex(binthumb)"),
-        in_quotes(_RELEASED),
-    ]
-    return "'(' || " + each("coalesce(@, 'NULL')", literals, " || ',' || ") + " || ')'"
+    literals = {
+        "strprovider": in_quotes(escaped("strprovider")),
+        "strcode": in_quotes(escaped("strcode")),
+        "nprogrammeid": number("nprogrammeid"),
+        "strtitle": in_quotes(escaped("strtitle")),
+        "decfee": number("decfee"),
+        "bsubtitled": number(_SUBTITLED),
+        "binthumb": "'X' || " + in_quotes("hex(binthumb)"),
+        "dtreleased": in_quotes(_RELEASED),
+    }
+    return {column: f"coalesce({text}, 'NULL')" for column, text in literals.items()}
+
+
+def _value_list(quote_all: bool) -> str:
+    return "'(' || " + " || ',' || ".join(_literals(quote_all).values()) + " || ')'"
 
 
 VALUE_LISTS = f"""
@@ -85,6 +89,21 @@ CASELESS_VERDICTS = f"""
     FROM (FROM folded WHERE strorigin = 'source') s
     FULL JOIN (FROM folded WHERE strorigin = 'target') t USING (provider_key, code_key)"""
 
+_TERMS = ", ".join(f"'{column}=' || {text}" for column, text in _literals().items())
+
+CASELESS_SCRIPT = f"""
+    WITH lines AS (SELECT nlineid, [{_TERMS}] AS terms FROM programme_dump)
+    SELECT coalesce(source_lineid, target_lineid) AS nlineid, op,
+        CASE op
+            WHEN 'insert' THEN 'INSERT INTO `programme` SET ' || array_to_string(s.terms, ',')
+            WHEN 'delete' THEN 'DELETE FROM `programme`'
+            ELSE 'UPDATE `programme` SET ' || array_to_string(
+                list_filter(s.terms, lambda term, place: term != t.terms[place]), ',')
+        END || coalesce(' WHERE ' || t.terms[1] || ' AND ' || t.terms[2], '') || ';' AS statement
+    FROM ({CASELESS_VERDICTS})
+    LEFT JOIN lines s ON s.nlineid = source_lineid LEFT JOIN lines t ON t.nlineid = target_lineid
+    WHERE op != 'identical'"""
+
 SURPLUS_CONTENTS = f"""
     SELECT min(nlineid) AS first_lineid,
         count(*) FILTER (strorigin = 'source') AS n_source,

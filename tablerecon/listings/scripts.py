@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.frames import labelled, union_all
+from tablerecon.functions.equality import equal_after, fold_case, within
 from tablerecon.listings.tables import (
     CHANNEL,
     CREDIT,
     KEYWORD,
     KEYWORD_SET,
     PERSON,
+    ROW_BY_ROW,
     SCHEDULE,
     SOURCE,
+    SPECS,
     SPECS_WITH_KEYWORD_SET,
     STYLE,
     TARGET,
@@ -25,6 +30,7 @@ from tablerecon.listings.tables import (
     read_pair,
     read_table,
 )
+from tablerecon.model import TableSpec
 from tablerecon.operators import batching, fingerprints, statements, unique
 from tablerecon.operators.diff import as_deletes, as_inserts, diff_pair
 from tablerecon.operators.rowsets import rows_to_insert
@@ -37,6 +43,18 @@ from tablerecon.sources.script_files import read_outline
 
 MAX_PACKET_BYTES = 32_768
 
+_ANY_CASE = equal_after(fold_case)
+_UNDER_A_SECOND = within(timedelta(seconds=1) - timedelta.resolution)
+
+# The target orders its own guide, and neither the case of a name nor a clock's precision matters.
+LENIENT_SPECS = (
+    replace(CHANNEL, rules={"strname": _ANY_CASE}, ignore=("norderingno",)),
+    replace(CREDIT, rules={"strrole": _ANY_CASE}),
+    KEYWORD_SET,
+    replace(PERSON, rules={"strname": _ANY_CASE}),
+    replace(SCHEDULE, rules={"dtstart": _UNDER_A_SECOND, "dtend": _UNDER_A_SECOND}),
+)
+
 
 def sync_script_database(
     spark: SparkSession, data_dir: str, output: str | None = None
@@ -59,10 +77,21 @@ def sync_script_single_inserts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The script with one statement per changed row, to be checked or replayed row by row."""
-    found = _sync_statements(spark, data_dir, output, replace(STYLE, bulk=False))
+    found = _sync_statements(spark, data_dir, output, ROW_BY_ROW)
     return found.select("table_name", "key_text", "op", "statement", "seq_no")
 
 
+def sync_script_custom_rules(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    specs: Sequence[TableSpec] = LENIENT_SPECS,
+) -> DataFrame:
+    """The script under lenient rules, so that harmless or local differences cause no statement."""
+    found = _sync_statements(spark, data_dir, output, ROW_BY_ROW, specs)
+    return found.select("table_name", "key_text", "op", "statement")
+
+
 def sync_script_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The outline, read from the written text, of two scripts.
 
@@ -105,7 +134,7 @@ def sync_script_replay(spark: SparkSession, data_dir: str, output: str | None =
 def rollback_script(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the script that undoes a sync of the channels, editors' notes included."""
     source, target = (read_database(spark, data_dir, side, CHANNEL) for side in (SOURCE, TARGET))
-    style = replace(STYLE, bulk=False, guard_updates=False)
+    style = replace(ROW_BY_ROW, guard_updates=False)
     location = output_location(spark, output, "rollback")
     undo = script.rollback_script(source, target, location, style).script.statements()
     return undo.select(F.col("key_text").cast("long").alias("nid"), "op", "statement", "seq_no")
@@ -201,8 +230,12 @@ def bulk_insert_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sync_statements(
-    spark: SparkSession, data_dir: str, output: str | None, style: ScriptStyle
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None,
+    style: ScriptStyle,
+    specs: Sequence[TableSpec] = SPECS,
 ) -> DataFrame:
-    source, target = discover_databases(spark, data_dir)
+    source, target = discover_databases(spark, data_dir, specs)
     written = script.sync_script(source, target, output_location(spark, output, "script"), style)
     return written.script.statements()

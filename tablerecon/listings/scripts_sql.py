@@ -91,6 +91,30 @@ SINGLE_ROW_SCRIPT = f"""
     SELECT *, row_number() OVER (ORDER BY table_name, {_PHASE}, md5(key_text)) AS seq_no
     FROM ({_SINGLE_ROW_STATEMENTS})"""
 
+
+def _lenient_assignment(column: str) -> str:
+    is_equal = f"new_{column} IS NOT DISTINCT FROM old_{column}"
+    if column in ("strname", "strrole"):
+        is_equal += f" OR rtrim(lower(new_{column}), ' ') = rtrim(lower(old_{column}), ' ')"
+    elif column in ("dtstart", "dtend"):
+        is_equal += f" OR abs(epoch_us(new_{column}) - epoch_us(old_{column})) < 1000000"
+    return f"IF({is_equal}, NULL, '{column}=' || {literal(column, 'new_')})"
+
+
+def _lenient_statements(table: str) -> str:
+    terms = (_lenient_assignment(column) for column in COLUMNS[table] if column != "norderingno")
+    return f"""
+        SELECT table_name, key_text, op, statement FROM ({_row_statements(table)})
+        WHERE op != 'update'
+        UNION ALL
+        SELECT '{table}', {joined("-", KEYS[table])}, op,
+            'UPDATE `{table}` SET ' || assigned || ' WHERE ' || {_where(table, True)} || ';'
+        FROM (SELECT *, concat_ws(',', {", ".join(terms)}) AS assigned FROM {compared(table)})
+        WHERE op = 'update' AND assigned != ''"""
+
+
+LENIENT_SCRIPT = stacked(_lenient_statements)
+
 _CHANGED_KEYS = stacked(
     lambda table: f"""
         SELECT '{table}' AS table_name, op FROM {compared(table)} WHERE op != 'identical'"""

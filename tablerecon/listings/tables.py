@@ -47,6 +47,7 @@ SCHEDULE_LOG = LogLayout(
 
 # No column of this database is a reserved word, so its scripts can do without backticks.
 STYLE = ScriptStyle(bare_names=True)
+ROW_BY_ROW = replace(STYLE, bulk=False)
 
 # The width of the ranges in which schedule ids are checksummed.
 SLOTS_PER_RANGE = 1000

@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablerecon.errors import InvalidKey
+from tablerecon.errors import InvalidKey, SchemaMismatch
+from tablerecon.frames import labelled
 from tablerecon.functions.columns import (
     TypedColumn,
     aliased,
     all_of,
     any_null,
+    column_at,
     columns_of,
     names_failing,
     quoted_all,
@@ -24,6 +26,7 @@ from tablerecon.functions.columns import (
     struct_of,
 )
 from tablerecon.functions.equality import Rule, comparable, exactly_equal
+from tablerecon.functions.hashing import key_text
 from tablerecon.functions.text import canonical
 from tablerecon.model import DELETE, IDENTICAL, INSERT, KEY_PROBLEMS, UPDATE, TablePair, TableSpec
 from tablerecon.operators.schema import align_columns
@@ -194,6 +197,12 @@ def key_names(changes: DataFrame) -> list[str]:
     return changes.schema["key"].dataType.names
 
 
+def written_value(column: str) -> Column:
+    """The value that a change writes to a column, and null if it writes none."""
+    is_written = (F.col("op") == INSERT) | F.array_contains("changed", column)
+    return F.when(is_written, column_at("new", column))
+
+
 def changed_columns() -> Column:
     """A change set's ``changed`` as one text, with commas between the names."""
     return F.array_join("changed", ",").alias("changed_columns")
@@ -204,6 +213,12 @@ def list_changes(changes: DataFrame, *extra: Column | str) -> DataFrame:
     return changes.select("key.*", "op", changed_columns(), *extra)
 
 
+def list_by_key_text(changes: DataFrame, table: str, *extra: Column | str) -> DataFrame:
+    """A view that fits any table: ``table_name``, ``key_text``, ``op`` and ``extra`` columns."""
+    key = key_text(columns_of(changes, within="key")).alias("key_text")
+    return labelled(changes.select(key, "op", *extra), table_name=table)
+
+
 def list_versions(changes: DataFrame) -> DataFrame:
     """A flat view with both versions of every non-key column, as ``new_<c>`` and ``old_<c>``."""
     keys = key_names(changes)

@@ -34,7 +34,10 @@ _OPENING_PATTERN = "^(?:DELETE FROM|UPDATE|INSERT INTO) `(?:[^`]|``)*+`"
 
 
 class ScriptWriter:
-    """Writes a script to a location, which is checked at once rather than after hours of work."""
+    """Writes a script to a location, which is checked at once rather than after hours of work.
+
+    Foreign-key checks are off while the script runs, unless it ``keeps_checks``.
+    """
 
     def __init__(
         self,
@@ -43,8 +46,9 @@ class ScriptWriter:
         source_name: str,
         target_name: str,
         style: ScriptStyle = ScriptStyle(),
+        keeps_checks: bool = False,
     ):
-        self.spark, self.style = spark, style
+        self.spark, self.style, self.keeps_checks = spark, style, keeps_checks
         self.source_name, self.target_name = source_name, target_name
         self._output = VersionedFolder(spark, location)
         self._output.require_writable()
@@ -55,6 +59,8 @@ class ScriptWriter:
         The envelope is written even when nothing differs. Instants are written in UTC, so a
         script that holds any also switches its session to UTC.
         """
+        switches = [] if self.keeps_checks else [(CHECKS_OFF, CHECKS_ON)]
+        switches += [(UTC_ON, UTC_OFF)] if script.has_instants else []
         head = [
             "-- Sync script written by tablerecon",
             f"-- Source: {comment_text(self.source_name)}",
@@ -62,12 +68,11 @@ class ScriptWriter:
             f"{_ANNOUNCEMENT}{script.n_statements}",
             "-- This changes and deletes rows of the target. Make a backup before you run it.",
             "",
-            CHECKS_OFF,
-            *([UTC_ON] if script.has_instants else []),
+            *(before for before, _ in switches),
             f"USE {self.style.name(self.target_name)};",
             BEGIN,
         ]
-        tail = ["", COMMIT, *([UTC_OFF] if script.has_instants else []), CHECKS_ON]
+        tail = ["", COMMIT, *(after for _, after in reversed(switches))]
 
         subfolder = self._output.new_subfolder()
         folder = self._output.root / subfolder

@@ -21,6 +21,7 @@ from tablerecon import (
 )
 from tablerecon.errors import InvalidKey, InvalidScript, LocationError, SchemaMismatch
 from tablerecon.functions.literals import ESCAPES
+from tablerecon.listings.exports import sync_script_text_keys
 from tablerecon.sources.script_files import read_outline, script_path
 from tests.support import AWKWARD_TEXTS, bag, database, frame, script_text
 
@@ -195,6 +196,34 @@ def test_keys_and_values_of_every_type_survive_a_script(spark, tmp_path, style):
     assert bag(synced["odd `name"]) == bag(source.tables["odd `name"].rows)
 
 
+def test_a_respelled_text_key_is_one_update(spark, tmp_path):
+    schema = """nlineid long, strorigin string, strprovider string, strcode string,
+        nprogrammeid long, strtitle string, decfee decimal(12,2), bsubtitled boolean,
+        binthumb binary, dtreleased timestamp"""
+    released = datetime(2024, 7, 1, 0, 30, 0, 5, UTC)
+    lines = [
+        (1, "source", "ACME", "a1", 7, "superseded", None, None, None, None),
+        (2, "source", "Acme", "a1", 7, "Pilot", Decimal("1.50"), True, b"\x00\xfe", released),
+        (3, "target", "ACME ", "a1", 7, "Pilot", Decimal("1.55"), True, b"", released),
+        (4, "target", "O'Neil", "b", None, None, None, None, None, None),
+        (5, "source", "Zoë", "c", -8, "", Decimal("-3.00"), False, None, released),
+        (6, "source", None, "no key", None, None, None, None, None, None),
+    ]
+    frame(spark, schema, lines).write.parquet(f"{tmp_path}/programme_dump.parquet")
+    expected = {
+        (4, "delete"): "DELETE FROM `programme` WHERE strprovider='O\\'Neil' AND strcode='b';",
+        (2, "update"): "UPDATE `programme` SET strprovider='Acme',decfee=1.50,binthumb=X'00FE'"
+        " WHERE strprovider='ACME ' AND strcode='a1';",
+        (5, "insert"): "INSERT INTO `programme` SET strprovider='Zoë',strcode='c',nprogrammeid=-8,"
+        "strtitle='',decfee=-3.00,bsubtitled=0,binthumb=NULL,"
+        "dtreleased='2024-07-01 00:30:00.000005';",
+    }
+    listed = sync_script_text_keys(spark, str(tmp_path), f"{tmp_path}/script")
+    assert bag(listed) == bag([(*line, statement) for line, statement in expected.items()])
+    written = script_text(script_path(spark, f"{tmp_path}/script")).splitlines()
+    assert [line for line in written if "`programme`" in line] == list(expected.values())
+
+
 def test_two_steps_exchange_unique_values_where_one_script_fails(spark, tmp_path):
     spec = TableSpec("item", ("id",), unique=("code", "qty"))
     ring = [(1, "A", "x", 1), (2, "B", "x", 2), (3, "C", "x", 3)]
