@@ -106,13 +106,13 @@ def identify_languages(
         "id", "host", "declared", "text.n_trigrams", _shares(likelihoods).alias("by_text")
     )
     has_letters = F.col("n_trigrams") > 0
-    votes = F.transform("by_text", lambda share: share * has_letters.cast("int"))
+    votes = F.transform(F.array_append("by_text", 1.0), lambda n: n * has_letters.cast("int"))
     evidence = stored(evidence, "language-evidence").withColumn("votes", votes)
 
     n_classes = len(model.languages) + 1
     by_declaration = np.zeros((n_classes, n_classes))
     for declaration, totals in _sum_votes(evidence, "declared", n_classes).collect():
-        by_declaration[declaration] = totals
+        by_declaration[declaration] = totals[:n_classes]
     trust = constant_array(_declaration_likelihoods(by_declaration).tolist(), "array<double>")
     rows = _with_priors(evidence, model.languages, by_declaration.sum(axis=0))
     fused = _times(_times(F.col("by_text"), F.col("prior")), trust[F.col("declared")])
@@ -155,29 +155,31 @@ def _with_priors(evidence: DataFrame, languages: Sequence[str], totals: np.ndarr
         levels = levels.join(sums.toDF(level, f"{level}_votes"), level, "left")
     levels = stored(levels.withColumnRenamed("votes", "host_votes"), "host-levels")
 
-    def others(votes: Column) -> Column:
-        return F.zip_with(votes, "votes", lambda total, own: F.greatest(total - own, F.lit(0.0)))
+    suffixes = [SUFFIXES_OF_LANGUAGE.get(name.lower(), ()) for name in [*languages, UNDETERMINED]]
+    own_votes, suffix = F.col("votes"), F.col("suffix")
+    is_country = suffix.isin([country for countries in suffixes for country in countries])
+    corpus_votes = constant_array([*totals.tolist(), totals.sum()], "double")
 
-    def refined(prior: Column, votes: Column) -> Column:
-        votes = F.coalesce(votes, F.array_repeat(F.lit(0.0), n_classes))
-        return _shares(F.zip_with(prior, votes, lambda share, n: PRIOR_STRENGTH * share + n))
+    def prior(place: Column) -> Column:
+        def refined(share: Column, votes: Column) -> Column:
+            n_for, n_all = (F.zeroifnull(votes[at] - own_votes[at]) for at in (place, n_classes))
+            return (PRIOR_STRENGTH * share + n_for) / (PRIOR_STRENGTH + n_all)
 
-    suffixes = [SUFFIXES_OF_LANGUAGE.get(name.lower(), ()) for name in [*languages, UNDETERMINED]]
-    hint_votes = PRIOR_STRENGTH * HINT_TRUST / (1 - HINT_TRUST)
-    country_hint = F.transform(
-        constant_array(suffixes, "array<string>"),
-        lambda own: F.when(F.array_contains(own, F.col("suffix")), hint_votes).otherwise(0.0),
-    )
-    even = F.array_repeat(F.lit(1 / n_classes), n_classes)
-    prior = refined(refined(even, others(constant_array(totals.tolist(), "double"))), country_hint)
-    for level in ("suffix", "domain", "host"):
-        prior = refined(prior, others(F.col(f"{level}_votes")))
-    floored = F.transform(prior, lambda share: share + PRIOR_FLOOR / n_classes)
-    return evidence.join(levels, "host", "left").withColumn("prior", floored)
+        is_named = F.array_contains(constant_array(suffixes, "array<string>")[place], suffix)
+        trust = F.when(is_country, HINT_TRUST).otherwise(0.0)
+        share = (1 - trust) * refined(F.lit(1 / n_classes), corpus_votes)
+        share += F.when(is_named, trust).otherwise(0.0)
+        for level in ("suffix", "domain", "host"):
+            share = refined(share, F.col(f"{level}_votes"))
+        return share + PRIOR_FLOOR / n_classes
+
+    priors = F.transform(constant_array(range(n_classes), "int"), prior)
+    return evidence.join(levels, "host", "left").withColumn("prior", priors)
 
 
 def _sum_votes(rows: DataFrame, by: str, n_classes: int) -> DataFrame:
-    sums = [F.sum(F.col("votes")[place]) for place in range(n_classes)]
+    """Per group, the votes for each class and then the number of voters."""
+    sums = [F.sum(F.col("votes")[place]) for place in range(n_classes + 1)]
     return rows.groupBy(by).agg(F.array(*sums).alias("votes"))
 
 
