@@ -84,16 +84,16 @@ def balanced_shards(
     labels = stored(edges.select("node").distinct().withColumn("shard", at_random), "labels")
     for number in range(max_passes):
         wishes = stored(_wishes(edges, labels, follow_smaller=number % 2 == 0), "wishes")
-        room, asked, asked_in_turn = list(capacities), Counter(), Counter()
+        room, asked_now, asked_next = list(capacities), {}, {}
         for *move, in_turn, count in wishes.groupBy(*Move._fields, "in_turn").count().collect():
             move = Move(*move)
             room[move.shard] -= count
             if move.gain:
-                asked[move] += count
-                asked_in_turn[move] += count * in_turn
-        if not grant_quotas(asked, room):
+                (asked_now if in_turn else asked_next)[move] = count
+        if quotas := grant_quotas(asked_now, room):
+            labels = stored(_admit(wishes, quotas), "labels")
+        elif not grant_quotas(asked_next, room):
             break
-        labels = stored(_admit(wishes, grant_quotas(asked_in_turn, room)), "labels")
     wanted = rows.join(labels, "node", "left").fillna({"shard": _NO_SHARD})
     return _fill_shards(stored(wanted, "wanted-shards"), capacities)
 
