@@ -75,7 +75,7 @@ def hold_back(
     for reference in sorted(references, key=lambda own: order.index(own.table)):
         parent, wanted = pairs[reference.parent], written_value(reference.column)
         never_inserted = marked[parent.name].where(is_held & (F.col("op") == INSERT))
-        sought = marked[reference.table].select(wanted).dropna()
+        sought = marked[reference.table].select(wanted.alias("parent")).dropna()
         absent = sought.subtract(parent.source.select(*quoted_all(parent.keys)))
         hold(reference.table, reference, wanted, absent.union(never_inserted.select("key.*")))
     for reference in sorted(references, key=lambda own: -order.index(own.parent)):

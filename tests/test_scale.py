@@ -232,7 +232,8 @@ def test_a_deep_ladder_of_shared_names_takes_few_passes_over_ever_fewer_rows(spa
     steps = [(f"{new}{n + 1}", f"{old}{n}") for n in range(200) for old in "ab" for new in "ab"]
     renames = [(n, *names) for n, names in enumerate(steps)]
     assert bag(waves_of(spark, renames)) == bag(brute_force.waves(renames))
-    assert len(n_values) <= 10 and n_values == sorted(set(n_values), reverse=True)
+    # The first pass only closes the waits for names that nobody holds.
+    assert n_values == [400, 400, 396, 388, 372, 340, 276, 148]
 
 
 @pytest.mark.parametrize("seed", range(2))
