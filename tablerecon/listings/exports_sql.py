@@ -102,7 +102,7 @@ CASELESS_SCRIPT = f"""
         END || coalesce(' WHERE ' || t.terms[1] || ' AND ' || t.terms[2], '') || ';' AS statement
     FROM ({CASELESS_VERDICTS})
     LEFT JOIN lines s ON s.nlineid = source_lineid LEFT JOIN lines t ON t.nlineid = target_lineid
-    WHERE op != 'identical'"""
+    WHERE s.terms IS DISTINCT FROM t.terms"""
 
 SURPLUS_CONTENTS = f"""
     SELECT min(nlineid) AS first_lineid,
