@@ -71,7 +71,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deal the documents into 40 shards of equal row count, keeping equal texts together."""
+    """Deal the documents into 40 shards of equal row count and like size, equal texts together."""
     docs = read_table(spark, data_dir, "documents")
     records = docs.select(
         "doc_id",
@@ -79,7 +79,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(bytes_of("text")).alias("text_crc32"),
         F.lit("rows").alias("law"),
     )
-    shards = balanced_shards(records, equal_text_links(docs), N_SHARDS)
+    shards = balanced_shards(records, equal_text_links(docs), N_SHARDS, size_column="size")
     return shards.withColumn("grown_shard", F.lit(None).cast("int"))
 
 

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.frames import small_frame
-from tablerecon.functions.columns import column_at, constant_array, count_below
+from tablerecon.functions.columns import column_at
 from tablerecon.llm.frames import (
     rank_within,
     restore_row,
@@ -29,6 +28,9 @@ from tablerecon.llm.frames import (
 # Larger gains share one priority, so at most this many counts are collected per pair of shards.
 MAX_GAIN = 4
 
+# Unlinked documents of similar size are dealt out in about this many steps per shard.
+STEPS_PER_SHARD = 16
+
 _NO_SHARD = -1
 
 
@@ -40,6 +42,15 @@ class Move(NamedTuple):
     gain: int
 
 
+class Lot(NamedTuple):
+    """The rows of one ``size_class`` that ``wanted`` the same shard, or none."""
+
+    wanted: int
+    size_class: int
+    n_rows: int
+    mean_size: float
+
+
 def equal_text_links(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -61,11 +72,13 @@ def balanced_shards(
     *,
     max_passes: int = 10,
     id_column: str = "doc_id",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add ``shard`` and a gapless ``slot`` in it, so that few of the two-column ``links`` are cut.
 
     The shards' row counts are at most one apart, always: a group larger than a shard is split.
-    Documents without links fill the room that the others leave.
+    Documents without links fill the room that the others leave, in such a way that the shards'
+    sums of ``size_column`` even out too. A null size counts as 0.
 
     Rows that share an id ask for the same shard, and a null id has no links. Links to itself, to
     null and repeated links are ignored, and ties go to the lower shard. Other columns are carried
@@ -73,7 +86,8 @@ def balanced_shards(
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
-    rows = docs.select(whole_row(docs), column_at(id_column).alias("node"))
+    size = F.greatest(column_at(size_column) if size_column else F.lit(1), F.lit(0.0))
+    rows = docs.select(whole_row(docs), column_at(id_column).alias("node"), size.alias("size"))
     rows = stored_with_serial(rows, "unsharded")
     even_share, n_larger = divmod(rows.count(), n_shards)
     capacities = [even_share + (shard < n_larger) for shard in range(n_shards)]
@@ -94,7 +108,7 @@ def balanced_shards(
             labels = stored(_admit(wishes, quotas), "labels")
         elif not grant_quotas(asked_next, room):
             break
-    wanted = rows.join(labels, "node", "left").fillna({"shard": _NO_SHARD})
+    wanted = rows.join(labels.toDF("node", "wanted"), "node", "left").fillna({"wanted": _NO_SHARD})
     return _fill_shards(stored(wanted, "wanted-shards"), capacities)
 
 
@@ -125,6 +139,36 @@ def grant_quotas(asked: Mapping[Move, int], room: Sequence[int]) -> Counter[Move
     return +quotas
 
 
+def seat_lots(lots: Sequence[Lot], capacities: Sequence[int]) -> Counter[tuple[Lot, int]]:
+    """How many rows of each lot go to each shard, so that every shard is exactly full.
+
+    Rows get the shard they want while it has room. The others go, large ones first, to the shard
+    that would otherwise end up lightest.
+    """
+    seats: Counter[tuple[Lot, int]] = Counter()
+    free, load = list(capacities), [0.0] * len(capacities)
+    waiting = {lot: lot.n_rows for lot in sorted(lots, key=lambda lot: (-lot.size_class, lot))}
+
+    def seat(lot: Lot, shard: int, most: int) -> None:
+        if n_rows := min(most, waiting[lot], free[shard]):
+            seats[lot, shard] += n_rows
+            waiting[lot] -= n_rows
+            free[shard] -= n_rows
+            load[shard] += n_rows * lot.mean_size
+
+    for lot in waiting:
+        if lot.wanted != _NO_SHARD:
+            seat(lot, lot.wanted, lot.n_rows)
+    for lot in [lot for lot, n_rows in waiting.items() if n_rows]:
+        later_size = sum(other.mean_size * n for other, n in waiting.items() if other != lot)
+        later_mean = later_size / max(sum(free) - waiting[lot], 1)
+        step = 1 + waiting[lot] // (STEPS_PER_SHARD * len(free))
+        while waiting[lot]:
+            has_room = (shard for shard, n_free in enumerate(free) if n_free)
+            seat(lot, min(has_room, key=lambda shard: load[shard] + free[shard] * later_mean), step)
+    return seats
+
+
 def _wishes(edges: DataFrame, labels: DataFrame, follow_smaller: bool) -> DataFrame:
     """Each node's ``shard``, its best ``target`` and ``gain``, and whether it is ``in_turn``.
 
@@ -169,28 +213,22 @@ def _admit(wishes: DataFrame, quotas: Mapping[Move, int]) -> DataFrame:
     return wishes.where(~asks).select("node", "shard").union(answered.select("node", outcome))
 
 
-def _fill_shards(wanted: DataFrame, capacities: Sequence[int]) -> DataFrame:
-    """Seat rows in the shard they want while it has room, and deal the rest to the free slots."""
-    demand = Counter(dict(wanted.groupBy("shard").count().collect()))
-    seats = {_NO_SHARD: 0} | {shard: min(demand[shard], n) for shard, n in enumerate(capacities)}
-    waiting_before = accumulate((demand[shard] - n for shard, n in seats.items()), initial=0)
-    free_before = [0, *accumulate(n - seats[shard] for shard, n in enumerate(capacities))]
-
-    def seats_in(shard: Column) -> Column:
-        return constant_array(seats.values(), "long")[shard - _NO_SHARD]
-
-    shard, rank, place, spare = map(F.col, ["shard", "rank", "place", "spare"])
+def _fill_shards(rows: DataFrame, capacities: Sequence[int]) -> DataFrame:
+    """Give each row its shard and slot from its rank in its lot."""
     order = F.when(F.isnull("node"), F.col("serial")).otherwise(F.xxhash64("node"))
-    ahead = constant_array(waiting_before, "long")[shard - _NO_SHARD]
-    rows = (
-        rank_within(wanted.withColumn("order", order), ["shard"], ["order", "serial"])
-        .withColumn("place", ahead + rank - seats_in(shard))
-        .withColumn("spare", count_below(place + 1, free_before) - 1)
-    )
-    is_seated = rank < seats_in(shard)
-    spare_slot = seats_in(spare) + place - constant_array(free_before, "long")[spare]
-    return restore_row(
-        rows,
-        shard=F.when(is_seated, shard).otherwise(spare),
-        slot=F.when(is_seated, rank).otherwise(spare_slot),
+    rows = rows.withColumns({"size_class": F.floor(4 * F.log2(F.col("size") + 1)), "order": order})
+    by = ["wanted", "size_class"]
+    lots = [Lot(*lot) for lot in rows.groupBy(*by).agg(F.count("*"), F.avg("size")).collect()]
+    ranges, dealt, filled = [], Counter(), Counter()
+    for (lot, shard), n_rows in seat_lots(lots, capacities).items():
+        ranges.append((lot.wanted, lot.size_class, dealt[lot], n_rows, shard, filled[shard]))
+        dealt[lot] += n_rows
+        filled[shard] += n_rows
+    schema = "wanted int, size_class long, from_rank long, n_rows long, shard int, from_slot long"
+    place = F.col("rank") - F.col("from_rank")
+    seated = (
+        rank_within(rows, by, ["order", "serial"])
+        .join(F.broadcast(small_frame(rows.sparkSession, ranges, schema)), by)
+        .where((place >= 0) & (place < F.col("n_rows")))
     )
+    return restore_row(seated, shard=F.col("shard"), slot=F.col("from_slot") + place)

@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tablerecon.llm import queries
-from tablerecon.llm.sharding import Move, balanced_shards, equal_text_links, grant_quotas
+from tablerecon.llm.sharding import (
+    Lot,
+    Move,
+    balanced_shards,
+    equal_text_links,
+    grant_quotas,
+    seat_lots,
+)
 from tests.llm.made_up_corpus import ODD_DOCUMENTS, documents, table_rows
 from tests.support import bag, frame, plan_of
 
@@ -39,6 +46,12 @@ def test_full_shards_exchange_and_room_goes_to_the_best_gain():
     assert grant_quotas(asked, [0, 2, 0]) == expected
 
 
+def test_unlinked_rows_make_up_for_a_heavy_group():
+    group, large, small = Lot(0, 40, 10**9, 1e3), Lot(-1, 40, 10**9, 1e3), Lot(-1, 9, 10**10, 4.0)
+    seats = seat_lots([small, group, large], [6 * 10**9] * 2)
+    assert seats == {(group, 0): 10**9, (large, 1): 10**9, (small, 0): 5e9, (small, 1): 5e9}
+
+
 def test_communities_end_up_together(spark):
     chance = random.Random(3)
     links = [(n, n // 12 * 12 + chance.randrange(12)) for n in range(1200) for _ in range(4)]
@@ -80,5 +93,7 @@ def test_the_job_keeps_equal_texts_together(spark, corpus):
         data = texts[row.doc_id].encode()
         assert (row.size, row.text_crc32, row.law) == (len(data) + 16, zlib.crc32(data), "rows")
         shards_of[data].append(row.shard)
+    sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(40)]
+    assert max(sizes) < 1.15 * min(sizes)
     is_whole = [len(set(shards)) == 1 for shards in shards_of.values() if len(shards) > 1]
     assert sum(is_whole) >= 0.9 * len(is_whole) > 0
