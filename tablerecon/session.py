@@ -18,6 +18,7 @@ CONCURRENT_TABLES = 8
 # None of these changes a result.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a call site for every expression is slow for tables with many columns.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Every table has generated code of its own, and the default of 100 entries holds too few.
