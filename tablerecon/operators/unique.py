@@ -78,24 +78,27 @@ def update_waves(pair: TablePair, column: str) -> DataFrame:
     )
 
 
-def park_contested_values(pair: TablePair) -> DataFrame:
+def park_contested_values(pair: TablePair, whole: TablePair | None = None) -> DataFrame:
     """The target with a placeholder for every unique value that passes from one row to another.
 
     From this state the updates of a sync succeed in any order, rings included. No placeholder is
     null, repeated, or a value of either side. In a text column it is the row's key behind more
     tildes than any value begins with. Integers, decimals and dates get the values just beyond
     those in use. Where there is no such room, or for another type, this is a ``SchemaMismatch``.
+
+    ``pair`` may hold just the changed rows of the ``whole`` tables.
     """
+    whole = whole or pair
     parked = pair.target.withColumn("__key", F.struct(*matched_keys(pair.target, pair.spec)))
     unchanging = [*pair.keys, *pair.spec.ignore]
-    for column in columns_of(pair.target, pair.spec.unique, without=unchanging):
+    for column in columns_of(whole.target, pair.spec.unique, without=unchanging):
         renames = materialize(_shared_values(pair, column.name), "renames")
         wanted = renames.select(F.col("wanted").alias("held"), F.lit(True).alias("is_wanted"))
         flagged = salted_left_join(renames, wanted.distinct(), ["held"], salt_by="key")
         contested = materialize(flagged.where("is_wanted").select("key"), "contested")
         if n_contested := contested.count():
             in_use = union_all(
-                rows.select(column.value.alias("value")) for rows in (pair.source, pair.target)
+                rows.select(column.value.alias("value")) for rows in (whole.source, whole.target)
             )
             if isinstance(column.type, T.StringType):
                 placeholders = _unused_texts(contested, in_use)

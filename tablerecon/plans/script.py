@@ -6,9 +6,11 @@ import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.sql import DataFrame
+
 from tablerecon.errors import InvalidKey
 from tablerecon.model import SCRIPT_ORDER, ChangeCounts, Database, TablePair, TableSpec
-from tablerecon.operators.comparison import Comparison, compare_pairs, count_changes
+from tablerecon.operators.comparison import Comparison, compare_pairs
 from tablerecon.operators.diff import as_inserts, invert_changes
 from tablerecon.operators.schema import pair_tables
 from tablerecon.operators.script import Script, order_statements, render_table
@@ -67,18 +69,12 @@ def two_step_scripts(
         step: ScriptWriter(source.spark, f"{location}/{step}", source.name, target.name, style)
         for step in ("park", "sync")
     }
-    with_unique = [pair for pair in pairs if pair.spec.unique]
-    # This refuses repeated keys before they reach a join.
-    count_changes(with_unique)
-    parked = {pair.name: materialize(park_contested_values(pair), "parked") for pair in with_unique}
     # A placeholder must come and go even if it is close enough to the value for a rule.
     pairs = [replace(pair, spec=_exact_in_unique_columns(pair.spec)) for pair in pairs]
-    steps = {
-        "park": [replace(pair, source=parked[pair.name]) for pair in pairs if pair.spec.unique],
-        "sync": [replace(pair, target=parked.get(pair.name, pair.target)) for pair in pairs],
-    }
-    compared = {step: compare_pairs(own_pairs) for step, own_pairs in steps.items()}
-    return {step: write_script(compared[step], writers[step]) for step in steps}
+    steps = {"park": {}, "sync": compare_pairs(pairs)}
+    for pair in [pair for pair in pairs if pair.spec.unique]:
+        steps["park"][pair.name], steps["sync"][pair.name] = _via_parking(pair, steps["sync"])
+    return {step: write_script(steps[step], writers[step]) for step in steps}
 
 
 def rollback_script(
@@ -139,6 +135,20 @@ def write_script(
     return written
 
 
+def _via_parking(pair: TablePair, compared: Mapping[str, Comparison]) -> list[Comparison]:
+    """Split a table's changes in two; only the rows that change are compared again."""
+
+    def step(source: DataFrame, target: DataFrame, n_shared: int) -> Comparison:
+        found = compare_pairs([TablePair(pair.spec, source, target)])[pair.name]
+        n_identical = n_shared - found.counts.update
+        return replace(found, counts=replace(found.counts, identical=n_identical))
+
+    changes, counts = compared[pair.name].changes, compared[pair.name].counts
+    new, old = (changes.dropna(subset=side).select(f"{side}.*") for side in ("new", "old"))
+    parked = park_contested_values(TablePair(pair.spec, new, old), whole=pair)
+    return [step(parked, old, counts.target_rows), step(new, parked, counts.shared_rows)]
+
+
 def _exact_in_unique_columns(spec: TableSpec) -> TableSpec:
     unique = {name.lower() for name in spec.unique}
     rules = {name: rule for name, rule in spec.rules.items() if name.lower() not in unique}
