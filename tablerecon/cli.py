@@ -7,10 +7,11 @@ finds that the databases differ.
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
@@ -18,7 +19,7 @@ from pathlib import Path
 
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tablerecon.errors import ReconError
 from tablerecon.functions import equality
@@ -74,6 +75,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return run_command(args.run, args)
 
 
+def run_job(
+    package: str, jobs: Iterable[Callable[..., DataFrame]], argv: Sequence[str] | None = None
+) -> int:
+    """Run one ready-made job and show the first rows of its result."""
+    parser = argparse.ArgumentParser(prog=f"python -m {package}", description=run_job.__doc__)
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for job in jobs:
+        name, purpose = job.__name__, inspect.getdoc(job)
+        summary = purpose.partition("\n")[0].replace("%", "%%")
+        options = commands.add_parser(name, help=summary, description=purpose)
+        options.set_defaults(job=job, output=None)
+        options.add_argument("data_dir", help="the folder that holds the tables")
+        options.add_argument("--progress", action="store_true", help="report on every step")
+        options.add_argument("--save", metavar="FOLDER", help="store the result as Parquet instead")
+        if "output" in inspect.signature(job).parameters:
+            options.add_argument("--output", help="where the job writes its own files")
+    return run_command(_job, parser.parse_args(argv))
+
+
 def run_command(run: Command, args: argparse.Namespace) -> int:
     """Start a session, run a command in it, and turn an error into a message and a status."""
     logging.basicConfig(format="%(asctime)s %(message)s")
@@ -86,6 +106,15 @@ def run_command(run: Command, args: argparse.Namespace) -> int:
         return FAILED
 
 
+def _job(spark: SparkSession, args: argparse.Namespace) -> None:
+    settings = {"output": args.output} if args.output else {}
+    result = args.job(spark, args.data_dir, **settings)
+    if args.save:
+        result.write.parquet(args.save)
+    else:
+        result.show(truncate=80)
+
+
 def _script(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the SQL script that makes the target equal the source."""
     if args.two_steps:

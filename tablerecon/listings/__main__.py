@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tablerecon.cli import run_command
+from tablerecon.cli import run_job
 from tablerecon.listings import (
     changelog,
     checksums,
@@ -53,27 +52,7 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run the command line and return its exit status."""
-    parser = argparse.ArgumentParser(prog="python -m tablerecon.listings", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in find_jobs().items():
-        purpose = inspect.getdoc(job)
-        options = commands.add_parser(name, help=purpose.partition("\n")[0], description=purpose)
-        options.set_defaults(job=job, output=None)
-        options.add_argument("data_dir", help="the folder that holds the tables")
-        options.add_argument("--progress", action="store_true", help="report on every step")
-        options.add_argument("--save", metavar="FOLDER", help="store the result as Parquet instead")
-        if "output" in inspect.signature(job).parameters:
-            options.add_argument("--output", help="where the job writes its own files")
-    return run_command(_run_job, parser.parse_args(argv))
-
-
-def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    settings = {"output": args.output} if args.output else {}
-    result = args.job(spark, args.data_dir, **settings)
-    if args.save:
-        result.write.parquet(args.save)
-    else:
-        result.show(truncate=80)
+    return run_job(__package__, find_jobs().values(), argv)
 
 
 if __name__ == "__main__":
