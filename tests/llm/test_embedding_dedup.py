@@ -33,7 +33,7 @@ def test_the_traversal_visits_cells_in_order_of_distance():
     rng = np.random.default_rng(0)
     vectors = unit_rows(rng.standard_normal((200, 9)))
     index = MultiIndex.fit(vectors, 6, rng)
-    centres = np.array([np.concatenate([one, other]) for one in index.front for other in index.back])
+    centres = np.array([[*one, *other] for one in index.front for other in index.back])
     by_distance = np.argsort(np.linalg.norm(vectors[:, None] - centres, axis=2))
     for depth in (1, 4, 36):
         assert (index.nearest_cells(vectors, depth) == by_distance[:, :depth]).all()

@@ -18,7 +18,8 @@ def test_statistics_by_hand(spark):
     docs = documents(spark, [(1, "Go go é\n\n12345 #.\n12345 #."), (2, None)]).sort("doc_id")
     filled, empty = (row[0] for row in docs.select(text_statistics(bytes_of("text"))).collect())
     byte_shares = [count / 27 for count in (0, 2, 3, 1, 10, 2, 2, 4, 3)]
-    assert filled == pytest.approx((*byte_shares, 7, 20 / 7, 5 / 7, 4 / 7, 1 / 7, 1 / 7, 7 / 3, 1 / 3))
+    per_word = [count / 7 for count in (20, 5, 4, 1, 1)]
+    assert filled == pytest.approx((*byte_shares, 7, *per_word, 7 / 3, 1 / 3))
     assert empty == (0,) * len(STATISTICS)
 
 
@@ -62,10 +63,10 @@ def test_odd_rows_and_labels(spark):
     assert rows[9001].score == rows[9002].score
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1)], 0.75), ([(1, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1], 0.75), ([0, 1], 0.5)])
 def test_without_a_contrast_all_scores_are_the_prior(spark, labels, score):
     docs = documents(spark, [(1, "text"), (2, None)])
-    rules = fit_quality_rules(docs, frame(spark, LABELS, labels))
+    rules = fit_quality_rules(docs, frame(spark, LABELS, [(1, label) for label in labels]))
     assert [row.score for row in score_quality(docs, rules).collect()] == pytest.approx([score] * 2)
     assert score_quality(documents(spark, []), rules).collect() == []
 
