@@ -27,7 +27,7 @@ from tablerecon.llm.arrays import (
     slices,
     word_hashes,
 )
-from tablerecon.llm.frames import stored
+from tablerecon.llm.frames import stored, stored_with_serial
 from tablerecon.session import parallelism
 
 BLOCK_BYTES = 2**22
@@ -47,11 +47,8 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
     which would come first. ``content`` is a digest of the whole set. It is null, and there are no
     tokens, if so many shingles are the document's own that nothing can reach the threshold.
     """
-    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_tasks = parallelism(texts.sparkSession)
-    n_blocks = max(n_tasks, math.ceil(n_bytes / BLOCK_BYTES))
-    n_counters = max(n_tasks, n_blocks // BLOCKS_PER_COUNTER)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
+    blocks, n_blocks = _in_blocks(texts)
+    n_counters = max(parallelism(texts.sparkSession), n_blocks // BLOCKS_PER_COUNTER)
     questions = blocks.groupBy("block").applyInArrow(
         lambda block: _ask(block, n_words, n_counters),
         "block long, counter long, keys binary, counts binary",
@@ -68,6 +65,18 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
     return stored(ordered, "shingle-sets")
 
 
+def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The texts with their ``block``, which a retried task finds again, and how many there are."""
+    row, n_bytes = F.xxhash64("id", "text"), F.length("text")
+    per_row = texts.groupBy(row).agg(F.sum(n_bytes).alias("all"), F.max(n_bytes).alias("one"))
+    total, most_repeated = per_row.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+    n_blocks = max(parallelism(texts.sparkSession), math.ceil((total or 0) / BLOCK_BYTES))
+    # Only a stored number can spread the repeats of a whole row, id included, over several blocks.
+    if total and most_repeated > BLOCK_BYTES:
+        texts, row = stored_with_serial(texts, "repeated-texts"), F.xxhash64("serial")
+    return texts.select("id", "text", F.pmod(row, F.lit(n_blocks)).alias("block")), n_blocks
+
+
 def _shingle_sets(block: pa.Table, n_words: int) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; fewer words than that make one shingle."""
     sets = []

@@ -64,6 +64,14 @@ def test_a_third_of_the_rows_may_be_copies_of_one_text(spark):
     assert bag(classes) == bag([(1, 9_999, 10_000)])
 
 
+def test_a_row_that_is_repeated_with_its_id_does_not_fill_one_block(spark, monkeypatch):
+    monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 10_000)
+    docs = spark.range(9_000).selectExpr("7L AS id", "'the same row again' AS text")
+    blocks, _ = shingle_sets._in_blocks(docs)
+    assert max(size for _, size in blocks.groupBy("block").count().collect()) < 1_000
+    assert bag(jaccard_classes(docs, id_column="id")) == {(7, 1, 7, 8_999, True): 9_000}
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_classes(documents(spark, [])).collect() == []
 
