@@ -7,7 +7,7 @@ pattern of lengths, and a piece finds its sequence from its rank among those of
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,12 @@ from tablerecon.llm.cutting_stock import Pattern, plan_patterns
 from tablerecon.llm.frames import rank_within, restore_row, stored_with_serial, text_of, whole_row
 from tablerecon.llm.tokenizing import TextEncoder, merge_ranks
 
-# Lengths are rounded up to this many steps per sequence, which bounds the linear program.
-LENGTH_CLASSES = 256
+# Lengths are rounded up to steps until the different widths times the steps in a sequence are no
+# more than this, which bounds the linear program.
+MAX_PROGRAM_SIZE = 256 * 256
+
+# Pieces are never cut into blocks smaller than a sequence divided by two this many times.
+MAX_HALVINGS = 5
 
 
 def token_pieces(
@@ -66,26 +70,42 @@ def token_pieces(
     return texts.mapInArrow(cut, schema)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, *, id_column: str = "doc_id") -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int,
+    *,
+    max_padding: float = 0.02,
+    describe: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    id_column: str = "doc_id",
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with an id, a ``start`` and a ``length``.
 
     Sequences are numbered from 0, hold at most ``capacity`` tokens, and have no gaps. Every row,
     repeated or not, gets a place of its own; ties in length are settled by a hash of id and start.
     Other columns are carried along, except that the two new ones replace their namesakes. A
     length that is null or not from 1 to ``capacity`` is a ``ValueError``.
+
+    :param max_padding: pieces stay whole unless even the best plan leaves a larger share empty, as
+        when all are just over half a sequence. Then they, and any ``ids``, are cut further.
+    :param describe: turns the final pieces into the rows to place. A caller that needs no ``ids``
+        drops them here, before anything is stored or shuffled.
     """
-    n_classes = min(capacity, LENGTH_CLASSES)
-    length = F.col("length").cast("long")
-    width = F.when(length.between(1, capacity), F.ceil(length * n_classes / capacity))
-    order = F.xxhash64(column_at(id_column), "start", "length")
-    rows = pieces.select(whole_row(pieces), width.alias("width"), order.alias("order"))
-    rows = stored_with_serial(rows, "pieces")
-    demand = dict(rows.groupBy("width").count().collect())
-    if None in demand:
+
+    def stored_rows(pieces: DataFrame) -> DataFrame:
+        rows, order = describe(pieces), F.xxhash64(column_at(id_column), "start", "length")
+        return stored_with_serial(rows.select(whole_row(rows), order.alias("order")), "pieces")
+
+    rows = stored_rows(pieces)
+    lengths = dict(rows.groupBy("row.length").count().collect())
+    if not all(length in range(1, capacity + 1) for length in lengths):
         raise ValueError(f"every piece must have a length from 1 to {capacity}")
+    blocks, n_steps, plan = _plan(lengths, capacity, max_padding)
+    if blocks:
+        rows = stored_rows(_cut_off(pieces, blocks))
 
-    # There are only a few patterns per length class, so this broadcast does not grow.
-    places = F.broadcast(_places(pieces.sparkSession, plan_patterns(demand, n_classes)))
+    # There are only a few patterns per width, so this broadcast does not grow.
+    places = F.broadcast(_places(pieces.sparkSession, plan))
+    rows = rows.withColumn("width", F.ceil(F.col("row.length").cast("long") * n_steps / capacity))
     placed = (
         rank_within(rows, ["width"], ["order", "serial"])
         .join(places, "width")
@@ -118,6 +138,52 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _plan(
+    lengths: Mapping[int, int], capacity: int, max_padding: float
+) -> tuple[list[int], int, Counter[Pattern]]:
+    """The blocks to cut off longer pieces, the steps per sequence, and the patterns in steps."""
+    blocks: list[int] = []
+    while True:
+        n_steps, demand = _widths(lengths, capacity, capacity)
+        plan = plan_patterns(demand, n_steps)
+        n_filled = sum(width * n_pieces for width, n_pieces in demand.items()) / n_steps
+        block = capacity >> (len(blocks) + 1)
+        is_tight = n_filled + 2 >= plan.total() * (1 - max_padding)
+        if is_tight or not block or len(blocks) == MAX_HALVINGS:
+            return blocks, n_steps, plan
+        blocks.append(block)
+        whole, lengths = lengths, Counter()
+        for length, n_pieces in whole.items():
+            for part in (block, length - block) if block < length < 2 * block else (length,):
+                lengths[part] += n_pieces
+
+
+def _widths(lengths: Mapping[int, int], capacity: int, n_steps: int) -> tuple[int, Counter[int]]:
+    """The finest steps, up to ``n_steps`` per sequence, that can be planned, and the demand."""
+    demand: Counter[int] = Counter()
+    for length, n_pieces in lengths.items():
+        demand[-(-length * n_steps // capacity)] += n_pieces
+    if len(demand) * n_steps > MAX_PROGRAM_SIZE:
+        return _widths(lengths, capacity, n_steps // 2)
+    return n_steps, demand
+
+
+def _cut_off(pieces: DataFrame, blocks: Iterable[int]) -> DataFrame:
+    """Cut each of the ever smaller blocks off the pieces that are longer, but not twice as long."""
+    for block in blocks:
+        length, skip, take = F.col("row.length"), F.col("part")[0], F.col("part")[1]
+        whole = F.array(F.array(F.lit(0), length))
+        halves = F.array(F.lit([0, block]), F.array(F.lit(block), length - block))
+        parts = F.when((length > block) & (length < 2 * block), halves).otherwise(whole)
+        row = F.col("row").withField("start", F.col("row.start") + skip).withField("length", take)
+        if "ids" in pieces.columns:
+            ids = F.substring("row.ids", (4 * skip + 1).cast("int"), (4 * take).cast("int"))
+            row = row.withField("ids", ids)
+        exploded = pieces.select(whole_row(pieces)).withColumn("part", F.explode(parts))
+        pieces = restore_row(exploded.select(row.alias("row")))
+    return pieces
+
+
 def _places(spark: SparkSession, plan: Counter[Pattern]) -> DataFrame:
     """For each pattern and width in it, the range of ranks that fills its sequences."""
     places, taken, first_sequence = [], Counter(), 0

@@ -53,9 +53,8 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     """Pack documents, and list each piece's place with a CRC-32 in place of its token ids."""
     tokenizer = read_tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
     pieces = token_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    checksum = F.crc32("ids").alias("ids_crc32")
-    listed = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
-    return pack_pieces(listed, SEQUENCE_TOKENS)
+    listed = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"]
+    return pack_pieces(pieces, SEQUENCE_TOKENS, describe=lambda final: final.select(*listed))
 
 
 def pack_documents(

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablerecon.llm import queries
@@ -115,6 +116,19 @@ def test_pieces_of_one_length_and_one_id_fill_sequences(spark):
     assert sequence_lengths(pack_pieces(pieces, 96).collect(), 96) == [96] * 3_000
 
 
+@pytest.mark.parametrize(("n_words", "n_parts"), [(0, 1), (1099, 2), (699, 2)])
+def test_documents_of_one_awkward_length_are_cut_only_as_needed(
+    spark, definition, ids_of, n_words, n_parts
+):
+    text = "".join([" the", " of", " and"][number % 7 % 3] for number in range(n_words))
+    ids, n_docs = np.array([*ids_of(text), 1], "<u4"), 200_000 // (n_words + 9)
+    docs = spark.range(n_docs).select(F.col("id").alias("doc_id"), F.lit(text).alias("text"))
+    pieces = pack_pieces(token_pieces(docs, definition, 2048, end_id=1), 2048).collect()
+    assert len(pieces) == n_parts * n_docs and sum(p.length for p in pieces) == n_docs * len(ids)
+    assert all(p.ids == ids[p.start : p.start + p.length].tobytes() for p in pieces)
+    assert len(sequence_lengths(pieces, 2048)) <= 2 + 1.02 * n_docs * len(ids) / 2048
+
+
 @pytest.mark.parametrize("length", [None, 0, 97])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 96"):
