@@ -31,6 +31,9 @@ MIN_PART_SETS = 64
 
 SUFFIX_SECTIONS = 8
 
+# Tokens that more than one in this many sets of a tile hold are verified 64 at a time, as bits.
+_COMMON_ONE_IN = 32
+
 
 def jaccard_classes(
     docs: DataFrame,
@@ -127,23 +130,27 @@ class _TileJoin:
         self.threshold = threshold
         self.overlap_share = threshold / (1 + threshold)
         self.sizes = tile["n_shingles"].to_numpy()
-        self.parts = tile["part"].to_numpy()
-        self.has_one_part = tile["low_part"][0] == tile["high_part"][0]
+        self.sides = (tile["part"].to_numpy() != tile["low_part"][0].as_py()).astype(np.int64)
+        self.opposite = self.sides ^ (tile["low_part"][0] != tile["high_part"][0])
 
         tokens, self.lengths = flat_items(tile["tokens"])
         vocabulary, self.tokens = np.unique(tokens, return_inverse=True)
         self.starts = offsets_of(self.lengths)
         self.holders = owners_of(self.lengths)
-        self.holder_and_token = self.holders << 32 | self.tokens
         self.is_owned = np.zeros(len(vocabulary), bool)
         self.is_owned[np.searchsorted(vocabulary, flat_items(tile["owned"])[0])] = True
-        self.last_holder = np.full(len(vocabulary), -1)
+        self.overlaps = _Overlaps(self.tokens, self.lengths)
 
         # A set is found only by larger ones, so a shorter prefix of it is enough for the index.
         indexed = self.lengths - _share_of(self.sizes, 2 * self.overlap_share) + 1
         entries = ranges(self.starts[:-1], np.maximum(indexed, 0))
-        self.index = entries[np.argsort(self.tokens[entries])]
-        self.index_tokens = self.tokens[self.index]
+        holders = self.holders[entries]
+        keys = _posting(self.tokens[entries], self.sides[holders], holders)
+        self.index, self.index_keys = entries[np.argsort(keys)], np.sort(keys)
+
+        pivots = len(vocabulary) * np.arange(SUFFIX_SECTIONS + 1) // SUFFIX_SECTIONS
+        in_each_set = np.arange(len(tile))[:, None] << 32 | pivots
+        self.cuts = np.searchsorted(self.holders << 32 | self.tokens, in_each_set)
 
     def forest(self) -> pa.Table:
         partners = [self._partners(probe) for probe in range(len(self.tile))]
@@ -160,42 +167,55 @@ class _TileJoin:
         if len(left):
             bound = self._suffix_bound(probe, others[left], mine[left], theirs[left])
             left = left[bound >= needed[left]]
-            left = left[self._overlap(probe, others[left]) >= needed[left]]
+            left = left[self.overlaps.count(probe, others[left]) >= needed[left]]
         return others[left]
 
     def _first_matches(self, probe: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """This tile's candidates for a set, and where their first common token lies in both."""
         n_probed = self.lengths[probe] - _share_of(self.sizes[probe], self.threshold) + 1
         prefix = self.starts[probe] + np.arange(n_probed)
-        low = np.searchsorted(self.index_tokens, self.tokens[prefix], "left")
-        n_hits = np.searchsorted(self.index_tokens, self.tokens[prefix], "right") - low
-        hits = self.index[ranges(low, n_hits)]
-        others, first = np.unique(self.holders[hits], return_index=True)
-        mine, theirs = np.repeat(prefix, n_hits)[first], hits[first]
-        meets_here = self.has_one_part | (self.parts[others] != self.parts[probe])
-        wanted = (others < probe) & meets_here & self.is_owned[self.tokens[mine]]
-        return others[wanted], mine[wanted], theirs[wanted]
+        sought = _posting(self.tokens[prefix], self.opposite[probe], 0)
+        low, high = np.searchsorted(self.index_keys, [sought, sought + probe])
+        hits = self.index[ranges(low, high - low)]
+        first = np.full(probe, len(hits))
+        np.minimum.at(first, self.holders[hits], np.arange(len(hits)))
+        others = np.flatnonzero(first < len(hits))
+        mine, theirs = np.repeat(prefix, high - low)[first[others]], hits[first[others]]
+        meet_here = self.is_owned[self.tokens[mine]]
+        return others[meet_here], mine[meet_here], theirs[meet_here]
 
     def _suffix_bound(
         self, probe: int, others: np.ndarray, mine: np.ndarray, theirs: np.ndarray
     ) -> np.ndarray:
         """Cut both suffixes at the same tokens; a section shares no more than its shorter side."""
-        steps = self.lengths[probe] * np.arange(1, SUFFIX_SECTIONS) // SUFFIX_SECTIONS
-        my_cuts = self.starts[probe] + steps
-        their_cuts = np.searchsorted(
-            self.holder_and_token, others[:, None] << 32 | self.tokens[my_cuts]
-        )
-
-        def sections(start: np.ndarray, cuts: np.ndarray, stop: np.ndarray) -> np.ndarray:
-            return np.diff(np.column_stack([start, np.maximum(cuts, start[:, None]), stop]))
-
-        my_sections = sections(mine, my_cuts, np.full(len(others), self.starts[probe + 1]))
-        return np.minimum(my_sections, sections(theirs, their_cuts, self.starts[others + 1])).sum(1)
-
-    def _overlap(self, probe: int, others: np.ndarray) -> np.ndarray:
-        self.last_holder[self.tokens[self.starts[probe] : self.starts[probe + 1]]] = probe
-        theirs = self.tokens[ranges(self.starts[others], self.lengths[others])]
-        return segment_sums(self.last_holder[theirs] == probe, self.lengths[others])
+        my_sections = np.diff(np.maximum(self.cuts[probe], mine[:, None]))
+        their_sections = np.diff(np.maximum(self.cuts[others], theirs[:, None]))
+        return np.minimum(my_sections, their_sections).sum(axis=1)
+
+
+class _Overlaps:
+    """Exact intersection sizes between the sets of a tile: rare tokens in lists, others as bits."""
+
+    def __init__(self, tokens: np.ndarray, lengths: np.ndarray):
+        is_common = np.bincount(tokens) * _COMMON_ONE_IN > len(lengths)
+        as_bit = is_common[tokens]
+        matrix = np.zeros((len(lengths), 64 * (is_common.sum() // 64 + 1)), bool)
+        matrix[owners_of(lengths)[as_bit], np.cumsum(is_common)[tokens[as_bit]]] = True
+        self.bits = np.packbits(matrix, axis=1).view(np.uint64)
+        self.rare, self.lengths = tokens[~as_bit], segment_sums(~as_bit, lengths)
+        self.starts = offsets_of(self.lengths)
+        self.last_holder = np.full(len(is_common), -1)
+
+    def count(self, probe: int, others: np.ndarray) -> np.ndarray:
+        self.last_holder[self.rare[self.starts[probe] : self.starts[probe + 1]]] = probe
+        theirs = self.rare[ranges(self.starts[others], self.lengths[others])]
+        n_rare = segment_sums(self.last_holder[theirs] == probe, self.lengths[others])
+        return n_rare + np.bitwise_count(self.bits[others] & self.bits[probe]).sum(1, np.int64)
+
+
+def _posting(tokens: np.ndarray, sides: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Keys that sort the index by token, then by side of the tile, then by set."""
+    return (2 * tokens + sides) << 32 | holders
 
 
 def _share_of(sizes: np.ndarray, share: Fraction) -> np.ndarray:
