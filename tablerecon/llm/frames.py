@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablerecon.frames import small_frame
 from tablerecon.functions.columns import column_at
+from tablerecon.operators.ordering import slice_count
 from tablerecon.session import parallelism
 from tablerecon.sources.scratch import materialize
 
@@ -69,19 +72,25 @@ def restore_row(rows: DataFrame, **added: Column) -> DataFrame:
 
 
 def rank_within(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a gapless ``rank`` from 0 per group, however large a group is.
+    """Add a gapless ``rank`` from 0 in each of a bounded number of groups of any size.
 
-    Each group is dealt into slices by the hash of the first ``order`` column and ranked slice
-    after slice. ``rows`` is read twice, ``by`` must not be null, and ``order`` must leave no ties.
+    Each group is dealt into slices, in proportion to its size, by the hash of the first ``order``
+    column. Only the slices' sizes are collected. ``rows`` is read three times, ``by`` must not be
+    null, and ``order`` must leave no ties.
     """
-    n_slices = GROUPS_PER_TASK * parallelism(rows.sparkSession)
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64(order[0], *by), F.lit(n_slices)))
-    up_to_here = F.sum("count").over(Window.partitionBy(*by).orderBy("slice"))
-    firsts = (
-        sliced.groupBy(*by, "slice")
-        .count()
-        .select(*by, "slice", (up_to_here - F.col("count")).alias("first_rank"))
-    )
+    spark, key = rows.sparkSession, rows.select(*by).schema.toNullable().toDDL()
+    sizes = rows.groupBy(*by).count().collect()
+    n_rows = sum(size for *_, size in sizes)
+    n_slices = GROUPS_PER_TASK * max(parallelism(spark), slice_count(spark, n_rows))
+    shares = [(*group, 1 + size * n_slices // n_rows) for *group, size in sizes]
+    sliced = rows.join(F.broadcast(small_frame(spark, shares, f"{key}, n_slices long")), list(by))
+    sliced = sliced.withColumn("slice", F.pmod(F.xxhash64(order[0], *by), "n_slices"))
+
+    firsts, n_before = [], Counter()
+    for *group, number, size in sorted(sliced.groupBy(*by, "slice").count().collect()):
+        firsts.append((*group, number, n_before[*group]))
+        n_before[*group] += size
+    firsts = F.broadcast(small_frame(spark, firsts, f"{key}, slice long, first_rank long"))
     place = F.row_number().over(Window.partitionBy(*by, "slice").orderBy(*order)) - 1
     ranked = sliced.join(firsts, [*by, "slice"]).withColumn("rank", F.col("first_rank") + place)
-    return ranked.drop("slice", "first_rank")
+    return ranked.drop("n_slices", "slice", "first_rank")

@@ -105,7 +105,7 @@ def balanced_shards(
             if move.gain:
                 (asked_now if in_turn else asked_next)[move] = count
         if quotas := grant_quotas(asked_now, room):
-            labels = stored(_admit(wishes, quotas), "labels")
+            labels = stored(_admit(wishes, asked_now, quotas), "labels")
         elif not grant_quotas(asked_next, room):
             break
     wanted = rows.join(labels.toDF("node", "wanted"), "node", "left").fillna({"wanted": _NO_SHARD})
@@ -202,15 +202,17 @@ def _wishes(edges: DataFrame, labels: DataFrame, follow_smaller: bool) -> DataFr
     )
 
 
-def _admit(wishes: DataFrame, quotas: Mapping[Move, int]) -> DataFrame:
-    """The labels after as many nodes as the quotas allow have moved."""
-    schema = "shard int, target int, gain long, quota long"
-    limits = small_frame(wishes.sparkSession, [(*move, n) for move, n in quotas.items()], schema)
-    asks = F.col("in_turn") & (F.col("gain") > 0)
-    queues = rank_within(wishes.where(asks), Move._fields, ["node"])
+def _admit(wishes: DataFrame, asked: Mapping[Move, int], quotas: Mapping[Move, int]) -> DataFrame:
+    """The labels after the granted moves. Only where a quota falls short do nodes queue up."""
+    schema = "shard int, target int, gain long, in_turn boolean, quota long, is_short boolean"
+    limits = [(*move, True, quota, quota < asked[move]) for move, quota in quotas.items()]
+    granted = F.broadcast(small_frame(wishes.sparkSession, limits, schema))
+    answered = wishes.join(granted, [*Move._fields, "in_turn"], "left").withColumn("rank", F.lit(0))
+    if any(is_short for *_, is_short in limits):
+        queues = rank_within(answered.where("is_short"), Move._fields, ["node"])
+        answered = answered.where("is_short IS NOT TRUE").unionByName(queues)
     outcome = F.when(F.col("rank") < F.col("quota"), F.col("target")).otherwise(F.col("shard"))
-    answered = queues.join(F.broadcast(limits), list(Move._fields), "left")
-    return wishes.where(~asks).select("node", "shard").union(answered.select("node", outcome))
+    return answered.select("node", outcome.alias("shard"))
 
 
 def _fill_shards(rows: DataFrame, capacities: Sequence[int]) -> DataFrame:
