@@ -12,10 +12,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import column_at
+from tablerecon.functions.ranges import whole_div
 from tablerecon.llm.arrays import flat_items, offsets_of, owners_of, ranges, segment_sums
 from tablerecon.llm.components import collapse_copies, forest_schema, label_members, tile_forest
 from tablerecon.llm.frames import bytes_of, stored
@@ -78,41 +79,64 @@ def _prefix_groups(nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """Join the sets on their prefix tokens: each set's ``group``s and the tokens ``owned`` there.
 
     A token belongs to the group named after one of the sets that have it. Two near copies share
-    dozens of prefix tokens, yet this way they travel to one group and not to dozens.
+    dozens of prefix tokens, yet this way they travel to one group and not to dozens. A set
+    ``is_indexed`` in a group if others can find it there.
     """
-    scaled = F.col("n_shingles") * threshold.numerator + (threshold.denominator - 1)
-    least_overlap = F.call_function("div", scaled, F.lit(threshold.denominator))
-    prefix = F.slice("tokens", 1, (F.size("tokens") - least_overlap + 1).cast("int"))
-    postings = nodes.select("content", "n_shingles", F.explode(prefix).alias("token"))
+
+    def prefix_length(share: Fraction) -> Column:
+        scaled = F.col("n_shingles") * share.numerator + (share.denominator - 1)
+        return (F.size("tokens") - whole_div(scaled, share.denominator) + 1).cast("int")
+
+    postings = nodes.select(
+        "content",
+        "n_shingles",
+        prefix_length(2 * threshold / (1 + threshold)).alias("n_indexed"),
+        F.posexplode(F.slice("tokens", 1, prefix_length(threshold))).alias("place", "token"),
+    )
+    is_indexed = F.bool_or(F.col("place") < F.col("n_indexed"))
     owners = (
         postings.groupBy("token")
-        .agg(F.min(F.xxhash64("content")).alias("group"), F.count("*").alias("n_sets"))
-        .where(F.col("n_sets") > 1)
-        .drop("n_sets")
+        .agg(F.when(is_indexed & (F.count("*") > 1), F.min(F.xxhash64("content"))).alias("group"))
+        .dropna()
     )
     groups = (
         postings.join(stored(owners, "token-owners"), "token")
         .groupBy("content", "n_shingles", "group")
-        .agg(F.collect_list("token").alias("owned"))
+        .agg(F.collect_list("token").alias("owned"), is_indexed.alias("is_indexed"))
     )
     return stored(groups, "prefix-groups")
 
 
 def _tiles(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Cut each group into parts, and send a set to every tile that holds its part."""
+    """Cut each large group into parts, and send a set to every tile that holds its part.
+
+    Sets that are not indexed, like the many pages around one long passage, never meet each other.
+    """
     to_fill_cluster = math.isqrt(2 * parallelism(nodes.sparkSession))
-    n_parts = F.greatest(
-        F.count("*") / MAX_PART_SETS,
-        F.sum(F.least("n_shingles", F.lit(MAX_PART_TOKENS))) / MAX_PART_TOKENS,
-        F.least(F.count("*") / MIN_PART_SETS, F.lit(to_fill_cluster)),
+
+    def parts_for(members: Column) -> Column:
+        n_sets, n_tokens = F.count_if(members), F.least("n_shingles", F.lit(MAX_PART_TOKENS))
+        by_tokens = F.sum(F.when(members, n_tokens)) / MAX_PART_TOKENS
+        for_speed = F.least(n_sets / MIN_PART_SETS, F.lit(to_fill_cluster))
+        return F.ceil(F.greatest(n_sets / MAX_PART_SETS, by_tokens, for_speed))
+
+    is_indexed, n_indexed, n_probing = map(F.col, ["is_indexed", "n_indexed", "n_probing"])
+    large = (
+        groups.groupBy("group")
+        .agg(parts_for(F.lit(True)) > 1, parts_for(is_indexed), parts_for(~is_indexed))
+        .toDF("group", "is_large", "n_indexed", "n_probing")
+        .where("is_large")
     )
-    large = groups.groupBy("group").agg(F.ceil(n_parts).alias("n_parts")).where("n_parts > 1")
+    only_probes, draw = F.col("is_large") & ~is_indexed, F.xxhash64("content", "group")
+    probing_part, indexed_part = n_indexed + F.pmod(draw, n_probing), F.pmod(draw, n_indexed)
+    n_partners = F.when(only_probes, n_indexed).otherwise(n_indexed + n_probing)
     return (
-        groups.join(stored(large, "large-groups"), "group", "left")
-        .select("content", "group", "owned", F.coalesce("n_parts", F.lit(1)).alias("n_parts"))
+        groups.drop("n_shingles")
+        .join(stored(large, "large-groups"), "group", "left")
+        .fillna({"n_indexed": 1, "n_probing": 0})
         .join(nodes, "content")
-        .withColumn("part", F.pmod(F.xxhash64("content", "group"), F.col("n_parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .withColumn("part", F.when(only_probes, probing_part).otherwise(indexed_part))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumn("low_part", F.least("part", "other"))
         .withColumn("high_part", F.greatest("part", "other"))
     )

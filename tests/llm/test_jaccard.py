@@ -64,6 +64,20 @@ def test_a_third_of_the_rows_may_be_copies_of_one_text(spark):
     assert bag(classes) == bag([(1, 9_999, 10_000)])
 
 
+def test_pages_around_one_long_passage_meet_only_the_passage(spark, monkeypatch):
+    def counted(*tables):
+        n_sent.append(real(*tables).count())
+        return real(*tables)
+
+    real, n_sent = jaccard._tiles, []
+    monkeypatch.setattr(jaccard, "_tiles", counted)
+    passage = " ".join(f"w{number}" for number in range(18))
+    pages = [(number, f"{passage} a{number} b{number}") for number in range(1, 20_000)]
+    found = jaccard_classes(documents(spark, [(0, passage), *pages]), 1, 0.85)
+    assert bag(found.select("component_id", "n_links")) == {(0, 19_999): 1, (0, 1): 19_999}
+    assert n_sent[0] < 20_100
+
+
 def test_a_row_that_is_repeated_with_its_id_does_not_fill_one_block(spark, monkeypatch):
     monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 10_000)
     docs = spark.range(9_000).selectExpr("7L AS id", "'the same row again' AS text")
