@@ -70,7 +70,7 @@ class HotGroups:
         return keyed.join(lanes, [_GROUP, _LANE], "left").drop(_GROUP, _LANE)
 
 
-def is_hot_size(n_rows: int) -> bool:
+def is_hot_size(n_rows: int | Column) -> bool | Column:
     """Whether a group of this many rows is worth splitting."""
     return n_rows > HOT_GROUP_ROWS
 
@@ -81,17 +81,45 @@ def find_hot_groups(rows: DataFrame, by: Sequence[str]) -> HotGroups | None:
     They are recognised by hash; a small group that shares one is merely split too.
     """
     group_hash = quick_hash(columns_of(rows, by))
+    return _hot_groups(group_hash, rows.groupBy(group_hash.alias(_GROUP)).count())
+
+
+def counted_hot_groups(groups: DataFrame, by: Sequence[str], size: str) -> HotGroups | None:
+    """:func:`find_hot_groups` from one row per group with its ``size``; the rows are not read."""
+    group_hash, n_rows = quick_hash(columns_of(groups, by)), column_at(size)
+    large = groups.where(is_hot_size(n_rows)).groupBy(group_hash.alias(_GROUP))
+    return _hot_groups(group_hash, large.agg(F.sum(n_rows).alias("count")))
+
+
+def _hot_groups(group_hash: Column, sizes: DataFrame) -> HotGroups | None:
     size = F.col("count")
-    sizes = rows.groupBy(group_hash.alias(_GROUP)).count().where(size > HOT_GROUP_ROWS)
-    sizes = materialize(sizes, "hot-groups")
+    sizes = materialize(sizes.where(is_hot_size(size)), "hot-groups")
     n_groups, n_rows = sizes.agg(F.count("*"), F.sum(size)).first()
     if not n_groups:
         return None
-    pieces = _piece_count(rows, n_rows)
+    pieces = _piece_count(sizes, n_rows)
     own_pieces = F.ceil(size / n_rows * pieces).cast("int").alias(_PIECES)
     return HotGroups(group_hash, sizes.select(_GROUP, own_pieces), n_groups, pieces)
 
 
+def salted_join(
+    rows: DataFrame,
+    facts: DataFrame,
+    on: Sequence[str],
+    salt_by: str,
+    hot: HotGroups | None,
+    how: str = "inner",
+) -> DataFrame:
+    """Inner or left join with ``facts``, which has one row per key, spreading the ``hot`` keys.
+
+    ``salt_by`` is a column of ``rows`` that varies within a key, such as a row id.
+    """
+    if hot is None:
+        return rows.join(facts, list(on), how)
+    salted = hot.salt(rows, column_at(salt_by))
+    return salted.join(hot.replicate(facts), [*on, SALT], how).drop(SALT)
+
+
 def salted_left_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -99,16 +127,12 @@ def salted_left_join(
     salt_by: str,
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Left join with ``facts``, which has one row per key, spreading the hot keys of ``rows``.
+    """A left :func:`salted_join` that first searches ``rows`` for their hot keys.
 
-    ``salt_by`` is a column that varies within a key, such as a row id. A caller that knows
-    ``n_rows`` spares a small frame the search for hot keys.
+    A caller that knows ``n_rows`` spares a small frame the search.
     """
     hot = find_hot_groups(rows, on) if n_rows is None or is_hot_size(n_rows) else None
-    if hot is None:
-        return rows.join(facts, list(on), "left")
-    salted = hot.salt(rows, column_at(salt_by))
-    return salted.join(hot.replicate(facts), [*on, SALT], "left").drop(SALT)
+    return salted_join(rows, facts, on, salt_by, hot, "left")
 
 
 @dataclass(frozen=True, eq=False)
