@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablerecon.llm.frames import stored
+from tablerecon.operators.skew import counted_hot_groups, is_hot_size, salted_join
 
 
 def collapse_copies(members: DataFrame, *payload: str) -> DataFrame:
@@ -64,7 +65,9 @@ def label_members(members: DataFrame, nodes: DataFrame, forests: DataFrame) -> D
             F.coalesce("root", "node").alias("root"),
         )
     )
-    compared = members.join(classes, "content")
+    much_copied = counted_hot_groups(nodes, ["content"], "copies")
+    comparable = members.where(F.isnotnull("content"))
+    compared = salted_join(comparable, classes, ["content"], "id", much_copied)
     alone = members.where(F.isnull("content")).withColumns(
         {"n_links": F.lit(0), "root": _own_node()}
     )
@@ -77,13 +80,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In a pass every node takes its smallest neighbour as its parent, that edge is moved on to the
     grandparent, and all other edges are moved to the parents of their ends (Liu and Tarjan, 2019).
-    Paths halve each time and the edges never grow in number. Parents are found by a partial
-    aggregate and stored, so that adaptive execution can split the joins on a hub.
+    Paths halve each time and the edges never grow in number.
     """
     edges = stored(_pointing_down(edges, *map(F.col, edges.columns), F.lit(True)), "edges")
     while not edges.where("moved").isEmpty():
-        parents = stored(edges.groupBy("node").agg(F.min("root").alias("parent")), "parents")
-        hops = edges.join(parents, "node").join(parents.toDF("root", "beyond"), "root", "left")
+        hops = _with_parents(edges)
         to_parent = F.col("root") == F.col("parent")
         near_end = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         moved = ~to_parent | F.isnotnull("beyond")
@@ -91,6 +92,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.drop("moved")
 
 
+def _with_parents(edges: DataFrame) -> DataFrame:
+    """Add the ``parent`` of each edge's node and, as ``beyond``, that of its root if it has one.
+
+    One partial aggregate finds the parents and the hubs, whose edges are spread over many tasks.
+    """
+    ends = edges.select("node", "root").union(edges.select("root", F.lit(None)))
+    figures = [F.min("root").alias("parent"), F.count("*").alias("degree")]
+    nodes = stored(ends.groupBy("node").agg(*figures), "parents")
+    has_hubs = not nodes.where(is_hot_size(F.col("degree"))).isEmpty()
+    for end, other_end, name in [("node", "root", "parent"), ("root", "node", "beyond")]:
+        at_end = nodes.toDF(end, name, "degree")
+        hubs = counted_hot_groups(at_end, [end], "degree") if has_hubs else None
+        edges = salted_join(edges, at_end.drop("degree").dropna(), [end], other_end, hubs, "left")
+    return edges
+
+
 def _pointing_down(edges: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     """Each edge once, from its larger end to its smaller one."""
     ends = [F.greatest(one, other).alias("node"), F.least(one, other).alias("root")]

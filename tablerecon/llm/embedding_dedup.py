@@ -21,6 +21,7 @@ from tablerecon.llm.arrays import flat_items, list_array, offsets_of, ranges
 from tablerecon.llm.components import collapse_copies, forest_schema, label_members, tile_forest
 from tablerecon.llm.frames import hash_fraction, stored
 from tablerecon.llm.multi_index import MultiIndex, pairs_at_threshold, pairs_in_sample, unit_rows
+from tablerecon.operators.skew import counted_hot_groups, salted_join
 
 VECTORS_PER_CELL = 32
 MIN_SAMPLES_PER_WORD = 8
@@ -140,7 +141,10 @@ def _tiles(nodes: DataFrame) -> DataFrame:
     parts = placed.groupBy(*_AREA).agg(
         F.ceil(F.count_if(is_resident) / TILE_RESIDENTS).alias("resident_parts"),
         F.ceil(F.count_if(~is_resident) / TILE_VISITORS).alias("visitor_parts"),
+        F.count("*").alias("n_stays"),
     )
+    parts = stored(parts, "areas")
+    crowded = counted_hot_groups(parts, _AREA, "n_stays")
 
     def by_role(of_resident: str, of_visitor: str) -> Column:
         return F.when(is_resident, F.col(of_resident)).otherwise(F.col(of_visitor))
@@ -148,7 +152,7 @@ def _tiles(nodes: DataFrame) -> DataFrame:
     own_part = F.pmod(F.xxhash64("content"), by_role("resident_parts", "visitor_parts"))
     other_parts = F.sequence(F.lit(0), by_role("visitor_parts", "resident_parts") - 1)
     return (
-        placed.join(stored(parts.where("resident_parts > 0"), "areas"), _AREA)
+        salted_join(placed, parts.where("resident_parts > 0"), _AREA, "content", crowded)
         .withColumn("own", own_part)
         .withColumn("other", F.explode(other_parts))
         .select(

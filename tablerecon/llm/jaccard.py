@@ -21,6 +21,7 @@ from tablerecon.llm.arrays import flat_items, offsets_of, owners_of, ranges, seg
 from tablerecon.llm.components import collapse_copies, forest_schema, label_members, tile_forest
 from tablerecon.llm.frames import bytes_of, stored
 from tablerecon.llm.shingle_sets import rare_first_sets
+from tablerecon.operators.skew import counted_hot_groups, is_hot_size, salted_join
 from tablerecon.session import parallelism
 
 # A large group is cut into parts of about this size at most, and a tile holds two parts.
@@ -94,13 +95,12 @@ def _prefix_groups(nodes: DataFrame, threshold: Fraction) -> DataFrame:
         F.posexplode(F.slice("tokens", 1, prefix_length(threshold))).alias("place", "token"),
     )
     is_indexed = F.bool_or(F.col("place") < F.col("n_indexed"))
-    owners = (
-        postings.groupBy("token")
-        .agg(F.when(is_indexed & (F.count("*") > 1), F.min(F.xxhash64("content"))).alias("group"))
-        .dropna()
-    )
+    owner = F.when(is_indexed & (F.count("*") > 1), F.min(F.xxhash64("content")))
+    tokens = postings.groupBy("token").agg(owner.alias("group"), F.count("*").alias("n_sets"))
+    tokens = stored(tokens.where(F.isnotnull("group") | is_hot_size(F.col("n_sets"))), "tokens")
+    common = counted_hot_groups(tokens, ["token"], "n_sets")
     groups = (
-        postings.join(stored(owners, "token-owners"), "token")
+        salted_join(postings, tokens.drop("n_sets").dropna(), ["token"], "content", common)
         .groupBy("content", "n_shingles", "group")
         .agg(F.collect_list("token").alias("owned"), is_indexed.alias("is_indexed"))
     )
@@ -123,16 +123,22 @@ def _tiles(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     is_indexed, n_indexed, n_probing = map(F.col, ["is_indexed", "n_indexed", "n_probing"])
     large = (
         groups.groupBy("group")
-        .agg(parts_for(F.lit(True)) > 1, parts_for(is_indexed), parts_for(~is_indexed))
-        .toDF("group", "is_large", "n_indexed", "n_probing")
+        .agg(
+            F.count("*").alias("n_sets"),
+            (parts_for(F.lit(True)) > 1).alias("is_large"),
+            parts_for(is_indexed).alias("n_indexed"),
+            parts_for(~is_indexed).alias("n_probing"),
+        )
         .where("is_large")
     )
+    large = stored(large, "large-groups")
+    hot = counted_hot_groups(large, ["group"], "n_sets")
     only_probes, draw = F.col("is_large") & ~is_indexed, F.xxhash64("content", "group")
     probing_part, indexed_part = n_indexed + F.pmod(draw, n_probing), F.pmod(draw, n_indexed)
     n_partners = F.when(only_probes, n_indexed).otherwise(n_indexed + n_probing)
     return (
-        groups.drop("n_shingles")
-        .join(stored(large, "large-groups"), "group", "left")
+        salted_join(groups, large, ["group"], "content", hot, "left")
+        .drop("n_shingles", "n_sets")
         .fillna({"n_indexed": 1, "n_probing": 0})
         .join(nodes, "content")
         .withColumn("part", F.when(only_probes, probing_part).otherwise(indexed_part))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tablerecon.functions.columns import column_at, constant_array
 from tablerecon.llm.frames import bytes_of, once, stored, text_of
 from tablerecon.llm.language_model import LanguageModel
+from tablerecon.operators.skew import find_hot_groups, is_hot_size, salted_join, salted_left_join
 
 UNDETERMINED = "und"
 
@@ -150,9 +151,12 @@ def _with_priors(evidence: DataFrame, languages: Sequence[str], totals: np.ndarr
         .withColumn("suffix", F.regexp_extract("host", _SUFFIX, 1))
     )
     levels = hosts = stored(hosts, "hosts")
+    n_hosts = hosts.count()
     for level in ("domain", "suffix"):
         sums = stored(_sum_votes(hosts.where(F.col(level) != ""), level, n_classes), level)
-        levels = levels.join(sums.toDF(level, f"{level}_votes"), level, "left")
+        hot = find_hot_groups(hosts, [level]) if is_hot_size(n_hosts) else None
+        votes = sums.toDF(level, f"{level}_votes")
+        levels = salted_join(levels, votes, [level], "host", hot, "left")
     levels = stored(levels.withColumnRenamed("votes", "host_votes"), "host-levels")
 
     suffixes = [SUFFIXES_OF_LANGUAGE.get(name.lower(), ()) for name in [*languages, UNDETERMINED]]
@@ -174,7 +178,7 @@ def _with_priors(evidence: DataFrame, languages: Sequence[str], totals: np.ndarr
         return share + PRIOR_FLOOR / n_classes
 
     priors = F.transform(constant_array(range(n_classes), "int"), prior)
-    return evidence.join(levels, "host", "left").withColumn("prior", priors)
+    return salted_left_join(evidence, levels, ["host"], "id").withColumn("prior", priors)
 
 
 def _sum_votes(rows: DataFrame, by: str, n_classes: int) -> DataFrame:

@@ -24,6 +24,13 @@ from tablerecon.llm.frames import (
     text_of,
     whole_row,
 )
+from tablerecon.operators.skew import (
+    HotGroups,
+    counted_hot_groups,
+    find_hot_groups,
+    salted_join,
+    salted_left_join,
+)
 
 # Larger gains share one priority, so at most this many counts are collected per pair of shards.
 MAX_GAIN = 4
@@ -62,7 +69,9 @@ def equal_text_links(
     digests = stored(docs.select(column_at(id_column).alias("id"), digest.alias("text")), "digests")
     firsts = digests.groupBy("text").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copied = stored(firsts.where("copies > 1"), "copied-texts")
-    return digests.join(copied, "text").where("id != first").select("id", "first")
+    much_copied = counted_hot_groups(copied, ["text"], "copies")
+    stars = salted_join(digests, copied, ["text"], "id", much_copied)
+    return stars.where("id != first").select("id", "first")
 
 
 def balanced_shards(
@@ -89,15 +98,17 @@ def balanced_shards(
     size = F.greatest(column_at(size_column) if size_column else F.lit(1), F.lit(0.0))
     rows = docs.select(whole_row(docs), column_at(id_column).alias("node"), size.alias("size"))
     rows = stored_with_serial(rows, "unsharded")
-    even_share, n_larger = divmod(rows.count(), n_shards)
+    n_rows = rows.count()
+    even_share, n_larger = divmod(n_rows, n_shards)
     capacities = [even_share + (shard < n_larger) for shard in range(n_shards)]
 
     ends = links.toDF("node", "peer").where("node != peer")
     edges = stored(ends.union(ends.select("peer", "node")).distinct(), "links")
     at_random = F.pmod(F.xxhash64("node"), F.lit(n_shards)).cast("int")
     labels = stored(edges.select("node").distinct().withColumn("shard", at_random), "labels")
+    hubs = find_hot_groups(edges, ["peer"])
     for number in range(max_passes):
-        wishes = stored(_wishes(edges, labels, follow_smaller=number % 2 == 0), "wishes")
+        wishes = stored(_wishes(edges, hubs, labels, follow_smaller=number % 2 == 0), "wishes")
         room, asked_now, asked_next = list(capacities), {}, {}
         for *move, in_turn, count in wishes.groupBy(*Move._fields, "in_turn").count().collect():
             move = Move(*move)
@@ -108,8 +119,8 @@ def balanced_shards(
             labels = stored(_admit(wishes, asked_now, quotas), "labels")
         elif not grant_quotas(asked_next, room):
             break
-    wanted = rows.join(labels.toDF("node", "wanted"), "node", "left").fillna({"wanted": _NO_SHARD})
-    return _fill_shards(stored(wanted, "wanted-shards"), capacities)
+    wanted = salted_left_join(rows, labels.toDF("node", "wanted"), ["node"], "serial", n_rows)
+    return _fill_shards(stored(wanted.fillna({"wanted": _NO_SHARD}), "wanted-shards"), capacities)
 
 
 def grant_quotas(asked: Mapping[Move, int], room: Sequence[int]) -> Counter[Move]:
@@ -169,14 +180,16 @@ def seat_lots(lots: Sequence[Lot], capacities: Sequence[int]) -> Counter[tuple[L
     return seats
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, follow_smaller: bool) -> DataFrame:
+def _wishes(
+    edges: DataFrame, hubs: HotGroups | None, labels: DataFrame, follow_smaller: bool
+) -> DataFrame:
     """Each node's ``shard``, its best ``target`` and ``gain``, and whether it is ``in_turn``.
 
     Neighbours that moved at once would only swap places. So passes take turns in following a
     neighbour with a smaller id and one with a larger id.
     """
     leads = (F.col("peer") < F.col("node")) == F.lit(follow_smaller)
-    votes = edges.join(labels.toDF("peer", "shard"), "peer").select(
+    votes = salted_join(edges, labels.toDF("peer", "shard"), ["peer"], "node", hubs).select(
         "node", "shard", F.lit(False).alias("is_own"), leads.alias("leads")
     )
     own = labels.select("node", "shard", F.lit(True), F.lit(False))
