@@ -20,14 +20,17 @@ from pyspark.sql import types as T
 
 from tablerecon.frames import sums
 from tablerecon.functions.columns import column_at
-from tablerecon.llm.arrays import list_array, segment_sums, slices, sum_by_key
+from tablerecon.llm.arrays import list_array, owners_of, runs, segment_sums, slices, sum_by_key
 from tablerecon.llm.frames import bytes_of, stored, stored_with_serial
+from tablerecon.operators.skew import counted_hot_groups, salted_join
 
 HEAD_EVENTS = 2**20
 
 # A task passes its counts on to the shuffle once it holds about this many.
 _EVENTS_PER_FLUSH = 2**21
 
+_TALLIES = T.ArrayType(T.StructType().add("event", "long").add("times", "long"))
+
 # Gives the 64-bit events of a batch of binary texts in one array, and their number per text.
 EventsOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
@@ -94,17 +97,28 @@ def score_texts(
 
     fields = [T.StructField("id", texts.schema["id"].dataType)]
     fields += [T.StructField(name, T.DoubleType()) for name in value_names]
-    fields += [T.StructField(name, T.ArrayType(T.LongType())) for name in rest_names]
+    fields += [T.StructField(name, _TALLIES) for name in rest_names]
     partial = stored_with_serial(texts.mapInArrow(sum_heads, T.StructType(fields)), "head-scores")
     terms = partial.drop(*rest_names)
     for model, name in zip(models, rest_names):
-        rest = partial.select("serial", F.explode(name).alias("event"))
-        values = stored(model.values_of(rest.select("event").distinct()), "rare-events")
-        terms = terms.unionByName(rest.join(values, "event"), allowMissingColumns=True)
+        rest = _terms_of(partial.select("serial", F.inline(name)), model)
+        terms = terms.unionByName(rest, allowMissingColumns=True)
     totals = terms.groupBy("serial").agg(F.first("id", True).alias("id"), *sums(*value_names))
     return totals.select(F.col("id").alias(id_column), *value_names)
 
 
+def _terms_of(tallies: DataFrame, model: CountModel) -> DataFrame:
+    """What each ``event`` that occurs some ``times`` in the text ``serial`` adds to its values.
+
+    An event that training hardly saw may fill the scored texts, so the join is salted.
+    """
+    events = stored(tallies.groupBy("event").count(), "rare-events")
+    values = stored(model.values_of(events.select("event")), "rare-values")
+    widespread = counted_hot_groups(events, ["event"], "count")
+    terms = [(F.col(name) * F.col("times")).alias(name) for name in values.columns[1:]]
+    return salted_join(tallies, values, ["event"], "serial", widespread).select("serial", *terms)
+
+
 def _most_frequent(counts: DataFrame) -> DataFrame:
     """At most ``HEAD_EVENTS`` events, chosen from a histogram of their counts and with no sort."""
     level = F.floor(4 * F.log2("count"))
@@ -123,8 +137,16 @@ class _Head:
         self.values = [np.append(column.to_numpy(), 0.0) for column in table.columns[1:]]
 
     def sums(self, events: np.ndarray, lengths: np.ndarray) -> tuple[list[np.ndarray], pa.Array]:
-        """Per text, each value's sum over the events in the head, and a list of all the others."""
+        """Per text, each value's sum over the events in the head, and a tally of the others."""
         places = self.events.get_indexer(events)
         is_rare = places < 0
         totals = [segment_sums(values[places], lengths) for values in self.values]
-        return totals, list_array(events[is_rare], segment_sums(is_rare, lengths))
+        return totals, _tallies(events[is_rare], segment_sums(is_rare, lengths))
+
+
+def _tallies(events: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Per text, its distinct events and how many times it has each."""
+    codes, distinct = pd.factorize(events)
+    found, times = runs(np.sort(owners_of(lengths) << 32 | codes))
+    tallies = pa.StructArray.from_arrays([distinct[found % 2**32], times], ["event", "times"])
+    return list_array(tallies, np.bincount(found >> 32, minlength=len(lengths)))
