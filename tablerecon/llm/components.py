@@ -53,7 +53,10 @@ def tile_forest(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table
 
 
 def label_members(members: DataFrame, nodes: DataFrame, forests: DataFrame) -> DataFrame:
-    """Give each member ``n_links``, ``component_id`` and ``kept`` from the forests of all tiles."""
+    """Give each member ``n_links``, ``component_id`` and ``kept`` from the forests of all tiles.
+
+    Members bring a stored ``serial``, which spreads copies over tasks even if they share an id.
+    """
     forests = stored(forests, "forests")
     degrees = forests.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     classes = (
@@ -67,12 +70,12 @@ def label_members(members: DataFrame, nodes: DataFrame, forests: DataFrame) -> D
     )
     much_copied = counted_hot_groups(nodes, ["content"], "copies")
     comparable = members.where(F.isnotnull("content"))
-    compared = salted_join(comparable, classes, ["content"], "id", much_copied)
+    compared = salted_join(comparable, classes, ["content"], "serial", much_copied)
     alone = members.where(F.isnull("content")).withColumns(
         {"n_links": F.lit(0), "root": _own_node()}
     )
     labels = {"component_id": F.col("root.id"), "kept": F.col("root").eqNullSafe(_own_node())}
-    return compared.unionByName(alone).withColumns(labels).drop("content", "root")
+    return compared.unionByName(alone).withColumns(labels).drop("content", "serial", "root")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tablerecon.functions.columns import column_at
 from tablerecon.llm.arrays import flat_items, list_array, offsets_of, ranges
 from tablerecon.llm.components import collapse_copies, forest_schema, label_members, tile_forest
-from tablerecon.llm.frames import hash_fraction, stored
+from tablerecon.llm.frames import hash_fraction, stored, stored_with_serial
 from tablerecon.llm.multi_index import MultiIndex, pairs_at_threshold, pairs_in_sample, unit_rows
 from tablerecon.operators.skew import counted_hot_groups, salted_join
 
@@ -80,7 +80,8 @@ def embedding_classes(
         .groupBy(*_AREA, "resident_part", "visitor_part")
         .applyInArrow(lambda tile: _verify(tile, threshold), forest_schema(nodes))
     )
-    return label_members(members.select("id", "content"), nodes, forests).select(
+    members = stored_with_serial(members.select("id", "content"), "members")
+    return label_members(members, nodes, forests).select(
         F.col("id").alias(id_column), "n_links", "component_id", "kept"
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablerecon.functions.columns import column_at, constant_array
-from tablerecon.llm.frames import bytes_of, once, stored, text_of
+from tablerecon.llm.frames import bytes_of, once, stored, stored_with_serial, text_of
 from tablerecon.llm.language_model import LanguageModel
 from tablerecon.operators.skew import find_hot_groups, is_hot_size, salted_join, salted_left_join
 
@@ -108,7 +108,7 @@ def identify_languages(
     )
     has_letters = F.col("n_trigrams") > 0
     votes = F.transform(F.array_append("by_text", 1.0), lambda n: n * has_letters.cast("int"))
-    evidence = stored(evidence, "language-evidence").withColumn("votes", votes)
+    evidence = stored_with_serial(evidence, "language-evidence").withColumn("votes", votes)
 
     n_classes = len(model.languages) + 1
     by_declaration = np.zeros((n_classes, n_classes))
@@ -178,7 +178,7 @@ def _with_priors(evidence: DataFrame, languages: Sequence[str], totals: np.ndarr
         return share + PRIOR_FLOOR / n_classes
 
     priors = F.transform(constant_array(range(n_classes), "int"), prior)
-    return salted_left_join(evidence, levels, ["host"], "id").withColumn("prior", priors)
+    return salted_left_join(evidence, levels, ["host"], "serial").withColumn("prior", priors)
 
 
 def _sum_votes(rows: DataFrame, by: str, n_classes: int) -> DataFrame:

@@ -65,12 +65,12 @@ def equal_text_links(
 
     A star has as many links as copies, where all pairs would have their square.
     """
-    digest = F.unhex(F.md5(text_of(text_column)))
-    digests = stored(docs.select(column_at(id_column).alias("id"), digest.alias("text")), "digests")
+    digest = F.unhex(F.md5(text_of(text_column))).alias("text")
+    digests = stored_with_serial(docs.select(column_at(id_column).alias("id"), digest), "digests")
     firsts = digests.groupBy("text").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     copied = stored(firsts.where("copies > 1"), "copied-texts")
     much_copied = counted_hot_groups(copied, ["text"], "copies")
-    stars = salted_join(digests, copied, ["text"], "id", much_copied)
+    stars = salted_join(digests, copied, ["text"], "serial", much_copied)
     return stars.where("id != first").select("id", "first")
 
 

@@ -27,7 +27,7 @@ from tablerecon.llm.arrays import (
     slices,
     word_hashes,
 )
-from tablerecon.llm.frames import stored, stored_with_serial
+from tablerecon.llm.frames import stored_with_serial
 from tablerecon.session import parallelism
 
 BLOCK_BYTES = 2**22
@@ -45,7 +45,8 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
 
     ``tokens`` ascend from rare to common and leave out the shingles that no other document has,
     which would come first. ``content`` is a digest of the whole set. It is null, and there are no
-    tokens, if so many shingles are the document's own that nothing can reach the threshold.
+    tokens, if so many shingles are the document's own that nothing can reach the threshold. The
+    rows are stored, each with a ``serial``.
     """
     blocks, n_blocks = _in_blocks(texts)
     n_counters = max(parallelism(texts.sparkSession), n_blocks // BLOCKS_PER_COUNTER)
@@ -62,7 +63,7 @@ def rare_first_sets(texts: DataFrame, n_words: int, threshold: Fraction) -> Data
         lambda block, replies: _order(block, replies, n_words, n_counters, threshold),
         schema.add("content", "binary").add("tokens", T.ArrayType(T.LongType())),
     )
-    return stored(ordered, "shingle-sets")
+    return stored_with_serial(ordered, "shingle-sets")
 
 
 def _in_blocks(texts: DataFrame) -> tuple[DataFrame, int]:

@@ -2,15 +2,18 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablerecon.llm.components import _with_parents, connected_components
+from tablerecon.llm.count_models import _tallies, _terms_of, score_texts
 from tablerecon.llm.embedding_dedup import embedding_classes
 from tablerecon.llm.jaccard import jaccard_classes
 from tablerecon.llm.language import identify_languages
 from tablerecon.llm.language_model import LanguageModel
 from tablerecon.llm.sharding import balanced_shards, equal_text_links
+from tablerecon.llm.unigram import UnigramModel
 from tests.support import bag, frame
 
 pytestmark = pytest.mark.usefixtures("split_early", "no_broadcasts", "fixed_plans")
@@ -75,3 +78,39 @@ def test_one_text_in_most_documents_to_shard(spark):
     assert largest_task_share(links) < 0.35
     places = balanced_shards(docs, links, 4).select("shard", "slot")
     assert bag(places) == bag([(shard, slot) for shard in range(4) for slot in range(100)])
+
+
+def test_one_document_repeated_with_its_id(spark):
+    rows = [(0, PASSAGE, "en", "big.example")] + [(7, PASSAGE, "en", "big.example")] * 400
+    docs = frame(spark, "doc_id long, text string, lang string, source string", rows)
+    classes, links = jaccard_classes(docs), equal_text_links(docs)
+    languages = identify_languages(docs, LanguageModel.fit(docs), address_column="source")
+    assert bag(classes.select("component_id", "n_links")) == {(0, 400): 401}
+    assert bag(links) == {(7, 0): 400}
+    assert bag(languages.select("language")) == {("en",): 401}
+    for result in (classes, links, languages.where("keep")):
+        assert largest_task_share(result) < 0.35
+
+
+def test_one_vector_repeated_with_its_id(spark):
+    schema = "vec_id long, label int, embedding array<double>"
+    classes = embedding_classes(frame(spark, schema, [(7, 1, [0.6, 0.8])] * 400))
+    assert bag(classes) == {(7, 399, 7, True): 400}
+    assert largest_task_share(classes) < 0.35
+
+
+def test_a_word_unseen_in_training_that_fills_the_scored_texts(spark):
+    schema = "doc_id long, text string"
+    model = UnigramModel.fit(frame(spark, schema, [(0, "seen")]))
+    scores = score_texts(frame(spark, schema, [(n, "new " * n) for n in range(400)]), [model])
+    for n, row in zip(range(400), sorted(scores.collect()), strict=True):
+        expected = n * math.log10(0.5 / 3.5) + math.log10(1.5 / 3.5)
+        assert row == pytest.approx((n, n + 1, 1, expected))
+    tallies = frame(spark, "serial long, event long, times long", [(n, 5, 2) for n in range(400)])
+    assert largest_task_share(_terms_of(tallies, model)) < 0.35
+
+
+def test_a_text_sends_each_of_its_rare_events_once():
+    tallies = _tallies(np.array([5, -9, 5, 5, -9]), np.array([4, 0, 1, 0])).to_pylist()
+    pairs = [[(tally["event"], tally["times"]) for tally in own] for own in tallies]
+    assert pairs == [[(5, 3), (-9, 1)], [], [(-9, 1)], []]
