@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablerecon.listings.tables import read_table
-from tablerecon.llm.frames import restore_row, stored, whole_row
+from tablerecon.llm.frames import restore_row, stored, stored_with_serial, whole_row
 from tablerecon.llm.jaccard import jaccard_classes
 from tablerecon.llm.language import identify_languages
 from tablerecon.llm.language_model import LanguageModel
 from tablerecon.llm.quality import score_quality
 from tablerecon.llm.queries import packing_manifest, quality_rules
+from tablerecon.operators.skew import find_hot_groups
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,6 +37,9 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     model = LanguageModel.fit(read_table(spark, sf_dir, "documents"))
     rows = _keyed(docs, "text", "source")
+    # Only a stored number keeps the repeats of a whole row from meeting in one task.
+    if find_hot_groups(docs, ["doc_id"]):
+        rows = stored_with_serial(rows, "repeated-rows").withColumn("key", F.col("serial"))
     verdicts = identify_languages(rows, model, id_column="key", address_column="source")
     rejected = stored(verdicts.where(~F.col("keep")).select("key"), "unknown-languages")
     return restore_row(rows.select("key", "row").join(rejected, "key", "left_anti"))
@@ -50,8 +54,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     rows = _keyed(docs, "text")
     kept = jaccard_classes(rows, n_words=5, threshold=0.8, id_column="key").where("kept")
     keys = stored(kept.select("key"), "kept-documents")
-    survivors = rows.select("key", "row").join(keys, "key", "left_semi")
-    return restore_row(survivors.dropDuplicates(["key"]))
+    each_once = rows.select("key", "row").dropDuplicates(["key"])
+    return restore_row(each_once.join(keys, "key", "left_semi"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
