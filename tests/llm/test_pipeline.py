@@ -56,6 +56,16 @@ def test_one_of_each_group_stays_whatever_its_ids(spark, corpus):
     assert bag(kept.selectExpr("doc_id", "lower(text)")) == bag(expected)
 
 
+@pytest.mark.usefixtures("split_early", "no_broadcasts")
+def test_rows_that_are_repeated_very_often_are_judged_alike(spark, corpus, clean_texts):
+    docs = corpus_of(spark, [(1, clean_texts[0]), (1, "1 2 3")] * 30 + [(2, clean_texts[1])])
+    known = materialize(corpus_pipeline.drop_unknown_languages(spark, docs, corpus), "stage")
+    assert known.dtypes == docs.dtypes
+    assert bag(known.select("doc_id", "text")) == {(1, clean_texts[0]): 30, (2, clean_texts[1]): 1}
+    distinct = corpus_pipeline.drop_near_duplicates(spark, known, corpus)
+    assert bag(distinct.select("doc_id")) == {(1,): 1, (2,): 1}
+
+
 def test_every_odd_row_is_packed(spark, corpus):
     pieces = corpus_pipeline.pack_sequences(spark, corpus_of(spark, ODD_DOCUMENTS), corpus)
     assert bag(pieces.where("start = 0").select("doc_id")) == bag([r[:1] for r in ODD_DOCUMENTS])
