@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tablerecon.frames import small_frame, union_all
 from tablerecon.functions.columns import columns_of, require_fields
 from tablerecon.functions.equality import comparable
+from tablerecon.operators.ordering import slice_count
 from tablerecon.operators.rowsets import rows_identical
-from tablerecon.operators.skew import is_hot_size
+from tablerecon.operators.skew import PIECES_PER_TASK, is_hot_size
+from tablerecon.session import concurrent_map
 from tablerecon.sources.scratch import materialize
 
 ColumnSet = tuple[str, ...]
@@ -22,6 +24,12 @@ ColumnSet = tuple[str, ...]
 # A set narrows the search for its supersets if at most this share of the rows repeat in it.
 _NEARLY_UNIQUE = 0.25
 
+# A task holds each of its groups twice: in a partial and in a final aggregate.
+_ENTRIES_PER_GROUP = 2
+
+# So fine that only a much repeated value can crowd a bucket.
+_BUCKETS_PER_TASK = 8 * PIECES_PER_TASK
+
 _REPORT_LAYOUT = (
     "key_columns string, n_rows bigint, n_distinct bigint, is_unique boolean, has_null boolean"
 )
@@ -45,11 +53,14 @@ def discover_keys(rows: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     Sets are tried by size. A row that is unique in a set is unique in all its supersets, so
     once a set is nearly unique, its supersets are counted on its few repeated rows alone.
+    A larger table is counted in more tasks, not in larger ones. ``rows`` is read several times.
     """
     cells = {name: f"cell{number}" for number, name in enumerate(rows.columns)}
     names = {cells[field.name]: field.name for field in require_fields(rows.schema, candidates)}
     exact = (comparable(column).value.alias(cells[column.name]) for column in columns_of(rows))
-    table = materialize(rows.select(*exact).distinct().select(*names), "distinct-rows")
+    parts = _deal_out(rows.select(*exact), list(cells.values()), rows.count())
+    distinct = union_all(part.distinct() for part in parts)
+    table = materialize(distinct.select(*names), "distinct-rows")
     n_rows, *filled = table.agg(F.count("*"), *map(F.count, names)).first()
     nullable = {cell for cell, n_filled in zip(names, filled) if n_filled < n_rows}
 
@@ -84,28 +95,33 @@ def _subsets(columns: ColumnSet) -> list[ColumnSet]:
 def _find_repeats(
     table: DataFrame, n_rows: int, level: Sequence[ColumnSet], known: dict[ColumnSet, _Repeats]
 ) -> dict[ColumnSet, _Repeats]:
-    """The repeats of all sets of one size, from one job."""
-    by_subset: dict[ColumnSet | None, list[ColumnSet]] = defaultdict(list)
-    for columns in level:
-        sizes = {subset: known[subset].n_rows for subset in _subsets(columns)}
-        narrow = [subset for subset, size in sizes.items() if size <= _NEARLY_UNIQUE * n_rows]
-        by_subset[min(narrow, key=sizes.get, default=None)].append(columns)
-
-    def suspects(subset: ColumnSet | None) -> DataFrame:
-        if subset is None:
+    """The repeats of all sets of one size. Sets that extend the same subset share a shuffle."""
+
+    def n_suspects(subset: ColumnSet) -> int:
+        n_repeated = known[subset].n_rows
+        return n_repeated if n_repeated <= _NEARLY_UNIQUE * n_rows else n_rows
+
+    def cost(subset: ColumnSet) -> tuple[int, int]:
+        return n_suspects(subset), known[subset].most_rows
+
+    by_subset: dict[ColumnSet, dict[int, ColumnSet]] = defaultdict(dict)
+    for number, columns in enumerate(level):
+        by_subset[min(_subsets(columns), key=cost, default=columns)][number] = columns
+
+    def suspects(subset: ColumnSet) -> DataFrame:
+        if n_suspects(subset) == n_rows:
             return table
         is_skewed = is_hot_size(known[subset].most_rows)
-        return rows_identical(table, known[subset].values, subset, may_repeat=is_skewed)
+        found = rows_identical(table, known[subset].values, subset, may_repeat=is_skewed)
+        return materialize(found, "suspects") if is_skewed else found
 
-    def combination(columns: ColumnSet) -> Column:
-        cells = (F.when(F.lit(cell in columns), F.col(cell)).alias(cell) for cell in table.columns)
-        return F.struct(F.lit(level.index(columns)).alias("set_no"), *cells)
+    def count(subset: ColumnSet) -> DataFrame:
+        if subset not in known:
+            return _count_values(table, subset, by_subset[subset], n_rows)
+        return _count_values(suspects(subset), subset, by_subset[subset], *cost(subset))
 
-    spread_out = union_all(
-        suspects(subset).select(F.inline(F.array(*map(combination, sets))))
-        for subset, sets in by_subset.items()
-    )
-    repeated = spread_out.groupBy(*spread_out.columns).count().where(F.col("count") > 1)
+    counted = union_all(concurrent_map(table.sparkSession, count, by_subset))
+    repeated = counted.where(F.col("count") > 1)
     repeats = materialize(repeated, "repeats", partition_by=["set_no"])
     totals = repeats.groupBy("set_no").agg(F.count("*"), F.sum("count"), F.max("count"))
     figures = {set_no: rest for set_no, *rest in totals.collect()}
@@ -113,3 +129,63 @@ def _find_repeats(
         columns: _Repeats(repeats.where(F.col("set_no") == number), *figures.get(number, ()))
         for number, columns in enumerate(level)
     }
+
+
+def _count_values(
+    rows: DataFrame,
+    shared: ColumnSet,
+    sets: dict[int, ColumnSet],
+    n_rows: int,
+    most_rows: int | None = None,
+) -> DataFrame:
+    """The ``count`` of each value combination of numbered sets that all include ``shared``.
+
+    A row is shuffled once, by the shared columns, and only then copied for each set. Rows with
+    a crowded shared value are copied first, so that their other columns can spread them.
+    """
+    used = {cell for columns in sets.values() for cell in columns}
+    added = [cell for cell in rows.columns if cell in used and cell not in shared]
+    group = ["set_no", *shared, *added]
+
+    def combination(number: int) -> Column:
+        cells = (F.when(F.lit(cell in sets[number]), F.col(cell)).alias(cell) for cell in added)
+        return F.struct(F.lit(number).alias("set_no"), *cells)
+
+    def per_set(part: DataFrame) -> DataFrame:
+        return part.select(*shared, F.inline(F.array(*map(combination, sets))))
+
+    parts = list(map(per_set, _deal_out(rows, shared, n_rows, most_rows, len(sets))))
+    if added and len(parts) > 1:
+        even, crowded = parts
+        parts = [even, *_deal_out(crowded, group, crowded.count())]
+    counted = union_all(part.groupBy(*group).count() for part in parts)
+    unused = (field for field in rows.schema if field.name not in used)
+    return counted.select("*", *(F.lit(None).cast(f.dataType).alias(f.name) for f in unused))
+
+
+def _deal_out(
+    rows: DataFrame,
+    by: Sequence[str],
+    n_rows: int,
+    most_rows: int | None = None,
+    groups_per_row: int = 1,
+) -> list[DataFrame]:
+    """Prepare rows for grouping in bounded memory, as one or two frames with no ``by`` in common.
+
+    The first is partitioned by ``by`` into as many tasks as its size takes, so grouping it needs
+    no further shuffle. The second, if any, has the few hash buckets that would crowd a task. It
+    stays where it lies, since its many equal values combine before a shuffle. ``most_rows``, the
+    most that share a value, can save the pass that looks for such buckets.
+    """
+    n_tasks = slice_count(rows.sparkSession, n_rows * groups_per_row * _ENTRIES_PER_GROUP)
+    bucket = F.pmod(F.xxhash64(*by), F.lit(n_tasks * _BUCKETS_PER_TASK))
+
+    def crowds_a_task(size: int | Column) -> bool | Column:
+        return is_hot_size(size) & (size > n_rows // (n_tasks * PIECES_PER_TASK))
+
+    if crowds_a_task(most_rows or n_rows):
+        large = rows.groupBy(bucket).count().where(crowds_a_task(F.col("count")))
+        if numbers := [number for number, _ in large.collect()]:
+            is_crowded = bucket.isin(numbers)
+            return [rows.where(~is_crowded).repartition(n_tasks, *by), rows.where(is_crowded)]
+    return [rows.repartition(n_tasks, *by)]
